@@ -1,0 +1,121 @@
+"""Algorithms on undirected graphs, given as one row per edge with ends ``a`` and ``b``.
+
+Every step is a join and an aggregation. A node's neighbours are never gathered in one place, so
+hubs are safe, and lineage is cut in the shared checkpoint folder as the iterations go.
+"""
+
+import itertools
+from collections.abc import Iterator
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from jobtide.operators.keyed import attach
+from jobtide.sources.scratch import materialize
+
+DAMPING = 0.85
+RANK_TOLERANCE = 1e-7
+STEPS_PER_CHECKPOINT = 8
+
+
+def both_ways(edges: DataFrame, *carry: str) -> DataFrame:
+    """Each edge as seen from either end: ``node``, ``neighbour`` and the columns ``carry``."""
+
+    def seen_from(node: str, neighbour: str) -> Column:
+        return F.struct(F.col(node).alias("node"), F.col(neighbour).alias("neighbour"))
+
+    return edges.select(F.inline(F.array(seen_from("a", "b"), seen_from("b", "a"))), *carry)
+
+
+def with_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Add ``component`` to a table keyed by ``node``: equal exactly for connected nodes.
+
+    Randomised contraction (Boegeholz, Brand and Todor, 2020): every node joins whichever of itself
+    and its neighbours has the lowest hash, and the edges inside the merged nodes vanish. The graph
+    shrinks by a constant factor each time, so even a long chain takes few passes.
+    """
+    merges = []
+    for attempt in itertools.count():
+        ordered = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+        edges = materialize(ordered.where(F.col("a") != F.col("b")).distinct())
+        if edges.isEmpty():
+            break
+        merges.append(materialize(_choose_leaders(edges, attempt)))
+        for end in ("a", "b"):
+            leaders = merges[-1].withColumnRenamed("node", end)
+            edges = attach(edges, leaders, [end]).drop(end).withColumnRenamed("leader", end)
+
+    # Follow the merges from the last and smallest back to the first.
+    final = None
+    for merge in [*reversed(merges), nodes.withColumn("leader", F.col("node"))]:
+        if final is not None:
+            onward = final.select(F.col("node").alias("leader"), F.col("leader").alias("onward"))
+            merge = attach(merge, onward, ["leader"], "left")
+            merge = merge.withColumn("leader", F.coalesce("onward", "leader")).drop("onward")
+        final = merge
+    return materialize(final.withColumnRenamed("leader", "component"))
+
+
+def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
+    def ticket(column: str) -> Column:
+        return F.struct(F.xxhash64(F.lit(seed), column).alias("draw"), F.col(column).alias("name"))
+
+    winner = F.min(F.least(ticket("node"), ticket("neighbour")))
+    return both_ways(edges).groupBy("node").agg(winner["name"].alias("leader"))
+
+
+def page_rank(
+    edges: DataFrame, damping: float = DAMPING, tolerance: float = RANK_TOLERANCE
+) -> DataFrame:
+    """Weighted PageRank over edges with a ``weight``: ``node``, ``neighbours`` and ``score``.
+
+    The scores add up to 1, and their errors add up to at most ``tolerance``. An undirected graph
+    has real eigenvalues, which lets Chebyshev's method mix each step with the one before; it needs
+    under a third of the steps of plain power iteration.
+    """
+    arcs = both_ways(materialize(edges), "weight")
+    nodes = materialize(
+        arcs.groupBy("node").agg(F.count("*").alias("neighbours"), F.sum("weight").alias("total"))
+    )
+    node_count, total_weight = nodes.agg(F.count("*"), F.sum("total")).first()
+    if node_count == 0:
+        return nodes.select("node", "neighbours", F.lit(0.0).alias("score"))
+
+    # A link from each node to itself, without a fraction, carries its own scores into the next step.
+    links = materialize(
+        attach(arcs, nodes, ["node"])
+        .select("node", "neighbour", (F.col("weight") / F.col("total")).alias("fraction"))
+        .unionByName(nodes.select("node", F.col("node").alias("neighbour")), True)
+    )
+    restart = (1 - damping) / node_count
+    guess = restart + damping * F.col("total") / total_weight
+    scores = nodes.select("node", guess.alias("current"), guess.alias("previous"))
+
+    def own(column: str) -> Column:
+        return F.max(F.when(F.col("fraction").isNull(), F.col(column)))
+
+    plain = restart + damping * F.sum(F.col("fraction") * F.col("current"))
+    for step, boost in enumerate(_chebyshev_weights(damping), start=1):
+        scores = (
+            attach(links, scores, ["node"])
+            .groupBy(F.col("neighbour").alias("node"))
+            .agg(
+                plain.alias("score"),
+                (boost * plain + (1 - boost) * own("previous")).alias("current"),
+                own("current").alias("previous"),
+            )
+        )
+        if step % STEPS_PER_CHECKPOINT == 0:
+            scores = materialize(scores)
+            moved = scores.agg(F.sum(F.abs(F.col("score") - F.col("previous")))).first()[0]
+            if moved * damping / (1 - damping) <= tolerance:
+                break
+    return nodes.join(scores, "node").select("node", "neighbours", "score")
+
+
+def _chebyshev_weights(radius: float) -> Iterator[float]:
+    yield 1.0
+    weight = 2.0
+    while True:
+        weight = 1 / (1 - radius**2 * weight / 4)
+        yield weight

@@ -1,0 +1,54 @@
+"""Building blocks for keyed data that stay balanced when one key holds much of a table."""
+
+from collections.abc import Iterable, Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+
+def latest(rows: DataFrame, keys: Sequence[str], order: str = "seq") -> DataFrame:
+    """Per key, the whole row with the highest ``order``; a null ``order`` loses to any other.
+
+    Spark applies the limit of one row per key before the shuffle as well as after it, so each
+    task sends at most one row for a key, however often the key repeats.
+    """
+    return top_per_group(rows, keys, [F.desc_nulls_last(order)], 1).drop("rank")
+
+
+def top_per_group(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], size: int
+) -> DataFrame:
+    """The first ``size`` rows of each group in ``order``, numbered from 1 as ``rank``.
+
+    Every task cuts its own rows down to ``size`` per group before any of them are shuffled.
+    Without keys the whole table is one group.
+    """
+    if not keys:
+        rows = rows.orderBy(*order).limit(size)
+    ranking = Window.partitionBy(*keys).orderBy(*order)
+    return rows.withColumn("rank", F.row_number().over(ranking)).where(F.col("rank") <= size)
+
+
+def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join ``rows``, in which a key may be hot, to a ``lookup`` that has few rows per key.
+
+    Adaptive execution broadcasts the lookup if it measures it to be small, and otherwise splits
+    the hot partitions of ``rows``. It can only split a join whose two sides are both shuffled for
+    that join alone, which a lookup aggregated on the same keys is not. Null-safe keys are hashed
+    differently from grouping keys, so they give both sides such a shuffle.
+    """
+    aliases = {key: f"lookup_{key}" for key in keys}
+    same_key = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
+    return rows.join(lookup.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
+
+
+def most_frequent(value: Column, count: Column) -> Column:
+    """Aggregate: the non-null value with the highest count, ties to the first in order."""
+    candidate = F.struct((-count).alias("rarity"), value.alias("value"))
+    return F.min(F.when(value.isNotNull(), candidate))["value"]
+
+
+def union_all(parts: Iterable[DataFrame]) -> DataFrame:
+    """All rows of one or more tables that have the same columns."""
+    return reduce(lambda left, right: left.unionByName(right), parts)

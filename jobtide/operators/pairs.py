@@ -1,0 +1,91 @@
+"""Exact co-occurrence counts, for results whose rows are themselves pairs.
+
+No list or group is ever joined with itself. Its members are cut into blocks, and two blocks make
+a *tile*. Equal tiles are merged into one weighted tile, which also spreads them over the cluster,
+and only then is a tile turned into counts. A million copies of a list therefore cost as much as
+one, and the work for a very long list is shared by many tasks.
+"""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from jobtide.operators.keyed import attach
+
+BLOCK_SIZE = 64
+
+
+def count_pairs_in_sets(rows: DataFrame, members: Column, block_size: int = BLOCK_SIZE) -> DataFrame:
+    """For members ``a`` < ``b`` of one sorted set per row, the rows that hold them ``together``."""
+
+    def block(start: str) -> Column:
+        return F.slice("members", F.col(start), block_size)
+
+    def starts(first: Column) -> Column:
+        return F.explode(F.sequence(first, F.size("members"), F.lit(block_size)))
+
+    tiles = (
+        rows.select(members.alias("members"))
+        .where(F.size("members") > 1)
+        .withColumn("i", starts(F.lit(1)))
+        .withColumn("j", starts(F.col("i")))
+        .select(
+            block("i").alias("left"), F.when(F.col("j") > F.col("i"), block("j")).alias("right")
+        )
+    )
+    return _count_tiles(tiles)
+
+
+def count_pairs_in_groups(
+    memberships: DataFrame, group: str, member: str, block_size: int = BLOCK_SIZE
+) -> DataFrame:
+    """For members ``a`` < ``b``, the groups that hold them ``together``.
+
+    ``memberships`` has one row per group and member. A large group is hashed into as many blocks
+    as it needs, so no row holds much more than ``block_size`` members.
+    """
+    large = (
+        memberships.groupBy(group)
+        .agg(F.ceil(F.count("*") / block_size).alias("blocks"))
+        .where(F.col("blocks") > 1)
+    )
+    blocks = (
+        attach(memberships, large, [group], "left")
+        .fillna({"blocks": 1})
+        .groupBy(group, "blocks", F.pmod(F.xxhash64(member), "blocks").alias("block"))
+        .agg(F.sort_array(F.collect_list(member)).alias("members"))
+    )
+    offers = blocks.where(F.col("blocks") > 1).withColumn(
+        "partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    )
+
+    def side(name: str, i: str, j: str) -> DataFrame:
+        return offers.where(F.col(i) < F.col(j)).select(
+            group, F.col(i).alias("i"), F.col(j).alias("j"), F.col("members").alias(name)
+        )
+
+    within = blocks.where(F.size("members") > 1).select(F.col("members").alias("left"))
+    across = side("left", "block", "partner").join(
+        side("right", "partner", "block").hint("merge"), [group, "i", "j"]
+    )
+    return _count_tiles(across.select("left", "right").unionByName(within, True))
+
+
+def _count_tiles(tiles: DataFrame) -> DataFrame:
+    """Count pairs between ``left`` and ``right``, or within ``left`` where ``right`` is null."""
+    later = F.slice("left", F.col("position") + 2, F.size("left"))
+    return (
+        tiles.groupBy("left", "right")
+        .agg(F.count("*").alias("copies"))
+        .select("*", F.posexplode("left").alias("position", "one"))
+        .select("copies", "one", F.explode(F.coalesce("right", later)).alias("other"))
+        .groupBy(F.least("one", "other").alias("a"), F.greatest("one", "other").alias("b"))
+        .agg(F.sum("copies").alias("together"))
+    )
+
+
+def with_member_counts(pairs: DataFrame, counts: DataFrame) -> DataFrame:
+    """Add ``count_a`` and ``count_b`` to pairs, from a table of ``member`` and ``count``."""
+    for end in ("a", "b"):
+        own = counts.select(F.col("member").alias(end), F.col("count").alias(f"count_{end}"))
+        pairs = attach(pairs, own, [end])
+    return pairs

@@ -1,0 +1,135 @@
+"""Finding the terms of a dictionary in whole texts, without comparing every term to every text.
+
+A dictionary that is measured to be small is compiled into an Aho-Corasick automaton and sent to
+the executors, and the texts are then read once and never shuffled. A larger dictionary stays a
+table: each term is joined to the texts that hold its rarest fragment, and verified there.
+"""
+
+from collections.abc import Sequence
+
+import ahocorasick
+import pandas as pd
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from jobtide.operators.keyed import attach
+from jobtide.sources.scratch import materialize
+
+MAX_AUTOMATON_CHARACTERS = 2_000_000
+FRAGMENT_LENGTH = 5
+WORD_CHARACTER = r"[\p{L}\p{Nd}]"
+
+
+class TermFinder:
+    """Looks for the distinct values of the column ``term`` literally.
+
+    With ``whole_words``, a match must have no letter or decimal digit directly before or after
+    it. Matches may overlap. The empty term is found in any text that is not null.
+    """
+
+    def __init__(
+        self,
+        terms: DataFrame,
+        whole_words: bool = False,
+        max_automaton_characters: int = MAX_AUTOMATON_CHARACTERS,
+    ):
+        self.whole_words = whole_words
+        terms = materialize(terms.select("term").distinct())
+        length = F.length("term")
+        characters, lengths = terms.agg(
+            F.sum(length), F.collect_set(F.least(length, F.lit(FRAGMENT_LENGTH)))
+        ).first()
+        self.terms = terms.where(length > 0)
+        self.has_empty_term = 0 in lengths
+        self.fragment_lengths = sorted(set(lengths) - {0})
+        self.automaton = None
+        if characters and characters <= max_automaton_characters:
+            self.automaton = terms.sparkSession.sparkContext.broadcast(self._compile())
+
+    def find(self, rows: DataFrame, key: str, texts: Sequence[str]) -> DataFrame:
+        """Replace the columns ``texts`` by ``found``, the distinct terms in any one of them.
+
+        Rows that share a ``key`` must have equal texts.
+        """
+        if self.automaton is not None:
+            rows = rows.withColumn("found", self._scan(texts))
+        elif self.fragment_lengths:
+            rows = attach(rows, self._join(rows, key, texts), [key], "left")
+        else:
+            rows = rows.withColumn("found", F.lit(None).cast("array<string>"))
+        found = F.coalesce("found", F.array())
+        if self.has_empty_term:
+            has_text = F.coalesce(*texts).isNotNull()
+            found = F.when(has_text, F.array_append(found, "")).otherwise(found)
+        return rows.withColumn("found", found).drop(*texts)
+
+    def _compile(self) -> ahocorasick.Automaton:
+        automaton = ahocorasick.Automaton()
+        for (term,) in self.terms.collect():
+            automaton.add_word(term, term)
+        automaton.make_automaton()
+        return automaton
+
+    def _scan(self, texts: Sequence[str]) -> Column:
+        # The closures below refer to nothing in this package, so executors need not have it.
+        shared, whole_words = self.automaton, self.whole_words
+
+        def stands_alone(text: str, start: int, end: int) -> bool:
+            neighbours = text[max(start - 1, 0) : start] + text[end : end + 1]
+            return not any(each.isalpha() or each.isdecimal() for each in neighbours)
+
+        def terms_in(row_texts: tuple) -> list[str]:
+            return sorted(
+                {
+                    term
+                    for text in filter(None, row_texts)
+                    for last, term in shared.value.iter(text)
+                    if not whole_words or stands_alone(text, last + 1 - len(term), last + 1)
+                }
+            )
+
+        def scan(*columns: pd.Series) -> pd.Series:
+            return pd.Series([terms_in(row_texts) for row_texts in zip(*columns)], dtype=object)
+
+        # Marked so that the optimizer does not repeat the scan inside a filter.
+        return F.pandas_udf(scan, "array<string>").asNondeterministic()(*texts)
+
+    def _fragments(self, text: Column, length: Column) -> Column:
+        """Pieces that a text must share with any term it holds: tokens, or else substrings."""
+        if self.whole_words:
+            return F.regexp_extract_all(text, F.lit(f"(?s)({WORD_CHARACTER}+|.)"))
+        return F.regexp_extract_all(text, F.format_string("(?s)(?=(.{%d}))", length))
+
+    def _holds(self, text: Column, term: Column) -> Column:
+        if not self.whole_words:
+            return text.contains(term)
+        literal = F.replace(term, F.lit(r"\E"), F.lit(r"\E\\E\Q"))
+        pattern = F.format_string(rf"(?<!{WORD_CHARACTER})\Q%s\E(?!{WORD_CHARACTER})", literal)
+        return F.when(text.contains(term), F.regexp_like(text, pattern))
+
+    def _join(self, rows: DataFrame, key: str, texts: Sequence[str]) -> DataFrame:
+        corpus = rows.select(key, F.posexplode(F.array(*texts)).alias("field", "text"))
+        corpus = corpus.where(F.col("text") != "").dropDuplicates([key, "field"])
+        lengths = self.fragment_lengths[:1] if self.whole_words else self.fragment_lengths
+        pieces = F.concat(*[self._fragments(F.col("text"), F.lit(each)) for each in lengths])
+        postings = corpus.select(key, "field", F.explode(F.array_distinct(pieces)).alias("piece"))
+
+        term_length = F.least(F.length("term"), F.lit(FRAGMENT_LENGTH))
+        term_pieces = self.terms.select(
+            "term", F.explode(self._fragments(F.col("term"), term_length)).alias("piece")
+        )
+        anchors = (
+            attach(term_pieces, postings.groupBy("piece").count(), ["piece"], "left")
+            .groupBy("term")
+            .agg(F.min(F.struct("count", "piece"))["piece"].alias("piece"))
+        )
+        candidates = postings.join(anchors, "piece").groupBy(key, "field").agg(
+            F.collect_list("term").alias("candidates")
+        )
+        verified = F.filter("candidates", lambda term: self._holds(F.col("text"), term))
+        return (
+            corpus.join(candidates, [key, "field"])
+            .select(key, F.explode(verified).alias("term"))
+            .groupBy(key)
+            .agg(F.sort_array(F.collect_set("term")).alias("found"))
+        )

@@ -1,0 +1,68 @@
+"""Declared schemas of the vacancy record and of the input tables. Nothing is ever inferred."""
+
+from pyspark.sql.types import (
+    ArrayType,
+    BinaryType,
+    BooleanType,
+    DataType,
+    DateType,
+    DoubleType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampType,
+)
+
+BINARY = BinaryType()
+BOOLEAN = BooleanType()
+DATE = DateType()
+DOUBLE = DoubleType()
+INT = IntegerType()
+LONG = LongType()
+STRING = StringType()
+TIMESTAMP = TimestampType()
+
+
+def record(*bases: StructType, **fields: DataType) -> StructType:
+    """A struct of nullable fields: those of ``bases``, then added or retyped by ``fields``."""
+    inherited = {field.name: field.dataType for base in bases for field in base}
+    return StructType([StructField(name, kind) for name, kind in (inherited | fields).items()])
+
+
+LABEL = record(id=STRING, name=STRING)
+LINK = record(LABEL, url=STRING)
+
+VACANCY = record(
+    id=LONG,
+    name=STRING,
+    salary=record(**{"from": LONG, "to": LONG, "currency": STRING}),
+    area=LINK,
+    experience=LABEL,
+    schedule=LABEL,
+    employment=LABEL,
+    description=STRING,
+    key_skills=ArrayType(record(name=STRING)),
+    employer=LINK,
+    created_at=STRING,
+)
+CONTENT_FIELDS = [name for name in VACANCY.names if name != "id"]
+
+# A vacancy with the arrival number of the response or update that supplied it.
+SAVED_VACANCY = record(VACANCY, seq=LONG)
+
+# ``seq`` is the order of arrival. Rows that share a ``seq`` are copies of one delivery.
+ARRIVAL = record(seq=LONG, fetched_at=TIMESTAMP)
+
+# One day of one search: the unit in which results are paged.
+SEARCH_DAY = record(search_id=LONG, keyword=STRING, date_from=DATE)
+
+INPUT_TABLES = {
+    "vacancies": VACANCY,
+    "vacancy_updates": record(ARRIVAL, VACANCY),
+    "searches": record(search_id=LONG, keyword=STRING, as_of=DATE),
+    "raw_pages": record(ARRIVAL, SEARCH_DAY, page=INT, body=STRING),
+    "raw_details": record(ARRIVAL, body=STRING),
+    "vacancy_export": record(line_no=LONG, doc=STRING),
+}

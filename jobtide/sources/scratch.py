@@ -1,0 +1,50 @@
+"""Intermediate results, kept where they survive the loss of an executor."""
+
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named by ``spark.checkpoint.dir``, which every machine of the cluster can reach.
+
+    Only a local session without that setting falls back to a temporary folder.
+    """
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not folder:
+        if context.master.split("[")[0] != "local":
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+        folder = tempfile.mkdtemp(prefix="jobtide-")
+        context.setCheckpointDir(folder)
+    return folder
+
+
+def fresh_folder(spark: SparkSession) -> str:
+    """An unused path inside the shared folder."""
+    return f"{shared_folder(spark).rstrip('/')}/jobtide-{uuid.uuid4().hex}"
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into a table in the shared folder, and so cut their lineage.
+
+    Unlike a checkpoint, a Parquet table lets later steps read only some columns, and tells the
+    planner its real size when it decides what to broadcast.
+    """
+    spark = rows.sparkSession
+    path = fresh_folder(spark)
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Cache ``rows`` while several actions read them. Lost blocks are recomputed from lineage."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
