@@ -1,13 +1,17 @@
 """What the jobs compute, restated in plain DuckDB SQL over views named after the input tables.
 
 The statements favour being obviously right over being fast, and the tests compare each job with
-its statement. A first line ``-- uses: a, b`` brings in the files of ``shared/`` as named subqueries.
+its statement. A first line ``-- uses: a, b(c)`` brings in files of ``shared/`` as the subqueries
+``a`` and ``b_c``; in the second, ``$source`` stands for ``c``.
 """
 
 import re
 from importlib.resources import files
 
-USES = re.compile(r"-- uses: (.*)\n")
+from jobtide.sources.schemas import INPUT_TABLES
+
+USES = re.compile(r"(?:-- uses: (.*)\n)?")
+USED = re.compile(r"(\w+)(?:\((\w+)\))?")
 
 
 def names() -> list[str]:
@@ -17,19 +21,24 @@ def names() -> list[str]:
 
 
 def statement(name: str) -> str:
-    """The complete statement for a job."""
+    """The complete statement for a job with its default parameters."""
     subqueries: dict[str, str] = {}
 
     def load(path: str) -> str:
         text = files(__name__).joinpath(f"{path}.sql").read_text(encoding="utf-8")
         header = USES.match(text)
-        for used in header[1].split(", ") if header else []:
-            if used not in subqueries:
-                subqueries[used] = load(f"shared/{used}")
-        return text[header.end() :] if header else text
+        for used, source in USED.findall(header[1] or ""):
+            define(used, source)
+        return text[header.end() :]
+
+    def define(used: str, source: str = "") -> None:
+        if source and source not in INPUT_TABLES:
+            define(source)
+        text = load(f"shared/{used}").replace("$source", source)
+        subqueries.setdefault(f"{used}_{source}" if source else used, text)
 
     body = load(name)
     if not subqueries:
         return body
-    definitions = ",\n".join(f"{used} AS (\n{text})" for used, text in subqueries.items())
+    definitions = ",\n".join(f"{alias} AS (\n{text})" for alias, text in subqueries.items())
     return f"WITH {definitions}\nSELECT * FROM (\n{body})"
