@@ -2,14 +2,14 @@
 
 Substitutes turn up in the same kind of posting but seldom in the same posting. The kind of posting
 is captured by a skill's *contexts*: the title words, description words and other skills that come
-with it both often and much more often than with the average skill.
+with it both often and much more often than with the average skill. Skills and contexts are counted
+by their 64-bit hashes.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobtide.functions.text import folded, tagged, words
-from jobtide.models.features import title_words
+from jobtide.functions.text import folded, words
 from jobtide.operators.graph import both_ways
 from jobtide.operators.keyed import attach, top_per_group
 from jobtide.operators.pairs import count_pairs_in_groups, with_member_counts
@@ -18,7 +18,8 @@ from jobtide.sources.scratch import materialize
 
 SUBSTITUTES = 5
 
-# What it takes for a skill to be learned: this many mentions, and this share of the skill lists.
+# A skill is learned from this many mentions, and this many per 100 skill lists. The second limit
+# keeps the number of learned skills from growing with the table.
 MIN_MENTIONS = 10
 MIN_SHARE = 0.02
 
@@ -31,7 +32,7 @@ MIN_SIMILARITY = 0.3
 MAX_OVERLAP = 0.25
 
 # Stands for "any skill" or "any context", so that the totals are counted along with the pairs.
-ANY = ""
+ANY = 0
 
 
 def substitute_skills(vacancies: DataFrame, size: int = SUBSTITUTES) -> DataFrame:
@@ -44,21 +45,16 @@ def substitute_skills(vacancies: DataFrame, size: int = SUBSTITUTES) -> DataFram
     established = materialize(
         folded_shares(vacancies)
         .where((F.col("mentions") >= MIN_MENTIONS) & (F.col("share") >= MIN_SHARE))
-        .select("skill", "spelling")
+        .select(_key("skill", F.col("skill")).alias("skill"), "spelling")
     )
     counts = materialize(_count_contexts(vacancies, established))
     totals = counts.where(F.col("context") == ANY).select(F.col("skill").alias("member"), "count")
-    together = counts.where(F.col("context").startswith("skill:")).select(
-        F.col("skill").alias("a"),
-        F.substr("context", F.lit(len("skill:") + 1)).alias("b"),
-        F.col("count").alias("together"),
-    )
+    together = counts.toDF("a", "b", "together")
 
     similar = _similar_skills(materialize(_typical_contexts(counts)))
-    overlap = F.coalesce("together", F.lit(0)) / F.least("count_a", "count_b")
     pairs = (
         with_member_counts(similar.join(together, ["a", "b"], "left"), totals)
-        .withColumn("overlap", overlap)
+        .withColumn("overlap", F.coalesce("together", F.lit(0)) / F.least("count_a", "count_b"))
         .where(F.col("overlap") <= MAX_OVERLAP)
         .withColumn("score", F.col("similarity") * (1 - F.col("overlap")))
     )
@@ -71,20 +67,28 @@ def substitute_skills(vacancies: DataFrame, size: int = SUBSTITUTES) -> DataFram
     return ranked.select("skill", "rank", "substitute", *measures)
 
 
+def _key(kind: str, text: Column) -> Column:
+    return F.xxhash64(F.lit(kind), text)
+
+
+def _keys(kind: str, texts: Column) -> Column:
+    return F.transform(texts, lambda text: _key(kind, text))
+
+
 def _count_contexts(vacancies: DataFrame, established: DataFrame) -> DataFrame:
-    """Postings per ``skill`` and ``context``, where either may be ``ANY``."""
-    skills = F.array_distinct(F.array_compact(F.transform("key_skills.name", folded)))
-    contexts = F.concat(title_words(), words(F.col("description")), tagged("skill", F.col("skills")))
-    wanted = established.select("skill").union(vacancies.sparkSession.range(1).select(F.lit(ANY)))
+    """The ``count`` of postings per ``skill`` and ``context``, where either may be ``ANY``."""
+    names = F.array_distinct(F.array_compact(F.transform("key_skills.name", folded)))
+    text_keys = [_keys(field, words(F.col(field))) for field in ("name", "description")]
     postings = (
-        vacancies.withColumn("skills", skills)
-        .where(F.size("key_skills") > 0)
-        .select("skills", F.array_append(contexts, ANY).alias("contexts"))
-        .select("contexts", F.explode(F.array_append("skills", ANY)).alias("skill"))
+        vacancies.where(F.size("key_skills") > 0)
+        .withColumn("skills", F.array_append(_keys("skill", names), ANY))
+        .select("skills", F.concat("skills", *text_keys).alias("contexts"))
+        .select("contexts", F.explode_outer("skills").alias("skill"))
     )
     return (
-        attach(postings, wanted, ["skill"], "semi")
-        .select("skill", F.explode("contexts").alias("context"))
+        attach(postings, established, ["skill"], "left")
+        .where(F.col("spelling").isNotNull() | (F.col("skill") == ANY))
+        .select("skill", F.explode_outer("contexts").alias("context"))
         .groupBy("skill", "context")
         .count()
     )

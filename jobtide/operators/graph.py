@@ -5,7 +5,7 @@ hubs are safe, and lineage is cut in the shared checkpoint folder as the iterati
 """
 
 import itertools
-from collections.abc import Iterator
+import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +15,7 @@ from jobtide.sources.scratch import materialize
 
 DAMPING = 0.85
 RANK_TOLERANCE = 1e-7
-STEPS_PER_CHECKPOINT = 8
+LINKS_PER_LIST = 1024
 
 
 def both_ways(edges: DataFrame, *carry: str) -> DataFrame:
@@ -69,53 +69,77 @@ def page_rank(
 ) -> DataFrame:
     """Weighted PageRank over edges with a ``weight``: ``node``, ``neighbours`` and ``score``.
 
-    The scores add up to 1, and their errors add up to at most ``tolerance``. An undirected graph
-    has real eigenvalues, which lets Chebyshev's method mix each step with the one before; it needs
-    under a third of the steps of plain power iteration.
+    The scores add up to 1, and their errors add up to at most ``tolerance``. For an undirected
+    graph the PageRank equations are symmetric once each node is weighted by one over its total.
+    They are therefore solved by conjugate gradients (in the form of Chronopoulos and Gear, 1989),
+    which takes about 15 passes over the edges where power iteration takes up to 100.
     """
     arcs = both_ways(materialize(edges), "weight")
     nodes = materialize(
-        arcs.groupBy("node").agg(F.count("*").alias("neighbours"), F.sum("weight").alias("total"))
+        arcs.groupBy("node")
+        .agg(F.count("*").alias("neighbours"), F.sum("weight").alias("total"))
+        .withColumn("key", F.monotonically_increasing_id())
     )
     node_count, total_weight = nodes.agg(F.count("*"), F.sum("total")).first()
     if node_count == 0:
         return nodes.select("node", "neighbours", F.lit(0.0).alias("score"))
-
-    # A link from each node to itself, without a fraction, carries its own scores into the next step.
-    links = materialize(
-        attach(arcs, nodes, ["node"])
-        .select("node", "neighbour", (F.col("weight") / F.col("total")).alias("fraction"))
-        .unionByName(nodes.select("node", F.col("node").alias("neighbour")), True)
+    link_lists = materialize(_link_lists(arcs, nodes))
+
+    def with_image(state: DataFrame, vector: str) -> DataFrame:
+        """Add ``image``, the equations' left side for ``vector``: itself less its damped inflow."""
+        inflow = (
+            attach(link_lists, state.select("key", vector), ["key"], "left")
+            .select(F.inline("links"), vector)
+            .groupBy(F.col("target").alias("key"))
+            .agg(F.sum(F.col("fraction") * F.col(vector)).alias("image"))
+        )
+        joined = state.drop("image").join(inflow, "key")
+        return joined.withColumn("image", F.col(vector) - damping * F.col("image"))
+
+    total, residual, image = F.col("total"), F.col("residual"), F.col("image")
+    # Scores in proportion to the totals flow back unchanged, so their residual needs no pass.
+    state = nodes.select(
+        "key",
+        total,
+        (total / total_weight).alias("score"),
+        ((1 - damping) * (1 / node_count - total / total_weight)).alias("residual"),
+        F.lit(0.0).alias("direction"),
+        F.lit(0.0).alias("direction_image"),
     )
-    restart = (1 - damping) / node_count
-    guess = restart + damping * F.col("total") / total_weight
-    scores = nodes.select("node", guess.alias("current"), guess.alias("previous"))
-
-    def own(column: str) -> Column:
-        return F.max(F.when(F.col("fraction").isNull(), F.col(column)))
-
-    plain = restart + damping * F.sum(F.col("fraction") * F.col("current"))
-    for step, boost in enumerate(_chebyshev_weights(damping), start=1):
-        scores = (
-            attach(links, scores, ["node"])
-            .groupBy(F.col("neighbour").alias("node"))
-            .agg(
-                plain.alias("score"),
-                (boost * plain + (1 - boost) * own("previous")).alias("current"),
-                own("current").alias("previous"),
-            )
+    last_norm, stride = math.inf, 1.0
+    while True:
+        state = materialize(with_image(state, "residual"))
+        error, norm, curvature = state.agg(
+            F.sum(F.abs(residual)) / (1 - damping),
+            F.sum(residual * residual / total),
+            F.sum(residual * image / total),
+        ).first()
+        if error <= tolerance:
+            return nodes.join(state, "key").select("node", "neighbours", "score")
+        momentum = norm / last_norm
+        last_norm, stride = norm, norm / (curvature - momentum * norm / stride)
+        direction = residual + momentum * F.col("direction")
+        direction_image = image + momentum * F.col("direction_image")
+        state = state.withColumns(
+            {
+                "score": F.col("score") + stride * direction,
+                "residual": residual - stride * direction_image,
+                "direction": direction,
+                "direction_image": direction_image,
+            }
         )
-        if step % STEPS_PER_CHECKPOINT == 0:
-            scores = materialize(scores)
-            moved = scores.agg(F.sum(F.abs(F.col("score") - F.col("previous")))).first()[0]
-            if moved * damping / (1 - damping) <= tolerance:
-                break
-    return nodes.join(scores, "node").select("node", "neighbours", "score")
 
 
-def _chebyshev_weights(radius: float) -> Iterator[float]:
-    yield 1.0
-    weight = 2.0
-    while True:
-        weight = 1 / (1 - radius**2 * weight / 4)
-        yield weight
+def _link_lists(arcs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Each node's ``links`` by numeric key, packed into lists of about ``LINKS_PER_LIST``.
+
+    A link has a ``target`` and the ``fraction`` of the node's score that it passes on.
+    """
+    targets = nodes.select(F.col("node").alias("neighbour"), F.col("key").alias("target"))
+    link = F.struct("target", (F.col("weight") / F.col("total")).alias("fraction"))
+    part = F.pmod(F.xxhash64("target"), F.ceil(F.col("neighbours") / LINKS_PER_LIST))
+    return (
+        attach(attach(arcs, nodes, ["node"], "left"), targets, ["neighbour"], "left")
+        .groupBy("key", part.alias("part"))
+        .agg(F.collect_list(link).alias("links"))
+    )

@@ -13,6 +13,7 @@ from jobtide.functions.dates import in_month
 from jobtide.operators.keyed import attach, latest
 from jobtide.operators.paging import accepted_hits
 from jobtide.sources.responses import is_rejected, is_usable
+from jobtide.sources.scratch import materialize
 
 
 def pages_of_keyword(raw_pages: DataFrame, keyword: str, as_of: date) -> DataFrame:
@@ -31,10 +32,11 @@ def pages_of_searches(raw_pages: DataFrame, searches: DataFrame) -> DataFrame:
 def listed_or_rejected(details: DataFrame, pages: DataFrame) -> DataFrame:
     """What a load needs of the decoded details: the listed vacancies and the rejects.
 
-    Picking both at once lets a load decode the detail responses a single time.
+    Picking both at once lets a load decode the detail responses a single time. The listed ids are
+    stored first; if they prove few enough to broadcast, the unlisted details are never shuffled.
     """
-    listed = accepted_hits(pages).select("id").distinct().withColumn("listed", F.lit(True))
-    marked = attach(details, listed, ["id"], "left")
+    listed = materialize(accepted_hits(pages).select("id").distinct())
+    marked = attach(details, listed.withColumn("listed", F.lit(True)), ["id"], "left")
     return marked.where(is_rejected() | (is_usable() & F.col("listed"))).drop("listed")
 
 

@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from jobtide.functions.fields import flat_content
 from jobtide.operators import loading
+from jobtide.operators.keyed import latest
 from jobtide.operators.reports import REPORT_SIZE, skill_reports, stack_statistics
 from jobtide.operators.statistics import STATISTICS, tally_skills
 from jobtide.plans.defaults import AS_OF, KEYWORD
 from jobtide.sources.inputs import read_input
 from jobtide.sources.responses import decode_details, decode_pages, rejects, usable
-from jobtide.operators.keyed import latest
-from jobtide.sources.scratch import cached
+from jobtide.sources.scratch import cached, materialize
 from jobtide.warehouse import Warehouse
 
 
@@ -22,9 +22,9 @@ def _load(warehouse: Warehouse, data_dir: str, keyword: str, as_of: date) -> Dat
     spark = warehouse.spark
     raw_pages = loading.pages_of_keyword(read_input(spark, data_dir, "raw_pages"), keyword, as_of)
     details = decode_details(read_input(spark, data_dir, "raw_details"))
-    with cached(loading.listed_or_rejected(details, decode_pages(raw_pages))) as needed:
-        warehouse.rejected_details.replace(rejects(needed))
-        return warehouse.vacancies.replace(latest(usable(needed), ["id"]))
+    needed = materialize(loading.listed_or_rejected(details, decode_pages(raw_pages)))
+    warehouse.rejected_details.replace(rejects(needed))
+    return warehouse.vacancies.replace(latest(usable(needed), ["id"]))
 
 
 def load_vacancies(
