@@ -44,6 +44,12 @@ def segment_vacancies(
         return scaler.transform(marker.transform(rows))
 
     model = KMeans(
-        k=segments, seed=SEED, maxIter=MAX_ITERATIONS, weightCol="count", predictionCol="segment"
+        k=segments,
+        seed=SEED,
+        maxIter=MAX_ITERATIONS,
+        weightCol="count",
+        predictionCol="segment",
+        # The block solver fails when there are fewer distinct profiles than segments.
+        solver="row",
     ).fit(with_profile(materialize(profiled.groupBy("skills").count())))
     return model.transform(with_profile(profiled)).select("id", "common_skills", "segment")

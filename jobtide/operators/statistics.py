@@ -142,7 +142,7 @@ def with_shares(skill_tally: DataFrame) -> DataFrame:
     base = skill_tally.agg(F.sum(F.when(is_base(), F.col("mentions")))).scalar()
     # A filter on the keyword alone would move below the aggregation, and the base could then no
     # longer reuse its shuffle.
-    named = F.when(~is_base(), F.col("mentions")).isNotNull()
+    named = F.when(~is_base(), F.col("mentions")) > 0
     return skill_tally.where(named).withColumn("share", percent(F.col("mentions"), base))
 
 
