@@ -1,0 +1,22 @@
+"""Running independent Spark actions side by side."""
+
+from collections.abc import Callable, Hashable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+Item = TypeVar("Item", bound=Hashable)
+Result = TypeVar("Result")
+
+
+def for_each(
+    spark: SparkSession, items: Sequence[Item], action: Callable[[Item], Result]
+) -> dict[Item, Result]:
+    """The result of ``action`` per item. Small writes overlap instead of queueing."""
+    with ThreadPoolExecutor() as pool:
+        running = {
+            item: pool.submit(inheritable_thread_target(spark)(action), item) for item in items
+        }
+    return {item: future.result() for item, future in running.items()}

@@ -10,8 +10,8 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobtide.operators.keyed import attach
-from jobtide.sources.scratch import materialize
+from jobtide.core.keyed import attach
+from jobtide.core.scratch import materialize
 
 DAMPING = 0.85
 RANK_TOLERANCE = 1e-7

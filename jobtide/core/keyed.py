@@ -22,15 +22,14 @@ def top_per_group(
     """The first ``size`` rows of each group in ``order``, numbered from 1 as ``rank``.
 
     Every task cuts its own rows down to ``size`` per group before any of them are shuffled.
-    Without keys the whole table is one group.
     """
-    if not keys:
-        rows = rows.orderBy(*order).limit(size)
     ranking = Window.partitionBy(*keys).orderBy(*order)
     return rows.withColumn("rank", F.row_number().over(ranking)).where(F.col("rank") <= size)
 
 
-def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def attach(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
     """Join ``rows``, in which a key may be hot, to a ``lookup`` that has few rows per key.
 
     Adaptive execution broadcasts the lookup if it measures it to be small, and otherwise splits

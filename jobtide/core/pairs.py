@@ -9,12 +9,14 @@ one, and the work for a very long list is shared by many tasks.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobtide.operators.keyed import attach
+from jobtide.core.keyed import attach
 
 BLOCK_SIZE = 64
 
 
-def count_pairs_in_sets(rows: DataFrame, members: Column, block_size: int = BLOCK_SIZE) -> DataFrame:
+def count_pairs_in_sets(
+    rows: DataFrame, members: Column, block_size: int = BLOCK_SIZE
+) -> DataFrame:
     """For members ``a`` < ``b`` of one sorted set per row, the rows that hold them ``together``."""
 
     def block(start: str) -> Column:

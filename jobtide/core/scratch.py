@@ -24,8 +24,9 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def fresh_folder(spark: SparkSession) -> str:
-    """An unused path inside the shared folder."""
-    return f"{shared_folder(spark).rstrip('/')}/jobtide-{uuid.uuid4().hex}"
+    """An unused path in the shared folder, below one that can go when the application ends."""
+    application = f"jobtide-{spark.sparkContext.applicationId}"
+    return f"{shared_folder(spark).rstrip('/')}/{application}/{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from jobtide.sources.schemas import CONTENT_FIELDS, VACANCY
+from jobtide.schemas import CONTENT_FIELDS, VACANCY
 
 
 def skill_names() -> Column:

@@ -16,7 +16,7 @@ def lower_trimmed(name: Column) -> Column:
 
 def folded(name: Column) -> Column:
     """Like ``lower_trimmed``, with each run of white space first turned into one space."""
-    return lower_trimmed(F.regexp_replace(name, "[ \t\n\r ]+", " "))
+    return lower_trimmed(F.regexp_replace(name, "[ \t\n\r\N{NO-BREAK SPACE}]+", " "))
 
 
 def words(text: Column) -> Column:

@@ -6,11 +6,11 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from jobtide.core.scratch import materialize
 from jobtide.functions.text import words
 from jobtide.models.features import split_at, title_words, with_features
 from jobtide.operators.reports import report
 from jobtide.operators.statistics import EXPERIENCE, compute_statistic
-from jobtide.sources.scratch import materialize
 
 LEVELS = 4
 

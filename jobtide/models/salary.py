@@ -7,17 +7,15 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from jobtide.core.scratch import materialize
 from jobtide.functions.fields import pay, skill_names
 from jobtide.functions.text import lower_trimmed, tagged
 from jobtide.models.features import split_at, title_words, with_features
-from jobtide.sources.scratch import materialize
+from jobtide.operators.salaries import PLAUSIBLE_FACTOR
 
 CURRENCY = "RUR"
 CATEGORIES = ("area.id", "employer.id", "experience.name", "schedule.name", "employment.name")
 
-# Pay further than this factor from the median is a typing error, such as a figure in thousands.
-PLAUSIBLE_FACTOR = 30
-
 # A token's effect is halved if only this many postings have it.
 SHRINKAGE_ROWS = 5
 MAX_ITERATIONS = 30
@@ -36,7 +34,7 @@ def predict_pay(vacancies: DataFrame, cutoff: date, currency: str = CURRENCY) ->
     """Each vacancy from ``cutoff`` on with its own ``pay``, if any, and a ``predicted_pay``.
 
     Role, level and place scale pay instead of adding to it, so the model is a ridge regression on
-    the logarithm of pay. It sees only salaries posted before ``cutoff``.
+    the logarithm of pay. It sees only plausible salaries posted before ``cutoff``.
     """
     paid = vacancies.withColumn("pay", F.when(F.col("salary.currency") == currency, pay()))
     earlier, later = split_at(paid, cutoff)

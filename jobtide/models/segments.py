@@ -7,9 +7,9 @@ from pyspark.ml.feature import CountVectorizerModel, Normalizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from jobtide.core.scratch import materialize
 from jobtide.functions.fields import skill_set
 from jobtide.operators.skill_network import vacancies_per_skill
-from jobtide.sources.scratch import materialize
 
 SEGMENTS = 12
 MIN_SUPPORT = Fraction(1, 200)
@@ -28,9 +28,11 @@ def segment_vacancies(
     """
     total = vacancies.agg(F.count("*")).scalar()
     is_common = F.col("count") * min_support.denominator >= total * min_support.numerator
-    common = sorted(row["member"] for row in vacancies_per_skill(vacancies).where(is_common).collect())
+    counts = vacancies_per_skill(vacancies)
+    common = sorted(row["member"] for row in counts.where(is_common).collect())
+    profile = F.filter(skill_set(), lambda name: name.isin(common))
     profiled = (
-        vacancies.select("id", F.filter(skill_set(), lambda name: name.isin(common)).alias("skills"))
+        vacancies.select("id", profile.alias("skills"))
         .withColumn("common_skills", F.size("skills"))
         .where(F.col("common_skills") > 0)
     )

@@ -9,12 +9,12 @@ by their 64-bit hashes.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from jobtide.core.graph import both_ways
+from jobtide.core.keyed import attach, top_per_group
+from jobtide.core.pairs import count_pairs_in_groups, with_member_counts
+from jobtide.core.scratch import materialize
 from jobtide.functions.text import folded, words
-from jobtide.operators.graph import both_ways
-from jobtide.operators.keyed import attach, top_per_group
-from jobtide.operators.pairs import count_pairs_in_groups, with_member_counts
 from jobtide.operators.skills import folded_shares
-from jobtide.sources.scratch import materialize
 
 SUBSTITUTES = 5
 

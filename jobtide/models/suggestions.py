@@ -9,16 +9,16 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from jobtide.core.keyed import attach
+from jobtide.core.scratch import materialize
+from jobtide.core.terms import TermFinder
 from jobtide.functions.fields import skill_set
 from jobtide.functions.text import lower_trimmed, tagged
 from jobtide.models.features import split_at, title_words
-from jobtide.operators.keyed import attach
 from jobtide.operators.reports import rank_tally
 from jobtide.operators.search import TEXT_FIELDS, lowered_texts
 from jobtide.operators.skill_network import vacancies_per_skill
 from jobtide.operators.statistics import tally_skills
-from jobtide.operators.terms import TermFinder
-from jobtide.sources.scratch import materialize
 
 SUGGESTIONS = 5
 MIN_TERM_VACANCIES = 2
@@ -60,7 +60,8 @@ def _cues(vacancies: DataFrame, finder: TermFinder, *keep: str) -> DataFrame:
     """One row per vacancy and ``cue``; a vacancy without any gets one row with a null cue."""
     texts = vacancies.select("id", *keep, title_words().alias("title"), *lowered_texts())
     cues = F.concat("title", tagged("named", F.col("found")))
-    return finder.find(texts, "id", TEXT_FIELDS).select("id", *keep, F.explode_outer(cues).alias("cue"))
+    scanned = finder.find(texts, "id", TEXT_FIELDS)
+    return scanned.select("id", *keep, F.explode_outer(cues).alias("cue"))
 
 
 def _learn(vacancies: DataFrame, finder: TermFinder, skills_per_cue: int) -> DataFrame:
@@ -72,8 +73,9 @@ def _learn(vacancies: DataFrame, finder: TermFinder, skills_per_cue: int) -> Dat
     once_each = F.transform(skill_set(), lambda name: F.struct(name.alias("name")))
     examples = vacancies.withColumn("key_skills", once_each).where(F.size("key_skills") > 0)
     tallies = tally_skills(_cues(examples, finder, "key_skills"), ["cue"])
-    mentions = F.col("mentions")
-    chance = mentions / (F.col("base") + SMOOTHING_ROWS)
+    chance = F.col("mentions") / (F.col("base") + SMOOTHING_ROWS)
+    # Decimals add up the same in any order, so that near ties rank alike in every run.
+    evidence = (-F.log1p(-chance)).cast("decimal(8,6)")
     return rank_tally(tallies, ["cue"], skills_per_cue).select(
-        "cue", F.col("keyword").alias("skill"), (-F.log1p(-chance)).cast("decimal(18,9)").alias("evidence")
+        "cue", F.col("keyword").alias("skill"), evidence.alias("evidence")
     )

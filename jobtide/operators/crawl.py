@@ -3,16 +3,17 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobtide.functions.dates import month_days
+from jobtide.core.keyed import attach, latest
+from jobtide.core.pairs import count_pairs_in_groups, with_member_counts
+from jobtide.core.scratch import materialize
+from jobtide.functions.dates import SECONDS_PER_DAY, month_days
 from jobtide.functions.numbers import jaccard
 from jobtide.functions.urls import BASE_URL, detail_url, search_url
-from jobtide.operators.keyed import attach, latest
 from jobtide.operators.paging import DAY_KEY, MISSING, accepted_hits, hits, walk_days
-from jobtide.operators.pairs import count_pairs_in_groups, with_member_counts
-from jobtide.sources.responses import EMPTY, FULL
-from jobtide.sources.scratch import materialize
+from jobtide.sources.responses import EMPTY, FULL, is_usable
 
 PAGES_PER_BLOCK = 10_000
+MAX_AGE_DAYS = 7
 
 
 def day_windows(searches: DataFrame) -> DataFrame:
@@ -73,19 +74,25 @@ def outstanding_pages(searches: DataFrame, pages: DataFrame) -> DataFrame:
 
     A day is finished once its walk ends or meets an empty page.
     """
-    never_started = {"accepted_pages": 0, "stopped_by": MISSING}
-    walks = walk_days(pages).fillna({"stopped_by": EMPTY})
-    days = day_windows(searches).join(walks, DAY_KEY, "left").fillna(never_started)
-    return days.where(F.col("stopped_by") != EMPTY).select(
-        "search_id",
-        "date_from",
-        "keyword",
-        F.col("accepted_pages").cast("int").alias("page"),
-        F.when(F.col("stopped_by") == MISSING, MISSING).otherwise("failed").alias("reason"),
+    walks = walk_days(pages)
+    obstacle = F.when(F.col("saved_pages").isNull(), MISSING).otherwise(F.col("stopped_by"))
+    return (
+        day_windows(searches)
+        .join(walks, DAY_KEY, "left")
+        .where(obstacle.isNotNull() & (obstacle != EMPTY))
+        .select(
+            "search_id",
+            "date_from",
+            "keyword",
+            F.coalesce("accepted_pages", F.lit(0)).cast("int").alias("page"),
+            F.when(obstacle == MISSING, MISSING).otherwise("failed").alias("reason"),
+        )
     )
 
 
-def outstanding_details(pages: DataFrame, details: DataFrame, base_url: str = BASE_URL) -> DataFrame:
+def outstanding_details(
+    pages: DataFrame, details: DataFrame, base_url: str = BASE_URL
+) -> DataFrame:
     """The vacancies that accepted pages list and ``details`` lacks, with how often they came up."""
     wanted = (
         accepted_hits(pages)
@@ -96,6 +103,23 @@ def outstanding_details(pages: DataFrame, details: DataFrame, base_url: str = BA
     return missing.withColumn("url", detail_url(F.col("id"), base_url))
 
 
+def stale_details(
+    pages: DataFrame, details: DataFrame, max_age_days: int = MAX_AGE_DAYS, base_url: str = BASE_URL
+) -> DataFrame:
+    """The vacancies still listed over ``max_age_days`` after their record was last fetched.
+
+    ``details`` are decoded responses; only a usable one refreshes a record.
+    """
+    listed = hits(pages).groupBy("id").agg(F.max("fetched_at").alias("listed_at"))
+    fetched = details.where(is_usable()).groupBy("id").agg(F.max("fetched_at").alias("fetched_at"))
+    age = (F.unix_seconds("listed_at") - F.unix_seconds("fetched_at")) / SECONDS_PER_DAY
+    return (
+        listed.join(fetched, "id")
+        .select("id", age.alias("age_days"), detail_url(F.col("id"), base_url).alias("url"))
+        .where(F.col("age_days") > max_age_days)
+    )
+
+
 def coverage(pages: DataFrame, details: DataFrame) -> DataFrame:
     """Per search day: the vacancies announced (``found``), ``listed`` and ``loaded``."""
     pages = materialize(pages.drop("fetched_at", "echoed_page", "item_count"))

@@ -1,16 +1,12 @@
-"""Employers: what they hire for, which accounts belong together and what they post again."""
+"""Employers: what they hire for, and which of their accounts belong together."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from jobtide.core.graph import with_components
+from jobtide.core.keyed import attach, most_frequent
+from jobtide.core.scratch import materialize
 from jobtide.functions.text import lower_trimmed
-from jobtide.operators.graph import with_components
-from jobtide.operators.keyed import attach, most_frequent
-from jobtide.operators.search import with_day
-from jobtide.sources.scratch import materialize
-
-REPOST_GAP_DAYS = 30
-OPENING = ("employer_id", "area_id", "name")
 
 
 def _disclosed(vacancies: DataFrame) -> DataFrame:
@@ -78,33 +74,3 @@ def employer_groups(vacancies: DataFrame) -> DataFrame:
     return attach(members, firms, ["component"]).select(
         F.col("node").alias("employer_id"), "group_id", "group_size", "group_vacancies"
     )
-
-
-def repost_chains(vacancies: DataFrame, max_gap_days: int = REPOST_GAP_DAYS) -> DataFrame:
-    """Runs of two or more postings of one title by one employer in one area.
-
-    A chain goes on while postings are at most ``max_gap_days`` apart. Postings are counted per day
-    first, so a window holds one row per calendar day however many copies there are.
-    """
-    days = (
-        with_day(_disclosed(vacancies))
-        .withColumn("area_id", F.col("area.id"))
-        .dropna(subset=OPENING)
-        .groupBy(*OPENING, "day")
-        .agg(F.count("*").alias("vacancies"), F.min("id").alias("min_id"))
-    )
-    in_order = Window.partitionBy(*OPENING).orderBy("day")
-    pause = F.date_diff("day", F.lag("day").over(in_order))
-    return (
-        days.withColumn("breaks", pause > max_gap_days)
-        .withColumn("chain", F.count_if("breaks").over(in_order))
-        .groupBy(*OPENING, "chain")
-        .agg(
-            F.min("day").alias("first_day"),
-            F.max("day").alias("last_day"),
-            F.sum("vacancies").alias("vacancies"),
-            F.min("min_id").alias("min_id"),
-        )
-        .where(F.col("vacancies") > 1)
-        .drop("chain")
-    )

@@ -24,8 +24,8 @@ def version_history(updates: DataFrame, slice_rows: int = SLICE_ROWS) -> DataFra
     updates, and ``changed_fields`` names what differs from the version before.
     """
     saves = identified(updates).select("id", "seq", content().alias("content"))
-    saves = saves.dropDuplicates(["id", "seq"])
-    runs = _runs(saves.withColumn("slice", _slice_number(saves, slice_rows)))
+    slice_number = _slice_number(saves, slice_rows)
+    runs = _runs(saves.dropDuplicates(["id", "seq"]).withColumn("slice", slice_number))
     seams = _seams(runs.where(F.col("slice").isNotNull()))
 
     opens_slice, closes_slice = F.col("run") == 1, F.col("to_seq").isNull()

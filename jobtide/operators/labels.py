@@ -1,13 +1,15 @@
-"""Work schedules and experience levels, crossed with each other and followed through time."""
+"""Work schedules and experience levels: crossed, merged and followed through time."""
 
 from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from jobtide.core.keyed import most_frequent
 from jobtide.functions.dates import utc_day
 from jobtide.functions.numbers import percent
 from jobtide.operators.merging import identified
+from jobtide.operators.statistics import EXPERIENCE, SCHEDULE
 
 # In the order of ``grouping_id`` over schedule and experience.
 LEVELS = ("pair", "schedule", "experience", "total")
@@ -32,6 +34,32 @@ def cross_totals(vacancies: DataFrame) -> DataFrame:
     )
 
 
+def merged_counts(vacancies: DataFrame) -> DataFrame:
+    """Vacancies per schedule and per experience level, where a level may have many names.
+
+    Each name goes to the ``label_id`` that it carries most often, and a name that never has an id
+    stays alone. ``keyword`` is the most frequent of the ``spellings`` so merged.
+    """
+    labels = [F.col(each.field).alias(each.name) for each in (SCHEDULE, EXPERIENCE)]
+    label_id, name, count = F.col("label_id"), F.col("name"), F.col("count")
+    return (
+        vacancies.select(*labels)
+        .unpivot([], None, "stat", "label")
+        .where(F.col("label.name").isNotNull())
+        .groupBy("stat", F.col("label.name").alias("name"), F.col("label.id").alias("label_id"))
+        .count()
+        .groupBy("stat", "name")
+        .agg(most_frequent(label_id, count).alias("label_id"), F.sum(count).alias("count"))
+        .groupBy("stat", "label_id", F.when(label_id.isNull(), name).alias("lone_name"))
+        .agg(
+            most_frequent(name, count).alias("keyword"),
+            F.count("*").alias("spellings"),
+            F.sum(count).alias("count"),
+        )
+        .drop("lone_name")
+    )
+
+
 def schedule_timeline(updates: DataFrame, first_day: date, last_day: date) -> DataFrame:
     """The schedule statistic as it stood at the end of each UTC day of a gradual load.
 

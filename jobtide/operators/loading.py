@@ -9,11 +9,11 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from jobtide.core.keyed import attach, latest
+from jobtide.core.scratch import materialize
 from jobtide.functions.dates import in_month
-from jobtide.operators.keyed import attach, latest
 from jobtide.operators.paging import accepted_hits
 from jobtide.sources.responses import is_rejected, is_usable
-from jobtide.sources.scratch import materialize
 
 
 def pages_of_keyword(raw_pages: DataFrame, keyword: str, as_of: date) -> DataFrame:

@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from jobtide.core.keyed import latest
 from jobtide.functions.fields import changed_fields, content
-from jobtide.operators.keyed import latest
 
 
 def upsert(

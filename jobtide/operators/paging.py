@@ -12,9 +12,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobtide.operators.keyed import attach
+from jobtide.core.keyed import attach
+from jobtide.schemas import SEARCH_DAY
 from jobtide.sources.responses import FULL
-from jobtide.sources.schemas import SEARCH_DAY
 
 DAY_KEY = SEARCH_DAY.fieldNames()
 PAGE_KEY = [*DAY_KEY, "page"]

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobtide.functions.numbers import percent
-from jobtide.sources.schemas import CONTENT_FIELDS
+from jobtide.schemas import CONTENT_FIELDS
 
 LABEL_FIELDS = ("schedule", "experience", "key_skills")
 

@@ -5,24 +5,23 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from jobtide.core.keyed import top_per_group, union_all
 from jobtide.functions.numbers import percent
-from jobtide.operators.keyed import top_per_group, union_all
-from jobtide.operators.statistics import (
-    EXPERIENCE,
-    SCHEDULE,
-    SKILL,
-    Statistic,
-    is_base,
-    tally,
-)
+from jobtide.operators.statistics import EXPERIENCE, SCHEDULE, SKILL, Statistic, is_base, tally
 
 REPORT_SIZE = 50
 
 
 def report(statistic: DataFrame, top: int = REPORT_SIZE) -> DataFrame:
     """The ``top`` rows of one statistic as ``rank``, ``keyword`` and ``count``, in rank order."""
-    leading = top_per_group(statistic, [], [F.desc("count"), "keyword"], top)
-    return leading.select("rank", "keyword", "count")
+    entry = F.struct((-F.col("count")).alias("rarity"), "keyword", "count")
+    return (
+        statistic.orderBy(F.desc("count"), "keyword")
+        .limit(top)
+        .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+        .select(F.posexplode("entries").alias("position", "entry"))
+        .select((F.col("position") + 1).alias("rank"), "entry.keyword", "entry.count")
+    )
 
 
 def rank_tally(tallies: DataFrame, by: Sequence[str], top: int = REPORT_SIZE) -> DataFrame:

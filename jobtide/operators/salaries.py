@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from jobtide.core.keyed import attach
+from jobtide.core.scratch import materialize
 from jobtide.functions.fields import pay, skill_set
-from jobtide.operators.keyed import attach
 
 # Pays of 1 to 2**63 fall into at most 63 times this many bands, each about 1% wide.
 BANDS_PER_DOUBLING = 64
@@ -14,6 +15,9 @@ BANDS_PER_DOUBLING = 64
 # A quantile's rank is off by at most one part in this many.
 QUANTILE_ACCURACY = 2_000
 
+# Pay further than this factor from the median is a typing error, such as a figure in thousands.
+PLAUSIBLE_FACTOR = 30.0
+
 
 def _paid(vacancies: DataFrame, *columns: Column) -> DataFrame:
     return vacancies.select(*columns, "salary.currency", pay().alias("pay")).dropna()
@@ -71,6 +75,32 @@ def pay_by_skill(vacancies: DataFrame) -> DataFrame:
     return pay_summary(paid, ["skill", "currency"])
 
 
+def suspect_salaries(vacancies: DataFrame, factor: float = PLAUSIBLE_FACTOR) -> DataFrame:
+    """The vacancies whose salary has a ``problem``, with the ``median_pay`` of its currency.
+
+    The first that applies is named: a bound that is ``not_positive``, bounds that are ``swapped``,
+    pay with ``no_currency``, or pay ``too_low`` or ``too_high`` by more than ``factor``.
+    """
+    low, high, value = F.col("salary_from"), F.col("salary_to"), F.col("pay")
+    problem = (
+        F.when(F.least(low, high) <= 0, "not_positive")
+        .when(low > high, "swapped")
+        .when(value.isNotNull() & F.col("currency").isNull(), "no_currency")
+        .when(value * factor < F.col("median_pay"), "too_low")
+        .when(value > F.col("median_pay") * factor, "too_high")
+    )
+    stated = vacancies.where(F.col("salary").isNotNull()).select(
+        "id",
+        F.col("salary.from").alias("salary_from"),
+        F.col("salary.to").alias("salary_to"),
+        "salary.currency",
+        pay().alias("pay"),
+    )
+    medians = pay_summary(_paid(vacancies), ["currency"]).select("currency", "median_pay")
+    judged = attach(stated, materialize(medians), ["currency"], "left")
+    return judged.withColumn("problem", problem).dropna(subset="problem").drop("pay")
+
+
 def pay_quantiles(vacancies: DataFrame) -> DataFrame:
     """Estimates of the 10th, 50th and 90th percentile of pay per experience level and currency."""
     levels = {"p10": 0.1, "p50": 0.5, "p90": 0.9}

@@ -10,11 +10,11 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from jobtide.core.keyed import attach, most_frequent
+from jobtide.core.terms import TermFinder
 from jobtide.functions.dates import month_days, month_start, posting_day
 from jobtide.functions.text import contains_keyword
-from jobtide.operators.keyed import attach, most_frequent
 from jobtide.operators.statistics import is_base, tally_skills
-from jobtide.operators.terms import TermFinder
 
 TEXT_FIELDS = ("name", "description")
 

@@ -5,12 +5,12 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from jobtide.core.scratch import materialize
 from jobtide.functions.dates import report_dates
 from jobtide.functions.numbers import percent
 from jobtide.operators.paging import hits
 from jobtide.operators.reports import REPORT_SIZE, report
 from jobtide.operators.statistics import SKILL, compute_statistic, skill_mentions
-from jobtide.sources.scratch import materialize
 
 # A distinct-count sketch with 2**13 registers takes at most 8 KiB; its standard error is 1.1%.
 HLL_PRECISION = 13

@@ -6,12 +6,12 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from jobtide.core.graph import page_rank, with_components
+from jobtide.core.keyed import attach, union_all
+from jobtide.core.pairs import count_pairs_in_sets, with_member_counts
+from jobtide.core.scratch import materialize
 from jobtide.functions.fields import skill_set
 from jobtide.functions.numbers import jaccard, percent
-from jobtide.operators.graph import page_rank, with_components
-from jobtide.operators.keyed import attach, union_all
-from jobtide.operators.pairs import count_pairs_in_sets, with_member_counts
-from jobtide.sources.scratch import materialize
 
 MIN_LINK_VACANCIES = 3
 MIN_LINK_JACCARD = 0.25
@@ -25,7 +25,7 @@ def vacancies_per_skill(vacancies: DataFrame) -> DataFrame:
 
 
 def skill_pairs(vacancies: DataFrame) -> DataFrame:
-    """Every two skills that share a vacancy, with their ``share`` and their ``lift`` over chance."""
+    """Every two skills that share a vacancy, with their ``share`` and ``lift`` over chance."""
     base = vacancies.agg(F.count("key_skills")).scalar()
     pairs = count_pairs_in_sets(vacancies, skill_set())
     together, count_a, count_b = F.col("together"), F.col("count_a"), F.col("count_b")

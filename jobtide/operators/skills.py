@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from jobtide.core.keyed import attach, most_frequent
+from jobtide.core.scratch import materialize
+from jobtide.core.terms import TermFinder
 from jobtide.functions.numbers import percent
 from jobtide.functions.text import folded, lower_trimmed
-from jobtide.operators.keyed import attach, most_frequent
 from jobtide.operators.statistics import is_base, tally_skills, with_shares
-from jobtide.operators.terms import TermFinder
-from jobtide.sources.scratch import materialize
 
 MIN_LISTED = 5
 

@@ -15,10 +15,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
+from jobtide.core.keyed import latest, union_all
 from jobtide.functions.numbers import percent
-from jobtide.operators.keyed import latest, union_all
 from jobtide.operators.quality import require_named_labels
-from jobtide.sources.schemas import DOUBLE, LONG, STRING, record
+from jobtide.schemas import DOUBLE, LONG, STRING, record
 
 
 @dataclass(frozen=True)
@@ -154,7 +154,9 @@ def statistic_rows(tallies: DataFrame, statistic: Statistic) -> DataFrame:
     return own.select("keyword", F.col("mentions").alias("count"))
 
 
-def compute_statistic(vacancies: DataFrame, statistic: Statistic, strict: bool = False) -> DataFrame:
+def compute_statistic(
+    vacancies: DataFrame, statistic: Statistic, strict: bool = False
+) -> DataFrame:
     """One statistic as ``keyword`` and ``count``.
 
     For schedules and experience levels the count is the number of vacancies. For skills it is the

@@ -5,12 +5,12 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from jobtide.core.scratch import materialize
 from jobtide.functions.dates import month_start, report_dates
 from jobtide.functions.numbers import percent
 from jobtide.operators.reports import REPORT_SIZE, skill_reports
 from jobtide.operators.search import posted_between, with_day
 from jobtide.operators.statistics import is_base, skill_mentions, tally_skills
-from jobtide.sources.scratch import materialize
 
 WEEK_DAYS = 7
 

@@ -69,6 +69,18 @@ def resume_detail_requests(
     return Warehouse(spark, out_dir).outstanding_details.replace(outstanding)
 
 
+def stale_detail_requests(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    max_age_days: int = crawl.MAX_AGE_DAYS,
+    base_url: str = BASE_URL,
+) -> DataFrame:
+    """List the vacancies worth fetching again: still on offer, but with an old record."""
+    details = decode_details(read_input(spark, data_dir, "raw_details"))
+    return crawl.stale_details(_pages(spark, data_dir), details, max_age_days, base_url)
+
+
 def crawl_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per search day how many vacancies were announced, listed and loadable."""
     return crawl.coverage(_pages(spark, data_dir), _details(spark, data_dir))

@@ -5,15 +5,15 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jobtide.core.keyed import latest
+from jobtide.core.scratch import cached, materialize
 from jobtide.functions.fields import flat_content
 from jobtide.operators import loading
-from jobtide.operators.keyed import latest
 from jobtide.operators.reports import REPORT_SIZE, skill_reports, stack_statistics
-from jobtide.operators.statistics import STATISTICS, tally_skills
+from jobtide.operators.statistics import tally_skills
 from jobtide.plans.defaults import AS_OF, KEYWORD
 from jobtide.sources.inputs import read_input
 from jobtide.sources.responses import decode_details, decode_pages, rejects, usable
-from jobtide.sources.scratch import cached, materialize
 from jobtide.warehouse import Warehouse
 
 
@@ -74,7 +74,7 @@ def search_to_reports(
     """Load a keyword's month, store its three statistics and export their reports."""
     warehouse = Warehouse(spark, out_dir)
     warehouse.calculate(_load(warehouse, data_dir, keyword, as_of))
-    return stack_statistics({each: warehouse.export_report(each, top) for each in STATISTICS})
+    return stack_statistics(warehouse.export_reports(top=top))
 
 
 def load_all_keywords(

@@ -2,17 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from jobtide.core.keyed import latest
+from jobtide.core.scratch import cached, materialize
 from jobtide.functions.fields import flat_content
 from jobtide.operators import merging
 from jobtide.operators.history import version_history
-from jobtide.operators.keyed import latest
 from jobtide.operators.reports import stack_statistics
 from jobtide.operators.statistics import add_tallies, tally, tally_change
+from jobtide.schemas import CONTENT_FIELDS, LONG, STRING
 from jobtide.sources import documents
-from jobtide.sources.inputs import read_input
+from jobtide.sources.inputs import read_dump, read_input
 from jobtide.sources.responses import decode_details, rejects, usable
-from jobtide.sources.schemas import CONTENT_FIELDS, LONG, STRING
-from jobtide.sources.scratch import cached, materialize
 from jobtide.warehouse import Warehouse
 
 
@@ -71,15 +71,19 @@ def vacancy_history(spark: SparkSession, data_dir: str, *, out_dir: str | None =
 
 
 def import_vacancy_export(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, dump: str | None = None
 ) -> DataFrame:
     """Read a document-store dump into the vacancy table; the last line of an id stands.
 
-    Unusable lines go to quarantine with their line numbers.
+    The lines come from the input table, or from the JSON-lines file or folder ``dump`` inside
+    ``data_dir``. Unusable lines go to quarantine with their line numbers.
     """
     warehouse = Warehouse(spark, out_dir)
-    dump = read_input(spark, data_dir, "vacancy_export")
-    with cached(documents.decode_vacancy_documents(dump)) as lines:
+    if dump is None:
+        raw_lines = read_input(spark, data_dir, "vacancy_export")
+    else:
+        raw_lines = read_dump(spark, f"{data_dir}/{dump}")
+    with cached(documents.decode_vacancy_documents(raw_lines)) as lines:
         warehouse.rejected_lines.replace(rejects(lines, "line_no", "doc"))
         vacancies = merging.as_saved(latest(usable(lines, "line_no"), ["id"], "line_no"))
         saved = warehouse.vacancies.with_columns(line_no=LONG).replace(vacancies)

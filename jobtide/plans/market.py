@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from jobtide.operators import employers, labels, rivals, salaries
+from jobtide.operators import employers, labels, reposts, rivals, salaries
 from jobtide.plans.defaults import COLLECTION_START, QUARTER_END
 from jobtide.sources.inputs import read_input
 
@@ -14,6 +14,11 @@ def schedule_experience_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return labels.cross_totals(read_input(spark, data_dir, "vacancies"))
 
 
+def merged_label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the schedule and experience statistics with translations and variants merged."""
+    return labels.merged_counts(read_input(spark, data_dir, "vacancies"))
+
+
 def schedule_counts_over_time(
     spark: SparkSession,
     data_dir: str,
@@ -37,10 +42,17 @@ def employer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repost_chains(
-    spark: SparkSession, data_dir: str, *, max_gap_days: int = employers.REPOST_GAP_DAYS
+    spark: SparkSession, data_dir: str, *, max_gap_days: int = reposts.MAX_GAP_DAYS
 ) -> DataFrame:
     """Find openings that are posted again and again under new ids and so inflate the counts."""
-    return employers.repost_chains(read_input(spark, data_dir, "vacancies"), max_gap_days)
+    return reposts.repost_chains(read_input(spark, data_dir, "vacancies"), max_gap_days)
+
+
+def skill_share_without_reposts(
+    spark: SparkSession, data_dir: str, *, max_gap_days: int = reposts.MAX_GAP_DAYS
+) -> DataFrame:
+    """Show how far reposting distorts skill demand, by counting each chain of reposts once."""
+    return reposts.shares_without_reposts(read_input(spark, data_dir, "vacancies"), max_gap_days)
 
 
 def similar_vacancies(
@@ -55,6 +67,13 @@ def salary_by_skill(spark: SparkSession, data_dir: str) -> DataFrame:
     return salaries.pay_by_skill(read_input(spark, data_dir, "vacancies"))
 
 
+def suspect_salaries(
+    spark: SparkSession, data_dir: str, *, factor: float = salaries.PLAUSIBLE_FACTOR
+) -> DataFrame:
+    """List the salaries that look mistyped and would distort the pay statistics."""
+    return salaries.suspect_salaries(read_input(spark, data_dir, "vacancies"), factor)
+
+
 def approx_salary_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the pay range per experience level and currency."""
     return salaries.pay_quantiles(read_input(spark, data_dir, "vacancies"))

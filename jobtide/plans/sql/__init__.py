@@ -8,7 +8,7 @@ its statement. A first line ``-- uses: a, b(c)`` brings in files of ``shared/``
 import re
 from importlib.resources import files
 
-from jobtide.sources.schemas import INPUT_TABLES
+from jobtide.schemas import INPUT_TABLES
 
 USES = re.compile(r"(?:-- uses: (.*)\n)?")
 USED = re.compile(r"(\w+)(?:\((\w+)\))?")

@@ -1,13 +1,16 @@
 -- uses: mentioned
+-- chr(1) marks where a term may start and chr(2) where it may end: beside anything but a letter or digit.
 WITH listings AS (SELECT DISTINCT id, trim(lower(skill), ' ') AS term FROM mentioned),
 terms AS (SELECT term, count(*) AS listed FROM listings WHERE term <> '' GROUP BY term HAVING listed >= 5),
-contained AS MATERIALIZED (
-    SELECT id, term, lowered
-    FROM terms JOIN (SELECT id, lower(description) AS lowered FROM vacancies) ON contains(lowered, term)
+marked AS MATERIALIZED (
+    SELECT id, plain,
+        chr(1) || regexp_replace(plain, '([^\pL\p{Nd}])', chr(2) || '\1' || chr(1), 'g') || chr(2) AS edges
+    FROM (SELECT id, lower(description) AS plain FROM vacancies UNION ALL SELECT NULL, term FROM terms)
 ),
 named AS (
-    SELECT id, term FROM contained
-    WHERE regexp_matches(lowered, '(^|[^\pL\p{Nd}])' || regexp_escape(term) || '($|[^\pL\p{Nd}])')
+    SELECT body.id, word.plain AS term
+    FROM marked body JOIN marked word ON contains(body.edges, word.edges)
+    WHERE body.id IS NOT NULL AND word.id IS NULL
 )
 SELECT terms.term, listed, count(named.id) AS described,
     count(named.id) - count(listings.id) AS described_only

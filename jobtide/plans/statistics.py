@@ -7,6 +7,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from jobtide.core.actions import for_each
+from jobtide.core.scratch import materialize
 from jobtide.operators import quality, reports, statistics
 from jobtide.operators.reports import REPORT_SIZE, stack_statistics
 from jobtide.operators.statistics import (
@@ -19,18 +21,19 @@ from jobtide.operators.statistics import (
 )
 from jobtide.sources.documents import decode_statistic_documents, encode_statistic_documents
 from jobtide.sources.inputs import read_input
-from jobtide.sources.scratch import materialize
 from jobtide.warehouse import Warehouse
 
 
-def _calculate(warehouse: Warehouse, data_dir: str, statistic: Statistic, strict: bool) -> DataFrame:
+def _calculate(
+    warehouse: Warehouse, data_dir: str, statistic: Statistic, strict: bool
+) -> DataFrame:
     vacancies = read_input(warehouse.spark, data_dir, "vacancies")
     return warehouse.calculate(vacancies, [statistic], strict)[statistic]
 
 
 def _generate(warehouse: Warehouse, data_dir: str, statistic: Statistic, top: int) -> DataFrame:
     _calculate(warehouse, data_dir, statistic, strict=False)
-    return warehouse.export_report(statistic, top)
+    return warehouse.export_reports([statistic], top)[statistic]
 
 
 def calculate_skill_stat(
@@ -101,7 +104,7 @@ def stat_documents_roundtrip(
         lines = warehouse.statistic_documents(statistic).replace(encoded)
         return decode_statistic_documents(lines, statistic.count_type)
 
-    return stack_statistics({each: stored(each) for each in STATISTICS})
+    return stack_statistics(for_each(spark, STATISTICS, stored))
 
 
 def report_slice_shares(spark: SparkSession, data_dir: str, *, top: int = REPORT_SIZE) -> DataFrame:

@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
+from jobtide.schemas import CONTENT_FIELDS, STRING, VACANCY, record
 from jobtide.sources.json_objects import decode_objects
 from jobtide.sources.responses import classify_vacancies
-from jobtide.sources.schemas import CONTENT_FIELDS, STRING, VACANCY, record
 
 DOCUMENT_CLASS = "example.board.Vacancy"
 

@@ -1,15 +1,46 @@
 """Readers for the input tables, at rest or as they land."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from jobtide.sources.schemas import INPUT_TABLES
+from jobtide.core import files
+from jobtide.core.keyed import attach
+from jobtide.core.scratch import materialize
+from jobtide.schemas import INPUT_TABLES
+from jobtide.sources.tables import Table
 
 BATCH_BYTES = 64 << 30
 
 
 def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Scan ``<data_dir>/<table>.parquet``, a file or a folder, with the table's declared schema."""
-    return spark.read.schema(INPUT_TABLES[table]).parquet(f"{data_dir}/{table}.parquet")
+    """Scan ``<data_dir>/<table>.parquet``, a file or a folder, with the table's declared schema.
+
+    ``data_dir`` may also be the output folder of an earlier job, so that statistics can be run on
+    the vacancies that a load has stored there.
+    """
+    path = f"{data_dir}/{table}.parquet"
+    stored = Table(spark, f"{data_dir}/{table}", INPUT_TABLES[table])
+    if not files.exists(spark, path) and stored.current_path():
+        return stored.read()
+    return spark.read.schema(stored.schema).parquet(path)
+
+
+def read_dump(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of one or more text files as ``line_no`` and ``doc``.
+
+    Lines are numbered from 1, through the files in name order. Every split of a file numbers its
+    own lines, and only one row per split is brought together to work out where each begins.
+    """
+    split = F.struct("_metadata.file_path", "_metadata.file_block_start").alias("split")
+    lines = materialize(
+        spark.read.text(path).select("value", split, F.monotonically_increasing_id().alias("row"))
+    )
+    splits = lines.groupBy("split").agg(F.count("*").alias("size"), F.max("row").alias("last_row"))
+    ends = splits.withColumn("last_line", F.sum("size").over(Window.orderBy("split")))
+    return attach(lines, ends, ["split"]).select(
+        (F.col("last_line") - F.col("last_row") + F.col("row")).alias("line_no"),
+        F.col("value").alias("doc"),
+    )
 
 
 def stream_input(

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from jobtide.sources.schemas import BOOLEAN, STRING, record
+from jobtide.schemas import BOOLEAN, STRING, record
 
 NO_BODY = "no_body"
 CORRUPT = "corrupt"

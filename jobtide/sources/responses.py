@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from jobtide.functions.numbers import integer_id
+from jobtide.schemas import CONTENT_FIELDS, INT, STRING, VACANCY, record
 from jobtide.sources.json_objects import CORRUPT, decode_objects
-from jobtide.sources.schemas import CONTENT_FIELDS, INT, STRING, VACANCY, record
 
 # What a well-formed page can be.
 FULL = "full"

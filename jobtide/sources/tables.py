@@ -16,9 +16,9 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
-from jobtide.operators.keyed import attach, union_all
-from jobtide.sources import files
-from jobtide.sources.schemas import INT, record
+from jobtide.core import files
+from jobtide.core.keyed import attach
+from jobtide.schemas import INT, STRING, record
 
 VERSION_NAME = re.compile(r"v(\d{10})-[0-9a-f]{8}")
 
@@ -100,52 +100,53 @@ class PartitionedTable:
     """A table in which the rows of each ``key`` value can be read or replaced alone.
 
     A write records the key values it covers, so a value that now has no rows loses its old ones,
-    which Spark's dynamic partition overwrite would keep. Folders are named by a hash bucket of the
-    key: any text is a valid key, and the number of folders does not grow with the number of keys.
+    which Spark's dynamic partition overwrite would keep. Each value gets its own folder, or with
+    ``buckets`` a folder by hash, which suits keys that are many or are free text.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
     key: str
-    buckets: int = 16
+    buckets: int | None = None
 
     def replace(self, rows: DataFrame, covered: DataFrame) -> None:
         """Replace the rows of every key value in ``covered`` with those that ``rows`` has."""
         name = next_version_name(self.spark, f"{self.path}/keys")
-        (
-            rows.select(*self.schema.names, self._bucket(F.col(self.key)).alias("bucket"))
-            .hint("rebalance", "bucket")
-            .sortWithinPartitions("bucket", self.key)
-            .write.parquet(f"{self.path}/rows/{name}", partitionBy="bucket")
-        )
-        marking_writer(covered.select(self.key).distinct()).parquet(f"{self.path}/keys/{name}")
+        folder = "bucket" if self.buckets else self.key
+        rows = rows.select(*self.schema.names)
+        if self.buckets:
+            rows = rows.withColumn(folder, self._bucket(F.col(self.key)))
+        arranged = rows.hint("rebalance", folder).sortWithinPartitions(folder, self.key)
+        arranged.write.parquet(f"{self.path}/rows/write={name}", partitionBy=folder)
+        keys = covered.select(self.key, F.lit(name).alias("write")).distinct()
+        marking_writer(keys).parquet(f"{self.path}/keys/{name}")
 
     def read(self, value: object = None) -> DataFrame:
         """The current rows: all of them, or only those whose key is ``value``."""
-        writes = list(versions(self.spark, f"{self.path}/keys"))
+        writes = [each.path for each in versions(self.spark, f"{self.path}/keys")]
         if not writes:
             raise FileNotFoundError(f"no table has been stored at {self.path}")
-        rows = self._scan(writes, "rows", record(self.schema, bucket=INT))
-        keys = self._scan(writes, "keys", StructType([self.schema[self.key]]))
-        if value is not None:
-            wanted = F.lit(value).cast(self.schema[self.key].dataType)
-            keys = keys.where(F.col(self.key) == wanted)
-            rows = rows.where(F.col(self.key) == wanted)
+        key_type = self.schema[self.key].dataType
+        wanted = F.lit(value).cast(key_type)
+        is_wanted = F.lit(True) if value is None else F.col(self.key) == wanted
+
+        keys = self.spark.read.schema(record(**{self.key: key_type}, write=STRING)).parquet(*writes)
+        newest = keys.where(is_wanted).groupBy(self.key).agg(F.max("write").alias("write"))
+        live = newest.agg(F.collect_set("write")).first()[0]
+        if not live:
+            return no_rows(self.spark, self.schema)
+        rows = (
+            self.spark.read.schema(record(self.schema, write=STRING, bucket=INT))
+            .option("basePath", f"{self.path}/rows")
+            .parquet(*[f"{self.path}/rows/write={name}" for name in live])
+            .where(is_wanted)
+        )
+        if self.buckets and value is not None:
             rows = rows.where(F.col("bucket") == self._bucket(wanted))
-        if len(writes) > 1:
-            newest = keys.groupBy(self.key).agg(F.max("write").alias("write"))
-            rows = attach(rows, newest, [self.key, "write"])
+        if len(live) > 1:
+            rows = attach(rows, newest, [self.key, "write"], "semi")
         return rows.select(*self.schema.names)
 
     def _bucket(self, key: Column) -> Column:
         return F.pmod(F.xxhash64(key), F.lit(self.buckets)).cast("int")
-
-    def _scan(self, writes: list[Version], part: str, schema: StructType) -> DataFrame:
-        scans = (
-            self.spark.read.schema(schema)
-            .parquet(f"{self.path}/{part}/{write.path.rsplit('/', 1)[1]}")
-            .withColumn("write", F.lit(write.number))
-            for write in writes
-        )
-        return union_all(scans)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from jobtide.operators.keyed import attach, latest
+from jobtide.core.keyed import attach, latest
 from jobtide.operators.merging import upsert
 from jobtide.sources.tables import Version, marking_writer, no_rows, version_name, versions
 
@@ -35,6 +35,15 @@ def last_write_wins(keys: Sequence[str], order: str) -> Merge:
     return merge
 
 
+def _narrowing(keys: DataFrame | None) -> Callable[[DataFrame], DataFrame]:
+    """Keeps the rows with one of these keys. The range of the first key reaches the scan."""
+    if keys is None:
+        return lambda rows: rows
+    leading = F.col(keys.columns[0])
+    in_range = leading.between(*keys.agg(F.min(leading), F.max(leading)).first())
+    return lambda rows: attach(rows.where(in_range), keys.distinct(), keys.columns, "semi")
+
+
 @dataclass(frozen=True)
 class BatchTable:
     """One folder per micro-batch, merged when read and folded into a snapshot now and then.
@@ -72,13 +81,11 @@ class BatchTable:
         recent = takewhile(lambda each: each.number >= first, self._versions("batches"))
         batches = {each.number: each.path for each in recent if each.number < before}
 
-        def scan(*paths: str) -> DataFrame:
-            rows = self._scan(*paths)
-            return rows if among is None else attach(rows, among.distinct(), among.columns, "semi")
-
-        folded = scan(snapshot.path) if snapshot else None
+        narrow = _narrowing(among)
+        folded = narrow(self._scan(snapshot.path)) if snapshot else None
         if batches:
-            return self.merge(folded, scan(*batches.values())).select(*self.schema.names)
+            added = narrow(self._scan(*batches.values()))
+            return self.merge(folded, added).select(*self.schema.names)
         return no_rows(self.spark, self.schema) if folded is None else folded
 
     def _snapshot(self, before: float) -> Version | None:

@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame
 
+from jobtide.core.keyed import latest
 from jobtide.operators import monitoring
-from jobtide.operators.keyed import latest
 from jobtide.operators.paging import DAY_KEY, PAGE_KEY, paging_progress
+from jobtide.schemas import BOOLEAN, DATE, INT, LONG, SEARCH_DAY, STRING, TIMESTAMP, record
 from jobtide.sources.responses import decode_details, decode_pages
-from jobtide.sources.schemas import BOOLEAN, DATE, INT, LONG, SEARCH_DAY, STRING, TIMESTAMP, record
 from jobtide.streaming.batch_table import last_write_wins
 from jobtide.streaming.job import StreamJob
 from jobtide.warehouse import Warehouse
@@ -124,7 +124,7 @@ class HitsWithDetails(StreamJob):
 
     def save(self, rows: DataFrame, batch: int) -> None:
         arrived = self.events.add(rows, batch)
-        touched = self.events.read(among=arrived.select("id", "slot"))
+        touched = self.events.read(among=arrived.select("slot", "id"))
         self.hits.add(monitoring.answer_hits(touched), batch)
 
     def result(self) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobtide.sources import files
+from jobtide.core import files
 from jobtide.sources.inputs import read_input
 from jobtide.sources.tables import marking_writer, version_name, versions
 from jobtide.streaming.job import StreamJob
@@ -43,8 +43,8 @@ def _stage(spark: SparkSession, data_dir: str, table: str, folder: str, deliveri
         return earlier.path
     rows = read_input(spark, data_dir, table)
     arrival = F.col("seq" if "seq" in rows.columns else "id")
-    ends = F.percentile_approx(arrival, [(part + 1) / deliveries for part in range(deliveries)], 100)
-    cuts = (rows.agg(ends).first()[0] or [])[:-1]
+    ends = [(part + 1) / deliveries for part in range(deliveries)]
+    cuts = (rows.agg(F.percentile_approx(arrival, ends, 100)).first()[0] or [])[:-1]
     delivery = sum(((arrival > cut).cast("int") for cut in cuts), F.lit(0))
     path = f"{folder}/{version_name(0)}"
     marking_writer(rows.withColumn("delivery", F.format_string("%04d", delivery))).parquet(

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from jobtide.operators.keyed import latest
+from jobtide.core.keyed import latest
 from jobtide.operators.merging import identified
 from jobtide.operators.reports import report
 from jobtide.operators.statistics import (
@@ -15,8 +15,8 @@ from jobtide.operators.statistics import (
     tally_change,
 )
 from jobtide.operators.trends import weekly_demand
+from jobtide.schemas import DATE, LONG, STRING, VACANCY, record
 from jobtide.sources.responses import decode_details, usable
-from jobtide.sources.schemas import DATE, LONG, STRING, VACANCY, record
 from jobtide.streaming.batch_table import keep_all, last_write_wins
 from jobtide.streaming.job import StreamJob
 from jobtide.warehouse import TALLY, Warehouse
@@ -59,7 +59,7 @@ class SkillReport(RunningStatistics):
 
     def save(self, rows: DataFrame, batch: int) -> None:
         super().save(rows, batch)
-        self.warehouse.export_report(SKILL)
+        self.warehouse.export_reports(self.statistics)
 
     def result(self) -> DataFrame:
         return report(statistic_rows(self.tally.read(), SKILL))

@@ -2,12 +2,12 @@
 
 from pyspark.sql import DataFrame
 
-from jobtide.operators.keyed import latest
+from jobtide.core.keyed import latest
+from jobtide.core.scratch import cached
 from jobtide.operators.merging import as_saved, identified, unidentified
 from jobtide.operators.search import TEXT_FIELDS, KeywordWatch
+from jobtide.schemas import INPUT_TABLES, LONG, SAVED_VACANCY, STRING, record
 from jobtide.sources.responses import decode_details, rejects, usable
-from jobtide.sources.schemas import INPUT_TABLES, LONG, SAVED_VACANCY, STRING, record
-from jobtide.sources.scratch import cached
 from jobtide.streaming.batch_table import last_write_wins
 from jobtide.streaming.job import StreamJob
 from jobtide.warehouse import REJECTED_DETAIL, Warehouse

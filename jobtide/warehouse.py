@@ -5,9 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from jobtide.core.actions import for_each
+from jobtide.core.scratch import fresh_folder, materialize
 from jobtide.operators.reports import REPORT_SIZE, report
 from jobtide.operators.statistics import STATISTICS, Statistic, statistic_rows, tally
-from jobtide.sources.schemas import (
+from jobtide.schemas import (
     BINARY,
     CONTENT_FIELDS,
     DATE,
@@ -20,9 +22,10 @@ from jobtide.sources.schemas import (
     VACANCY,
     record,
 )
-from jobtide.sources.scratch import fresh_folder, materialize
 from jobtide.sources.tables import PartitionedTable, Table
 
+KEYWORD_BUCKETS = 16
+
 DOCUMENT = record(doc=STRING)
 TALLY = record(stat=STRING, keyword=STRING, mentions=LONG)
 REJECTED_DETAIL = record(seq=LONG, reason=STRING, body=STRING)
@@ -49,7 +52,7 @@ class Warehouse:
         self.vacancy_history = self.table("vacancy_history", VACANCY_VERSION)
         self.vacancy_documents = self.table("documents/vacancies", DOCUMENT, "text")
         self.vacancies_by_keyword = PartitionedTable(
-            spark, f"{self.root}/vacancies_by_keyword", KEYWORD_VACANCY, "keyword"
+            spark, f"{self.root}/vacancies_by_keyword", KEYWORD_VACANCY, "keyword", KEYWORD_BUCKETS
         )
 
         self.rejected_details = self.table("quarantine/details", REJECTED_DETAIL)
@@ -96,12 +99,20 @@ class Warehouse:
         self, tallies: DataFrame, statistics: Sequence[Statistic] = STATISTICS
     ) -> dict[Statistic, DataFrame]:
         """Replace each statistic by what ``tallies`` says, even if that is nothing."""
-        return {
-            each: self.statistic(each).replace(statistic_rows(tallies, each)) for each in statistics
-        }
-
-    def export_report(self, statistic: Statistic, top: int = REPORT_SIZE) -> DataFrame:
-        """Rank a stored statistic, export its leading rows and return them."""
-        ranked = report(self.statistic(statistic).read(), top)
-        self.report(statistic).replace(ranked)
-        return ranked
+
+        def store(statistic: Statistic) -> DataFrame:
+            return self.statistic(statistic).replace(statistic_rows(tallies, statistic))
+
+        return for_each(self.spark, statistics, store)
+
+    def export_reports(
+        self, statistics: Sequence[Statistic] = STATISTICS, top: int = REPORT_SIZE
+    ) -> dict[Statistic, DataFrame]:
+        """Rank stored statistics, export their leading rows and return them."""
+
+        def export(statistic: Statistic) -> DataFrame:
+            ranked = report(self.statistic(statistic).read(), top)
+            self.report(statistic).replace(ranked)
+            return ranked
+
+        return for_each(self.spark, statistics, export)

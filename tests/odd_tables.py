@@ -10,13 +10,14 @@ from datetime import date, timedelta
 from tests.support import arrival
 
 SKILLS = [
-    *["Java", "java", " Java", "JAVA ", "Java  EE", "Java EE", "SQL", "SQL Server", "Go"],
+    *["Java", "java", " Java", "JAVA ", "Java  EE", "Java\xa0EE", "SQL", "SQL Server", "Go"],
     *["C", "C++", "C#", ".NET", "++", "R&D", "100%", "a_b", "a|b", "\\E", 'say "hi"\\'],
-    *["Разработка", "РАЗРАБОТКА", "Café", "Café", "\U0001f680", "Ｗide"],
-    *["", " ", "\t", "two\nlines", "null", None],
+    *["Разработка", "РАЗРАБОТКА", "Caf\xe9", "Cafe\N{COMBINING ACUTE ACCENT}", "\N{ROCKET}"],
+    *["\N{FULLWIDTH LATIN CAPITAL LETTER W}ide", "", " ", "\t", "two\nlines", "null", None],
 ]
 LABELS = ["Full day", "full day", "Full day ", "Удалённо", "\U0001f680", "Ｗ", "", None]
-KEYWORDS = ["developer", "Developer", "developer ", "analyst", "", "C# & C++", "100%", "a/b=~*", "Ё"]
+KEYWORDS = ["developer", "Developer", "developer ", "analyst"]
+KEYWORDS += ["", "C# & C++", "100%", "a/b=~*", "Ё"]
 TITLES = ["Developer", "DEVELOPERS", "Разработчик C++", "R&D analyst", "devel", "100% ёж", "", None]
 EMPLOYERS = ["Acme", " ACME ", "Bolt", "bolt", "Cog", "Дом", "ДОМ", "\tAcme", "", " ", None]
 BOUNDS = [None, None, 0, -5, 1, 999, 1000, 1001, 50_000, 50_001, 2**52, 2**63 - 1]
@@ -108,7 +109,7 @@ def _body(rng):
         return rng.choice(BROKEN)
     if damage < 0.35:
         record |= rng.choice([rng.choice(BAD_DETAILS), {"id": rng.choice(BAD_IDS)}])
-    kept = {name: value for name, value in record.items() if value is not None or rng.random() < 0.5}
+    kept = {key: value for key, value in record.items() if value is not None or rng.random() < 0.5}
     return json.dumps(kept, ensure_ascii=rng.random() < 0.5, indent=rng.choice([None, 1]))
 
 
@@ -145,10 +146,12 @@ def _page_body(rng):
 
 def _arrivals(rng, records, step):
     """Number the records, give them fetch times that tie and run backwards, and repeat some."""
-    delivered = [
-        record | arrival(3 * number, step.total_seconds() * rng.randrange(-220, 140))
-        for number, record in enumerate(records)
-    ]
+
+    def delay():
+        days_later = timedelta(9 if rng.random() < 0.05 else 0)
+        return (step * rng.randrange(-220, 140) + days_later).total_seconds()
+
+    delivered = [record | arrival(3 * number, delay()) for number, record in enumerate(records)]
     delivered += rng.choices(delivered, k=len(delivered) // 8)
     rng.shuffle(delivered)
     return delivered

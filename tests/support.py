@@ -11,7 +11,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from jobtide.sources.schemas import INPUT_TABLES
+from jobtide.schemas import INPUT_TABLES
 
 START = datetime(2024, 2, 15, 12, tzinfo=UTC)
 DAY = date(2024, 2, 1)
@@ -97,7 +97,8 @@ def assert_same_table(result, expected):
     for actual_row, expected_row in zip(actual_rows, expected_rows):
         for left, right in zip(actual_row, expected_row):
             close = isinstance(left, float) and math.isclose(left, right, rel_tol=1e-12)
-            assert type(left) is type(right) and (close or left == right), (actual_row, expected_row)
+            same = type(left) is type(right) and (close or left == right)
+            assert same, (actual_row, expected_row)
 
 
 def json_lines(folder):

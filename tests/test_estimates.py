@@ -8,7 +8,7 @@ import pytest
 from jobtide.operators.sketches import estimate_skill_report
 from jobtide.plans import crawl, market, skills
 from jobtide.sources.inputs import read_input
-from tests.support import final_plan, page, postings, rows, vacancy
+from tests.support import final_plan, page, postings, rows
 
 
 def _assert_close_counts(pairs):
@@ -80,9 +80,9 @@ def test_estimated_pay_quantiles(spark, request, data):
 
 def test_monthly_reach_counts_a_vacancy_once_over_all_days(spark, tables):
     listed = {
-        (keyword, date(2023, 11, 25) + timedelta(offset)): range(offset * step, offset * step + size)
+        (keyword, date(2023, 11, 25) + timedelta(day)): range(day * step, day * step + size)
         for keyword, step, size in [("developer", 100, 1500), ("Developer", 0, 3), ("", 1, 1)]
-        for offset in range(0, 135, 3)
+        for day in range(0, 135, 3)
     }
     saved = [
         page(seq, 5, list(ids), keyword=keyword, date_from=day)

@@ -3,8 +3,8 @@ from datetime import date
 import pytest
 
 from jobtide.operators.statistics import SCHEDULE, STATISTICS
-from jobtide.plans import loading
-from jobtide.sources.schemas import VACANCY
+from jobtide.plans import loading, statistics
+from jobtide.schemas import VACANCY
 from jobtide.sources.tables import Table
 from jobtide.warehouse import Warehouse
 from tests.support import detail, json_lines, page, rows, vacancy
@@ -44,6 +44,11 @@ def test_load_keeps_the_last_usable_record_and_quarantines_the_rest(spark, crawl
     assert spark.read.parquet(warehouse.vacancies.current_path()).drop("seq").schema == VACANCY
 
 
+def test_statistics_can_be_run_on_a_loaded_table(spark, crawl_dir, out_dir):
+    loading.load_vacancies(spark, crawl_dir, out_dir=out_dir)
+    assert rows(statistics.generate_skill_report(spark, out_dir)) == [(1, "Rust", 50.0)]
+
+
 def test_a_new_search_discards_the_old_table_even_if_it_finds_nothing(spark, crawl_dir):
     assert rows(loading.replace_search(spark, crawl_dir), "id") == [(4,)]
     assert loading.replace_search(spark, crawl_dir, keyword="nothing").isEmpty()

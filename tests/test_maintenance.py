@@ -6,9 +6,9 @@ import pytest
 from jobtide.operators.history import version_history
 from jobtide.operators.statistics import SCHEDULE, SKILL
 from jobtide.plans import maintenance, sql, statistics
+from jobtide.schemas import CONTENT_FIELDS, VACANCY
 from jobtide.sources.documents import decode_vacancy_documents
 from jobtide.sources.inputs import read_input
-from jobtide.sources.schemas import CONTENT_FIELDS, VACANCY
 from jobtide.warehouse import Warehouse
 from tests.support import assert_same_table, rows, run_sql, update, vacancy
 
@@ -82,6 +82,16 @@ def test_import_quarantines_unusable_lines(spark, tables, out_dir):
     assert rows(warehouse.rejected_lines.read()) == [(2, "corrupt", '{"_id":2'), (3, "no_id", "{}")]
 
 
+def test_dump_files_are_numbered_through_splits_and_files(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "300", "spark.sql.files.openCostInBytes": "1"})
+    lines = [json.dumps({"_id": number}) if number % 7 else "" for number in range(1, 201)]
+    (tmp_path / "dump").mkdir()
+    for name, part in {"a": lines[:3], "b": lines[3:150], "c": lines[150:]}.items():
+        (tmp_path / "dump" / f"{name}.json").write_text("\n".join(part) + "\n")
+    imported = maintenance.import_vacancy_export(spark, str(tmp_path), dump="dump")
+    assert rows(imported, "id", "line_no") == [(n, n) for n in range(1, 201) if n % 7]
+
+
 def test_exported_documents_have_the_stored_form(spark, tables):
     record = vacancy(7, name="", area="1", schedule={}) | {"key_skills": [None, {"name": None}]}
     [(_, field_count, doc)] = rows(

@@ -109,7 +109,8 @@ def _segments(spark, data_dir):
 
     result = rows(learning.segment_vacancies(spark, data_dir))
     assert [row[:2] for row in result] == sorted((key, len(own)) for key, own in profiles.items())
-    assert len({(profiles[key], segment) for key, _, segment in result}) == len({*profiles.values()})
+    placements = {(profiles[key], segment) for key, _, segment in result}
+    assert len(placements) == len(set(profiles.values()))
     members = defaultdict(list)
     for key, size, segment in result:
         members[segment].append([(name in profiles[key]) / math.sqrt(size) for name in common])
@@ -127,7 +128,8 @@ def test_segments_explain_part_of_the_variety(spark, sample_dir):
 
 
 def test_forecast_beats_the_mean_of_the_history(spark, large_dir):
-    daily = Counter((name, each["day"]) for each in postings(large_dir) for name in each["mentions"])
+    records = postings(large_dir)
+    daily = Counter((name, each["day"]) for each in records for name in each["mentions"])
     history = Counter()
     for (name, day), count in daily.items():
         if day and date(2023, 12, 1) <= day <= date(2024, 3, 17):

@@ -6,9 +6,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from jobtide.operators.graph import LINKS_PER_LIST, RANK_TOLERANCE, with_components
-from jobtide.operators.pairs import count_pairs_in_groups, count_pairs_in_sets
-from jobtide.operators.rivals import SHORT_PROFILE, find_rivals
+from jobtide.core.graph import LINKS_PER_LIST, RANK_TOLERANCE, with_components
+from jobtide.core.pairs import count_pairs_in_groups, count_pairs_in_sets
+from jobtide.operators.rivals import SHORT_PROFILE, SLACK, find_rivals
 from jobtide.plans.skills import skill_centrality
 from jobtide.sources.inputs import read_input
 from tests.support import postings, rows, vacancy
@@ -73,7 +73,7 @@ def test_centrality_of_a_star(spark, tables, spokes):
     _assert_page_rank(spark, tables(vacancies=star))
 
 
-def _assert_best_rivals(spark, data_dir, short_profile=SHORT_PROFILE):
+def _assert_best_rivals(spark, data_dir, short_profile=SHORT_PROFILE, slack=0):
     openings = {
         each["id"]: each
         for each in postings(data_dir)
@@ -89,10 +89,10 @@ def _assert_best_rivals(spark, data_dir, short_profile=SHORT_PROFILE):
         key: max(similarity(one, other) for other in openings.values())
         for key, one in openings.items()
     }
-    found = rows(find_rivals(read_input(spark, data_dir, "vacancies"), short_profile=short_profile))
-    assert [(key, value) for key, _, value in found] == sorted(
-        (key, value) for key, value in best.items() if value >= 0.6
-    )
+    vacancies = read_input(spark, data_dir, "vacancies")
+    found = rows(find_rivals(vacancies, short_profile=short_profile, slack=slack))
+    assert [row[0] for row in found] == sorted(key for key, value in best.items() if value >= 0.6)
+    assert all(value >= max(best[key] - slack, 0.6) for key, _, value in found)
     assert all(similarity(openings[key], openings[rival]) == value for key, rival, value in found)
 
 
@@ -100,8 +100,9 @@ def test_rivals_are_the_best_that_brute_force_finds(spark, any_dir):
     _assert_best_rivals(spark, any_dir)
 
 
+@pytest.mark.parametrize("slack", [0, SLACK])
 @pytest.mark.parametrize("short_profile", [3, 7, SHORT_PROFILE])
-def test_rivals_among_short_and_long_lists(spark, tables, short_profile):
+def test_rivals_among_short_and_long_lists(spark, tables, short_profile, slack):
     rng = random.Random(short_profile)
     stacks = [rng.sample(range(120), size) for size in [*range(3, 22), 40, 90] * 2]
 
@@ -113,4 +114,12 @@ def test_rivals_among_short_and_long_lists(spark, tables, short_profile):
         vacancy(number, variant(rng.choice(stacks)), employer=rng.choice("aaaaabc"))
         for number in range(400)
     ]
-    _assert_best_rivals(spark, tables(vacancies=openings), short_profile)
+    _assert_best_rivals(spark, tables(vacancies=openings), short_profile, slack)
+
+
+@pytest.mark.parametrize("length", [5, 20])
+def test_a_crowd_of_near_copies_is_matched_without_pairing_it_up(spark, tables, length):
+    core = [f"core {number}" for number in range(length)]
+    crowd = [vacancy(key, [*core, f"own {key}"], employer=str(key)) for key in range(40_000)]
+    found = find_rivals(read_input(spark, tables(vacancies=crowd), "vacancies"))
+    assert rows(found.groupBy("similarity").count()) == [(length / (length + 2), len(crowd))]

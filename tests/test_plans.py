@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from jobtide.cli import jobs
-from jobtide.operators.keyed import attach, latest
+from jobtide.core.keyed import attach, latest
 from jobtide.operators.reports import report
 from jobtide.operators.statistics import SCHEDULE, SKILL, compute_statistic
 from jobtide.sources.inputs import read_input

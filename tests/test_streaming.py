@@ -7,7 +7,7 @@ import pytest
 
 from jobtide.operators.statistics import SKILL
 from jobtide.plans import sql, streams
-from jobtide.sources.schemas import LONG, record
+from jobtide.schemas import LONG, record
 from jobtide.streaming.batch_table import BatchTable, last_write_wins
 from jobtide.streaming.replay import replay
 from jobtide.streaming.statistics import SkillReport

@@ -6,9 +6,9 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from jobtide.core.scratch import materialize, shared_folder
 from jobtide.plans.skills import rolling_month_skill_reports
-from jobtide.sources.schemas import LONG, record
-from jobtide.sources.scratch import materialize, shared_folder
+from jobtide.schemas import LONG, record
 from jobtide.sources.tables import Table
 from jobtide.warehouse import Warehouse
 from tests.support import rows, vacancy

@@ -2,7 +2,7 @@ import random
 
 import pytest
 
-from jobtide.operators.terms import MAX_AUTOMATON_CHARACTERS, TermFinder
+from jobtide.core.terms import MAX_AUTOMATON_CHARACTERS, TermFinder
 from tests.support import rows
 
 # Letters, digits of two kinds, and characters that are special in patterns or in UTF-16.
