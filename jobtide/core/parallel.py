@@ -1,16 +1,25 @@
-"""Running independent Spark actions side by side."""
+"""Keeping the cores busy when the pieces of work are small."""
 
 from collections.abc import Callable, Hashable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 Item = TypeVar("Item", bound=Hashable)
 Result = TypeVar("Result")
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """A scan in at least one partition per core, ahead of costly work on each row.
+
+    A large input already has that many and is left alone.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows if rows.rdd.getNumPartitions() >= cores else rows.repartition(cores)
+
+
 def for_each(
     spark: SparkSession, items: Sequence[Item], action: Callable[[Item], Result]
 ) -> dict[Item, Result]:

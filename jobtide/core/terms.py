@@ -118,13 +118,15 @@ class TermFinder:
         term_pieces = self.terms.select(
             "term", F.explode(self._fragments(F.col("term"), term_length)).alias("piece")
         )
-        anchors = (
+        anchors = materialize(
             attach(term_pieces, postings.groupBy("piece").count(), ["piece"], "left")
             .groupBy("term")
             .agg(F.min(F.struct("count", "piece"))["piece"].alias("piece"))
         )
-        candidates = postings.join(anchors, "piece").groupBy(key, "field").agg(
-            F.collect_list("term").alias("candidates")
+        candidates = (
+            postings.join(anchors, "piece")
+            .groupBy(key, "field")
+            .agg(F.collect_list("term").alias("candidates"))
         )
         verified = F.filter("candidates", lambda term: self._holds(F.col("text"), term))
         return (

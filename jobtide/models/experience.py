@@ -16,7 +16,7 @@ LEVELS = 4
 
 # How strongly word weights are pulled to zero, measured in postings.
 SHRINKAGE_ROWS = 10
-MAX_ITERATIONS = 30
+MAX_ITERATIONS = 15
 
 
 def _tokens() -> Column:

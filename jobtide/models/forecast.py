@@ -5,6 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from jobtide.core.scratch import materialize
 from jobtide.operators.reports import REPORT_SIZE, report
 from jobtide.operators.search import posted_between
 from jobtide.operators.statistics import skill_mentions
@@ -66,7 +67,7 @@ def _daily_series(
 ) -> DataFrame:
     """Every day of every leading skill; ``mentions`` is null on the days still to come."""
     history = posted_between(vacancies, F.lit(first_day), F.lit(last_day + timedelta(1)))
-    daily = skill_mentions(history, ["day"]).groupBy("keyword", "day").count()
+    daily = materialize(skill_mentions(history, ["day"]).groupBy("keyword", "day").count())
     leaders = report(daily.groupBy("keyword").agg(F.sum("count").alias("count")), top)
     days = F.sequence(F.lit(first_day), F.lit(last_day + timedelta(horizon_days)))
     observed = daily.join(F.broadcast(leaders), "keyword", "semi")

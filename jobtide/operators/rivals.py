@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobtide.core.keyed import attach
+from jobtide.core.parallel import spread
 from jobtide.core.scratch import materialize
 from jobtide.functions.fields import skill_set
 from jobtide.functions.numbers import jaccard
@@ -41,7 +42,7 @@ def find_rivals(
     ).where(F.col("employer").isNotNull() & (F.size("skills") >= MIN_SKILLS))
     profiles = materialize(_profiles(openings))
 
-    matches = _short_matches(profiles, min_similarity, short_profile).unionByName(
+    matches = _short_matches(spread(profiles), min_similarity, short_profile).unionByName(
         _long_matches(profiles, min_similarity, short_profile, slack)
     )
     closest = F.max(F.struct("similarity", "other"))["other"]

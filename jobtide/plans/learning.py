@@ -4,6 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from jobtide.core.parallel import spread
 from jobtide.models import experience, forecast, salary, segments, substitutes, suggestions
 from jobtide.plans.defaults import COLLECTION_START
 from jobtide.sources.inputs import read_input
@@ -27,7 +28,8 @@ def suggest_skills(
     spark: SparkSession, data_dir: str, *, cutoff: date = CUTOFF, top: int = suggestions.SUGGESTIONS
 ) -> DataFrame:
     """Suggest skills for new postings from their text, to fill missing and empty lists."""
-    return suggestions.suggest_skills(read_input(spark, data_dir, "vacancies"), cutoff, top)
+    vacancies = spread(read_input(spark, data_dir, "vacancies"))
+    return suggestions.suggest_skills(vacancies, cutoff, top)
 
 
 def segment_vacancies(
@@ -54,4 +56,5 @@ def substitute_skills(
     spark: SparkSession, data_dir: str, *, top: int = substitutes.SUBSTITUTES
 ) -> DataFrame:
     """Find skills that are asked for in the same kind of posting, but seldom together."""
-    return substitutes.substitute_skills(read_input(spark, data_dir, "vacancies"), top)
+    vacancies = spread(read_input(spark, data_dir, "vacancies"))
+    return substitutes.substitute_skills(vacancies, top)

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from jobtide.core.actions import for_each
+from jobtide.core.parallel import for_each
 from jobtide.core.scratch import materialize
 from jobtide.operators import quality, reports, statistics
 from jobtide.operators.reports import REPORT_SIZE, stack_statistics

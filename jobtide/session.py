@@ -2,6 +2,7 @@
 
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 SETTINGS = {
@@ -19,8 +20,20 @@ SETTINGS = {
 
 
 def create_session(master: str | None = None, settings: dict | None = None) -> SparkSession:
-    """Start a session. Without ``master``, the one given to ``spark-submit`` applies."""
+    """Start a session. Without ``master``, the one given to ``spark-submit`` applies.
+
+    A local session shuffles into one partition per core unless it is told otherwise.
+    """
     builder = SparkSession.builder.appName("jobtide").config(map=SETTINGS | (settings or {}))
     if master:
         builder = builder.master(master)
-    return builder.getOrCreate()
+    spark = builder.getOrCreate()
+    context = spark.sparkContext
+    if is_local(spark) and not context.getConf().contains(SHUFFLE_PARTITIONS):
+        spark.conf.set(SHUFFLE_PARTITIONS, context.defaultParallelism)
+    return spark
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole session runs in one process on this machine."""
+    return spark.sparkContext.master.split("[")[0] == "local"

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from jobtide.core.actions import for_each
+from jobtide.core.parallel import for_each
 from jobtide.core.scratch import fresh_folder, materialize
 from jobtide.operators.reports import REPORT_SIZE, report
 from jobtide.operators.statistics import STATISTICS, Statistic, statistic_rows, tally

@@ -69,6 +69,39 @@ def test_suggestions_beat_the_popular_skills_without_seeing_new_lists(spark, tab
     assert rows(blind) == result
 
 
+def test_models_recover_the_rules_of_an_invented_market(spark, tables):
+    rng = random.Random(7)
+    grades = {"Junior": 1, "Middle": 1.5, "Senior": 2.5, "Ведущий": 4}
+
+    def posting(number, trade, grade):
+        amount = round(20_000 * (trade + 1) * grades[grade])
+        in_thousands = number < 10
+        return vacancy(
+            number,
+            rng.sample([f"Tool {trade}.{each}" for each in range(5)], 4) + [None],
+            name=f"{grade} trade{trade}",
+            description=rng.choice([None, "", "<p>Apply now</p>"]),
+            experience=grade,
+            salary={"from": amount // 1000 if in_thousands else amount, "to": 0, "currency": "RUR"},
+            created_at="2024-02-29T23:59:59-1100" if number < 1200 else "2024-03-01",
+        )
+
+    truth = [(rng.randrange(12), rng.choice(list(grades))) for _ in range(1400)]
+    data_dir = tables(vacancies=[posting(number, *each) for number, each in enumerate(truth)])
+
+    pays = rows(learning.predict_salary(spark, data_dir))
+    assert [row[2] for row in pays] == pytest.approx([row[1] for row in pays], rel=0.1)
+    levels = rows(learning.predict_experience(spark, data_dir), "id", "predicted")
+    assert levels == [(number, truth[number][1]) for number in range(1200, 1400)]
+    suggested = rows(learning.suggest_skills(spark, data_dir))
+    assert all(skill.startswith(f"Tool {truth[key][0]}.") for key, _, skill in suggested)
+
+    segments = rows(learning.segment_vacancies(spark, data_dir))
+    cells = Counter((segment, truth[key][0]) for key, _, segment in segments)
+    majorities = [max(cells[segment, trade] for trade in range(12)) for segment in range(12)]
+    assert sum(majorities) >= 0.7 * len(truth)
+
+
 @pytest.fixture(params=["odd", "empty", "nothing to learn", "one example"])
 def thin_dir(request, tables, odd_dir):
     new = [vacancy(1, created_at="2024-03-01"), vacancy(2, name="Cook", created_at="2024-03-02")]
