@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from jobtide.core.keyed import attach
 from jobtide.functions.dates import time_slot, utc_hour
 from jobtide.operators.paging import hits
 from jobtide.sources.json_objects import NO_BODY
@@ -14,36 +15,46 @@ MICROSECONDS = 1_000_000
 
 
 def fetch_health(details: DataFrame) -> DataFrame:
-    """Distinct detail responses per UTC hour, by outcome. Works on streams too."""
-    return (
-        details.select("seq", "status", utc_hour(F.col("fetched_at")).alias("hour_start"))
-        .dropDuplicates(["seq"])
-        .groupBy("hour_start")
-        .agg(
-            F.count("*").alias("responses"),
-            F.count_if(is_usable()).alias("usable"),
-            F.count_if(F.col("status") == NO_BODY).alias("skipped"),
-            F.count_if(is_rejected()).alias("rejected"),
-        )
+    """Responses per UTC hour and outcome, from one row per delivery with its ``status``."""
+    return details.groupBy(utc_hour(F.col("fetched_at")).alias("hour_start")).agg(
+        F.count("*").alias("responses"),
+        F.count_if(is_usable()).alias("usable"),
+        F.count_if(F.col("status") == NO_BODY).alias("skipped"),
+        F.count_if(is_rejected()).alias("rejected"),
     )
 
 
-def activity_slots(raw_pages: DataFrame) -> DataFrame:
-    """Each search's distinct responses per time ``slot``. Works on streams too.
+def combine_hours(parts: DataFrame) -> DataFrame:
+    """The ``fetch_health`` of all deliveries, from that of separate parts of them."""
+    counts = parts.drop("hour_start").columns
+    return parts.groupBy("hour_start").agg(*[F.sum(name).alias(name) for name in counts])
+
+
+def activity_slots(pages: DataFrame) -> DataFrame:
+    """Each search's responses per time ``slot``, from one row per delivery.
 
     A slot is as long as the idle limit, so its responses always belong to one session.
     """
-    return (
-        raw_pages.select("seq", "search_id", "fetched_at", "date_from")
-        .dropDuplicates(["seq"])
-        .groupBy("search_id", time_slot(F.col("fetched_at"), IDLE_SECONDS).alias("slot"))
-        .agg(
-            F.min("fetched_at").alias("started_at"),
-            F.max("fetched_at").alias("ended_at"),
-            F.count("*").alias("responses"),
-            F.min("date_from").alias("first_day"),
-            F.max("date_from").alias("last_day"),
-        )
+    fetched_at, day = F.col("fetched_at"), F.col("date_from")
+    alone = {
+        "slot": time_slot(fetched_at, IDLE_SECONDS),
+        "started_at": fetched_at,
+        "ended_at": fetched_at,
+        "responses": F.lit(1),
+        "first_day": day,
+        "last_day": day,
+    }
+    return combine_slots(pages.withColumns(alone))
+
+
+def combine_slots(parts: DataFrame) -> DataFrame:
+    """The ``activity_slots`` of all deliveries, from those of separate parts of them."""
+    return parts.groupBy("search_id", "slot").agg(
+        F.min("started_at").alias("started_at"),
+        F.max("ended_at").alias("ended_at"),
+        F.sum("responses").alias("responses"),
+        F.min("first_day").alias("first_day"),
+        F.max("last_day").alias("last_day"),
     )
 
 
@@ -99,16 +110,18 @@ def follow_up_events(pages: DataFrame, details: DataFrame) -> DataFrame:
 def answer_hits(events: DataFrame) -> DataFrame:
     """Each hit among the ``follow_up_events`` with its last timely answer, if it has one.
 
-    Two running maxima per id and slot replace a range join, which would pair every hit of a
-    popular vacancy with every answer.
+    A range join would pair every hit of a popular vacancy with every answer. Instead, events are
+    reduced to one row per instant, and two running maxima cover the instants of each id and slot.
     """
     answer, ahead = F.col("answer"), F.col("ahead")
-    cell = Window.partitionBy("id", "slot")
-    in_own_slot = F.max(F.when(~ahead, answer)).over(cell.orderBy(F.desc("offset")))
-    in_next_slot = F.max(F.when(ahead, answer)).over(cell.orderBy("offset"))
-    return (
-        events.distinct()
-        .withColumn("answer", F.greatest(in_own_slot, in_next_slot))
-        .where(F.col("page_seq").isNotNull())
-        .select("page_seq", "id", "answer.*")
+    instant = ["id", "slot", "offset"]
+    instants = events.groupBy(*instant).agg(
+        F.max(F.when(~ahead, answer)).alias("here"), F.max(F.when(ahead, answer)).alias("ahead")
     )
+    cell = Window.partitionBy("id", "slot")
+    in_own_slot = F.max("here").over(cell.orderBy(F.desc("offset")))
+    in_next_slot = F.max("ahead").over(cell.orderBy("offset"))
+    answers = instants.select(*instant, F.greatest(in_own_slot, in_next_slot).alias("answer"))
+    asked = events.where(F.col("page_seq").isNotNull()).select(*instant, "page_seq").distinct()
+    answered = attach(asked, answers.where(answer.isNotNull()), instant, "left")
+    return answered.select("page_seq", "id", "answer.*")

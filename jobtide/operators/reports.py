@@ -5,7 +5,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from jobtide.core.keyed import top_per_group, union_all
+from jobtide.core.keyed import attach, top_per_group, union_all
+from jobtide.core.scratch import materialize
+from jobtide.functions.dates import month_days
 from jobtide.functions.numbers import percent
 from jobtide.operators.statistics import EXPERIENCE, SCHEDULE, SKILL, Statistic, is_base, tally
 
@@ -40,6 +42,33 @@ def rank_tally(tallies: DataFrame, by: Sequence[str], top: int = REPORT_SIZE) ->
     )
 
 
+def monthly_contenders(daily: DataFrame, months: DataFrame, top: int) -> DataFrame:
+    """Daily tallies added up per trailing month, for the keywords that could make its ``top``.
+
+    ``months`` has an ``as_of`` and the columns by which ``daily`` is grouped besides ``day``. A day
+    lies in up to 31 months, so the long tail of rare names is ruled out before it is repeated: a
+    name cannot make the top if, on a single day, ``top`` names each beat its total of all days.
+    """
+    by = months.drop("as_of").columns
+    day_key = [*by, "day"]
+    daily = materialize(daily)
+    daily_top = top_per_group(daily.where(~is_base()), day_key, [F.desc("mentions")], top)
+    bars = daily_top.where(F.col("rank") == top).select(*day_key, F.col("mentions").alias("bar"))
+    days = (
+        months.withColumn("day", F.explode(month_days(F.col("as_of"))))
+        .join(bars, day_key, "left")
+        .withColumn("bar", F.max("bar").over(Window.partitionBy(*by, "as_of")))
+        .fillna({"bar": 0})
+    )
+    total = F.sum("mentions").over(Window.partitionBy(*by, "keyword"))
+    return (
+        attach(daily.withColumn("total", total), days, day_key)
+        .where(is_base() | (F.col("total") >= F.col("bar")))
+        .groupBy(*by, "as_of", "keyword")
+        .agg(F.sum("mentions").alias("mentions"))
+    )
+
+
 def skill_reports(tallies: DataFrame, by: Sequence[str], top: int = REPORT_SIZE) -> DataFrame:
     """A skill report per group of a skill tally: ``rank``, ``skill``, ``mentions``, ``share``."""
     return rank_tally(tallies, by, top).drop("base").withColumnRenamed("keyword", "skill")

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from jobtide.core.keyed import attach, most_frequent
 from jobtide.core.terms import TermFinder
-from jobtide.functions.dates import month_days, month_start, posting_day
+from jobtide.functions.dates import month_start, posting_day
 from jobtide.functions.text import contains_keyword
+from jobtide.operators.reports import monthly_contenders
 from jobtide.operators.statistics import is_base, tally_skills
 
 TEXT_FIELDS = ("name", "description")
@@ -87,16 +88,10 @@ def answer_searches(searches: DataFrame, vacancies: DataFrame) -> DataFrame:
         # With a list for everyone, the base row of the tally counts all matches.
         .withColumn("key_skills", F.coalesce("key_skills", F.array()))
     )
-    asked = (
-        searches.select("term", "as_of")
-        .distinct()
-        .withColumn("day", F.explode(month_days(F.col("as_of"))))
-    )
+    asked = searches.select("term", "as_of").distinct()
     mentions = F.col("mentions")
     answers = (
-        attach(tally_skills(matches, ["term", "day"]), asked, ["term", "day"])
-        .groupBy("term", "as_of", "keyword")
-        .agg(F.sum(mentions).alias("mentions"))
+        monthly_contenders(tally_skills(matches, ["term", "day"]), asked, top=1)
         .groupBy("term", "as_of")
         .agg(
             F.max(F.when(is_base(), mentions)).alias("vacancies"),

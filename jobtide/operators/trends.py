@@ -2,33 +2,35 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobtide.core.scratch import materialize
-from jobtide.functions.dates import month_start, report_dates
+from jobtide.functions.dates import month_start
 from jobtide.functions.numbers import percent
-from jobtide.operators.reports import REPORT_SIZE, skill_reports
+from jobtide.operators.reports import REPORT_SIZE, monthly_contenders, skill_reports
 from jobtide.operators.search import posted_between, with_day
 from jobtide.operators.statistics import is_base, skill_mentions, tally_skills
 
 WEEK_DAYS = 7
 
 
+def report_calendar(spark: SparkSession, first: date, last: date) -> DataFrame:
+    """One row per ``as_of`` from ``first`` to ``last``."""
+    offsets = spark.range(0, (last - first).days + 1, numPartitions=1)
+    return offsets.select(F.date_add(F.lit(first), F.col("id").cast("int")).alias("as_of"))
+
+
 def rolling_skill_reports(
     vacancies: DataFrame, first: date, last: date, top: int = REPORT_SIZE
 ) -> DataFrame:
     """The trailing-month skill report for every ``as_of`` from ``first`` to ``last``.
 
-    Vacancies are tallied once per day; only the daily tallies are repeated for each month.
+    Vacancies are tallied once per day, and the months are put together from those tallies.
     """
     dated = posted_between(vacancies, month_start(F.lit(first)), F.lit(last))
-    monthly = (
-        tally_skills(dated, ["day"])
-        .withColumn("as_of", F.explode(report_dates(F.col("day"), first, last)))
-        .groupBy("as_of", "keyword")
-        .agg(F.sum("mentions").alias("mentions"))
-    )
+    months = report_calendar(vacancies.sparkSession, first, last)
+    monthly = monthly_contenders(tally_skills(dated, ["day"]), months, top)
     return skill_reports(monthly, ["as_of"], top)
 
 

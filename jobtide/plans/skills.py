@@ -55,8 +55,7 @@ def rolling_month_skill_reports(
 ) -> DataFrame:
     """Store the trailing-month skill report for each date of a period; other dates keep theirs."""
     vacancies = read_input(spark, data_dir, "vacancies")
-    offsets = spark.range((last_as_of - first_as_of).days + 1)
-    dates = offsets.select(F.date_add(F.lit(first_as_of), F.col("id").cast("int")).alias("as_of"))
+    dates = trends.report_calendar(spark, first_as_of, last_as_of)
     table = Warehouse(spark, out_dir).monthly_skill_reports
     table.replace(trends.rolling_skill_reports(vacancies, first_as_of, last_as_of, top), dates)
     return table.read().where(F.col("as_of").between(first_as_of, last_as_of))

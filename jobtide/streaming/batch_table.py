@@ -24,6 +24,11 @@ def keep_all(snapshot: DataFrame | None, added: DataFrame) -> DataFrame:
     return added if snapshot is None else snapshot.unionByName(added)
 
 
+def combined_by(combine: Callable[[DataFrame], DataFrame]) -> Merge:
+    """The merge of a table of partial aggregates, which ``combine`` adds up."""
+    return lambda snapshot, added: combine(keep_all(snapshot, added))
+
+
 def last_write_wins(keys: Sequence[str], order: str) -> Merge:
     """The merge of a keyed table, in which the row with the highest ``order`` stands."""
 

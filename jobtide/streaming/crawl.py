@@ -7,15 +7,13 @@ from jobtide.operators import monitoring
 from jobtide.operators.paging import DAY_KEY, PAGE_KEY, paging_progress
 from jobtide.schemas import BOOLEAN, DATE, INT, LONG, SEARCH_DAY, STRING, TIMESTAMP, record
 from jobtide.sources.responses import decode_details, decode_pages
-from jobtide.streaming.batch_table import last_write_wins
-from jobtide.streaming.job import StreamJob
+from jobtide.streaming.batch_table import combined_by, last_write_wins
+from jobtide.streaming.job import StreamJob, first_deliveries
 from jobtide.warehouse import Warehouse
 
 PAGE = record(SEARCH_DAY, page=INT, seq=LONG, status=STRING, pages=INT, found=INT, item_count=INT)
 PROGRESS = record(SEARCH_DAY, accepted_pages=LONG, items=LONG, held_pages=LONG, batch=LONG)
-HOUR = record(
-    hour_start=TIMESTAMP, responses=LONG, usable=LONG, skipped=LONG, rejected=LONG, batch=LONG
-)
+HOUR = record(hour_start=TIMESTAMP, responses=LONG, usable=LONG, skipped=LONG, rejected=LONG)
 SLOT = record(
     search_id=LONG,
     slot=LONG,
@@ -24,8 +22,8 @@ SLOT = record(
     responses=LONG,
     first_day=DATE,
     last_day=DATE,
-    batch=LONG,
 )
+SESSION_SLOT = record(SLOT, opens=BOOLEAN, batch=LONG)
 ANSWER = record(detail_seq=LONG, name=STRING)
 EVENT = record(id=LONG, slot=LONG, offset=LONG, page_seq=LONG, ahead=BOOLEAN, answer=ANSWER)
 ANSWERED_HIT = record(record(page_seq=LONG, id=LONG), ANSWER, batch=LONG)
@@ -64,16 +62,16 @@ class FetchHealth(StreamJob):
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        self.hours = self.table("hours", HOUR, last_write_wins(["hour_start"], "batch"))
+        self.hours = self.table("hours", HOUR, combined_by(monitoring.combine_hours))
 
     def transform(self, raw_details: DataFrame) -> DataFrame:
-        return monitoring.fetch_health(decode_details(raw_details))
+        return first_deliveries(decode_details(raw_details).select("seq", "fetched_at", "status"))
 
     def save(self, rows: DataFrame, batch: int) -> None:
-        self.hours.add(rows, batch)
+        self.hours.add(monitoring.fetch_health(rows), batch)
 
     def result(self) -> DataFrame:
-        return self.hours.read().drop("batch")
+        return self.hours.read()
 
 
 class CrawlSessions(StreamJob):
@@ -89,14 +87,14 @@ class CrawlSessions(StreamJob):
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
         by_slot = last_write_wins(["search_id", "slot"], "batch")
-        self.slots = self.table("slots", SLOT, by_slot)
-        self.sessions = self.table("sessions", record(SLOT, opens=BOOLEAN), by_slot)
+        self.slots = self.table("slots", SLOT, combined_by(monitoring.combine_slots))
+        self.sessions = self.table("sessions", SESSION_SLOT, by_slot)
 
     def transform(self, raw_pages: DataFrame) -> DataFrame:
-        return monitoring.activity_slots(raw_pages)
+        return first_deliveries(raw_pages.select("seq", "search_id", "fetched_at", "date_from"))
 
     def save(self, rows: DataFrame, batch: int) -> None:
-        changed = self.slots.add(rows, batch)
+        changed = self.slots.add(monitoring.activity_slots(rows), batch)
         touched = self.slots.read(among=changed.select("search_id"))
         self.sessions.add(monitoring.sessions_by_slot(touched), batch)
 

@@ -3,6 +3,7 @@
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -11,6 +12,17 @@ from jobtide.streaming.batch_table import BatchTable, Merge, keep_all
 from jobtide.warehouse import Warehouse
 
 
+def first_deliveries(stream: DataFrame) -> DataFrame:
+    """Each distinct row of a stream once, in the batch that first brings it.
+
+    ``dropDuplicates`` would send all copies of a row to one task, while an aggregation merges them
+    before the shuffle. Its state tells a new row by having seen only one batch's start time.
+    """
+    is_new = F.min("batch_time") == F.max("batch_time")
+    stamped = stream.withColumn("batch_time", F.current_timestamp())
+    return stamped.groupBy(*stream.columns).agg(is_new.alias("new")).where("new").drop("new")
+
+
 class StreamJob(ABC):
     """Reads landing folders as streams and keeps a result current in the warehouse.
 

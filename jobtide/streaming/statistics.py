@@ -17,7 +17,7 @@ from jobtide.operators.statistics import (
 from jobtide.operators.trends import weekly_demand
 from jobtide.schemas import DATE, LONG, STRING, VACANCY, record
 from jobtide.sources.responses import decode_details, usable
-from jobtide.streaming.batch_table import keep_all, last_write_wins
+from jobtide.streaming.batch_table import combined_by, last_write_wins
 from jobtide.streaming.job import StreamJob
 from jobtide.warehouse import TALLY, Warehouse
 
@@ -38,7 +38,7 @@ class RunningStatistics(StreamJob):
         self.counted = self.table(
             "counted", record(id=LONG, seq=LONG, **fields), last_write_wins(["id"], "seq")
         )
-        self.tally = self.table("tally", TALLY, lambda *parts: add_tallies(keep_all(*parts)))
+        self.tally = self.table("tally", TALLY, combined_by(add_tallies))
 
     def save(self, rows: DataFrame, batch: int) -> None:
         arrived = self.counted.add(latest(rows, ["id"]), batch)

@@ -1,3 +1,4 @@
+from datetime import date
 from pathlib import Path
 
 import pytest
@@ -77,6 +78,20 @@ def test_report_is_cut_and_exported_while_the_statistic_stays_whole(spark, table
     ]
 
 
+def test_a_skill_that_never_leads_a_day_can_lead_the_month(spark, tables):
+    posted = [
+        vacancy(day, ["Steady", *[f"Trend {day}"] * 4], created_at=f"2024-01-0{day}")
+        for day in range(1, 6)
+    ]
+    period = {"first_as_of": date(2024, 1, 4), "last_as_of": date(2024, 1, 6)}
+    reports = skills.rolling_month_skill_reports(spark, tables(vacancies=posted), top=1, **period)
+    assert rows(reports, "as_of", "skill", "mentions") == [
+        (date(2024, 1, 4), "Trend 1", 4),
+        (date(2024, 1, 5), "Steady", 4),
+        (date(2024, 1, 6), "Steady", 5),
+    ]
+
+
 def test_empty_input_replaces_old_results(spark, tables, empty_dir, out_dir):
     statistics.calculate_named_stats(spark, tables(vacancies=MARKET), out_dir=out_dir)
     statistics.calculate_named_stats(spark, empty_dir, out_dir=out_dir)
