@@ -15,8 +15,8 @@ HORIZON_DAYS = 14
 # A day of history counts half as much as one that is this many days more recent.
 HALF_LIFE_DAYS = 45
 
-# A day is taken for a holiday if the market falls below this part of its weekday's usual volume.
-HOLIDAY_LEVEL = 0.6
+# A day whose market is off its weekday's usual volume by this factor is a holiday or a burst.
+UNUSUAL_FACTOR = 1.7
 
 # Added to the variance of the days, in days squared: a short history gives little trend.
 TREND_DAMPING = 50
@@ -32,8 +32,8 @@ def forecast_demand(
     """Per leading skill and ``day`` after ``last_day``, its ``history_mean`` and a ``forecast``.
 
     The weekly rhythm is the same for all skills, so it is estimated from their sum. Each skill
-    then gets its own linear trend, fitted with the rhythm taken out and holidays ignored. Only the
-    daily count reads the whole table; all later steps see ``top`` rows per day.
+    then gets its own linear trend, fitted with the rhythm taken out and unusual days ignored. Only
+    the daily count reads the whole table; the fit sees ``top`` rows per day.
     """
     series = _daily_series(vacancies, first_day, last_day, horizon_days, top)
     mentions, time, rhythm = F.col("mentions"), F.col("time"), F.col("rhythm")
@@ -43,7 +43,7 @@ def forecast_demand(
     usual = F.median("market").over(Window.partitionBy("skill", F.dayofweek("day")))
     series = series.withColumn("rhythm", F.coalesce(usual, F.avg("market").over(skill)))
 
-    is_ordinary = (rhythm > 0) & (F.col("market") >= HOLIDAY_LEVEL * rhythm)
+    is_ordinary = F.try_divide("market", rhythm).between(1 / UNUSUAL_FACTOR, UNUSUAL_FACTOR)
     weight = F.when(is_ordinary, rhythm * F.pow(2, time / HALF_LIFE_DAYS))
     level = F.try_divide(mentions, rhythm)
 

@@ -27,6 +27,7 @@ class Version(NamedTuple):
     """One finished write."""
 
     number: int
+    name: str
     path: str
 
 
@@ -35,7 +36,7 @@ def versions(spark: SparkSession, folder: str) -> Iterator[Version]:
     for name in reversed(files.list_names(spark, folder)):
         match = VERSION_NAME.fullmatch(name)
         if match and files.exists(spark, f"{folder}/{name}/_SUCCESS"):
-            yield Version(int(match[1]), f"{folder}/{name}")
+            yield Version(int(match[1]), name, f"{folder}/{name}")
 
 
 def version_name(number: int) -> str:
@@ -91,6 +92,10 @@ class Table:
         marking_writer(rows.select(*self.schema.names)).save(path, self.format)
         return self._scan(path)
 
+    def obsolete_paths(self) -> list[str]:
+        """The folders of earlier content, which can go once their readers have finished."""
+        return [each.path for each in versions(self.spark, self.path)][1:]
+
     def _scan(self, path: str) -> DataFrame:
         return self.spark.read.load(path, self.format, self.schema)
 
@@ -118,28 +123,22 @@ class PartitionedTable:
         if self.buckets:
             rows = rows.withColumn(folder, self._bucket(F.col(self.key)))
         arranged = rows.hint("rebalance", folder).sortWithinPartitions(folder, self.key)
-        arranged.write.parquet(f"{self.path}/rows/write={name}", partitionBy=folder)
+        arranged.write.parquet(self._rows_path(name), partitionBy=folder)
         keys = covered.select(self.key, F.lit(name).alias("write")).distinct()
         marking_writer(keys).parquet(f"{self.path}/keys/{name}")
 
     def read(self, value: object = None) -> DataFrame:
         """The current rows: all of them, or only those whose key is ``value``."""
-        writes = [each.path for each in versions(self.spark, f"{self.path}/keys")]
-        if not writes:
-            raise FileNotFoundError(f"no table has been stored at {self.path}")
-        key_type = self.schema[self.key].dataType
-        wanted = F.lit(value).cast(key_type)
+        wanted = F.lit(value).cast(self.schema[self.key].dataType)
         is_wanted = F.lit(True) if value is None else F.col(self.key) == wanted
-
-        keys = self.spark.read.schema(record(**{self.key: key_type}, write=STRING)).parquet(*writes)
-        newest = keys.where(is_wanted).groupBy(self.key).agg(F.max("write").alias("write"))
-        live = newest.agg(F.collect_set("write")).first()[0]
+        newest = self._newest_writes().where(is_wanted)
+        live = _write_names(newest)
         if not live:
             return no_rows(self.spark, self.schema)
         rows = (
             self.spark.read.schema(record(self.schema, write=STRING, bucket=INT))
             .option("basePath", f"{self.path}/rows")
-            .parquet(*[f"{self.path}/rows/write={name}" for name in live])
+            .parquet(*map(self._rows_path, live))
             .where(is_wanted)
         )
         if self.buckets and value is not None:
@@ -148,5 +147,27 @@ class PartitionedTable:
             rows = attach(rows, newest, [self.key, "write"], "semi")
         return rows.select(*self.schema.names)
 
+    def obsolete_paths(self) -> list[str]:
+        """The folders of the writes whose key values have all been replaced since."""
+        live = _write_names(self._newest_writes())
+        dead = [each for each in versions(self.spark, f"{self.path}/keys") if each.name not in live]
+        return [path for each in dead for path in (each.path, self._rows_path(each.name))]
+
+    def _newest_writes(self) -> DataFrame:
+        """Per key value, the name of the last ``write`` that covered it."""
+        paths = [each.path for each in versions(self.spark, f"{self.path}/keys")]
+        if not paths:
+            raise FileNotFoundError(f"no table has been stored at {self.path}")
+        schema = record(StructType([self.schema[self.key]]), write=STRING)
+        keys = self.spark.read.schema(schema).parquet(*paths)
+        return keys.groupBy(self.key).agg(F.max("write").alias("write"))
+
+    def _rows_path(self, name: str) -> str:
+        return f"{self.path}/rows/write={name}"
+
     def _bucket(self, key: Column) -> Column:
         return F.pmod(F.xxhash64(key), F.lit(self.buckets)).cast("int")
+
+
+def _write_names(keys: DataFrame) -> list[str]:
+    return keys.agg(F.collect_set("write")).first()[0]

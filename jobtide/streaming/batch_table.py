@@ -93,6 +93,13 @@ class BatchTable:
             return self.merge(folded, added).select(*self.schema.names)
         return no_rows(self.spark, self.schema) if folded is None else folded
 
+    def obsolete_paths(self) -> list[str]:
+        """The folders before the last snapshot but one, which even a replayed batch cannot need."""
+        snapshots = list(self._versions("snapshots"))
+        needed_from = min(sorted({0, *(each.number for each in snapshots)})[-2:])
+        everything = [*snapshots, *self._versions("batches")]
+        return [each.path for each in everything if each.number < needed_from]
+
     def _snapshot(self, before: float) -> Version | None:
         """The newest usable snapshot. Snapshot ``n`` holds all batches numbered below ``n``."""
         return next((each for each in self._versions("snapshots") if each.number <= before), None)

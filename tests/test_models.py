@@ -178,12 +178,13 @@ def test_forecast_beats_the_mean_of_the_history(spark, large_dir):
     assert error <= 0.6 * sum(abs(mean - daily[name, day]) for name, day, mean, _ in result)
 
 
-def test_forecast_follows_the_week_and_ignores_holidays_and_the_future(spark, tables):
+def test_forecast_follows_the_week_and_ignores_unusual_days_and_the_future(spark, tables):
     def usual(day):
         return 2 if day.weekday() >= 5 else 10
 
     days = [date(2023, 12, 1) + timedelta(offset) for offset in range(122)]
-    volumes = {day: usual(day) for day in days} | {date(2024, 3, 8): 1, date(2024, 3, 20): 500}
+    unusual = {date(2024, 3, 8): 1, date(2024, 3, 14): 900, date(2024, 3, 20): 14}
+    volumes = {day: usual(day) for day in days} | unusual
     posted = [
         vacancy(day.toordinal(), ["Go"] * count, created_at=str(day))
         for day, count in volumes.items()

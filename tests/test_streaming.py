@@ -114,6 +114,10 @@ def test_snapshots_do_not_change_what_a_batch_table_holds(spark, out_dir):
     assert rows(table.read()) == [(1, 5), (2, 2), (3, 9), (9, None)]
     assert rows(table.read(among=spark.range(2, 4))) == [(2, 2), (3, 9)]
 
+    needed = table.read().inputFiles() + table.read(before=3).inputFiles()
+    obsolete = table.obsolete_paths()
+    assert len(obsolete) == 5 and not any(old in file for old in obsolete for file in needed)
+
 
 def test_a_session_survives_a_pause_of_exactly_five_minutes(spark, tables):
     times = [0, 0, 300, 600, 900.000001, 1199]

@@ -29,6 +29,7 @@ def test_a_table_can_be_replaced_by_rows_derived_from_it(spark, table):
     table.replace(table.read().withColumn("id", F.col("id") + 10))
     assert rows(table.read()) == [(10,), (11,)]
     assert rows(before) == [(0,), (1,)]
+    assert rows(spark.read.parquet(*table.obsolete_paths())) == rows(before)
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, table):
@@ -61,6 +62,11 @@ def test_running_one_date_again_replaces_only_its_report(spark, tables, out_dir)
     stored = Warehouse(spark, out_dir).monthly_skill_reports
     assert rows(stored.read(), F.day("as_of"), "skill") == [(2, "Go"), (3, "Rust"), (5, "Go")]
     assert rows(stored.read(date(2024, 1, 3)), "skill") == [("Rust",)]
+    assert stored.obsolete_paths() == []
+
+    run(["Zig"], 3, 3)
+    _, replaced_rows = stored.obsolete_paths()
+    assert rows(spark.read.parquet(replaced_rows), "skill") == [("Rust",)]
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):
