@@ -6,6 +6,7 @@ hubs are safe, and lineage is cut in the shared checkpoint folder as the iterati
 
 import itertools
 import math
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from jobtide.core.scratch import materialize
 
 DAMPING = 0.85
 RANK_TOLERANCE = 1e-7
+MAX_RANK_PASSES = 100
 LINKS_PER_LIST = 1024
 
 
@@ -45,17 +47,18 @@ def with_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
             leaders = merges[-1].withColumnRenamed("node", end)
             edges = attach(edges, leaders, [end]).drop(end).withColumnRenamed("leader", end)
 
-    # Follow the merges from the last and smallest back to the first.
-    final = None
-    for merge in [*reversed(merges), nodes.withColumn("leader", F.col("node"))]:
-        if final is not None:
-            onward = final.select(F.col("node").alias("leader"), F.col("leader").alias("onward"))
-            merge = attach(merge, onward, ["leader"], "left")
-            merge = merge.withColumn("leader", F.coalesce("onward", "leader")).drop("onward")
-        final = merge
+    alone = nodes.withColumn("leader", F.col("node"))
+    final = reduce(_pass_on, [*reversed(merges), alone])
     return materialize(final.withColumnRenamed("leader", "component"))
 
 
+def _pass_on(later: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Give each node of ``earlier`` the leader that its own leader went on to join."""
+    onward = later.select(F.col("node").alias("leader"), F.col("leader").alias("onward"))
+    joined = attach(earlier, onward, ["leader"], "left")
+    return joined.withColumn("leader", F.coalesce("onward", "leader")).drop("onward")
+
+
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
     def ticket(column: str) -> Column:
         return F.struct(F.xxhash64(F.lit(seed), column).alias("draw"), F.col(column).alias("name"))
@@ -83,51 +86,56 @@ def page_rank(
     node_count, total_weight = nodes.agg(F.count("*"), F.sum("total")).first()
     if node_count == 0:
         return nodes.select("node", "neighbours", F.lit(0.0).alias("score"))
-    link_lists = materialize(_link_lists(arcs, nodes))
-
-    def with_image(state: DataFrame, vector: str) -> DataFrame:
-        """Add ``image``, the equations' left side for ``vector``: itself less its damped inflow."""
-        inflow = (
-            attach(link_lists, state.select("key", vector), ["key"], "left")
-            .select(F.inline("links"), vector)
-            .groupBy(F.col("target").alias("key"))
-            .agg(F.sum(F.col("fraction") * F.col(vector)).alias("image"))
-        )
-        joined = state.drop("image").join(inflow, "key")
-        return joined.withColumn("image", F.col(vector) - damping * F.col("image"))
 
-    total, residual, image = F.col("total"), F.col("residual"), F.col("image")
     # Scores in proportion to the totals flow back unchanged, so their residual needs no pass.
-    state = nodes.select(
-        "key",
-        total,
-        (total / total_weight).alias("score"),
-        ((1 - damping) * (1 / node_count - total / total_weight)).alias("residual"),
-        F.lit(0.0).alias("direction"),
-        F.lit(0.0).alias("direction_image"),
-    )
+    guess = F.col("total") / total_weight
+    residual = (1 - damping) * (1 / node_count - guess)
+    start = nodes.select("key", "total", guess.alias("score"), residual.alias("residual"))
+    solved = _refine_scores(start, materialize(_link_lists(arcs, nodes)), damping, tolerance)
+    return nodes.join(solved, "key").select("node", "neighbours", "score")
+
+
+def _refine_scores(
+    state: DataFrame, link_lists: DataFrame, damping: float, tolerance: float
+) -> DataFrame:
+    """Conjugate-gradient steps on ``score`` until its ``residual`` proves it close enough."""
+    total, residual, image = F.col("total"), F.col("residual"), F.col("image")
+    state = state.withColumns({"direction": F.lit(0.0), "direction_image": F.lit(0.0)})
     last_norm, stride = math.inf, 1.0
-    while True:
-        state = materialize(with_image(state, "residual"))
+    for _ in range(MAX_RANK_PASSES):
+        state = materialize(_with_image(state, link_lists, damping))
         error, norm, curvature = state.agg(
             F.sum(F.abs(residual)) / (1 - damping),
             F.sum(residual * residual / total),
             F.sum(residual * image / total),
         ).first()
         if error <= tolerance:
-            return nodes.join(state, "key").select("node", "neighbours", "score")
+            return state
         momentum = norm / last_norm
         last_norm, stride = norm, norm / (curvature - momentum * norm / stride)
         direction = residual + momentum * F.col("direction")
         direction_image = image + momentum * F.col("direction_image")
-        state = state.withColumns(
-            {
-                "score": F.col("score") + stride * direction,
-                "residual": residual - stride * direction_image,
-                "direction": direction,
-                "direction_image": direction_image,
-            }
+        state = state.select(
+            "key",
+            total,
+            (F.col("score") + stride * direction).alias("score"),
+            (residual - stride * direction_image).alias("residual"),
+            direction.alias("direction"),
+            direction_image.alias("direction_image"),
         )
+    raise ArithmeticError(f"PageRank is still off by up to {error}, more than {tolerance}")
+
+
+def _with_image(state: DataFrame, link_lists: DataFrame, damping: float) -> DataFrame:
+    """Add ``image``: each node's ``residual`` less the damped residual that flows into it."""
+    inflow = (
+        attach(link_lists, state.select("key", "residual"), ["key"], "left")
+        .select(F.inline("links"), "residual")
+        .groupBy(F.col("target").alias("key"))
+        .agg(F.sum(F.col("fraction") * F.col("residual")).alias("inflow"))
+    )
+    image = F.col("residual") - damping * F.col("inflow")
+    return state.join(inflow, "key").withColumn("image", image).drop("inflow")
 
 
 def _link_lists(arcs: DataFrame, nodes: DataFrame) -> DataFrame:

@@ -22,7 +22,10 @@ from jobtide.operators.statistics import tally_skills
 
 SUGGESTIONS = 5
 MIN_TERM_VACANCIES = 2
+
+# The model keeps this many skills per cue, and only those that are at least this likely.
 SKILLS_PER_CUE = 20
+MIN_CHANCE = 0.05
 
 # Added to a cue's postings, so that a cue seen once or twice is not trusted too far.
 SMOOTHING_ROWS = 3
@@ -41,10 +44,12 @@ def suggest_skills(vacancies: DataFrame, cutoff: date, size: int = SUGGESTIONS)
     )
     finder = TermFinder(terms.dropna(), whole_words=True)
 
-    evidence = _learn(earlier, finder, max(size, SKILLS_PER_CUE))
+    evidence = materialize(_learn(earlier, finder, max(size, SKILLS_PER_CUE)))
+    # Cues are far fewer than candidates. If the evidence is broadcast, this is the only shuffle.
+    cues = _cues(later, finder).repartition("id")
     best_first = F.sort_array(F.collect_list(F.struct(-F.col("evidence"), "skill")))["skill"]
     candidates = (
-        attach(_cues(later, finder), evidence, ["cue"], "left")
+        attach(cues, evidence, ["cue"], "left")
         .groupBy("id", "skill")
         .agg(F.sum("evidence").alias("evidence"))
         .groupBy("id")
@@ -76,6 +81,5 @@ def _learn(vacancies: DataFrame, finder: TermFinder, skills_per_cue: int) -> Dat
     chance = F.col("mentions") / (F.col("base") + SMOOTHING_ROWS)
     # Decimals add up the same in any order, so that near ties rank alike in every run.
     evidence = (-F.log1p(-chance)).cast("decimal(8,6)")
-    return rank_tally(tallies, ["cue"], skills_per_cue).select(
-        "cue", F.col("keyword").alias("skill"), evidence.alias("evidence")
-    )
+    likely = rank_tally(tallies, ["cue"], skills_per_cue).where(chance >= MIN_CHANCE)
+    return likely.select("cue", F.col("keyword").alias("skill"), evidence.alias("evidence"))

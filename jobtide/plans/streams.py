@@ -30,7 +30,7 @@ OVERVIEW_COLUMNS = (
 )
 
 
-def _catch_up(job: StreamJob, data_dir: str, landing_dir: str | None) -> DataFrame:
+def _catch_up(job: StreamJob, data_dir: str, landing_dir: Folder) -> DataFrame:
     if landing_dir is None:
         return replay(job, data_dir)
     job.start(landing_dir).awaitTermination()
