@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from jobtide.sources.inputs import stream_input
-from jobtide.streaming.batch_table import BatchTable, Merge, keep_all
+from jobtide.sources.inputs import BATCH_BYTES, stream_input
+from jobtide.streaming.batch_table import SNAPSHOT_EVERY, BatchTable, Merge, keep_all
 from jobtide.warehouse import Warehouse
 
 
@@ -33,6 +33,8 @@ class StreamJob(ABC):
 
     name: str
     inputs: tuple[str, ...]
+    batch_bytes = BATCH_BYTES
+    snapshot_every = SNAPSHOT_EVERY
 
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
@@ -53,7 +55,9 @@ class StreamJob(ABC):
 
     def start(self, landing_dir: str, every: str | None = None) -> StreamingQuery:
         """Work off what has landed and stop, or keep looking ``every`` so often ("1 minute")."""
-        streams = [stream_input(self.spark, landing_dir, table) for table in self.inputs]
+        streams = [
+            stream_input(self.spark, landing_dir, table, self.batch_bytes) for table in self.inputs
+        ]
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self.transform(*streams)
@@ -66,4 +70,4 @@ class StreamJob(ABC):
 
     def table(self, name: str, schema: StructType, merge: Merge = keep_all) -> BatchTable:
         """A table that belongs to this job."""
-        return BatchTable(self.spark, f"{self.folder}/{name}", schema, merge)
+        return BatchTable(self.spark, f"{self.folder}/{name}", schema, merge, self.snapshot_every)

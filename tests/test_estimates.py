@@ -6,9 +6,9 @@ import pandas as pd
 import pytest
 
 from jobtide.operators.sketches import estimate_skill_report
-from jobtide.plans import crawl, market, skills
+from jobtide.plans import crawl, market, skills, sql
 from jobtide.sources.inputs import read_input
-from tests.support import final_plan, page, postings, rows
+from tests.support import final_plan, page, postings, rows, run_sql
 
 
 def _assert_close_counts(pairs):
@@ -78,24 +78,30 @@ def test_estimated_pay_quantiles(spark, request, data):
             assert lowest <= estimate <= highest or estimate == pytest.approx(highest, rel=1e-15)
 
 
-def test_monthly_reach_counts_a_vacancy_once_over_all_days(spark, tables):
-    listed = {
-        (keyword, date(2023, 11, 25) + timedelta(day)): range(day * step, day * step + size)
-        for keyword, step, size in [("developer", 100, 1500), ("Developer", 0, 3), ("", 1, 1)]
-        for day in range(0, 135, 3)
-    }
-    saved = [
-        page(seq, 5, list(ids), keyword=keyword, date_from=day)
-        for seq, ((keyword, day), ids) in enumerate(listed.items())
-    ]
-    data_dir = tables(raw_pages=saved * 2 + [page(-1, 0, [], keyword="nothing")])
-
+def _assert_monthly_reach(spark, data_dir):
+    listed = defaultdict(set)
+    for hit in run_sql(data_dir, sql.statement("shared/hits")).to_pylist():
+        listed[hit["keyword"], hit["date_from"]].add(hit["id"])
     expected = defaultdict(list)
     for as_of in pd.date_range("2024-01-01", "2024-03-31"):
+        first_day = (as_of - pd.DateOffset(months=1)).date()
         for (keyword, day), ids in listed.items():
-            if (as_of - pd.DateOffset(months=1)).date() <= day < as_of.date():
+            if first_day <= day < as_of.date():
                 expected[keyword, as_of.date()].append(ids)
 
     result = rows(crawl.approx_monthly_reach(spark, data_dir))
     assert [row[:3] for row in result] == sorted((*key, len(ids)) for key, ids in expected.items())
     _assert_close_counts([(row[3], len(set().union(*expected[row[:2]]))) for row in result])
+
+
+def test_monthly_reach_keeps_its_bounds(spark, any_dir):
+    _assert_monthly_reach(spark, any_dir)
+
+
+def test_monthly_reach_counts_a_vacancy_once_over_many_large_days(spark, tables):
+    first_day = date(2023, 11, 25)
+    saved = [
+        page(day, 5, list(range(100 * day, 100 * day + 1500)), date_from=first_day + timedelta(day))
+        for day in range(0, 135, 3)
+    ]
+    _assert_monthly_reach(spark, tables(raw_pages=saved * 2))

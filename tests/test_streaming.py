@@ -9,6 +9,8 @@ from jobtide.operators.statistics import SKILL
 from jobtide.plans import sql, streams
 from jobtide.schemas import LONG, record
 from jobtide.streaming.batch_table import BatchTable, last_write_wins
+from jobtide.streaming.crawl import FetchHealth
+from jobtide.streaming.job import StreamJob
 from jobtide.streaming.replay import replay
 from jobtide.streaming.statistics import SkillReport
 from jobtide.streaming.vacancies import DetailLoad
@@ -43,7 +45,10 @@ def forget_commit(out_dir, batch):
 
 
 @pytest.mark.parametrize("name", STREAM_JOBS)
-def test_disorder_repeats_and_a_replayed_batch_change_nothing(spark, tables, tmp_path, name):
+def test_disorder_repeats_snapshots_and_a_replayed_batch_change_nothing(
+    spark, tables, tmp_path, monkeypatch, name
+):
+    monkeypatch.setattr(StreamJob, "snapshot_every", 2)
     records = odd_tables(seed=2)
     data_dir, rng = tables(**records), random.Random(name)
     folders = {"out_dir": str(tmp_path / "out"), "landing_dir": str(tmp_path / "landing")}
@@ -77,6 +82,17 @@ def test_a_running_job_keeps_its_report_current(spark, tmp_path, out_dir):
         query.stop()
 
 
+def test_a_backlog_is_cut_into_batches_and_a_redelivery_counts_once(spark, tmp_path, out_dir):
+    for seq in range(4):
+        land(tmp_path, "raw_details", [detail(0, vacancy(1)), detail(seq + 1, None)])
+    job = FetchHealth(Warehouse(spark, out_dir))
+    job.batch_bytes = 1
+    query = job.start(str(tmp_path))
+    query.awaitTermination()
+    assert [progress.numInputRows for progress in query.recentProgress] == [2, 2, 2, 2]
+    assert rows(job.result(), "responses", "usable", "skipped") == [(5, 1, 4)]
+
+
 def test_an_interrupted_backfill_resumes(spark, tables, out_dir):
     class Interrupted(DetailLoad):
         def save(self, rows, batch):
