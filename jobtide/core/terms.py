@@ -2,10 +2,12 @@
 
 A dictionary that is measured to be small is compiled into an Aho-Corasick automaton and sent to
 the executors, and the texts are then read once and never shuffled. A larger dictionary stays a
-table: each term is joined to the texts that hold its rarest fragment, and verified there.
+table: each term is joined to the texts that hold its most telling fragment, and verified there.
 """
 
+import operator
 from collections.abc import Sequence
+from functools import reduce
 
 import ahocorasick
 import pandas as pd
@@ -42,9 +44,11 @@ class TermFinder:
         self.terms = terms.where(length > 0)
         self.has_empty_term = 0 in lengths
         self.fragment_lengths = sorted(set(lengths) - {0})
-        self.automaton = None
+        self.automaton = self.anchors = None
         if characters and characters <= max_automaton_characters:
             self.automaton = terms.sparkSession.sparkContext.broadcast(self._compile())
+        elif characters:
+            self.anchors = materialize(self._choose_anchors())
 
     def find(self, rows: DataFrame, key: str, texts: Sequence[str]) -> DataFrame:
         """Replace the columns ``texts`` by ``found``, the distinct terms in any one of them.
@@ -53,7 +57,7 @@ class TermFinder:
         """
         if self.automaton is not None:
             rows = rows.withColumn("found", self._scan(texts))
-        elif self.fragment_lengths:
+        elif self.anchors is not None:
             rows = attach(rows, self._join(rows, key, texts), [key], "left")
         else:
             rows = rows.withColumn("found", F.lit(None).cast("array<string>"))
@@ -107,31 +111,29 @@ class TermFinder:
         pattern = F.format_string(rf"(?<!{WORD_CHARACTER})\Q%s\E(?!{WORD_CHARACTER})", literal)
         return F.when(text.contains(term), F.regexp_like(text, pattern))
 
+    def _choose_anchors(self) -> DataFrame:
+        """Each term with the ``piece`` of it that the fewest other terms have."""
+        length = F.least(F.length("term"), F.lit(FRAGMENT_LENGTH))
+        fragments = self._fragments(F.col("term"), length)
+        pieces = self.terms.select("term", F.explode(fragments).alias("piece"))
+        rarest = F.min(F.struct("count", -F.length("piece"), "piece"))["piece"]
+        counted = attach(pieces, pieces.groupBy("piece").count(), ["piece"])
+        return counted.groupBy("term").agg(rarest.alias("piece"))
+
     def _join(self, rows: DataFrame, key: str, texts: Sequence[str]) -> DataFrame:
-        corpus = rows.select(key, F.posexplode(F.array(*texts)).alias("field", "text"))
-        corpus = corpus.where(F.col("text") != "").dropDuplicates([key, "field"])
+        corpus = rows.select(key, *texts).dropDuplicates([key])
         lengths = self.fragment_lengths[:1] if self.whole_words else self.fragment_lengths
-        pieces = F.concat(*[self._fragments(F.col("text"), F.lit(each)) for each in lengths])
-        postings = corpus.select(key, "field", F.explode(F.array_distinct(pieces)).alias("piece"))
-
-        term_length = F.least(F.length("term"), F.lit(FRAGMENT_LENGTH))
-        term_pieces = self.terms.select(
-            "term", F.explode(self._fragments(F.col("term"), term_length)).alias("piece")
-        )
-        anchors = materialize(
-            attach(term_pieces, postings.groupBy("piece").count(), ["piece"], "left")
-            .groupBy("term")
-            .agg(F.min(F.struct("count", "piece"))["piece"].alias("piece"))
-        )
+        joined_texts = F.concat_ws("\n", *texts)
+        pieces = F.concat(*[self._fragments(joined_texts, F.lit(each)) for each in lengths])
         candidates = (
-            postings.join(anchors, "piece")
-            .groupBy(key, "field")
-            .agg(F.collect_list("term").alias("candidates"))
-        )
-        verified = F.filter("candidates", lambda term: self._holds(F.col("text"), term))
-        return (
-            corpus.join(candidates, [key, "field"])
-            .select(key, F.explode(verified).alias("term"))
+            corpus.select(key, F.explode(F.array_distinct(pieces)).alias("piece"))
+            .join(self.anchors, "piece")
             .groupBy(key)
-            .agg(F.sort_array(F.collect_set("term")).alias("found"))
+            .agg(F.collect_list("term").alias("candidates"))
         )
+
+        def is_present(term: Column) -> Column:
+            return reduce(operator.or_, [self._holds(F.col(text), term) for text in texts])
+
+        found = F.sort_array(F.filter("candidates", is_present))
+        return corpus.join(candidates, key).select(key, found.alias("found"))

@@ -2,8 +2,10 @@ import random
 
 import pytest
 
+from jobtide.cli import jobs
 from jobtide.core.terms import MAX_AUTOMATON_CHARACTERS, TermFinder
-from tests.support import rows
+from jobtide.plans import sql
+from tests.support import assert_same_table, rows, run_sql
 
 # Letters, digits of two kinds, and characters that are special in patterns or in UTF-16.
 ALPHABET = ["a", "a", "b", "я", "7", "²", " ", "\n", ".", "+", "_", "%", "\\", "E", "\U0001f680"]
@@ -51,6 +53,16 @@ def test_both_methods_agree_with_brute_force(spark, whole_words, limit):
     ]
 
 
+@pytest.mark.parametrize(
+    "name", ["match_saved_searches", "skills_in_descriptions", "stream_keyword_alerts"]
+)
+def test_jobs_give_the_same_result_with_a_dictionary_too_large_to_send(
+    spark, odd_dir, monkeypatch, name
+):
+    monkeypatch.setattr(TermFinder.__init__, "__defaults__", (False, 0))
+    assert_same_table(jobs()[name](spark, odd_dir), run_sql(odd_dir, sql.statement(name)))
+
+
 @pytest.mark.parametrize(("terms", "found"), [([], []), ([("",)], [""])])
 def test_dictionaries_without_any_text(spark, terms, found):
     finder = TermFinder(spark.createDataFrame(terms, "term string"))
