@@ -17,8 +17,12 @@ from pyspark.sql import functions as F
 from jobtide.core.keyed import attach
 from jobtide.core.scratch import materialize
 
+# An automaton of this size is about 50 MB to send. A very long term would overflow its stack.
 MAX_AUTOMATON_CHARACTERS = 2_000_000
+MAX_AUTOMATON_TERM = 10_000
+
 FRAGMENT_LENGTH = 5
+ANCHOR_CHOICES = 32
 WORD_CHARACTER = r"[\p{L}\p{Nd}]"
 
 
@@ -38,14 +42,14 @@ class TermFinder:
         self.whole_words = whole_words
         terms = materialize(terms.select("term").distinct())
         length = F.length("term")
-        characters, lengths = terms.agg(
-            F.sum(length), F.collect_set(F.least(length, F.lit(FRAGMENT_LENGTH)))
+        characters, longest, lengths = terms.agg(
+            F.sum(length), F.max(length), F.collect_set(F.least(length, F.lit(FRAGMENT_LENGTH)))
         ).first()
         self.terms = terms.where(length > 0)
         self.has_empty_term = 0 in lengths
         self.fragment_lengths = sorted(set(lengths) - {0})
         self.automaton = self.anchors = None
-        if characters and characters <= max_automaton_characters:
+        if characters and characters <= max_automaton_characters and longest <= MAX_AUTOMATON_TERM:
             self.automaton = terms.sparkSession.sparkContext.broadcast(self._compile())
         elif characters:
             self.anchors = materialize(self._choose_anchors())
@@ -112,10 +116,14 @@ class TermFinder:
         return F.when(text.contains(term), F.regexp_like(text, pattern))
 
     def _choose_anchors(self) -> DataFrame:
-        """Each term with the ``piece`` of it that the fewest other terms have."""
+        """Each term with the ``piece`` of it that the fewest other terms have.
+
+        Any piece finds all of a term's matches, so a long term need not offer every one.
+        """
         length = F.least(F.length("term"), F.lit(FRAGMENT_LENGTH))
-        fragments = self._fragments(F.col("term"), length)
-        pieces = self.terms.select("term", F.explode(fragments).alias("piece"))
+        fragments = F.array_distinct(self._fragments(F.col("term"), length))
+        choices = F.slice(fragments, 1, ANCHOR_CHOICES)
+        pieces = self.terms.select("term", F.explode(choices).alias("piece"))
         rarest = F.min(F.struct("count", -F.length("piece"), "piece"))["piece"]
         counted = attach(pieces, pieces.groupBy("piece").count(), ["piece"])
         return counted.groupBy("term").agg(rarest.alias("piece"))

@@ -4,7 +4,7 @@ The store calls every ``id`` field ``_id``, leaves null fields out, adds a ``_cl
 the counts of a statistic as quoted text.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
@@ -32,24 +32,36 @@ def _with_id(name: str, nested: Column, new_id: Column) -> Column:
     return F.when(nested.isNotNull(), F.struct(new_id, *others))
 
 
+def _either_id(document: Column) -> Column:
+    return F.coalesce(document["_id"], document["id"])
+
+
+def _restored_content(document: Column) -> list[Column]:
+    def restored(name: str) -> Column:
+        value = document[name]
+        if name in IDENTIFIED:
+            value = _with_id(name, value, _either_id(value).alias("id"))
+        return value.alias(name)
+
+    return [restored(name) for name in CONTENT_FIELDS]
+
+
 def decode_vacancy_documents(lines: DataFrame) -> DataFrame:
     """Add a ``status`` and the eleven vacancy fields to each ``doc`` of a dump.
 
     A plain ``id`` is accepted wherever ``_id`` is absent.
     """
+    decoded, document = decode_objects(lines, "doc", DUMP_LINE), F.col("decoded")
+    return classify_vacancies(decoded, "doc", _either_id(document), _restored_content(document))
 
-    def either_id(document: Column) -> Column:
-        return F.coalesce(document["_id"], document["id"])
-
-    def restored(name: str) -> Column:
-        value = F.col("decoded")[name]
-        if name in IDENTIFIED:
-            value = _with_id(name, value, either_id(value).alias("id"))
-        return value.alias(name)
 
-    decoded = decode_objects(lines, "doc", DUMP_LINE)
-    content = [restored(name) for name in CONTENT_FIELDS]
-    return classify_vacancies(decoded, "doc", either_id(F.col("decoded")), content)
+def read_vacancy_documents(spark: SparkSession, path: str) -> DataFrame:
+    """Scan a clean dump, with one line per id, as a vacancy table. A broken line is an error."""
+    document = F.col("document")
+    lines = spark.read.json(path, DUMP_LINE, mode="FAILFAST")
+    return lines.select(F.struct("*").alias("document")).select(
+        _either_id(document).cast("long").alias("id"), *_restored_content(document)
+    )
 
 
 def encode_vacancy_documents(vacancies: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from jobtide.core import files
 from jobtide.core.keyed import attach
 from jobtide.core.scratch import materialize
 from jobtide.schemas import INPUT_TABLES
+from jobtide.sources.documents import read_vacancy_documents
 from jobtide.sources.tables import Table
 
 BATCH_BYTES = 64 << 30
@@ -15,14 +16,16 @@ BATCH_BYTES = 64 << 30
 def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Scan ``<data_dir>/<table>.parquet``, a file or a folder, with the table's declared schema.
 
-    ``data_dir`` may also be the output folder of an earlier job, so that statistics can be run on
-    the vacancies that a load has stored there.
+    Failing that, ``vacancies`` is the table that an earlier job stored with ``data_dir`` as its
+    output folder, or else the JSON lines in ``<data_dir>/vacancies.json``.
     """
-    path = f"{data_dir}/{table}.parquet"
-    stored = Table(spark, f"{data_dir}/{table}", INPUT_TABLES[table])
-    if not files.exists(spark, path) and stored.current_path():
-        return stored.read()
-    return spark.read.schema(stored.schema).parquet(path)
+    path, schema = f"{data_dir}/{table}", INPUT_TABLES[table]
+    if table == "vacancies" and not files.exists(spark, f"{path}.parquet"):
+        if files.exists(spark, path):
+            return Table(spark, path, schema).read()
+        if files.exists(spark, f"{path}.json"):
+            return read_vacancy_documents(spark, f"{path}.json")
+    return spark.read.schema(schema).parquet(f"{path}.parquet")
 
 
 def read_dump(spark: SparkSession, path: str) -> DataFrame:

@@ -9,11 +9,14 @@ from jobtide.schemas import BOOLEAN, STRING, record
 NO_BODY = "no_body"
 CORRUPT = "corrupt"
 
+UNLIMITED = str(2**31 - 1)
 STRICT_JSON = {
     "columnNameOfCorruptRecord": "unreadable",
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
-    "maxStringLen": str(2**31 - 1),
+    "maxStringLen": UNLIMITED,
+    "maxNumLen": UNLIMITED,
+    "maxNestingDepth": UNLIMITED,
 }
 
 

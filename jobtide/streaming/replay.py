@@ -16,7 +16,7 @@ def replay(job: StreamJob, data_dir: str, deliveries: int = DELIVERIES) -> DataF
 
     The rows land unchanged and in order of arrival, in ``deliveries`` parts. The job stops after
     each part and restarts from its saved progress for the next, so an interrupted backfill can
-    simply be run again.
+    simply be run again. Afterwards the job can be started on a live landing folder.
     """
     spark, landing_dir = job.spark, f"{job.folder}/replay/landing"
     staged = {
@@ -28,7 +28,10 @@ def replay(job: StreamJob, data_dir: str, deliveries: int = DELIVERIES) -> DataF
         files.make_folder(spark, f"{landing_dir}/{table}")
 
     parts = sorted(name for name in set().union(*waiting.values()) if name.startswith("delivery="))
-    for part in parts or [None]:
+    if not parts:
+        # Nothing is left to deliver, but an earlier run may have stopped within its last batch.
+        job.start(landing_dir).awaitTermination()
+    for part in parts:
         for table, path in staged.items():
             if part in waiting[table]:
                 files.move(spark, f"{path}/{part}", f"{landing_dir}/{table}/{part}")

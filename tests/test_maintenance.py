@@ -1,5 +1,6 @@
 import json
 import random
+from functools import partial
 
 import pytest
 
@@ -116,6 +117,18 @@ def test_vacancies_survive_export_and_import(spark, any_dir):
     assert rows(restored, *VACANCY.names) == rows(read_input(spark, any_dir, "vacancies"))
 
 
+def test_a_clean_dump_can_stand_in_for_the_vacancy_table(spark, odd_dir, tmp_path):
+    exported = maintenance.export_vacancy_documents(spark, odd_dir)
+    exported.select("doc").write.text(str(tmp_path / "vacancies.json"))
+    for read in (statistics.calculate_named_stats, partial(read_input, table="vacancies")):
+        assert rows(read(spark, str(tmp_path))) == rows(read(spark, odd_dir))
+
+    # The cut-off line is made up for the test.
+    (tmp_path / "vacancies.json" / "broken.txt").write_text('{"_id":1,"na')
+    with pytest.raises(Exception, match="MALFORMED_RECORD"):
+        statistics.calculate_named_stats(spark, str(tmp_path))
+
+
 def test_statistics_survive_being_stored_with_quoted_counts(spark, any_dir):
     documents = rows(statistics.stat_documents_roundtrip(spark, any_dir))
     assert [row[:3] for row in documents] == rows(statistics.calculate_named_stats(spark, any_dir))

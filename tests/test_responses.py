@@ -69,6 +69,12 @@ def test_items_without_an_id_keep_their_place(spark):
     assert rows(decoded, "item_count", "ids") == [(5, [3, None, None, None, -4])]
 
 
+def test_unknown_fields_of_any_shape_are_ignored(spark):
+    body = '{"deep":' + "[" * 5000 + "]" * 5000 + ',"huge":' + "9" * 5000 + ',"id":1}'
+    raw = frame(spark, [detail(1, body)], "raw_details")
+    assert rows(decode_details(raw), "status") == [("usable",)]
+
+
 def test_long_text_is_decoded_whole(spark):
     description = '<p>Ёж "\\ \U0001f680</p>\n' * 20_000
     raw = frame(spark, [detail(1, {"id": 1, "description": description})], "raw_details")

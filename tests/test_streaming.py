@@ -113,6 +113,14 @@ def test_an_interrupted_backfill_resumes(spark, tables, out_dir):
     assert rows(job.quarantine.read(), "seq", "reason") == [(0, "corrupt")]
 
 
+def test_a_backfilled_job_carries_on_from_a_live_folder(spark, tables, tmp_path, out_dir):
+    data_dir = tables(raw_details=[detail(seq, vacancy(seq)) for seq in (1, 2)])
+    streams.load_incrementally(spark, data_dir, out_dir=out_dir)
+    land(tmp_path, "raw_details", [detail(3, vacancy(2)), detail(4, vacancy(4))])
+    loaded = streams.load_incrementally(spark, data_dir, out_dir=out_dir, landing_dir=str(tmp_path))
+    assert rows(loaded, "id", "seq") == [(1, 1), (2, 3), (4, 4)]
+
+
 def test_snapshots_do_not_change_what_a_batch_table_holds(spark, out_dir):
     schema = record(id=LONG, seq=LONG)
     table = BatchTable(spark, out_dir, schema, last_write_wins(["id"], "seq"), snapshot_every=2)

@@ -63,6 +63,13 @@ def test_jobs_give_the_same_result_with_a_dictionary_too_large_to_send(
     assert_same_table(jobs()[name](spark, odd_dir), run_sql(odd_dir, sql.statement(name)))
 
 
+def test_a_very_long_term_is_matched_whole(spark):
+    term = "ab" * 300_000
+    finder = TermFinder(spark.createDataFrame([(term,)], "term string"))
+    texts = spark.createDataFrame([(1, f"x{term}x"), (2, term[:-1])], "key long, text string")
+    assert rows(finder.find(texts, "key", ["text"])) == [(1, [term]), (2, [])]
+
+
 @pytest.mark.parametrize(("terms", "found"), [([], []), ([("",)], [""])])
 def test_dictionaries_without_any_text(spark, terms, found):
     finder = TermFinder(spark.createDataFrame(terms, "term string"))
