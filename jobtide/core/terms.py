@@ -2,7 +2,7 @@
 
 A dictionary that is measured to be small is compiled into an Aho-Corasick automaton and sent to
 the executors, and the texts are then read once and never shuffled. A larger dictionary stays a
-table: each term is joined to the texts that hold its most telling fragment, and verified there.
+table: each term is joined to the texts that hold one telling piece of it, and verified there.
 """
 
 import operator
@@ -21,9 +21,10 @@ from jobtide.core.scratch import materialize
 MAX_AUTOMATON_CHARACTERS = 2_000_000
 MAX_AUTOMATON_TERM = 10_000
 
-FRAGMENT_LENGTH = 5
-ANCHOR_CHOICES = 32
-WORD_CHARACTER = r"[\p{L}\p{Nd}]"
+WORD_CHARACTERS = r"\p{L}\p{Nd}"
+MAY_START, MAY_END = "\x02", "\x03"
+PIECE_LENGTH = 8
+PIECES_PER_TERM = 32
 
 
 class TermFinder:
@@ -33,54 +34,42 @@ class TermFinder:
     it. Matches may overlap. The empty term is found in any text that is not null.
     """
 
-    def __init__(
-        self,
-        terms: DataFrame,
-        whole_words: bool = False,
-        max_automaton_characters: int = MAX_AUTOMATON_CHARACTERS,
-    ):
-        self.whole_words = whole_words
+    def __init__(self, terms: DataFrame, whole_words: bool = False):
         terms = materialize(terms.select("term").distinct())
         length = F.length("term")
-        characters, longest, lengths = terms.agg(
-            F.sum(length), F.max(length), F.collect_set(F.least(length, F.lit(FRAGMENT_LENGTH)))
-        ).first()
-        self.terms = terms.where(length > 0)
-        self.has_empty_term = 0 in lengths
-        self.fragment_lengths = sorted(set(lengths) - {0})
-        self.automaton = self.anchors = None
-        if characters and characters <= max_automaton_characters and longest <= MAX_AUTOMATON_TERM:
-            self.automaton = terms.sparkSession.sparkContext.broadcast(self._compile())
-        elif characters:
-            self.anchors = materialize(self._choose_anchors())
+        shortest, longest, total = terms.agg(F.min(length), F.max(length), F.sum(length)).first()
+        fits = total and total <= MAX_AUTOMATON_CHARACTERS and longest <= MAX_AUTOMATON_TERM
+        method = AutomatonSearch if fits else JoinSearch
+        self.search = method(terms.where(length > 0), whole_words)
+        self.has_empty_term = shortest == 0
 
     def find(self, rows: DataFrame, key: str, texts: Sequence[str]) -> DataFrame:
         """Replace the columns ``texts`` by ``found``, the distinct terms in any one of them.
 
         Rows that share a ``key`` must have equal texts.
         """
-        if self.automaton is not None:
-            rows = rows.withColumn("found", self._scan(texts))
-        elif self.anchors is not None:
-            rows = attach(rows, self._join(rows, key, texts), [key], "left")
-        else:
-            rows = rows.withColumn("found", F.lit(None).cast("array<string>"))
         found = F.coalesce("found", F.array())
         if self.has_empty_term:
             has_text = F.coalesce(*texts).isNotNull()
             found = F.when(has_text, F.array_append(found, "")).otherwise(found)
-        return rows.withColumn("found", found).drop(*texts)
+        return self.search.with_found(rows, key, texts).withColumn("found", found).drop(*texts)
+
+
+class AutomatonSearch:
+    """The search for a small dictionary of non-empty terms."""
 
-    def _compile(self) -> ahocorasick.Automaton:
+    def __init__(self, terms: DataFrame, whole_words: bool):
         automaton = ahocorasick.Automaton()
-        for (term,) in self.terms.collect():
+        for (term,) in terms.collect():
             automaton.add_word(term, term)
         automaton.make_automaton()
-        return automaton
+        self.automaton = terms.sparkSession.sparkContext.broadcast(automaton)
+        self.whole_words = whole_words
 
-    def _scan(self, texts: Sequence[str]) -> Column:
+    def with_found(self, rows: DataFrame, key: str, texts: Sequence[str]) -> DataFrame:
+        """Add the terms ``found`` in each row."""
         # The closures below refer to nothing in this package, so executors need not have it.
-        shared, whole_words = self.automaton, self.whole_words
+        automaton, whole_words = self.automaton, self.whole_words
 
         def stands_alone(text: str, start: int, end: int) -> bool:
             neighbours = text[max(start - 1, 0) : start] + text[end : end + 1]
@@ -91,7 +80,7 @@ class TermFinder:
                 {
                     term
                     for text in filter(None, row_texts)
-                    for last, term in shared.value.iter(text)
+                    for last, term in automaton.value.iter(text)
                     if not whole_words or stands_alone(text, last + 1 - len(term), last + 1)
                 }
             )
@@ -100,48 +89,75 @@ class TermFinder:
             return pd.Series([terms_in(row_texts) for row_texts in zip(*columns)], dtype=object)
 
         # Marked so that the optimizer does not repeat the scan inside a filter.
-        return F.pandas_udf(scan, "array<string>").asNondeterministic()(*texts)
+        scanner = F.pandas_udf(scan, "array<string>").asNondeterministic()
+        return rows.withColumn("found", scanner(*texts))
 
-    def _fragments(self, text: Column, length: Column) -> Column:
-        """Pieces that a text must share with any term it holds: tokens, or else substrings."""
-        if self.whole_words:
-            return F.regexp_extract_all(text, F.lit(f"(?s)({WORD_CHARACTER}+|.)"))
-        return F.regexp_extract_all(text, F.format_string("(?s)(?=(.{%d}))", length))
 
-    def _holds(self, text: Column, term: Column) -> Column:
-        if not self.whole_words:
-            return text.contains(term)
-        literal = F.replace(term, F.lit(r"\E"), F.lit(r"\E\\E\Q"))
-        pattern = F.format_string(rf"(?<!{WORD_CHARACTER})\Q%s\E(?!{WORD_CHARACTER})", literal)
-        return F.when(text.contains(term), F.regexp_like(text, pattern))
+class JoinSearch:
+    """The search for a dictionary of non-empty terms of any size.
 
-    def _choose_anchors(self) -> DataFrame:
-        """Each term with the ``piece`` of it that the fewest other terms have.
+    Terms and texts are cut into tokens. Each term is anchored on a *piece*, the beginning of one
+    of its tokens, which every text that holds the term has within a token of its own.
+    """
 
-        Any piece finds all of a term's matches, so a long term need not offer every one.
-        """
-        length = F.least(F.length("term"), F.lit(FRAGMENT_LENGTH))
-        fragments = F.array_distinct(self._fragments(F.col("term"), length))
-        choices = F.slice(fragments, 1, ANCHOR_CHOICES)
-        pieces = self.terms.select("term", F.explode(choices).alias("piece"))
-        rarest = F.min(F.struct("count", -F.length("piece"), "piece"))["piece"]
+    def __init__(self, terms: DataFrame, whole_words: bool):
+        self.whole_words = whole_words
+        # Any piece leads to all of a term's matches, so a long term need not offer every one.
+        offered = F.slice(_tokens(F.col("term")), 1, PIECES_PER_TERM)
+        pieces = terms.withColumn("piece", F.explode(F.transform(offered, _beginning)))
+        # A piece is telling if few other terms have it, and it is not just a character or two.
+        telling = F.min(F.struct(F.length("piece") < 3, "count", "piece"))["piece"]
         counted = attach(pieces, pieces.groupBy("piece").count(), ["piece"])
-        return counted.groupBy("term").agg(rarest.alias("piece"))
+        self.anchors = materialize(counted.groupBy("term").agg(telling.alias("piece")))
 
-    def _join(self, rows: DataFrame, key: str, texts: Sequence[str]) -> DataFrame:
+    def with_found(self, rows: DataFrame, key: str, texts: Sequence[str]) -> DataFrame:
+        """Add the terms ``found`` in each row; null where there was not even a candidate."""
         corpus = rows.select(key, *texts).dropDuplicates([key])
-        lengths = self.fragment_lengths[:1] if self.whole_words else self.fragment_lengths
-        joined_texts = F.concat_ws("\n", *texts)
-        pieces = F.concat(*[self._fragments(joined_texts, F.lit(each)) for each in lengths])
+        tokens = corpus.select(key, F.explode(_tokens(F.concat_ws(" ", *texts))).alias("token"))
         candidates = (
-            corpus.select(key, F.explode(F.array_distinct(pieces)).alias("piece"))
+            self._with_pieces(tokens)
             .join(self.anchors, "piece")
             .groupBy(key)
-            .agg(F.collect_list("term").alias("candidates"))
+            .agg(F.collect_set("term").alias("candidates"))
         )
 
         def is_present(term: Column) -> Column:
-            return reduce(operator.or_, [self._holds(F.col(text), term) for text in texts])
+            wanted = self._comparable(term)
+            return reduce(operator.or_, [F.col(text).contains(wanted) for text in texts])
+
+        comparable = corpus.withColumns({text: self._comparable(F.col(text)) for text in texts})
+        found = F.sort_array(F.filter("candidates", is_present)).alias("found")
+        return attach(rows, comparable.join(candidates, key).select(key, found), [key], "left")
+
+    def _with_pieces(self, tokens: DataFrame) -> DataFrame:
+        """Add each token's pieces. Those inside a token are worked out once per distinct token."""
+        if self.whole_words:
+            return tokens.withColumn("piece", _beginning(F.col("token")))
+        substrings = [
+            F.regexp_extract_all("token", F.lit(f"(?s)(?=(.{{{length}}}))"))
+            for length in range(1, PIECE_LENGTH + 1)
+        ]
+        pieces = F.explode(F.array_distinct(F.concat(*substrings))).alias("piece")
+        vocabulary = tokens.select("token").distinct()
+        inside = vocabulary.select(F.xxhash64("token").alias("token"), pieces)
+        anchored = inside.join(self.anchors, "piece", "semi")
+        return attach(tokens.withColumn("token", F.xxhash64("token")), anchored, ["token"])
+
+    def _comparable(self, text: Column) -> Column:
+        """``text`` in a form in which a match is plain containment of the term in the same form.
+
+        For whole words, the form marks every place where a match may start or end.
+        """
+        if not self.whole_words:
+            return text
+        inner = F.regexp_replace(text, f"[^{WORD_CHARACTERS}]", f"{MAY_END}$0{MAY_START}")
+        return F.concat(F.lit(MAY_START), inner, F.lit(MAY_END))
+
+
+def _tokens(text: Column) -> Column:
+    """The distinct runs of letters and digits, and the distinct other characters."""
+    return F.array_distinct(F.regexp_extract_all(text, F.lit(f"(?s)([{WORD_CHARACTERS}]+|.)")))
+
 
-        found = F.sort_array(F.filter("candidates", is_present))
-        return corpus.join(candidates, key).select(key, found.alias("found"))
+def _beginning(token: Column) -> Column:
+    return F.substring(token, 1, PIECE_LENGTH)

@@ -3,12 +3,18 @@ import random
 import pytest
 
 from jobtide.cli import jobs
-from jobtide.core.terms import MAX_AUTOMATON_CHARACTERS, TermFinder
+from jobtide.core.terms import AutomatonSearch, JoinSearch, TermFinder
 from jobtide.plans import sql
 from tests.support import assert_same_table, rows, run_sql
 
 # Letters, digits of two kinds, and characters that are special in patterns or in UTF-16.
 ALPHABET = ["a", "a", "b", "я", "7", "²", " ", "\n", ".", "+", "_", "%", "\\", "E", "\U0001f680"]
+ALPHABET += ["\N{MATHEMATICAL BOLD SMALL A}", "\x02", "\x03"]
+
+
+@pytest.fixture
+def no_automaton(monkeypatch):
+    monkeypatch.setattr("jobtide.core.terms.MAX_AUTOMATON_CHARACTERS", 0)
 
 
 def _holds(text, term, whole_words):
@@ -24,9 +30,11 @@ def _holds(text, term, whole_words):
     )
 
 
-@pytest.mark.parametrize("limit", [MAX_AUTOMATON_CHARACTERS, 0], ids=["automaton", "join"])
+@pytest.mark.parametrize("method", [AutomatonSearch, JoinSearch])
 @pytest.mark.parametrize("whole_words", [False, True])
-def test_both_methods_agree_with_brute_force(spark, whole_words, limit):
+def test_both_methods_agree_with_brute_force(spark, request, whole_words, method):
+    if method is JoinSearch:
+        request.getfixturevalue("no_automaton")
     rng = random.Random(3)
 
     def text():
@@ -37,10 +45,9 @@ def test_both_methods_agree_with_brute_force(spark, whole_words, limit):
     pieces = [each[1][3 : 3 + rng.randrange(9)] for each in records if each[1]]
     terms = {*pieces, "", "\\E", "very end", "absent"}
 
-    finder = TermFinder(
-        spark.createDataFrame([(term,) for term in terms], "term string"), whole_words, limit
-    )
-    assert (finder.automaton is None) == (limit == 0)
+    dictionary = spark.createDataFrame([(term,) for term in terms], "term string")
+    finder = TermFinder(dictionary, whole_words)
+    assert isinstance(finder.search, method)
     texts = spark.createDataFrame(records + records[:1], "key long, title string, body string")
     found = rows(finder.find(texts, "key", ["title", "body"]))
 
@@ -57,9 +64,8 @@ def test_both_methods_agree_with_brute_force(spark, whole_words, limit):
     "name", ["match_saved_searches", "skills_in_descriptions", "stream_keyword_alerts"]
 )
 def test_jobs_give_the_same_result_with_a_dictionary_too_large_to_send(
-    spark, odd_dir, monkeypatch, name
+    spark, odd_dir, no_automaton, name
 ):
-    monkeypatch.setattr(TermFinder.__init__, "__defaults__", (False, 0))
     assert_same_table(jobs()[name](spark, odd_dir), run_sql(odd_dir, sql.statement(name)))
 
 
