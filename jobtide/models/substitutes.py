@@ -29,7 +29,12 @@ MIN_CONTEXT_LIFT = 2
 MIN_CONTEXT_POSTINGS = 3
 
 MIN_SIMILARITY = 0.3
-MAX_OVERLAP = 0.25
+
+# Substitutes are listed together at most this often, compared with what their setting predicts.
+MAX_TOGETHER_RATIO = 0.5
+
+# Added to the expected postings, so that two rare skills get little credit for never meeting.
+SMOOTHING_ROWS = 1
 
 # Stands for "any skill" or "any context", so that the totals are counted along with the pairs.
 ANY = 0
@@ -38,8 +43,9 @@ ANY = 0
 def substitute_skills(vacancies: DataFrame, size: int = SUBSTITUTES) -> DataFrame:
     """Per established ``skill``, its ``size`` best substitutes by ``rank``.
 
-    ``similarity`` is the cosine between the two skills' sets of contexts, and ``overlap`` the part
-    of the rarer one's postings that list both. ``score`` is similarity times one minus overlap.
+    ``similarity`` is the cosine between the two skills' sets of contexts. ``together`` counts the
+    postings that list both, and ``expected`` those that would if the skills were unrelated within
+    their shared setting. ``score`` is the similarity times the part of those that is missing.
     Case and spacing variants count as one skill, shown in its usual spelling.
     """
     established = materialize(
@@ -48,20 +54,19 @@ def substitute_skills(vacancies: DataFrame, size: int = SUBSTITUTES) -> DataFram
         .select(_key("skill", F.col("skill")).alias("skill"), "spelling")
     )
     counts = materialize(_count_contexts(vacancies, established))
-    totals = counts.where(F.col("context") == ANY).select(F.col("skill").alias("member"), "count")
-    together = counts.toDF("a", "b", "together")
-
-    similar = _similar_skills(materialize(_typical_contexts(counts)))
+    together, expected = F.col("together"), F.col("expected")
+    avoidance = (expected - together) / (expected + SMOOTHING_ROWS)
     pairs = (
-        with_member_counts(similar.join(together, ["a", "b"], "left"), totals)
-        .withColumn("overlap", F.coalesce("together", F.lit(0)) / F.least("count_a", "count_b"))
-        .where(F.col("overlap") <= MAX_OVERLAP)
-        .withColumn("score", F.col("similarity") * (1 - F.col("overlap")))
+        _similar_skills(materialize(_typical_contexts(counts)))
+        .join(counts.toDF("a", "b", "together"), ["a", "b"], "left")
+        .fillna({"together": 0})
+        .where(together <= MAX_TOGETHER_RATIO * expected)
+        .withColumn("score", F.col("similarity") * avoidance)
     )
     for end in ("a", "b"):
         spelled = attach(pairs, established.withColumnRenamed("skill", end), [end])
         pairs = spelled.drop(end).withColumnRenamed("spelling", end)
-    measures = ("similarity", "overlap", "score")
+    measures = ("similarity", "together", "expected", "score")
     options = both_ways(pairs, *measures).toDF("skill", "substitute", *measures)
     ranked = top_per_group(options, ["skill"], [F.desc("score"), "substitute"], size)
     return ranked.select("skill", "rank", "substitute", *measures)
@@ -95,6 +100,7 @@ def _count_contexts(vacancies: DataFrame, established: DataFrame) -> DataFrame:
 
 
 def _typical_contexts(counts: DataFrame) -> DataFrame:
+    """Each skill's contexts. Two skills meet there by chance in ``presence`` times ``presence``."""
     skill, context, count = F.col("skill"), F.col("context"), F.col("count")
     everything = counts.where((skill == ANY) & (context == ANY)).select(count).scalar()
     per_skill = counts.where(context == ANY).select(skill, count.alias("with_skill"))
@@ -105,14 +111,22 @@ def _typical_contexts(counts: DataFrame) -> DataFrame:
     return (
         attach(frequent, per_context, ["context"])
         .where(rate >= MIN_CONTEXT_LIFT * F.col("with_context") / everything)
-        .select(skill, context)
+        .select(skill, context, (count / F.sqrt("with_context")).alias("presence"))
     )
 
 
 def _similar_skills(contexts: DataFrame) -> DataFrame:
+    """Skills ``a`` < ``b`` with their ``similarity`` and the postings ``expected`` to list both."""
     sizes = contexts.groupBy(F.col("skill").alias("member")).count()
-    shared = with_member_counts(count_pairs_in_groups(contexts, "context", "skill"), sizes)
-    similarity = F.col("together") / F.sqrt(F.col("count_a") * F.col("count_b"))
-    return shared.select("a", "b", similarity.alias("similarity")).where(
-        F.col("similarity") >= MIN_SIMILARITY
+    pairs = (
+        with_member_counts(count_pairs_in_groups(contexts, "context", "skill"), sizes)
+        .withColumn("similarity", F.col("together") / F.sqrt(F.col("count_a") * F.col("count_b")))
+        .where(F.col("similarity") >= MIN_SIMILARITY)
     )
+    presences = F.map_from_entries(F.collect_list(F.struct("context", "presence")))
+    for end in ("a", "b"):
+        own = contexts.groupBy(F.col("skill").alias(end)).agg(presences.alias(f"presence_{end}"))
+        pairs = attach(pairs, own, [end])
+    meetings = F.map_zip_with("presence_a", "presence_b", lambda _, one, other: one * other)
+    expected = F.array_max(F.map_values(meetings))
+    return pairs.select("a", "b", "similarity", expected.alias("expected"))
