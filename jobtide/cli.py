@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from datetime import date
 
@@ -75,6 +76,8 @@ def build_parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one job, and print or save its result."""
     arguments = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("jobtide").setLevel(logging.INFO)
     job = jobs()[arguments.job]
     options = {option: getattr(arguments, option) for option in _options(job)}
     result = job(create_session(), arguments.data_dir, **options)

@@ -7,6 +7,8 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from jobtide.session import SHUFFLE_PARTITIONS
+
 Item = TypeVar("Item", bound=Hashable)
 Result = TypeVar("Result")
 
@@ -20,6 +22,14 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows if rows.rdd.getNumPartitions() >= cores else rows.repartition(cores)
 
 
+def scatter(rows: DataFrame) -> DataFrame:
+    """Few rows dealt out over all shuffle partitions, because each is about to become many.
+
+    Adaptive execution goes by their present size, and would merge them into one task.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS)))
+
+
 def for_each(
     spark: SparkSession, items: Sequence[Item], action: Callable[[Item], Result]
 ) -> dict[Item, Result]:

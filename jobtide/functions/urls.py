@@ -3,6 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The board's vacancy endpoint, and the results asked for per search page.
 BASE_URL = "https://api.jobs.example/vacancies"
 PAGE_SIZE = 100
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from jobtide.core.keyed import attach, latest
 from jobtide.core.pairs import count_pairs_in_groups, with_member_counts
+from jobtide.core.parallel import scatter
 from jobtide.core.scratch import materialize
 from jobtide.functions.dates import SECONDS_PER_DAY, month_days
 from jobtide.functions.numbers import jaccard
@@ -44,13 +45,9 @@ def page_requests(pages: DataFrame, base_url: str = BASE_URL) -> DataFrame:
     block_starts = F.sequence(F.lit(0), "last_page", F.lit(PAGES_PER_BLOCK))
     block = F.sequence("start", F.least(F.col("start") + PAGES_PER_BLOCK - 1, "last_page"))
     url = search_url(F.col("keyword"), F.col("date_from"), F.col("page"), base_url)
-    return (
-        latest(first_pages, DAY_KEY)
-        .withColumn("start", F.explode(block_starts))
-        .repartition(*DAY_KEY, "start")
-        .select(*DAY_KEY, F.explode(block.cast("array<int>")).alias("page"))
-        .withColumn("url", url)
-    )
+    blocks = scatter(latest(first_pages, DAY_KEY).withColumn("start", F.explode(block_starts)))
+    needed = blocks.select(*DAY_KEY, F.explode(block.cast("array<int>")).alias("page"))
+    return needed.withColumn("url", url)
 
 
 def detail_requests(pages: DataFrame, base_url: str = BASE_URL) -> DataFrame:

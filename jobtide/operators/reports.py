@@ -11,6 +11,7 @@ from jobtide.functions.dates import month_days
 from jobtide.functions.numbers import percent
 from jobtide.operators.statistics import EXPERIENCE, SCHEDULE, SKILL, Statistic, is_base, tally
 
+# The rows in a report unless a job is told otherwise.
 REPORT_SIZE = 50
 
 
@@ -54,7 +55,7 @@ def monthly_contenders(daily: DataFrame, months: DataFrame, top: int) -> DataFra
     daily = materialize(daily)
     daily_top = top_per_group(daily.where(~is_base()), day_key, [F.desc("mentions")], top)
     bars = daily_top.where(F.col("rank") == top).select(*day_key, F.col("mentions").alias("bar"))
-    days = (
+    days = materialize(
         months.withColumn("day", F.explode(month_days(F.col("as_of"))))
         .join(bars, day_key, "left")
         .withColumn("bar", F.max("bar").over(Window.partitionBy(*by, "as_of")))

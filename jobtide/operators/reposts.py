@@ -8,6 +8,7 @@ no more rows than the calendar has days, however many copies there are.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from jobtide.core.keyed import attach
 from jobtide.functions.dates import posting_day
 from jobtide.operators.statistics import SKILL, compute_statistic
 
@@ -62,4 +63,4 @@ def shares_without_reposts(vacancies: DataFrame, max_gap_days: int = MAX_GAP_DAY
     originals = days.where("starts").select("key_skills").unionByName(untraceable)
     posted = compute_statistic(vacancies, SKILL).toDF("skill", "posted_share")
     opened = compute_statistic(originals, SKILL).toDF("skill", "opening_share")
-    return posted.join(opened, "skill", "left").fillna(0.0)
+    return attach(posted, opened, ["skill"], "left").fillna(0.0)

@@ -35,6 +35,7 @@ class Statistic:
         return record(keyword=STRING, count=self.count_type)
 
 
+# The names are those under which consumers look the stored statistics up.
 SKILL = Statistic("skillWordCount", "key_skills", DOUBLE)
 SCHEDULE = Statistic("scheduleWordCount", "schedule", LONG)
 EXPERIENCE = Statistic("experienceWordCount", "experience", LONG)

@@ -12,6 +12,7 @@ from jobtide.schemas import CONTENT_FIELDS, STRING, VACANCY, record
 from jobtide.sources.json_objects import decode_objects
 from jobtide.sources.responses import classify_vacancies
 
+# The record type that the store writes into every vacancy document.
 DOCUMENT_CLASS = "example.board.Vacancy"
 
 # The nested records that have an id of their own.

@@ -6,6 +6,7 @@ counts once Spark has put its ``_SUCCESS`` marker there. Nothing is ever deleted
 one writer at a time.
 """
 
+import logging
 import re
 import uuid
 from collections.abc import Iterator
@@ -20,6 +21,8 @@ from jobtide.core import files
 from jobtide.core.keyed import attach
 from jobtide.schemas import INT, STRING, record
 
+log = logging.getLogger(__name__)
+
 VERSION_NAME = re.compile(r"v(\d{10})-[0-9a-f]{8}")
 
 
@@ -90,6 +93,7 @@ class Table:
         """Make ``rows``, which may derive from this table, its content, and read them back."""
         path = f"{self.path}/{next_version_name(self.spark, self.path)}"
         marking_writer(rows.select(*self.schema.names)).save(path, self.format)
+        log.info("stored %s", path)
         return self._scan(path)
 
     def obsolete_paths(self) -> list[str]:
@@ -126,6 +130,7 @@ class PartitionedTable:
         arranged.write.parquet(self._rows_path(name), partitionBy=folder)
         keys = covered.select(self.key, F.lit(name).alias("write")).distinct()
         marking_writer(keys).parquet(f"{self.path}/keys/{name}")
+        log.info("stored %s", self._rows_path(name))
 
     def read(self, value: object = None) -> DataFrame:
         """The current rows: all of them, or only those whose key is ``value``."""

@@ -1,5 +1,6 @@
 """A table that a stream extends batch by batch."""
 
+import logging
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import takewhile
@@ -13,6 +14,8 @@ from jobtide.core.keyed import attach, latest
 from jobtide.operators.merging import upsert
 from jobtide.sources.tables import Version, marking_writer, no_rows, version_name, versions
 
+log = logging.getLogger(__name__)
+
 # Combines the rows of a snapshot, if there is one, with those of the batches that followed it.
 Merge = Callable[[DataFrame | None, DataFrame], DataFrame]
 
@@ -110,6 +113,7 @@ class BatchTable:
     def _write(self, rows: DataFrame, part: str, number: int) -> DataFrame:
         path = f"{self.path}/{part}/{version_name(number)}"
         marking_writer(rows.select(*self.schema.names)).parquet(path)
+        log.info("stored %s", path)
         return self._scan(path)
 
     def _scan(self, *paths: str) -> DataFrame:
