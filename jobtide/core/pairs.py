@@ -1,7 +1,7 @@
 """Exact co-occurrence counts, for results whose rows are themselves pairs.
 
 No list or group is ever joined with itself. Its members are cut into blocks, and two blocks make
-a *tile*. Equal tiles are merged into one weighted tile, which also spreads them over the cluster,
+a *tile*. Equal tiles are merged into one weighted tile and dealt out over the cluster,
 and only then is a tile turned into counts. A million copies of a list therefore cost as much as
 one, and the work for a very long list is shared by many tasks.
 """
@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobtide.core.keyed import attach
+from jobtide.core.parallel import scatter
 
 BLOCK_SIZE = 64
 
@@ -76,8 +77,7 @@ def _count_tiles(tiles: DataFrame) -> DataFrame:
     """Count pairs between ``left`` and ``right``, or within ``left`` where ``right`` is null."""
     later = F.slice("left", F.col("position") + 2, F.size("left"))
     return (
-        tiles.groupBy("left", "right")
-        .agg(F.count("*").alias("copies"))
+        scatter(tiles.groupBy("left", "right").agg(F.count("*").alias("copies")))
         .select("*", F.posexplode("left").alias("position", "one"))
         .select("copies", "one", F.explode(F.coalesce("right", later)).alias("other"))
         .groupBy(F.least("one", "other").alias("a"), F.greatest("one", "other").alias("b"))
