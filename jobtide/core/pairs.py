@@ -1,9 +1,9 @@
 """Exact co-occurrence counts, for results whose rows are themselves pairs.
 
 No list or group is ever joined with itself. Its members are cut into blocks, and two blocks make
-a *tile*. Equal tiles are merged into one weighted tile and dealt out over the cluster,
-and only then is a tile turned into counts. A million copies of a list therefore cost as much as
-one, and the work for a very long list is shared by many tasks.
+a *tile*. Equal tiles are merged into one weighted tile and dealt out over the cluster, and only
+then is a tile turned into counts. A million copies of a list therefore cost as much as one, and
+the work for a very long list is shared by many tasks.
 """
 
 from pyspark.sql import Column, DataFrame

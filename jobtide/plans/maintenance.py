@@ -1,6 +1,7 @@
 """Jobs that change, compare, import and export the stored vacancy table."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from jobtide.core.keyed import latest
 from jobtide.core.scratch import cached, materialize
@@ -26,14 +27,16 @@ def upsert_vacancies(
     """
     warehouse = Warehouse(spark, out_dir)
     updates = read_input(spark, data_dir, "vacancy_updates")
-    if warehouse.vacancies.current_path():
-        stored = warehouse.vacancies.read()
+    table = warehouse.vacancies.with_columns(action=STRING)
+    if table.current_path():
+        # A load numbers its rows by detail response, which says nothing about the order of updates.
+        update_seq = F.when(F.col("action").isNotNull(), F.col("seq"))
+        stored = table.read().withColumn("seq", update_seq).drop("action")
     else:
         stored = merging.as_saved(read_input(spark, data_dir, "vacancies"))
     warehouse.rejected_updates.replace(merging.unidentified(updates))
-    merged = merging.upsert(stored, merging.identified(updates))
-    saved = warehouse.vacancies.with_columns(action=STRING).replace(merged)
-    return saved.select("id", "action", "seq", *flat_content())
+    merged = table.replace(merging.upsert(stored, merging.identified(updates)))
+    return merged.select("id", "action", "seq", *flat_content())
 
 
 def refresh_stats_after_upsert(

@@ -3,11 +3,11 @@ from datetime import date
 import pytest
 
 from jobtide.operators.statistics import SCHEDULE, STATISTICS
-from jobtide.plans import loading, statistics
+from jobtide.plans import loading, maintenance, statistics
 from jobtide.schemas import VACANCY
 from jobtide.sources.tables import Table
 from jobtide.warehouse import Warehouse
-from tests.support import detail, json_lines, page, rows, vacancy
+from tests.support import detail, json_lines, page, rows, update, vacancy
 
 KEYWORDS = ["developer", "Developer", "", " ", "a/b=%2F", "Разработчик C#", "x" * 400]
 
@@ -49,6 +49,13 @@ def test_statistics_can_be_run_on_a_loaded_table(spark, crawl_dir, out_dir):
     assert rows(statistics.generate_skill_report(spark, out_dir)) == [(1, "Rust", 50.0)]
 
 
+def test_updates_replace_loaded_rows_whatever_their_seq(spark, tables, crawl_dir, out_dir):
+    loading.load_vacancies(spark, crawl_dir, out_dir=out_dir)
+    updates_dir = tables(vacancy_updates=[update(0, 1, name="edited")])
+    merged = maintenance.upsert_vacancies(spark, updates_dir, out_dir=out_dir)
+    assert rows(merged, "id", "action", "name") == [(1, "replaced", "edited"), (2, "kept", None)]
+
+
 def test_a_new_search_discards_the_old_table_even_if_it_finds_nothing(spark, crawl_dir):
     assert rows(loading.replace_search(spark, crawl_dir), "id") == [(4,)]
     assert loading.replace_search(spark, crawl_dir, keyword="nothing").isEmpty()
