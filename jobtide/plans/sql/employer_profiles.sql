@@ -14,7 +14,10 @@ by_skill AS (
 ),
 by_schedule AS (
     SELECT employer_id, first(label ORDER BY uses DESC, label) AS top_schedule
-    FROM (SELECT employer.id AS employer_id, schedule.name AS label, count(*) AS uses FROM vacancies GROUP BY ALL)
+    FROM (
+        SELECT employer.id AS employer_id, schedule.name AS label, count(*) AS uses
+        FROM vacancies GROUP BY ALL
+    )
     WHERE label IS NOT NULL
     GROUP BY employer_id
 )

@@ -6,7 +6,8 @@ WITH paused AS (
     WHERE day IS NOT NULL AND employer.id IS NOT NULL AND area.id IS NOT NULL AND name IS NOT NULL
 ),
 chained AS (
-    SELECT *, count(*) FILTER (pause > 30) OVER (PARTITION BY employer_id, area_id, name ORDER BY day) AS chain
+    SELECT *,
+        count(*) FILTER (pause > 30) OVER (PARTITION BY employer_id, area_id, name ORDER BY day) AS chain
     FROM paused
 )
 SELECT employer_id, area_id, name, min(day) AS first_day, max(day) AS last_day,

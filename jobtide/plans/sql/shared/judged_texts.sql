@@ -17,7 +17,8 @@ SELECT origin, position, body, j,
         WHEN body IS NULL OR regexp_full_match(body, '[ \t\r\n]*(null)?[ \t\r\n]*') THEN 'no_body'
         WHEN json_type(j) IS DISTINCT FROM 'OBJECT'
             OR list_has_any(
-                json_type(j, ['$.salary', '$.area', '$.experience', '$.schedule', '$.employment', '$.employer'])
+                json_type(j, ['$.salary', '$.area', '$.experience', '$.schedule'])
+                    || json_type(j, ['$.employment', '$.employer'])
                     || json_type(j, '$.key_skills[*]'),
                 ['ARRAY', 'VARCHAR', 'BOOLEAN', 'BIGINT', 'UBIGINT', 'DOUBLE'])
             OR json_type(j, '$.key_skills') NOT IN ('ARRAY', 'NULL')

@@ -1,3 +1,4 @@
+-- The last update of each vacancy.
 SELECT * EXCLUDE (fetched_at)
 FROM vacancy_updates
 WHERE id IS NOT NULL

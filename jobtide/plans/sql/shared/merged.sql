@@ -1,4 +1,5 @@
 -- uses: last_updates
+-- The vacancy table after the updates.
 SELECT CASE WHEN id IN (SELECT id FROM vacancies) THEN 'replaced' ELSE 'inserted' END AS action, *
 FROM last_updates
 UNION ALL BY NAME
