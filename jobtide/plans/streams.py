@@ -38,10 +38,21 @@ def _catch_up(job: StreamJob, data_dir: str, landing_dir: Folder) -> DataFrame:
 
 
 def load_incrementally(
-    spark: SparkSession, data_dir: str, *, out_dir: Folder = None, landing_dir: Folder = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: Folder = None,
+    landing_dir: Folder = None,
+    publish: bool = False,
 ) -> DataFrame:
-    """Add detail responses to a vacancy table as their files land."""
-    vacancies = _catch_up(DetailLoad(Warehouse(spark, out_dir)), data_dir, landing_dir)
+    """Add detail responses to a vacancy table as their files land.
+
+    With ``publish``, what has arrived so far also replaces the vacancy table that batch jobs read.
+    """
+    warehouse = Warehouse(spark, out_dir)
+    vacancies = _catch_up(DetailLoad(warehouse), data_dir, landing_dir)
+    if publish:
+        vacancies = warehouse.vacancies.replace(vacancies)
     return vacancies.select("id", "seq", *flat_content())
 
 

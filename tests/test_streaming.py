@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from jobtide.operators.statistics import SKILL
-from jobtide.plans import sql, streams
+from jobtide.plans import sql, statistics, streams
 from jobtide.schemas import LONG, record
 from jobtide.streaming.batch_table import BatchTable, last_write_wins
 from jobtide.streaming.crawl import FetchHealth
@@ -121,6 +121,14 @@ def test_a_backfilled_job_carries_on_from_a_live_folder(spark, tables, tmp_path,
     assert rows(loaded, "id", "seq") == [(1, 1), (2, 3), (4, 4)]
 
 
+def test_a_published_load_can_be_reported_on_before_it_is_complete(spark, tmp_path, out_dir):
+    folders = {"out_dir": out_dir, "landing_dir": str(tmp_path)}
+    for arrived in (1, 2):
+        land(tmp_path, "raw_details", [detail(arrived, vacancy(arrived, schedule="Remote"))])
+        streams.load_incrementally(spark, str(tmp_path), publish=True, **folders)
+        assert rows(statistics.generate_schedule_report(spark, out_dir)) == [(1, "Remote", arrived)]
+
+
 def test_snapshots_do_not_change_what_a_batch_table_holds(spark, out_dir):
     schema = record(id=LONG, seq=LONG)
     table = BatchTable(spark, out_dir, schema, last_write_wins(["id"], "seq"), snapshot_every=2)
