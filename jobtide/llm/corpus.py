@@ -1,11 +1,11 @@
 """Table steps that the corpus operators have in common."""
 
 import json
-from collections.abc import Iterable, Sequence
+import zlib
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from jobtide.core.keyed import top_per_group
 from jobtide.core.scratch import materialize
@@ -58,13 +58,27 @@ def constant(value: object, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), data_type)
 
 
-def constant_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
-    """A small table that, unlike one from ``createDataFrame``, needs no Python on executors."""
-    names = StructType.fromDDL(schema).names
-    lines = F.lit("\n".join(json.dumps(dict(zip(names, row))) for row in rows))
-    table = spark.range(1, numPartitions=1).select(F.explode(F.split(lines, "\n")).alias("line"))
-    records = table.where(F.col("line") != "").select(F.from_json("line", schema).alias("record"))
-    return records.select("record.*")
+def lookup(table: Mapping[str, object], value_type: str) -> Callable[[Column], Column]:
+    """A small dictionary as a column function that gives null for other keys, without a join.
+
+    Spark searches a map from its start, so the entries are hashed into many short maps.
+    """
+    buckets: list[dict] = [{} for _ in range(len(table) + 1)]
+    for key, value in table.items():
+        buckets[zlib.crc32(key.encode()) % len(buckets)][key] = value
+    maps = constant(buckets, f"array<map<string, {value_type}>>")
+    return lambda key: F.get(maps, (F.crc32(key.cast("binary")) % len(buckets)).cast("int"))[key]
+
+
+def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Add costly ``columns`` so that the optimizer cannot copy them into filters or lambdas."""
+    fields = [column.alias(name) for name, column in columns.items()]
+    return rows.select("*", F.inline(F.array(F.struct(*fields))))
+
+
+def total(numbers: Column) -> Column:
+    """The sum of an array, in which a null counts as 0."""
+    return F.aggregate(numbers, F.lit(0.0), lambda so_far, each: so_far + F.ifnull(each, F.lit(0)))
 
 
 def with_offsets(rows: DataFrame, order: Sequence[str], **amounts: Column) -> DataFrame:

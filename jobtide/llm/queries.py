@@ -1,18 +1,63 @@
 """The corpus operators as jobs over a folder of tables, each with a compact result to audit."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobtide.core.scratch import fresh_folder
 from jobtide.llm.corpus import read_table, texts_of
+from jobtide.llm.decontamination import find_overlaps
+from jobtide.llm.jaccard_join import JaccardJoin
+from jobtide.llm.licences import UNKNOWN, LicenceClassifier
 from jobtide.llm.line_dedup import remove_repeated_lines
+from jobtide.llm.neighbours import PolytopeIndex
 from jobtide.llm.packing import cut_into_pieces, pack_pieces
+from jobtide.llm.personal_data import BASE_KINDS, KIND_NAMES, find_personal_data
+from jobtide.llm.quality import TextClassifier, assess_quality
 from jobtide.llm.sharding import assign_shards
 from jobtide.llm.token_store import write_token_store
 from jobtide.llm.tokens import vocabulary_path
 
 PACKING_VOCABULARY, PACKING_END_ID = "word_bpe_49k.json", 2
 STORE_VOCABULARY, STORE_END_ID = "byte_bpe_50k.json", 0
+# The documents have no URL: their source is their host, and their language the section on it.
+SITE_LEVELS = ("source", "lang")
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the five nearest embeddings, among all, to every one whose id is divisible by 50."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return PolytopeIndex(vectors, k=5).search(vectors.where(F.col("vec_id") % 50 == 0))
+
+
+def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell for each document whether it holds a passage of the benchmark, and how long a one."""
+    docs = read_table(spark, data_dir, "documents")
+    overlaps = find_overlaps(docs, read_table(spark, data_dir, "benchmark"))
+    return _per_document(
+        docs,
+        overlaps,
+        contaminated=F.count("n_words") > 0,
+        n_overlaps=F.count("n_words"),
+        longest_overlap=F.coalesce(F.max("n_words"), F.lit(0)),
+    )
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each document's e-mail and IP addresses, cards and phones, and list all its spans."""
+    docs = read_table(spark, data_dir, "documents")
+
+    def listed(wanted: Column) -> Column:
+        place = F.array_position(F.lit(KIND_NAMES), F.col("kind"))
+        entry = F.struct(place, "start", F.concat_ws(":", "kind", "start", "end").alias("span"))
+        return F.array_join(F.sort_array(F.collect_list(F.when(wanted, entry)))["span"], ",")
+
+    return _per_document(
+        docs,
+        find_personal_data(docs),
+        **{f"n_{kind}": F.count_if(F.col("kind") == kind) for kind in BASE_KINDS},
+        base_sha256=F.sha2(listed(F.col("base")), 256),
+        spans=listed(F.col("kind").isNotNull()),
+    )
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,6 +92,11 @@ def stored_tokens(
     return store.contents().join(checksums, "doc_id")
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that are linked by sharing 85% of their four-word shingles."""
+    return JaccardJoin(read_table(spark, data_dir, "documents"), width=4, percent=85).components()
+
+
 def balanced_shards(spark: SparkSession, data_dir: str, *, shards: int = 40) -> DataFrame:
     """Deal the documents into shards of nearly equal bytes that keep equal texts together."""
     docs = read_table(spark, data_dir, "documents")
@@ -61,3 +111,35 @@ def balanced_shards(spark: SparkSession, data_dir: str, *, shards: int = 40) ->
         "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name the licence families whose notices each document holds."""
+    docs = read_table(spark, data_dir, "documents")
+    paragraphs = LicenceClassifier.fit(docs).classify(docs)
+    confirmed = F.col("confirmed")
+    surest = F.max(F.when(confirmed, F.struct("probability", "family")))
+    families = F.sort_array(F.collect_set(F.when(confirmed, F.col("family"))))
+    return _per_document(
+        docs,
+        paragraphs.where(F.col("family") != UNKNOWN),
+        licence=F.coalesce(surest["family"], F.lit(UNKNOWN)),
+        probability=surest["probability"],
+        all_licences=F.array_join(families, ","),
+        n_confirmed=F.count_if(confirmed),
+        n_unconfirmed=F.count_if(~confirmed),
+    )
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decide which documents to keep, from their text and from the others of their site."""
+    docs = read_table(spark, data_dir, "documents")
+    classifier = TextClassifier.fit(docs, read_table(spark, data_dir, "labels"))
+    return assess_quality(docs, classifier, [F.col(level) for level in SITE_LEVELS])
+
+
+def _per_document(docs: DataFrame, findings: DataFrame, **summaries: Column) -> DataFrame:
+    """Aggregate ``findings`` by document. One that has none is summarised from a row of nulls."""
+    ids = docs.select(F.col("doc_id").cast("long")).dropna().distinct()
+    named = [summary.alias(name) for name, summary in summaries.items()]
+    return ids.join(findings, "doc_id", "left").groupBy("doc_id").agg(*named)
