@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobtide.core import files
-from jobtide.core.keyed import attach, union_all
+from jobtide.core.keyed import attach
 from jobtide.core.scratch import fresh_folder, materialize
 from jobtide.llm.corpus import digest, texts_of
 from jobtide.session import SHUFFLE_PARTITIONS
@@ -27,6 +27,7 @@ from jobtide.sources.tables import marking_writer
 MIN_LENGTH, MIN_DOCUMENTS = 20, 3
 BATCHES, FANOUT = 4, 3
 BLANKS = " \t\n\x0b\x0c\r"
+RUN_COLUMNS = "hash binary, documents long, keeper long"
 RUN_NAME = re.compile(r"batches(\d+)-(\d+)_level(\d+)_buckets(\d+)_[0-9a-f]{8}")
 
 
@@ -166,7 +167,9 @@ class LineIndex:
             self._write(merged, oldest.first, newest.last, newest.level + 1, newest.buckets)
 
     def _merged(self, runs: list[Run]) -> DataFrame:
-        by_hash = union_all(map(self._read, runs)).groupBy("hash")
+        # One plain scan: Spark 4.1 groups a union of bucketed scans run by run, without merging.
+        paths = [run.path for run in runs]
+        by_hash = self.spark.read.schema(RUN_COLUMNS).parquet(*paths).groupBy("hash")
         return by_hash.agg(F.sum("documents").alias("documents"), F.max("keeper").alias("keeper"))
 
     def _write(self, entries: DataFrame, first: int, last: int, level: int, buckets: int) -> None:
@@ -180,7 +183,7 @@ class LineIndex:
         location = run.path.replace("\\", "\\\\").replace("'", "\\'")
         with self._table_name() as table:
             self.spark.sql(
-                f"CREATE TABLE {table} (hash binary, documents long, keeper long) USING parquet"
+                f"CREATE TABLE {table} ({RUN_COLUMNS}) USING parquet"
                 f" CLUSTERED BY (hash) SORTED BY (hash) INTO {run.buckets} BUCKETS"
                 f" LOCATION '{location}'"
             )
