@@ -24,6 +24,8 @@ SAMPLE_SIZE = 20_000
 PENALTY = 0.05
 # A word is tried as a sign of toxicity if it is in so many toxic examples, and in few others.
 MIN_CUE_EXAMPLES, MIN_CUE_PRECISION, MAX_CUES = 3, 0.8, 2048
+# Two more features for toxicity, named so that no word can be mistaken for them.
+CUE_COUNT, WORD_COUNT = "#cues", "#words"
 # Bounds on how alike the documents of one group are taken to be.
 MIN_CORRELATION, MAX_CORRELATION = 1e-6, 0.5
 
@@ -54,21 +56,32 @@ class TextClassifier:
         examples = materialize(_described(texts.join(F.broadcast(chosen), "doc_id")))
 
         is_cue = lookup(dict.fromkeys(_cue_words(examples), True), "boolean")
-        rows = examples.withColumn("words", F.filter("words", is_cue)).orderBy("doc_id").collect()
+        cues = F.filter("words", is_cue).alias("cues")
+        narrow = examples.select("*", cues, F.size("words").alias("n_words")).drop("words")
+        rows = sorted(narrow.collect())
         rated = [row for row in rows if row.toxic is not None]
-        cues = [dict.fromkeys(row.words, 1.0) for row in rated]
-        toxic = fit_binary(cues, [row.toxic for row in rated], PENALTY)
+        features = [
+            dict.fromkeys(row.cues, 1.0)
+            | {CUE_COUNT: math.log1p(len(row.cues)), WORD_COUNT: math.log1p(row.n_words)}
+            for row in rated
+        ]
+        toxic = fit_binary(features, [row.toxic for row in rated], PENALTY)
         return cls(*_fit_quality([row for row in rows if row.quality is not None]), *toxic)
 
     def score(self, texts: DataFrame) -> DataFrame:
         """Replace ``text`` by ``good_odds`` and ``toxic_odds``, both logarithmic."""
         terms = [weight * F.col("signals")[name] for name, weight in self.signal_weights.items()]
-        cues = total(F.transform("words", lookup(self.cue_weights, "double")))
+        cues = F.array_compact(F.transform("words", lookup(self.cue_weights, "double")))
+        counts = [
+            self.cue_weights.get(feature, 0.0) * F.log1p(F.size(counted))
+            for feature, counted in ((CUE_COUNT, "cues"), (WORD_COUNT, "words"))
+        ]
         odds = {
             "good_odds": sum(terms, F.lit(self.quality_bias)),
-            "toxic_odds": self.toxic_bias + cues,
+            "toxic_odds": sum(counts, self.toxic_bias + total(F.col("cues"))),
         }
-        return _described(texts).withColumns(odds).drop("signals", "words")
+        described = computed_once(_described(texts), cues=cues)
+        return described.withColumns(odds).drop("signals", "words", "cues")
 
 
 def url_levels(url: Column) -> list[Column]:
