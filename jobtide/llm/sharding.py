@@ -1,8 +1,9 @@
 """Cutting a corpus into contiguous shards so that the largest is as small as it can be.
 
 Documents with equal texts form a group that is never split. The groups lie end to end on a line of
-bytes, in the order of their smallest ids. A binary search finds the smallest capacity at which a
-greedy walk along that line gets by with the shards there are.
+bytes, in the order of their smallest ids. Those that fill a shard alone come first, so that they
+strand no small ones between them. A binary search finds the smallest capacity at which a greedy
+walk along that line gets by with the shards there are.
 """
 
 import bisect
@@ -32,10 +33,13 @@ def assign_shards(docs: DataFrame, shards: int, overhead: int = ROW_OVERHEAD) ->
         raise ValueError("shards and overhead must be positive")
     size = (F.octet_length("text").cast("long") + overhead).alias("size")
     sizes = materialize(texts_of(docs).select("doc_id", size, digest(F.col("text")).alias("text")))
-    leaders = sizes.groupBy("text").agg(F.min("doc_id").alias("leader"))
-    grouped = attach(sizes, leaders, ["text"]).drop("text")
+    leaders = materialize(
+        sizes.groupBy("text").agg(F.min("doc_id").alias("leader"), F.sum("size").alias("bytes"))
+    )
+    fits = (F.col("bytes") <= _even_share(leaders, shards)).alias("fits")
+    grouped = attach(sizes, leaders.select("text", "leader", fits), ["text"]).drop("text")
     line = materialize(
-        with_offsets(grouped, ["leader", "doc_id"], start=F.col("size"), nth=F.lit(1))
+        with_offsets(grouped, ["fits", "leader", "doc_id"], start=F.col("size"), nth=F.lit(1))
     )
     groups = line.groupBy("leader").agg(
         F.min("start").alias("start"), F.max(F.col("start") + F.col("size")).alias("end")
@@ -49,6 +53,15 @@ def assign_shards(docs: DataFrame, shards: int, overhead: int = ROW_OVERHEAD) ->
     return placed.join(F.broadcast(firsts), "shard").select("doc_id", "size", "shard", slot)
 
 
+def _even_share(groups: DataFrame, shards: int) -> int:
+    """The bytes per shard that are left once each group larger than that has a shard."""
+    rest = groups.agg(F.sum("bytes")).first()[0] or 0
+    for group in groups.orderBy(F.desc("bytes")).head(shards - 1):
+        if group.bytes * shards > rest:
+            rest, shards = rest - group.bytes, shards - 1
+    return rest // shards
+
+
 class GroupEdges:
     """Tells which group lies at a position, reading only the stretches that are asked about.
 
@@ -61,7 +74,8 @@ class GroupEdges:
     def __init__(self, groups: DataFrame, groups_per_gap: int = GROUPS_PER_GAP):
         self.groups = materialize(groups.orderBy("start"))
         self.groups_per_gap = groups_per_gap
-        self.total = self.groups.agg(F.max("end")).first()[0] or 0
+        extents = self.groups.agg(F.max("end"), F.max(F.col("end") - F.col("start"))).first()
+        self.total, self.largest = (each or 0 for each in extents)
         self.known = [(0, 0), (self.total, self.total)]
         self.guessed: set[tuple[int, int]] = set()
 
@@ -107,7 +121,8 @@ def minimax_cuts(edges: GroupEdges, shards: int) -> list[int]:
     def suffices(capacity: int) -> bool:
         return not falls_short(greedy(capacity))
 
-    capacity = bisect.bisect_left(range(edges.total + 1), True, lo=1, key=suffices)
+    ample = edges.total // shards + edges.largest + 1
+    capacity = bisect.bisect_left(range(ample), True, lo=1, key=suffices)
     furthest = greedy(capacity)
     return edges.settled(lambda: _share_slack(edges, furthest, capacity))
 
