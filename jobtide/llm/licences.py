@@ -66,13 +66,13 @@ class LicenceClassifier:
     def fit(cls, docs: DataFrame, background_size: int = BACKGROUND_SIZE) -> "LicenceClassifier":
         """Learn from reworded templates, and at most ``background_size`` paragraphs of ``docs``.
 
-        Those paragraphs that hold no template show what ordinary text looks like. A quarter of the
+        Those that resemble no template show what ordinary text looks like. A quarter of the
         examples is held out to calibrate the temperature and the odds of the unknown class.
         """
         some_docs = texts_of(docs).orderBy(F.xxhash64("doc_id")).limit(background_size)
         drawn = _paragraphs(some_docs).orderBy(F.xxhash64("doc_id", "paragraph"))
         sample = [set(row.grams) for row in drawn.limit(background_size).collect()]
-        examples = _examples([grams for grams in sample if not _holds_template(grams)])
+        examples = _examples([grams for grams in sample if not _resembles_template(grams)])
 
         held_out = examples[::HELD_OUT_EVERY]
         del examples[::HELD_OUT_EVERY]
@@ -135,9 +135,9 @@ def _paragraphs(texts: DataFrame) -> DataFrame:
     return computed_once(rows, grams=grams).select("doc_id", "paragraph", "grams")
 
 
-def _holds_template(grams: set[int]) -> bool:
+def _resembles_template(grams: set[int]) -> bool:
     templates = itertools.chain(*TEMPLATE_PAIRS)
-    return any(len(grams.intersection(each)) >= MIN_SIMILARITY * len(each) for each in templates)
+    return any(len(grams.intersection(each)) >= len(each) / 2 for each in templates)
 
 
 def _examples(background: Sequence[set[int]]) -> list[tuple[set[int], int]]:
