@@ -1,5 +1,7 @@
 """Strict decoding of text that should hold exactly one JSON object."""
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
@@ -9,6 +11,9 @@ from jobtide.schemas import BOOLEAN, STRING, record
 NO_BODY = "no_body"
 CORRUPT = "corrupt"
 
+# A field name that no text from outside can know.
+SEAL = f"seal_{uuid.uuid4().hex}"
+
 UNLIMITED = str(2**31 - 1)
 STRICT_JSON = {
     "columnNameOfCorruptRecord": "unreadable",
@@ -28,18 +33,18 @@ def decode_objects(rows: DataFrame, text: str, schema: StructType) -> DataFrame:
     typed field spoils the whole object.
 
     ``from_json`` stops after the first value and overlooks what follows. The text is therefore
-    decoded inside an envelope, whose last field is only reached if nothing trails the object.
+    decoded as the first element of a list, whose second and last must be a sentinel. List and
+    sentinel are named ``SEAL``, so a text can neither close the list unnoticed nor forge its end.
     """
-    envelope = record(values=ArrayType(schema), closed=BOOLEAN, unreadable=STRING)
-    wrapped = F.concat(F.lit('{"values":['), F.col(text), F.lit('],"closed":true}'))
+    envelope = record(**{SEAL: ArrayType(record(schema, **{SEAL: BOOLEAN}))}, unreadable=STRING)
+    wrapped = F.concat(F.lit(f'{{"{SEAL}":['), F.col(text), F.lit(f',{{"{SEAL}":true}}]}}'))
     # Filters are not pushed through a generator, so each text is parsed only once.
     parsed = rows.select("*", F.inline(F.array(F.from_json(wrapped, envelope, STRICT_JSON))))
 
-    value = F.get("values", 0)
-    broken = F.col("unreadable").isNotNull() | F.col("closed").isNull() | (F.size("values") > 1)
-    fault = (
-        F.when(F.col(text).isNull(), NO_BODY).when(broken, CORRUPT).when(value.isNull(), NO_BODY)
-    )
+    value, sentinel = F.get(SEAL, 0).dropFields(SEAL), F.get(SEAL, 1)[SEAL]
+    broken = F.col("unreadable").isNotNull() | sentinel.isNull()
+    blank = F.coalesce(F.btrim(text, F.lit(" \t\n\r")), F.lit("")) == ""
+    fault = F.when(broken & ~blank, CORRUPT).when(broken | value.isNull(), NO_BODY)
     return parsed.select(
         *rows.columns, F.when(~broken, value).alias("decoded"), fault.alias("fault")
     )

@@ -1,5 +1,6 @@
 """Decoding. The broken bodies below are made up for the tests."""
 
+from jobtide.sources.documents import decode_vacancy_documents
 from jobtide.sources.responses import decode_details, decode_pages, rejects
 from tests.support import detail, frame, page, rows
 
@@ -79,3 +80,14 @@ def test_long_text_is_decoded_whole(spark):
     description = '<p>Ёж "\\ \U0001f680</p>\n' * 20_000
     raw = frame(spark, [detail(1, {"id": 1, "description": description})], "raw_details")
     assert rows(decode_details(raw), "description") == [(description,)]
+
+
+def test_a_body_cannot_close_the_envelope_that_it_is_decoded_in(spark):
+    bodies = ['{"id":1}],"x":[', '{"id":1}],"closed":true} <html>', '],"x":[', "]}", "null,null"]
+    bodies += ['{"id":1}],"values":[{"id":2}', '{"id":1}],"x":[0', '{"id":1}],"unreadable":null}']
+    numbered = list(enumerate(bodies))
+    details = frame(spark, [detail(n, body) for n, body in numbered], "raw_details")
+    pages = frame(spark, [page(n, 0, body) for n, body in numbered], "raw_pages")
+    lines = frame(spark, [{"line_no": n, "doc": body} for n, body in numbered], "vacancy_export")
+    for decoded in (decode_details(details), decode_pages(pages), decode_vacancy_documents(lines)):
+        assert rows(decoded, "status") == [("corrupt",)] * len(bodies)
