@@ -3,9 +3,11 @@
 A dictionary that is measured to be small is compiled into an Aho-Corasick automaton and sent to
 the executors, and the texts are then read once and never shuffled. A larger dictionary stays a
 table: each term is joined to the texts that hold one telling piece of it, and verified there.
+Both test the same containment on the same marked texts, so they cannot differ in what they find.
 """
 
 import operator
+from collections import defaultdict
 from collections.abc import Sequence
 from functools import reduce
 
@@ -17,9 +19,10 @@ from pyspark.sql import functions as F
 from jobtide.core.keyed import attach
 from jobtide.core.scratch import materialize
 
-# An automaton of this size is about 50 MB to send. A very long term would overflow its stack.
+# An automaton of this size is about 50 MB to send. A very long term would overflow its stack, so
+# it holds only the beginnings of terms, and the rest is compared where one is found.
 MAX_AUTOMATON_CHARACTERS = 2_000_000
-MAX_AUTOMATON_TERM = 10_000
+AUTOMATON_DEPTH = 256
 
 WORD_CHARACTERS = r"\p{L}\p{Nd}"
 MAY_START, MAY_END = "\x02", "\x03"
@@ -37,9 +40,9 @@ class TermFinder:
     def __init__(self, terms: DataFrame, whole_words: bool = False):
         terms = materialize(terms.select("term").distinct())
         length = F.length("term")
-        shortest, longest, total = terms.agg(F.min(length), F.max(length), F.sum(length)).first()
-        fits = total and total <= MAX_AUTOMATON_CHARACTERS and longest <= MAX_AUTOMATON_TERM
-        method = AutomatonSearch if fits else JoinSearch
+        marked_length = F.length(_comparable(F.col("term"), whole_words))
+        shortest, total = terms.agg(F.min(length), F.sum(F.when(length > 0, marked_length))).first()
+        method = AutomatonSearch if total and total <= MAX_AUTOMATON_CHARACTERS else JoinSearch
         self.search = method(terms.where(length > 0), whole_words)
         self.has_empty_term = shortest == 0
 
@@ -59,9 +62,12 @@ class AutomatonSearch:
     """The search for a small dictionary of non-empty terms."""
 
     def __init__(self, terms: DataFrame, whole_words: bool):
+        by_beginning = defaultdict(list)
+        for term, wanted in terms.select("term", _comparable(F.col("term"), whole_words)).collect():
+            by_beginning[wanted[:AUTOMATON_DEPTH]].append((term, wanted[AUTOMATON_DEPTH:]))
         automaton = ahocorasick.Automaton()
-        for (term,) in terms.collect():
-            automaton.add_word(term, term)
+        for beginning, endings in by_beginning.items():
+            automaton.add_word(beginning, endings)
         automaton.make_automaton()
         self.automaton = terms.sparkSession.sparkContext.broadcast(automaton)
         self.whole_words = whole_words
@@ -69,19 +75,16 @@ class AutomatonSearch:
     def with_found(self, rows: DataFrame, key: str, texts: Sequence[str]) -> DataFrame:
         """Add the terms ``found`` in each row."""
         # The closures below refer to nothing in this package, so executors need not have it.
-        automaton, whole_words = self.automaton, self.whole_words
-
-        def stands_alone(text: str, start: int, end: int) -> bool:
-            neighbours = text[max(start - 1, 0) : start] + text[end : end + 1]
-            return not any(each.isalpha() or each.isdecimal() for each in neighbours)
+        automaton = self.automaton
 
         def terms_in(row_texts: tuple) -> list[str]:
             return sorted(
                 {
                     term
                     for text in filter(None, row_texts)
-                    for last, term in automaton.value.iter(text)
-                    if not whole_words or stands_alone(text, last + 1 - len(term), last + 1)
+                    for last, endings in automaton.value.iter(text)
+                    for term, ending in endings
+                    if text.startswith(ending, last + 1)
                 }
             )
 
@@ -90,7 +93,8 @@ class AutomatonSearch:
 
         # Marked so that the optimizer does not repeat the scan inside a filter.
         scanner = F.pandas_udf(scan, "array<string>").asNondeterministic()
-        return rows.withColumn("found", scanner(*texts))
+        marked = [_comparable(F.col(text), self.whole_words) for text in texts]
+        return rows.withColumn("found", scanner(*marked))
 
 
 class JoinSearch:
@@ -122,10 +126,12 @@ class JoinSearch:
         )
 
         def is_present(term: Column) -> Column:
-            wanted = self._comparable(term)
+            wanted = _comparable(term, self.whole_words)
             return reduce(operator.or_, [F.col(text).contains(wanted) for text in texts])
 
-        comparable = corpus.withColumns({text: self._comparable(F.col(text)) for text in texts})
+        comparable = corpus.withColumns(
+            {text: _comparable(F.col(text), self.whole_words) for text in texts}
+        )
         found = F.sort_array(F.filter("candidates", is_present)).alias("found")
         return attach(rows, comparable.join(candidates, key).select(key, found), [key], "left")
 
@@ -143,15 +149,16 @@ class JoinSearch:
         anchored = inside.join(self.anchors, "piece", "semi")
         return attach(tokens.withColumn("token", F.xxhash64("token")), anchored, ["token"])
 
-    def _comparable(self, text: Column) -> Column:
-        """``text`` in a form in which a match is plain containment of the term in the same form.
 
-        For whole words, the form marks every place where a match may start or end.
-        """
-        if not self.whole_words:
-            return text
-        inner = F.regexp_replace(text, f"[^{WORD_CHARACTERS}]", f"{MAY_END}$0{MAY_START}")
-        return F.concat(F.lit(MAY_START), inner, F.lit(MAY_END))
+def _comparable(text: Column, whole_words: bool) -> Column:
+    """``text`` in a form in which a match is plain containment of the term in the same form.
+
+    For whole words, the form marks every place where a match may start or end.
+    """
+    if not whole_words:
+        return text
+    inner = F.regexp_replace(text, f"[^{WORD_CHARACTERS}]", f"{MAY_END}$0{MAY_START}")
+    return F.concat(F.lit(MAY_START), inner, F.lit(MAY_END))
 
 
 def _tokens(text: Column) -> Column:

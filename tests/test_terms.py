@@ -69,9 +69,23 @@ def test_jobs_give_the_same_result_with_a_dictionary_too_large_to_send(
     assert_same_table(jobs()[name](spark, odd_dir), run_sql(odd_dir, sql.statement(name)))
 
 
+def test_both_methods_agree_on_what_a_letter_is(spark, request):
+    neighbours = ["\ua7c1", "\U00031350", "\N{SUPERSCRIPT TWO}", "\N{THAI DIGIT ONE}", "я"]
+    texts = spark.createDataFrame(enumerate(f"go{each}" for each in neighbours), ["key", "text"])
+
+    def found():
+        finder = TermFinder(spark.createDataFrame([("go",)], "term string"), whole_words=True)
+        return rows(finder.find(texts, "key", ["text"]))
+
+    by_automaton = found()
+    request.getfixturevalue("no_automaton")
+    assert found() == by_automaton and by_automaton[2:] == [(2, ["go"]), (3, []), (4, [])]
+
+
 def test_a_very_long_term_is_matched_whole(spark):
     term = "ab" * 300_000
     finder = TermFinder(spark.createDataFrame([(term,)], "term string"))
+    assert isinstance(finder.search, AutomatonSearch)
     texts = spark.createDataFrame([(1, f"x{term}x"), (2, term[:-1])], "key long, text string")
     assert rows(finder.find(texts, "key", ["text"])) == [(1, [term]), (2, [])]
 
