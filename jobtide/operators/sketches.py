@@ -1,5 +1,6 @@
 """Estimates from mergeable sketches, whose size does not grow with the data."""
 
+import math
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -10,59 +11,65 @@ from jobtide.functions.dates import report_dates
 from jobtide.functions.numbers import percent
 from jobtide.operators.paging import hits
 from jobtide.operators.reports import REPORT_SIZE, report
-from jobtide.operators.statistics import SKILL, compute_statistic, skill_mentions
+from jobtide.operators.statistics import SKILL, skill_mentions
 
 # A distinct-count sketch with 2**13 registers takes at most 8 KiB; its standard error is 1.1%.
 HLL_PRECISION = 13
 
 # A frequent-items sketch fills three quarters of its slots, and overcounts a name by at most 3.5
 # times the mentions per slot.
-FREQUENCY_SLOTS = 1 << 15
 OVERCOUNT_FACTOR = 3.5
+MIN_TRACKED, MAX_TRACKED = 3072, 1_000_000
 SKETCHES_PER_MERGE = 1024
 MAX_SHARE_ERROR = 0.25
+NAME_BUCKETS_PER_RANK = 20
 
 
 def estimate_skill_report(
-    vacancies: DataFrame,
-    top: int = REPORT_SIZE,
-    max_error: float = MAX_SHARE_ERROR,
-    slots: int = FREQUENCY_SLOTS,
+    vacancies: DataFrame, top: int = REPORT_SIZE, max_error: float = MAX_SHARE_ERROR
 ) -> DataFrame:
     """The skill report with shares off by at most ``max_error`` points, without shuffling names.
 
-    Each task keeps a frequent-items sketch, and the sketches are merged in two levels. The exact
-    report is computed instead if the sketch cannot vouch for the error, or if demand is so flat
-    that fewer than ``top`` names stand out.
+    A first scan measures the mentions per vacancy, which set the size of a frequent-items sketch.
+    In a second, each task keeps such a sketch, and these are merged in two levels. A name that the
+    sketch does not single out has a share below ``max_error``. If demand is so flat that places
+    stay open, any such names will do, so the first scan also keeps a few, with one mention each.
     """
-    tracked = slots * 3 // 4
     entries = vacancies.where(F.col("key_skills").isNotNull()).select(
         F.floor(F.spark_partition_id() / SKETCHES_PER_MERGE).alias("merge_group"),
         F.posexplode_outer("key_skills.name").alias("position", "keyword"),
     )
-    accumulate = f"approx_top_k_accumulate(keyword, {tracked}) FILTER (WHERE keyword IS NOT NULL)"
-    estimate = f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {top})"
-    summary = materialize(
-        entries.groupBy("merge_group")
-        .agg(
-            F.expr(accumulate).alias("sketch"),
+    buckets = top * NAME_BUCKETS_PER_RANK
+    measures = materialize(
+        entries.groupBy(F.pmod(F.xxhash64("keyword"), F.lit(buckets)).alias("bucket")).agg(
+            F.min("keyword").alias("keyword"),
             F.count("keyword").alias("mentions"),
             F.count_if(F.coalesce("position", F.lit(0)) == 0).alias("base"),
         )
-        .groupBy(F.lit(SKILL.name).alias("stat"))
-        .agg(
-            F.expr(estimate).alias("leaders"),
-            F.sum("mentions").alias("mentions"),
-            F.sum("base").alias("base"),
-        )
     )
-    error = percent(F.col("mentions") * OVERCOUNT_FACTOR / slots, F.col("base"))
-    if summary.where((error <= max_error) & (F.size("leaders") == top)).isEmpty():
-        return report(compute_statistic(vacancies, SKILL), top)
-    shares = summary.select("base", F.inline("leaders")).select(
-        F.col("item").alias("keyword"), percent(F.col("count"), F.col("base")).alias("count")
+    mentions, base = (each or 1 for each in measures.agg(F.sum("mentions"), F.sum("base")).first())
+    tracked = max(_names_to_track(mentions, base, max_error), MIN_TRACKED, buckets)
+
+    estimate = f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {top})"
+    leaders = (
+        entries.dropna(subset="keyword")
+        .groupBy("merge_group")
+        .agg(F.expr(f"approx_top_k_accumulate(keyword, {tracked})").alias("sketch"))
+        .groupBy(F.lit(SKILL.name))
+        .agg(F.expr(estimate).alias("leaders"))
+        .select(F.inline("leaders").alias("keyword", "count"))
     )
-    return report(shares, top)
+    names = leaders.union(measures.dropna().select("keyword", F.lit(1))).groupBy("keyword")
+    return report(names.agg(percent(F.max("count"), F.lit(base)).alias("count")), top)
+
+
+def _names_to_track(mentions: int, base: int, max_error: float) -> int:
+    """A name that the sketch leaves out has at most twice the mentions that it may overcount."""
+    slots = 2 * OVERCOUNT_FACTOR * mentions / (base * max_error / 100)
+    tracked = min(math.ceil(slots * 3 / 4), mentions)
+    if tracked > MAX_TRACKED:
+        raise ValueError(f"no sketch is large enough for an error of {max_error} on these lists")
+    return tracked
 
 
 def estimate_employers_per_skill(vacancies: DataFrame) -> DataFrame:

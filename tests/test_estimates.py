@@ -5,10 +5,8 @@ from datetime import date, timedelta
 import pandas as pd
 import pytest
 
-from jobtide.operators.sketches import estimate_skill_report
 from jobtide.plans import crawl, market, skills, sql
-from jobtide.sources.inputs import read_input
-from tests.support import final_plan, page, postings, rows, run_sql
+from tests.support import final_plan, page, postings, rows, run_sql, vacancy
 
 
 def _assert_close_counts(pairs):
@@ -37,13 +35,15 @@ def test_estimated_skill_report_keeps_its_bounds(spark, any_dir):
     _assert_skill_report(skills.approx_skill_report(spark, any_dir), any_dir)
 
 
-@pytest.mark.parametrize(("slots", "uses_sketch"), [(8192, True), (256, False)])
-def test_a_sketch_that_overflows_is_used_only_within_its_bounds(
-    spark, large_dir, slots, uses_sketch
-):
-    report = estimate_skill_report(read_input(spark, large_dir, "vacancies"), slots=slots)
-    assert ("leaders" in final_plan(report)) == uses_sketch
-    _assert_skill_report(report, large_dir)
+@pytest.mark.parametrize(("count", "length"), [(20_000, 1), (5000, 50)])
+def test_the_sketch_keeps_its_bounds_when_demand_is_flat(spark, tables, count, length):
+    def names(number):
+        return [f"own {number}.{each}" for each in range(length)] + ["Go"] * (number % 9 == 0)
+
+    data_dir = tables(vacancies=[vacancy(number, names(number)) for number in range(count)])
+    report = skills.approx_skill_report(spark, data_dir)
+    assert "approx_top_k" in final_plan(report)
+    _assert_skill_report(report, data_dir)
 
 
 @pytest.mark.parametrize("data", ["large_dir", "odd_dir", "empty_dir"])
