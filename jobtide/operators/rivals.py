@@ -1,57 +1,45 @@
 """For each vacancy, the opening at another employer whose skills are most like its own.
 
-Vacancies with the same skills are merged into one *profile*, and profiles are never compared all
-against all. Two similar profiles share a large subset of the skills of each. So a short profile
-announces each of its large subsets, and a subset remembers just two *delegates* per profile size,
-from different employers if it can. Any other holder of that size would be exactly as similar, so
-this finds the best rival at a cost that is linear in the number of profiles.
-
-The few long profiles have too many subsets, and meet through their rarest skills instead (prefix
-filtering; Xiao, Wang, Lin and Yu, 2008). Neither method misses a vacancy that has a rival.
+Vacancies with the same skills are merged into one *profile*. Profiles of any length find their
+candidates by banded MinHash, and each candidate's similarity is then worked out exactly.
 """
 
-from collections.abc import Sequence
-from functools import reduce
+import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from jobtide.core.graph import both_ways
 from jobtide.core.keyed import attach
-from jobtide.core.parallel import spread
+from jobtide.core.minhash import likely_similar
 from jobtide.core.scratch import materialize
 from jobtide.functions.fields import skill_set
 from jobtide.functions.numbers import jaccard
 
 MIN_SKILLS = 3
 MIN_SIMILARITY = 0.6
-SHORT_PROFILE = 12
 
-# Among long profiles, the search ends once no rival can be more similar by more than this.
-SLACK = 0.09
+# There are so many bands that two profiles at the least similarity share one with this chance.
+BAND_HASHES = 3
+MEETING_CHANCE = 0.99
 
 
-def find_rivals(
-    vacancies: DataFrame,
-    min_similarity: float = MIN_SIMILARITY,
-    short_profile: int = SHORT_PROFILE,
-    slack: float = SLACK,
-) -> DataFrame:
-    """Per vacancy ``id`` that has a rival, the best ``rival_id`` and their Jaccard similarity."""
+def find_rivals(vacancies: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
+    """Per vacancy ``id``, the best ``rival_id`` that was found and their Jaccard similarity."""
     openings = vacancies.select(
         "id", F.col("employer.id").alias("employer"), skill_set().alias("skills")
     ).where(F.col("employer").isNotNull() & (F.size("skills") >= MIN_SKILLS))
     profiles = materialize(_profiles(openings))
 
-    matches = _short_matches(spread(profiles), min_similarity, short_profile).unionByName(
-        _long_matches(profiles, min_similarity, short_profile, slack)
-    )
-    closest = F.max(F.struct("similarity", "other"))["other"]
-    best = matches.groupBy("profile").agg(closest.alias("other"))
     # A profile that several employers share is its own best match.
-    shared = profiles.where("shared").select("profile", F.col("profile").alias("other"))
-    rivals = _compare(best.unionByName(shared), profiles, min_similarity)
-
-    first, last = F.col("other_first"), F.col("other_last")
+    own = profiles.where("shared").select("profile", "profile", F.lit(1.0))
+    matches = both_ways(_similar_profiles(profiles, min_similarity), "similarity").union(own)
+    best = matches.groupBy("node").agg(F.max(F.struct("similarity", "neighbour")).alias("best"))
+    seekers = profiles.select(F.col("profile").alias("node"), "skills").join(best, "node")
+    offers = profiles.select(F.col("profile").alias("neighbour"), "first", "last")
+    rivals = attach(seekers.select("skills", "best.*"), offers, ["neighbour"])
+
+    first, last = F.col("first"), F.col("last")
     rival = F.when(first["employer"] != F.col("employer"), first).otherwise(last)
     return attach(openings, rivals, ["skills"]).select(
         "id", rival["id"].alias("rival_id"), "similarity"
@@ -71,116 +59,20 @@ def _profiles(openings: DataFrame) -> DataFrame:
         .select(
             "*",
             F.col("first.id").alias("profile"),
-            F.size("skills").alias("size"),
             shared.alias("shared"),
             F.xxhash64("first.employer", F.when(shared, F.col("first.id"))).alias("owner"),
         )
     )
 
 
-def _compare(pairs: DataFrame, profiles: DataFrame, min_similarity: float) -> DataFrame:
-    """The pairs of ``profile`` and ``other`` that are similar enough, with both sides' columns."""
-    others = _as_other(profiles, ["skills", "size", "first", "last"])
-    common = F.size(F.array_intersect("skills", "other_skills"))
-    return (
-        attach(attach(pairs, profiles, ["profile"]), others, ["other"])
-        .withColumn("similarity", jaccard(common, F.col("size"), F.col("other_size")))
-        .where(F.col("similarity") >= min_similarity)
-    )
-
-
-def _as_other(rows: DataFrame, columns: Sequence[str], *keys: str) -> DataFrame:
-    renamed = [F.col(name).alias(f"other_{name}") for name in columns]
-    return rows.select(*keys, F.col("profile").alias("other"), *renamed)
-
-
-def _delegates(others: DataFrame, cell: Sequence[str]) -> DataFrame:
-    """Two members per cell, of which one is a rival to anybody who has a rival in the cell."""
-    return others.groupBy(*cell).agg(
-        F.min("other_owner").alias("low_owner"),
-        F.min_by("other", "other_owner").alias("low_profile"),
-        F.max("other_owner").alias("high_owner"),
-        F.max_by("other", "other_owner").alias("high_profile"),
-    )
-
-
-def _foreign_delegate() -> Column:
-    """The delegate that belongs to another owner, or null if the cell has none."""
-    return F.when(F.col("low_owner") != F.col("owner"), F.col("low_profile")).when(
-        F.col("high_owner") != F.col("owner"), F.col("high_profile")
-    )
-
-
-def _short_matches(profiles: DataFrame, min_similarity: float, short_profile: int) -> DataFrame:
-    """Rivals among short profiles, found through shared subsets; the best one is among them."""
-    masks = (
-        profiles.sparkSession.range(1, 1 << short_profile)
-        .select(F.col("id").alias("mask"), F.bit_count("id").alias("common"))
-        .withColumn("size", F.explode(F.sequence(F.length(F.bin("mask")), F.lit(short_profile))))
-        .where(F.col("common") / F.col("size") >= min_similarity)
-    )
-    places = range(short_profile)
-    hashed = profiles.withColumns({f"hash_{i}": F.xxhash64(F.get("skills", i)) for i in places})
-    chosen = [F.col(f"hash_{i}") * F.getbit("mask", F.lit(i)) for i in places]
-    # There are fewer than 2 ** (short_profile + 1) masks, whatever the data.
-    subsets = hashed.join(F.broadcast(masks), "size").withColumn(
-        "subset", reduce(lambda left, right: left.bitwiseXOR(right), chosen)
-    )
-    cells = _delegates(_as_other(subsets, ["size", "owner"], "subset"), ["subset", "other_size"])
-    at_least = jaccard(F.col("common"), F.col("size"), F.col("other_size"))
-    return (
-        attach(subsets.where(~F.col("shared")), cells.hint("merge"), ["subset"])
-        .select("profile", _foreign_delegate().alias("other"), at_least.alias("similarity"))
-        .where(F.col("other").isNotNull() & (F.col("similarity") >= min_similarity))
-    )
-
-
-def _long_matches(
-    profiles: DataFrame, min_similarity: float, short_profile: int, slack: float
-) -> DataFrame:
-    """Rivals in pairs that include a long profile; one within ``slack`` of the best is among them.
-
-    A profile first meets only the delegates of the cells that it reaches. It meets a cell's other
-    members only if they could still be clearly better, so a crowd of near copies costs no pairs.
-    """
-    size, other_size = F.col("size"), F.col("other_size")
-    cell = ["skill", "other_size", "other_left"]
-    prefixes = materialize(_prefixes(profiles, min_similarity, short_profile))
-    members = _as_other(prefixes, ["size", "left", "owner"], "skill")
-    reached = (
-        attach(prefixes.where(~F.col("shared")), _delegates(members, cell), ["skill"])
-        .withColumn("at_most", jaccard(F.least("left", "other_left"), size, other_size))
-        .where((F.greatest(size, other_size) > short_profile) & _foreign_delegate().isNotNull())
-        .where(F.col("at_most") >= min_similarity)
-    )
-
-    def verified(candidates: DataFrame) -> DataFrame:
-        pairs = candidates.select("profile", "other").distinct()
-        return _compare(pairs, profiles, min_similarity).select("profile", "other", "similarity")
-
-    first_look = materialize(verified(reached.withColumn("other", _foreign_delegate())))
-    so_far = first_look.groupBy("profile").agg(F.max("similarity").alias("so_far"))
-    promising = attach(reached, so_far, ["profile"], "left").where(
-        F.col("so_far").isNull() | (F.col("at_most") > F.col("so_far") + slack)
-    )
-    rest = promising.join(members, cell).where(F.col("owner") != F.col("other_owner"))
-    return first_look.unionByName(verified(rest))
-
-
-def _prefixes(profiles: DataFrame, min_similarity: float, short_profile: int) -> DataFrame:
-    """The rarest skills of the profiles that are long, or long enough to resemble a long one.
-
-    With skills ordered from rare to common, two profiles share no more than what is ``left`` of
-    each from their first shared skill on. Only the first few skills leave enough.
-    """
-    size = F.col("size")
-    entries = profiles.where(size / (short_profile + 1) >= min_similarity).select(
-        "profile", "size", "shared", "owner", F.explode("skills").alias("skill")
-    )
-    rare_first = Window.partitionBy("profile").orderBy("count", "skill")
-    return (
-        attach(entries, entries.groupBy("skill").count(), ["skill"])
-        .withColumn("left", size + 1 - F.row_number().over(rare_first))
-        .where(F.col("left") / F.greatest(size, F.lit(short_profile + 1)) >= min_similarity)
-        .drop("count")
-    )
+def _similar_profiles(profiles: DataFrame, min_similarity: float) -> DataFrame:
+    """Profiles ``a`` and ``b`` of different owners with their ``similarity``, if it is enough."""
+    bands = math.ceil(-math.log1p(-MEETING_CHANCE) / min_similarity**BAND_HASHES)
+    sets = profiles.select("profile", "skills", "owner").toDF("key", "members", "owner")
+    pairs = likely_similar(sets, bands, BAND_HASHES)
+    for end in ("a", "b"):
+        pairs = attach(pairs, sets.drop("owner").toDF(end, f"skills_{end}"), [end])
+    common = F.size(F.array_intersect("skills_a", "skills_b"))
+    similarity = jaccard(common, F.size("skills_a"), F.size("skills_b"))
+    measured = pairs.select("a", "b", similarity.alias("similarity"))
+    return measured.where(F.col("similarity") >= min_similarity)

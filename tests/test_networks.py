@@ -7,8 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from jobtide.core.graph import LINKS_PER_LIST, RANK_TOLERANCE, with_components
+from jobtide.core.minhash import likely_similar
 from jobtide.core.pairs import count_pairs_in_groups, count_pairs_in_sets
-from jobtide.operators.rivals import SHORT_PROFILE, SLACK, find_rivals
+from jobtide.operators.rivals import BAND_HASHES, find_rivals
+from jobtide.plans.market import similar_vacancies
 from jobtide.plans.skills import skill_centrality
 from jobtide.sources.inputs import read_input
 from tests.support import postings, rows, vacancy
@@ -73,7 +75,7 @@ def test_centrality_of_a_star(spark, tables, spokes):
     _assert_page_rank(spark, tables(vacancies=star))
 
 
-def _assert_best_rivals(spark, data_dir, short_profile=SHORT_PROFILE, slack=0):
+def _assert_rivals(spark, data_dir):
     openings = {
         each["id"]: each
         for each in postings(data_dir)
@@ -89,21 +91,33 @@ def _assert_best_rivals(spark, data_dir, short_profile=SHORT_PROFILE, slack=0):
         key: max(similarity(one, other) for other in openings.values())
         for key, one in openings.items()
     }
-    vacancies = read_input(spark, data_dir, "vacancies")
-    found = rows(find_rivals(vacancies, short_profile=short_profile, slack=slack))
-    assert [row[0] for row in found] == sorted(key for key, value in best.items() if value >= 0.6)
-    assert all(value >= max(best[key] - slack, 0.6) for key, _, value in found)
-    assert all(similarity(openings[key], openings[rival]) == value for key, rival, value in found)
+    found = rows(similar_vacancies(spark, data_dir))
+    assert len({row[0] for row in found}) == len(found)
+    assert all(similarity(openings[a], openings[b]) == value >= 0.6 for a, b, value in found)
+    assert len(found) >= 0.97 * sum(value >= 0.6 for value in best.values())
+    assert sum(value >= best[key] - 0.1 for key, _, value in found) >= 0.97 * len(found)
 
 
-def test_rivals_are_the_best_that_brute_force_finds(spark, any_dir):
-    _assert_best_rivals(spark, any_dir)
+def test_rivals_are_nearly_always_the_best_that_brute_force_finds(spark, any_dir):
+    _assert_rivals(spark, any_dir)
 
 
-@pytest.mark.parametrize("slack", [0, SLACK])
-@pytest.mark.parametrize("short_profile", [3, 7, SHORT_PROFILE])
-def test_rivals_among_short_and_long_lists(spark, tables, short_profile, slack):
-    rng = random.Random(short_profile)
+def test_rivals_in_a_market_of_few_skills_where_every_bucket_is_crowded(spark, tables):
+    rng = random.Random(1)
+    lists = [rng.sample("abcdefghijklmnopqrst", rng.randint(3, 14)) for _ in range(1500)]
+    openings = [vacancy(key, each, employer=str(key % 50)) for key, each in enumerate(lists)]
+    _assert_rivals(spark, tables(vacancies=openings))
+
+
+def test_unrelated_long_lists_give_few_candidates(spark):
+    rng = random.Random(2)
+    lists = [(key, rng.sample(range(200), 15), key) for key in range(2000)]
+    sets = spark.createDataFrame(lists, "key long, members array<long>, owner long")
+    assert likely_similar(sets, bands=22, hashes=BAND_HASHES).count() < 20_000
+
+
+def test_rivals_among_short_and_long_lists(spark, tables):
+    rng = random.Random(12)
     stacks = [rng.sample(range(120), size) for size in [*range(3, 22), 40, 90] * 2]
 
     def variant(stack):
@@ -114,7 +128,7 @@ def test_rivals_among_short_and_long_lists(spark, tables, short_profile, slack):
         vacancy(number, variant(rng.choice(stacks)), employer=rng.choice("aaaaabc"))
         for number in range(400)
     ]
-    _assert_best_rivals(spark, tables(vacancies=openings), short_profile, slack)
+    _assert_rivals(spark, tables(vacancies=openings))
 
 
 @pytest.mark.parametrize("length", [5, 20])
