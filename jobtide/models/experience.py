@@ -8,7 +8,15 @@ from pyspark.sql import functions as F
 
 from jobtide.core.scratch import materialize
 from jobtide.functions.text import words
-from jobtide.models.features import split_at, title_words, with_features
+from jobtide.models.features import (
+    FEATURE_SLOTS,
+    ITERATION_LIMIT,
+    TOLERANCE,
+    split_at,
+    title_words,
+    warn_unless_converged,
+    with_features,
+)
 from jobtide.operators.reports import report
 from jobtide.operators.statistics import EXPERIENCE, compute_statistic
 
@@ -16,14 +24,15 @@ LEVELS = 4
 
 # How strongly word weights are pulled to zero, measured in postings.
 SHRINKAGE_ROWS = 10
-MAX_ITERATIONS = 15
 
 
 def _tokens() -> Column:
     return F.concat(title_words(), words(F.col("description")))
 
 
-def predict_level(vacancies: DataFrame, cutoff: date, levels: int = LEVELS) -> DataFrame:
+def predict_level(
+    vacancies: DataFrame, cutoff: date, levels: int = LEVELS, slots: int = FEATURE_SLOTS
+) -> DataFrame:
     """Each vacancy from ``cutoff`` on with its own ``experience`` and the ``predicted`` level.
 
     The classes are the ``levels`` most frequent names before ``cutoff``. A multinomial logistic
@@ -43,9 +52,11 @@ def predict_level(vacancies: DataFrame, cutoff: date, levels: int = LEVELS) -> D
             family="multinomial",
             regParam=SHRINKAGE_ROWS / sum(row["count"] for row in leading),
             standardization=False,
-            maxIter=MAX_ITERATIONS,
-        ).fit(materialize(with_features(known, _tokens()).select("features", "label")))
-        scored = model.transform(with_features(later, _tokens()))
+            tol=TOLERANCE,
+            maxIter=ITERATION_LIMIT,
+        ).fit(materialize(with_features(known, _tokens(), slots).select("features", "label")))
+        warn_unless_converged("experience", model.summary.totalIterations)
+        scored = model.transform(with_features(later, _tokens(), slots))
     return scored.select(
         "id",
         F.col("experience.name").alias("experience"),

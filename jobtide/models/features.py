@@ -1,5 +1,6 @@
-"""What the models share: the split in time and the features made from tokens."""
+"""What the models share: the split in time, features made from tokens, and when fits stop."""
 
+import warnings
 from datetime import date
 
 from pyspark.ml.feature import HashingTF
@@ -11,6 +12,11 @@ from jobtide.operators.search import with_day
 
 FEATURE_SLOTS = 1 << 16
 
+# A fit ends when a step changes less than the tolerance. The limit only guards against one that
+# never settles.
+TOLERANCE = 1e-4
+ITERATION_LIMIT = 1000
+
 
 def split_at(vacancies: DataFrame, cutoff: date) -> tuple[DataFrame, DataFrame]:
     """The vacancies posted before ``cutoff``, to learn from, and those posted from then on."""
@@ -26,7 +32,14 @@ def title_words() -> Column:
 def with_features(rows: DataFrame, tokens: Column, slots: int = FEATURE_SLOTS) -> DataFrame:
     """Add a sparse vector ``features`` that marks a row's tokens.
 
-    Tokens are hashed, so a model's size is fixed however many distinct tokens there are.
+    Tokens are hashed into ``slots``, which set the model's size. Tokens in one slot share a weight,
+    so there should be a few times more slots than distinct tokens.
     """
     hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=slots, binary=True)
     return hashing.transform(rows.withColumn("tokens", tokens)).drop("tokens")
+
+
+def warn_unless_converged(model: str, iterations: int) -> None:
+    """Say so if a fit was ended by ``ITERATION_LIMIT`` and not by ``TOLERANCE``."""
+    if iterations >= ITERATION_LIMIT:
+        warnings.warn(f"the {model} model has not converged in {iterations} steps", stacklevel=3)

@@ -10,7 +10,15 @@ from pyspark.sql import functions as F
 from jobtide.core.scratch import materialize
 from jobtide.functions.fields import pay, skill_names
 from jobtide.functions.text import lower_trimmed, tagged
-from jobtide.models.features import split_at, title_words, with_features
+from jobtide.models.features import (
+    FEATURE_SLOTS,
+    ITERATION_LIMIT,
+    TOLERANCE,
+    split_at,
+    title_words,
+    warn_unless_converged,
+    with_features,
+)
 from jobtide.operators.salaries import PLAUSIBLE_FACTOR
 
 CURRENCY = "RUR"
@@ -18,7 +26,6 @@ CATEGORIES = ("area.id", "employer.id", "experience.name", "schedule.name", "emp
 
 # A token's effect is halved if only this many postings have it.
 SHRINKAGE_ROWS = 5
-MAX_ITERATIONS = 30
 
 # With nothing to learn from, the estimate is one unit of currency, which nobody will take for pay.
 UNKNOWN_PAY = 1.0
@@ -30,16 +37,19 @@ def _tokens() -> Column:
     return F.array_compact(F.concat(title_words(), skills, *categories))
 
 
-def predict_pay(vacancies: DataFrame, cutoff: date, currency: str = CURRENCY) -> DataFrame:
+def predict_pay(
+    vacancies: DataFrame, cutoff: date, currency: str = CURRENCY, slots: int = FEATURE_SLOTS
+) -> DataFrame:
     """Each vacancy from ``cutoff`` on with its own ``pay``, if any, and a ``predicted_pay``.
 
     Role, level and place scale pay instead of adding to it, so the model is a ridge regression on
-    the logarithm of pay. It sees only plausible salaries posted before ``cutoff``.
+    the logarithm of pay. It sees only plausible salaries posted before ``cutoff``. Employers and
+    skills are among its tokens, so ``slots`` should grow with their number.
     """
     paid = vacancies.withColumn("pay", F.when(F.col("salary.currency") == currency, pay()))
     earlier, later = split_at(paid, cutoff)
     known = earlier.dropna(subset="pay").withColumn("label", F.log("pay"))
-    training = materialize(with_features(known, _tokens()).select("features", "label"))
+    training = materialize(with_features(known, _tokens(), slots).select("features", "label"))
     rows, median = training.agg(F.count("*"), F.percentile_approx("label", 0.5)).first()
     if rows == 0:
         return later.select("id", "pay", F.lit(UNKNOWN_PAY).alias("predicted_pay"))
@@ -49,9 +59,11 @@ def predict_pay(vacancies: DataFrame, cutoff: date, currency: str = CURRENCY) ->
         solver="l-bfgs",
         regParam=SHRINKAGE_ROWS / rows,
         standardization=False,
-        maxIter=MAX_ITERATIONS,
+        tol=TOLERANCE,
+        maxIter=ITERATION_LIMIT,
     ).fit(training.where(F.col("label").between(low, high)))
+    warn_unless_converged("pay", model.summary.totalIterations)
     estimate = F.exp(F.least(F.greatest("prediction", F.lit(low)), F.lit(high)))
-    return model.transform(with_features(later, _tokens())).select(
+    return model.transform(with_features(later, _tokens(), slots)).select(
         "id", "pay", estimate.alias("predicted_pay")
     )

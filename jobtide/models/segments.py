@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from jobtide.core.scratch import materialize
 from jobtide.functions.fields import skill_set
+from jobtide.models.features import ITERATION_LIMIT, TOLERANCE, warn_unless_converged
 from jobtide.operators.skill_network import vacancies_per_skill
 
 SEGMENTS = 12
 MIN_SUPPORT = Fraction(1, 200)
-MAX_ITERATIONS = 20
 SEED = 1
 
 
@@ -48,10 +48,12 @@ def segment_vacancies(
     model = KMeans(
         k=segments,
         seed=SEED,
-        maxIter=MAX_ITERATIONS,
+        tol=TOLERANCE,
+        maxIter=ITERATION_LIMIT,
         weightCol="count",
         predictionCol="segment",
         # The block solver fails when there are fewer distinct profiles than segments.
         solver="row",
     ).fit(with_profile(materialize(profiled.groupBy("skills").count())))
+    warn_unless_converged("segment", model.summary.numIter)
     return model.transform(with_profile(profiled)).select("id", "common_skills", "segment")

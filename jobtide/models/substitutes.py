@@ -11,17 +11,14 @@ from pyspark.sql import functions as F
 
 from jobtide.core.graph import both_ways
 from jobtide.core.keyed import attach, top_per_group
-from jobtide.core.pairs import count_pairs_in_groups, with_member_counts
+from jobtide.core.minhash import likely_similar
 from jobtide.core.scratch import materialize
 from jobtide.functions.text import folded, words
 from jobtide.operators.skills import folded_shares
 
 SUBSTITUTES = 5
 
-# A skill is learned from this many mentions, and this many per 100 skill lists. The second limit
-# keeps the number of learned skills from growing with the table.
 MIN_MENTIONS = 10
-MIN_SHARE = 0.02
 
 # A context comes with this part of a skill's postings, and this many times more often than usual.
 MIN_CONTEXT_RATE = 0.05
@@ -29,19 +26,22 @@ MIN_CONTEXT_LIFT = 2
 MIN_CONTEXT_POSTINGS = 3
 
 MIN_SIMILARITY = 0.3
+# Context sets of equal size meet in 87% of cases at that cosine, and in 99.9% at 0.5.
+BANDS, BAND_HASHES = 64, 2
 
 # Substitutes are listed together at most this often, compared with what their setting predicts.
 MAX_TOGETHER_RATIO = 0.5
-
-# Added to the expected postings, so that two rare skills get little credit for never meeting.
-SMOOTHING_ROWS = 1
+# The largest chance that unrelated skills would meet as seldom as a reported pair does.
+SIGNIFICANCE = 0.01
 
 # Stands for "any skill" or "any context", so that the totals are counted along with the pairs.
 ANY = 0
 
 
-def substitute_skills(vacancies: DataFrame, size: int = SUBSTITUTES) -> DataFrame:
-    """Per established ``skill``, its ``size`` best substitutes by ``rank``.
+def substitute_skills(
+    vacancies: DataFrame, size: int = SUBSTITUTES, min_mentions: int = MIN_MENTIONS
+) -> DataFrame:
+    """Per ``skill`` with ``min_mentions``, its ``size`` best substitutes by ``rank``.
 
     ``similarity`` is the cosine between the two skills' sets of contexts. ``together`` counts the
     postings that list both, and ``expected`` those that would if the skills were unrelated within
@@ -50,17 +50,20 @@ def substitute_skills(vacancies: DataFrame, size: int = SUBSTITUTES) -> DataFram
     """
     established = materialize(
         folded_shares(vacancies)
-        .where((F.col("mentions") >= MIN_MENTIONS) & (F.col("share") >= MIN_SHARE))
+        .where(F.col("mentions") >= min_mentions)
         .select(_key("skill", F.col("skill")).alias("skill"), "spelling")
     )
     counts = materialize(_count_contexts(vacancies, established))
     together, expected = F.col("together"), F.col("expected")
-    avoidance = (expected - together) / (expected + SMOOTHING_ROWS)
+    avoidance = 1 - together / expected
+    # The Chernoff bound on a Poisson count being this low.
+    shortfall = F.log(expected / F.greatest(together, F.lit(1)))
+    chance = F.exp(together * shortfall + together - expected)
     pairs = (
-        _similar_skills(materialize(_typical_contexts(counts)))
+        _similar_skills(_typical_contexts(counts))
         .join(counts.toDF("a", "b", "together"), ["a", "b"], "left")
         .fillna({"together": 0})
-        .where(together <= MAX_TOGETHER_RATIO * expected)
+        .where((together <= MAX_TOGETHER_RATIO * expected) & (chance <= SIGNIFICANCE))
         .withColumn("score", F.col("similarity") * avoidance)
     )
     for end in ("a", "b"):
@@ -117,16 +120,15 @@ def _typical_contexts(counts: DataFrame) -> DataFrame:
 
 def _similar_skills(contexts: DataFrame) -> DataFrame:
     """Skills ``a`` < ``b`` with their ``similarity`` and the postings ``expected`` to list both."""
-    sizes = contexts.groupBy(F.col("skill").alias("member")).count()
-    pairs = (
-        with_member_counts(count_pairs_in_groups(contexts, "context", "skill"), sizes)
-        .withColumn("similarity", F.col("together") / F.sqrt(F.col("count_a") * F.col("count_b")))
-        .where(F.col("similarity") >= MIN_SIMILARITY)
-    )
     presences = F.map_from_entries(F.collect_list(F.struct("context", "presence")))
+    settings = materialize(contexts.groupBy("skill").agg(presences.alias("presences")))
+    sets = settings.select("skill", F.map_keys("presences"), "skill")
+    pairs = likely_similar(sets.toDF("key", "members", "owner"), BANDS, BAND_HASHES)
     for end in ("a", "b"):
-        own = contexts.groupBy(F.col("skill").alias(end)).agg(presences.alias(f"presence_{end}"))
-        pairs = attach(pairs, own, [end])
+        pairs = attach(pairs, settings.toDF(end, f"presence_{end}"), [end])
+    shared = F.array_intersect(F.map_keys("presence_a"), F.map_keys("presence_b"))
+    similarity = F.size(shared) / F.sqrt(F.size("presence_a").cast("long") * F.size("presence_b"))
     meetings = F.map_zip_with("presence_a", "presence_b", lambda _, one, other: one * other)
     expected = F.array_max(F.map_values(meetings))
-    return pairs.select("a", "b", "similarity", expected.alias("expected"))
+    measured = pairs.select("a", "b", similarity.alias("similarity"), expected.alias("expected"))
+    return materialize(measured.where(F.col("similarity") >= MIN_SIMILARITY))

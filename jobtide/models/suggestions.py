@@ -6,30 +6,30 @@ description spell out. Earlier postings tell how likely each skill is given each
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobtide.core.keyed import attach
+from jobtide.core.keyed import attach, top_per_group
 from jobtide.core.scratch import materialize
 from jobtide.core.terms import TermFinder
 from jobtide.functions.fields import skill_set
 from jobtide.functions.text import lower_trimmed, tagged
 from jobtide.models.features import split_at, title_words
-from jobtide.operators.reports import rank_tally
 from jobtide.operators.search import TEXT_FIELDS, lowered_texts
 from jobtide.operators.skill_network import vacancies_per_skill
-from jobtide.operators.statistics import tally_skills
+from jobtide.operators.statistics import is_base, tally_skills
 
 SUGGESTIONS = 5
 MIN_TERM_VACANCIES = 2
 
-# The model keeps this many skills per cue, and only those that are at least this likely.
-SKILLS_PER_CUE = 20
-MIN_CHANCE = 0.05
-
 # Added to a cue's postings, so that a cue seen once or twice is not trusted too far.
 SMOOTHING_ROWS = 3
 
+# Evidence is kept in whole numbers. They add up the same in any order, so near ties rank alike in
+# every run.
+EVIDENCE_UNIT = 1 << 30
+TOP_TIER = EVIDENCE_UNIT.bit_length()
+
 
 def suggest_skills(vacancies: DataFrame, cutoff: date, size: int = SUGGESTIONS) -> DataFrame:
     """``size`` ranked skills for each vacancy from ``cutoff`` on; its own list is never read.
@@ -44,42 +44,74 @@ def suggest_skills(vacancies: DataFrame, cutoff: date, size: int = SUGGESTIONS)
     )
     finder = TermFinder(terms.dropna(), whole_words=True)
 
-    evidence = materialize(_learn(earlier, finder, max(size, SKILLS_PER_CUE)))
-    # Cues are far fewer than candidates. If the evidence is broadcast, this is the only shuffle.
-    cues = _cues(later, finder).repartition("id")
+    evidence = materialize(_learn(earlier, finder))
+    cues = materialize(_cues(later, finder))
     best_first = F.sort_array(F.collect_list(F.struct(-F.col("evidence"), "skill")))["skill"]
-    candidates = (
-        attach(cues, evidence, ["cue"], "left")
-        .groupBy("id", "skill")
-        .agg(F.sum("evidence").alias("evidence"))
-        .groupBy("id")
-        .agg(F.array_compact(best_first).alias("skills"))
-    )
-    filled = F.array_union("skills", F.lit(popular).cast("array<string>"))
+    ranked = _contenders(cues, evidence, size).groupBy("id").agg(best_first.alias("skills"))
+    candidates = cues.join(ranked, "id", "left")
+    filled = F.array_union(F.coalesce("skills", F.array()), F.lit(popular).cast("array<string>"))
     return candidates.select(
         "id", F.posexplode(F.slice(filled, 1, size)).alias("rank", "skill")
     ).withColumn("rank", F.col("rank") + 1)
 
 
+def _contenders(cues: DataFrame, evidence: DataFrame, size: int) -> DataFrame:
+    """Per ``id``, the summed ``evidence`` for every ``skill`` that could be among its best.
+
+    A common cue has some evidence for nearly every skill. So the leading skills of each cue first
+    set a ``bar`` that the best must reach. To reach it, a skill needs an even share of the bar from
+    at least one cue, and only such skills are summed in full (Cao and Wang, 2004).
+    """
+    each_cue = cues.select("id", F.size("cues").alias("cue_count"), F.explode("cues").alias("cue"))
+    summed = F.sum("evidence").alias("evidence")
+    leading = top_per_group(evidence, ["cue"], [F.desc("evidence"), "skill"], size)
+    last_place = F.get(F.sort_array(F.collect_list("evidence"), asc=False), size - 1)
+    bars = (
+        attach(each_cue, leading, ["cue"])
+        .groupBy("id", "skill")
+        .agg(summed)
+        .groupBy("id")
+        .agg(F.coalesce(last_place, F.lit(1)).alias("bar"))
+    )
+    share = F.ceil(F.col("bar") / F.col("cue_count"))
+    # Joining on the order of magnitude keeps a cue's weak skills from being met at all.
+    tiers = F.explode(F.sequence(_tier(share), F.lit(TOP_TIER)))
+    asking = each_cue.join(bars, "id").withColumn("share", share).withColumn("tier", tiers)
+    tiered = evidence.withColumn("tier", _tier(F.col("evidence")))
+    hopeful = (
+        attach(asking, tiered, ["cue", "tier"])
+        .groupBy("id", "skill", "bar", "share", "cue_count")
+        .agg(summed, (F.col("cue_count") - F.count("*")).alias("unseen"))
+        .where(F.col("evidence") + F.col("unseen") * F.col("share") >= F.col("bar"))
+        .select("id", "skill")
+    )
+    looked_up = attach(hopeful.join(each_cue, "id"), evidence, ["cue", "skill"])
+    return looked_up.groupBy("id", "skill").agg(summed)
+
+
+def _tier(evidence: Column) -> Column:
+    return F.least(F.length(F.bin(evidence)), F.lit(TOP_TIER))
+
+
 def _cues(vacancies: DataFrame, finder: TermFinder, *keep: str) -> DataFrame:
-    """One row per vacancy and ``cue``; a vacancy without any gets one row with a null cue."""
+    """Each vacancy ``id`` with its distinct ``cues``."""
     texts = vacancies.select("id", *keep, title_words().alias("title"), *lowered_texts())
     cues = F.concat("title", tagged("named", F.col("found")))
-    scanned = finder.find(texts, "id", TEXT_FIELDS)
-    return scanned.select("id", *keep, F.explode_outer(cues).alias("cue"))
+    return finder.find(texts, "id", TEXT_FIELDS).select("id", *keep, cues.alias("cues"))
 
 
-def _learn(vacancies: DataFrame, finder: TermFinder, skills_per_cue: int) -> DataFrame:
-    """Per cue, its likeliest skills with the ``evidence`` for each.
+def _learn(vacancies: DataFrame, finder: TermFinder) -> DataFrame:
+    """The ``evidence`` of each ``cue`` for every ``skill`` that has come with it.
 
     Evidence is the negative logarithm of the chance that the skill is absent, so it adds up over
     independent cues.
     """
     once_each = F.transform(skill_set(), lambda name: F.struct(name.alias("name")))
     examples = vacancies.withColumn("key_skills", once_each).where(F.size("key_skills") > 0)
-    tallies = tally_skills(_cues(examples, finder, "key_skills"), ["cue"])
+    cued = _cues(examples, finder, "key_skills").withColumn("cue", F.explode("cues"))
+    tallies = materialize(tally_skills(cued, ["cue"]))
+    bases = tallies.where(is_base()).select("cue", F.col("mentions").alias("base"))
     chance = F.col("mentions") / (F.col("base") + SMOOTHING_ROWS)
-    # Decimals add up the same in any order, so that near ties rank alike in every run.
-    evidence = (-F.log1p(-chance)).cast("decimal(8,6)")
-    likely = rank_tally(tallies, ["cue"], skills_per_cue).where(chance >= MIN_CHANCE)
-    return likely.select("cue", F.col("keyword").alias("skill"), evidence.alias("evidence"))
+    evidence = F.ceil(-F.log1p(-chance) * EVIDENCE_UNIT).alias("evidence")
+    named = attach(tallies.where(~is_base()), bases, ["cue"])
+    return named.select("cue", F.col("keyword").alias("skill"), evidence)

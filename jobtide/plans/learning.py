@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from jobtide.core.parallel import spread
 from jobtide.models import experience, forecast, salary, segments, substitutes, suggestions
+from jobtide.models.features import FEATURE_SLOTS
 from jobtide.plans.defaults import COLLECTION_START
 from jobtide.sources.inputs import read_input
 
@@ -13,15 +14,30 @@ CUTOFF = date(2024, 3, 1)
 
 
 def predict_salary(
-    spark: SparkSession, data_dir: str, *, cutoff: date = CUTOFF, currency: str = salary.CURRENCY
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    cutoff: date = CUTOFF,
+    currency: str = salary.CURRENCY,
+    feature_slots: int = FEATURE_SLOTS,
 ) -> DataFrame:
-    """Estimate the pay of new postings, including those that state none."""
-    return salary.predict_pay(read_input(spark, data_dir, "vacancies"), cutoff, currency)
+    """Estimate the pay of new postings, including those that state none.
 
+    ``feature_slots`` should be a few times the number of employers, skills and title words.
+    """
+    vacancies = read_input(spark, data_dir, "vacancies")
+    return salary.predict_pay(vacancies, cutoff, currency, feature_slots)
 
-def predict_experience(spark: SparkSession, data_dir: str, *, cutoff: date = CUTOFF) -> DataFrame:
-    """Label new postings with an experience level, from their title and description."""
-    return experience.predict_level(read_input(spark, data_dir, "vacancies"), cutoff)
+
+def predict_experience(
+    spark: SparkSession, data_dir: str, *, cutoff: date = CUTOFF, feature_slots: int = FEATURE_SLOTS
+) -> DataFrame:
+    """Label new postings with an experience level, from their title and description.
+
+    ``feature_slots`` should be a few times the number of distinct words.
+    """
+    vacancies = read_input(spark, data_dir, "vacancies")
+    return experience.predict_level(vacancies, cutoff, slots=feature_slots)
 
 
 def suggest_skills(
@@ -53,8 +69,12 @@ def forecast_skill_demand(
 
 
 def substitute_skills(
-    spark: SparkSession, data_dir: str, *, top: int = substitutes.SUBSTITUTES
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    top: int = substitutes.SUBSTITUTES,
+    min_mentions: int = substitutes.MIN_MENTIONS,
 ) -> DataFrame:
     """Find skills that are asked for in the same kind of posting, but seldom together."""
     vacancies = spread(read_input(spark, data_dir, "vacancies"))
-    return substitutes.substitute_skills(vacancies, top)
+    return substitutes.substitute_skills(vacancies, top, min_mentions)

@@ -4,15 +4,19 @@ import math
 import random
 from collections import Counter, defaultdict
 from datetime import date, timedelta
+from itertools import product
 from statistics import median
 
 import numpy as np
 import pytest
 
+from jobtide.models.suggestions import EVIDENCE_UNIT, SMOOTHING_ROWS
 from jobtide.plans import learning
 from jobtide.plans.learning import CUTOFF
 from tests.support import postings, rows, vacancy
 
+pytestmark = pytest.mark.filterwarnings("error:.*has not converged")
+
 
 def _split(data_dir):
     dated = [each for each in postings(data_dir) if each["day"]]
@@ -193,9 +197,10 @@ def test_forecast_follows_the_week_and_ignores_unusual_days_and_the_future(spark
     assert [row[3] for row in result] == pytest.approx([usual(day) for day in days[-14:]])
 
 
-def test_substitutes_share_a_setting_but_not_a_posting(spark, tables):
+@pytest.mark.parametrize("unrelated", [0, 400_000])
+def test_substitutes_share_a_setting_but_not_a_posting(spark, tables, unrelated):
     rng = random.Random(5)
-    openings = []
+    openings = [vacancy(-1 - number, []) for number in range(unrelated)]
     for number in range(1200):
         trade = rng.randrange(6)
         choice = rng.choice([f"Red {trade}", f"Red {trade}", f"red  {trade}", f"Blue {trade}"])
@@ -208,3 +213,39 @@ def test_substitutes_share_a_setting_but_not_a_posting(spark, tables):
         for trade in range(6)
         for one, other in [("Red", "Blue"), ("Blue", "Red")]
     )
+
+
+def test_skills_too_rare_to_be_expected_together_are_no_substitutes(spark, tables):
+    lists = [["Core", "Red"]] * 12 + [["Core", "Blue"]] * 12 + [["Core"]] * 200 + [["Other"]] * 900
+    data_dir = tables(vacancies=[vacancy(*each) for each in enumerate(lists)])
+    assert rows(learning.substitute_skills(spark, data_dir)) == []
+
+
+def test_suggestions_are_the_best_by_all_the_evidence(spark, tables):
+    rng = random.Random(3)
+    titles = [rng.sample([f"word{each}" for each in range(12)], 4) for _ in range(700)]
+    lists = [rng.sample([f"Skill {each}" for each in range(80)], 3) for _ in titles]
+    days = ["2024-02-01"] * 600 + ["2024-03-01"] * 100
+    posted = [
+        vacancy(number, names, name=" ".join(title), created_at=day)
+        for number, (title, names, day) in enumerate(zip(titles, lists, days))
+    ]
+    seen = Counter(word for title in titles[:600] for word in title)
+    joint = Counter(pair for each in zip(titles[:600], lists) for pair in product(*each))
+
+    def best(title):
+        totals = Counter()
+        for (word, skill), count in joint.items():
+            evidence = -math.log1p(-count / (seen[word] + SMOOTHING_ROWS))
+            totals[skill] += math.ceil(evidence * EVIDENCE_UNIT) * (word in title)
+        return _leading(totals, 5)
+
+    suggested = rows(learning.suggest_skills(spark, tables(vacancies=posted)))
+    assert [row[2] for row in suggested] == [each for title in titles[600:] for each in best(title)]
+
+
+def test_a_fit_that_is_cut_short_says_so(spark, sample_dir, monkeypatch):
+    for module in ("features", "segments"):
+        monkeypatch.setattr(f"jobtide.models.{module}.ITERATION_LIMIT", 2)
+    with pytest.warns(UserWarning, match="segment model has not converged"):
+        learning.segment_vacancies(spark, sample_dir)
