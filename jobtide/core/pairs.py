@@ -16,9 +16,12 @@ BLOCK_SIZE = 64
 
 
 def count_pairs_in_sets(
-    rows: DataFrame, members: Column, block_size: int = BLOCK_SIZE
+    rows: DataFrame, members: Column, block_size: int = BLOCK_SIZE, wanted: Column | str = "true"
 ) -> DataFrame:
-    """For members ``a`` < ``b`` of one sorted set per row, the rows that hold them ``together``."""
+    """For members ``a`` < ``b`` of one sorted set per row, the rows that hold them ``together``.
+
+    Pairs that are not ``wanted`` are neither counted nor shuffled.
+    """
 
     def block(start: str) -> Column:
         return F.slice("members", F.col(start), block_size)
@@ -35,7 +38,7 @@ def count_pairs_in_sets(
             block("i").alias("left"), F.when(F.col("j") > F.col("i"), block("j")).alias("right")
         )
     )
-    return _count_tiles(tiles)
+    return _count_tiles(tiles, wanted)
 
 
 def count_pairs_in_groups(
@@ -73,14 +76,16 @@ def count_pairs_in_groups(
     return _count_tiles(across.select("left", "right").unionByName(within, True))
 
 
-def _count_tiles(tiles: DataFrame) -> DataFrame:
+def _count_tiles(tiles: DataFrame, wanted: Column | str = "true") -> DataFrame:
     """Count pairs between ``left`` and ``right``, or within ``left`` where ``right`` is null."""
     later = F.slice("left", F.col("position") + 2, F.size("left"))
     return (
         scatter(tiles.groupBy("left", "right").agg(F.count("*").alias("copies")))
         .select("*", F.posexplode("left").alias("position", "one"))
         .select("copies", "one", F.explode(F.coalesce("right", later)).alias("other"))
-        .groupBy(F.least("one", "other").alias("a"), F.greatest("one", "other").alias("b"))
+        .withColumns({"a": F.least("one", "other"), "b": F.greatest("one", "other")})
+        .where(wanted)
+        .groupBy("a", "b")
         .agg(F.sum("copies").alias("together"))
     )
 

@@ -80,7 +80,9 @@ def answer_searches(searches: DataFrame, vacancies: DataFrame) -> DataFrame:
     answered once, so a popular keyword costs no more than any other.
     """
     searches = searches.withColumn("term", F.lower("keyword"))
-    texts = with_day(vacancies).select("id", "day", "key_skills", *lowered_texts())
+    period = searches.agg(F.min(month_start(F.col("as_of"))), F.max("as_of")).first()
+    dated = posted_between(vacancies, *map(F.lit, period))
+    texts = dated.select("id", "day", "key_skills", *lowered_texts())
     matches = (
         TermFinder(searches)
         .find(texts, "id", TEXT_FIELDS)

@@ -55,10 +55,7 @@ def skill_clusters(
 ) -> DataFrame:
     """Each skill with its stack: all skills reachable through pairs that usually go together."""
     counts = materialize(vacancies_per_skill(vacancies))
-    pairs = count_pairs_in_sets(vacancies, skill_set()).where(F.col("together") >= min_vacancies)
-    links = with_member_counts(pairs, counts.where(F.col("count") >= min_vacancies)).where(
-        jaccard(F.col("together"), F.col("count_a"), F.col("count_b")) >= min_jaccard
-    )
+    links = skill_links(vacancies, counts, min_vacancies, min_jaccard)
     skills = with_components(counts.withColumnRenamed("member", "node"), links)
     clusters = skills.groupBy("component").agg(
         F.min("node").alias("cluster"), F.count("*").alias("cluster_size")
@@ -68,6 +65,28 @@ def skill_clusters(
     )
 
 
+def skill_links(
+    vacancies: DataFrame, counts: DataFrame, min_vacancies: int, min_jaccard: float
+) -> DataFrame:
+    """The skills ``a`` and ``b`` that usually go together, given each skill's ``counts``.
+
+    Two skills cannot share more vacancies than the rarer one has. Skills that are too rare are
+    therefore never paired, and pairs whose counts lie too far apart are never counted.
+    """
+    mentions = vacancies.select("id", F.explode(skill_set()).alias("member"))
+    lists = (
+        attach(mentions, counts.where(F.col("count") >= min_vacancies), ["member"])
+        .groupBy("id")
+        .agg(F.sort_array(F.collect_list(F.struct("count", "member"))).alias("skills"))
+    )
+    rarer, commoner, together = F.col("a.count"), F.col("b.count"), F.col("together")
+    return (
+        count_pairs_in_sets(lists, F.col("skills"), wanted=rarer / commoner >= min_jaccard)
+        .where((together >= min_vacancies) & (jaccard(together, rarer, commoner) >= min_jaccard))
+        .select(F.col("a.member").alias("a"), F.col("b.member").alias("b"))
+    )
+
+
 def frequent_skill_sets(
     vacancies: DataFrame,
     min_vacancies: int = MIN_SET_VACANCIES,

@@ -1,6 +1,7 @@
 """Properties of the physical plans that decide whether a job holds up on a large cluster."""
 
 import re
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from jobtide.cli import jobs
 from jobtide.core.keyed import attach, latest
 from jobtide.operators.reports import report
+from jobtide.operators.skill_network import skill_links, vacancies_per_skill
 from jobtide.operators.statistics import SCHEDULE, SKILL, compute_statistic
 from jobtide.sources.inputs import read_input
 from tests.support import final_plan, rows
@@ -36,6 +38,22 @@ def test_the_month_reaches_the_scan(spark, sample_dir):
     assert "GreaterThanOrEqual(created_at,2024-02-29), LessThan(created_at,2024-03-31)" in plan
 
 
+def test_the_months_of_saved_searches_reach_the_scan(spark, tables, monkeypatch):
+    monkeypatch.setattr("jobtide.operators.reports.materialize", lambda rows: rows)
+    days = [date(2024, 2, 10), date(2024, 3, 31)]
+    searches = [{"search_id": n, "keyword": "cook", "as_of": day} for n, day in enumerate(days)]
+    answers = jobs()["match_saved_searches"](spark, tables(searches=searches))
+    plan = answers._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(created_at,2024-01-10), LessThan(created_at,2024-03-31)" in plan
+
+
+def test_skills_that_cannot_be_linked_are_dropped_before_pairs_are_counted(spark, sample_dir):
+    vacancies = read_input(spark, sample_dir, "vacancies")
+    plan = final_plan(skill_links(vacancies, vacancies_per_skill(vacancies), 3, 0.25))
+    downwards = r"partial_sum\(copies.*Filter [^\n]*>= 0.25.*posexplode\(left.*Filter [^\n]*>= 3"
+    assert re.search(downwards, plan, re.DOTALL)
+
+
 @pytest.mark.parametrize(
     ("name", "inputs"),
     [
