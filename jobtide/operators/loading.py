@@ -36,8 +36,10 @@ def listed_or_rejected(details: DataFrame, pages: DataFrame) -> DataFrame:
     stored first; if they prove few enough to broadcast, the unlisted details are never shuffled.
     """
     listed = materialize(accepted_hits(pages).select("id").distinct())
-    marked = attach(details, listed.withColumn("listed", F.lit(True)), ["id"], "left")
-    return marked.where(is_rejected() | (is_usable() & F.col("listed"))).drop("listed")
+    listed = listed.select(F.col("id").alias("key"), F.lit(True).alias("listed"))
+    # Rejects are kept whatever they meet. Having no id, they would all fall under one key.
+    marked = attach(details.withColumn("key", F.coalesce("id", "seq")), listed, ["key"], "left")
+    return marked.where(is_rejected() | (is_usable() & F.col("listed"))).drop("key", "listed")
 
 
 def vacancies_by_keyword(pages: DataFrame, vacancies: DataFrame) -> DataFrame:

@@ -50,6 +50,14 @@ def unidentified(updates: DataFrame) -> DataFrame:
     return updates.where(F.col("id").isNull()).dropDuplicates(["seq"])
 
 
+def unsaved(stored: DataFrame, updates: DataFrame) -> DataFrame:
+    """The ``id`` and ``seq`` of the updates that are newer than what is ``stored``."""
+    known = stored.select("id", F.col("seq").alias("stored_seq"))
+    newest = identified(updates).groupBy("id").agg(F.max("seq").alias("seq"))
+    is_newer = F.col("stored_seq").isNull() | (F.col("stored_seq") < F.col("seq"))
+    return newest.join(known, "id", "left").where(is_newer).drop("stored_seq")
+
+
 def diff(stored: DataFrame, fresh: DataFrame) -> DataFrame:
     """What replacing ``stored`` by ``fresh`` would do to each id, and to which fields."""
     old, new, changes = F.col("old"), F.col("new"), F.col("changed_fields")

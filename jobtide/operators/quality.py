@@ -9,6 +9,7 @@ from jobtide.functions.numbers import percent
 from jobtide.schemas import CONTENT_FIELDS
 
 LABEL_FIELDS = ("schedule", "experience", "key_skills")
+UNNAMED_LABEL = "has a label without a name"
 
 
 def field_presence(vacancies: DataFrame) -> DataFrame:
@@ -45,10 +46,25 @@ def unnamed_labels(vacancies: DataFrame) -> DataFrame:
     return vacancies.select("id", F.inline(F.array(*findings))).where(F.col("bad_labels") > 0)
 
 
+def has_unnamed_label() -> Column:
+    """Whether a vacancy would fail one of the strict reports. Never null."""
+    return F.greatest(F.lit(0), *map(_unnamed, LABEL_FIELDS)) > 0
+
+
+def failed_report(vacancies: DataFrame, field: str) -> DataFrame:
+    """The one row, of rank 0, that stands for a report which ``bad_vacancies`` have failed."""
+    return vacancies.agg(
+        F.lit(0).alias("rank"),
+        F.lit(None).cast("string").alias("keyword"),
+        F.lit(None).cast("double").alias("count"),
+        F.count_if(_unnamed(field) > 0).alias("bad_vacancies"),
+    )
+
+
 def require_named_labels(vacancies: DataFrame, fields: Sequence[str]) -> DataFrame:
     """The same vacancies; reading them fails at the first unnamed label in one of ``fields``."""
     for field in fields:
-        message = F.format_string(f"vacancy %s has a label without a name in {field}", "id")
+        message = F.format_string(f"vacancy %s {UNNAMED_LABEL} in {field}", "id")
         passes = F.when(_unnamed(field) > 0, F.raise_error(message)).otherwise(True)
         vacancies = vacancies.where(passes)
     return vacancies

@@ -70,11 +70,15 @@ def search_to_reports(
     keyword: str = KEYWORD,
     as_of: date = AS_OF,
     top: int = REPORT_SIZE,
+    strict: bool = False,
 ) -> DataFrame:
-    """Load a keyword's month, store its three statistics and export their reports."""
+    """Load a keyword's month, store its three statistics and export their reports.
+
+    With ``strict``, a label without a name fails the job before any statistic is stored.
+    """
     warehouse = Warehouse(spark, out_dir)
-    warehouse.calculate(_load(warehouse, data_dir, keyword, as_of))
-    return stack_statistics(warehouse.export_reports(top=top))
+    vacancies = _load(warehouse, data_dir, keyword, as_of)
+    return stack_statistics(warehouse.generate_reports(vacancies, top=top, strict=strict))
 
 
 def load_all_keywords(
@@ -83,11 +87,15 @@ def load_all_keywords(
     """Load every saved search for its own month, and store the vacancies by keyword.
 
     With ``keyword``, only that keyword's searches are loaded, and only its rows are replaced.
+    Otherwise all are, and a keyword that is no longer saved loses its rows.
     """
     warehouse = Warehouse(spark, out_dir)
     searches = read_input(spark, data_dir, "searches")
     raw_pages = read_input(spark, data_dir, "raw_pages")
-    if keyword is not None:
+    if keyword is None:
+        covered = searches.select("keyword").union(warehouse.vacancies_by_keyword.stored_keys())
+    else:
+        covered = spark.range(1).select(F.lit(keyword).alias("keyword"))
         searches, raw_pages = (
             rows.where(F.col("keyword") == keyword) for rows in (searches, raw_pages)
         )
@@ -95,7 +103,7 @@ def load_all_keywords(
     with cached(decode_details(read_input(spark, data_dir, "raw_details"))) as details:
         warehouse.rejected_details.replace(rejects(details))
         loaded = loading.vacancies_by_keyword(pages, usable(details))
-        warehouse.vacancies_by_keyword.replace(loaded, covered=searches)
+        warehouse.vacancies_by_keyword.replace(loaded, covered)
     return warehouse.vacancies_by_keyword.read(keyword).select(
         "keyword", "id", "searches", "seq", "name", "created_at"
     )

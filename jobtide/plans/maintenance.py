@@ -9,7 +9,7 @@ from jobtide.functions.fields import flat_content
 from jobtide.operators import merging
 from jobtide.operators.history import version_history
 from jobtide.operators.reports import stack_statistics
-from jobtide.operators.statistics import add_tallies, tally, tally_change
+from jobtide.operators.statistics import STATISTICS, add_tallies, tally, tally_change
 from jobtide.schemas import CONTENT_FIELDS, LONG, STRING
 from jobtide.sources import documents
 from jobtide.sources.inputs import read_dump, read_input
@@ -17,6 +17,29 @@ from jobtide.sources.responses import decode_details, rejects, usable
 from jobtide.warehouse import Warehouse
 
 
+def _merge_base(warehouse: Warehouse, data_dir: str, version: str | None) -> DataFrame:
+    """A stored ``version`` of the vacancy table, or else the input table, ready to take updates."""
+    if version is None:
+        return merging.as_saved(read_input(warehouse.spark, data_dir, "vacancies"))
+    stored = warehouse.vacancies.with_columns(action=STRING).read(version)
+    # A load numbers its rows by detail response, which says nothing about the order of updates.
+    update_seq = F.when(F.col("action").isNotNull(), F.col("seq"))
+    return stored.withColumn("seq", update_seq).drop("action")
+
+
+def _merge(warehouse: Warehouse, stored: DataFrame, updates: DataFrame) -> DataFrame:
+    """Store the merged table. If ``stored`` has a tally, the merged table gets one too."""
+    counted = warehouse.current_tally()
+    warehouse.rejected_updates.replace(merging.unidentified(updates))
+    updates = merging.identified(updates)
+    table = warehouse.vacancies.with_columns(action=STRING)
+    merged = table.replace(merging.upsert(stored, updates))
+    if counted.current_path():
+        revised = add_tallies(counted.read(), tally_change(stored, updates))
+        warehouse.current_tally().replace(revised)
+    return merged
+
+
 def upsert_vacancies(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
@@ -26,34 +49,38 @@ def upsert_vacancies(
     Updates without an id go to quarantine.
     """
     warehouse = Warehouse(spark, out_dir)
-    updates = read_input(spark, data_dir, "vacancy_updates")
-    table = warehouse.vacancies.with_columns(action=STRING)
-    if table.current_path():
-        # A load numbers its rows by detail response, which says nothing about the order of updates.
-        update_seq = F.when(F.col("action").isNotNull(), F.col("seq"))
-        stored = table.read().withColumn("seq", update_seq).drop("action")
-    else:
-        stored = merging.as_saved(read_input(spark, data_dir, "vacancies"))
-    warehouse.rejected_updates.replace(merging.unidentified(updates))
-    merged = table.replace(merging.upsert(stored, merging.identified(updates)))
+    stored = _merge_base(warehouse, data_dir, warehouse.vacancies.current_path())
+    merged = _merge(warehouse, stored, read_input(spark, data_dir, "vacancy_updates"))
     return merged.select("id", "action", "seq", *flat_content())
 
 
 def refresh_stats_after_upsert(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
-    """Store the statistics, update them for the waiting updates, and show before and after.
+    """Bring the stored statistics up to date with a merge, and show them before and after.
 
-    The update counts only the vacancies that change; the table is not counted a second time.
+    Updates that ``upsert_vacancies`` has not merged yet are merged here. The table is counted on
+    the first run only. From then on every merge hands the tally on to the next version of the
+    table, counting just the vacancies that it changes.
     """
     warehouse = Warehouse(spark, out_dir)
-    vacancies = merging.as_saved(read_input(spark, data_dir, "vacancies"))
-    updates = merging.identified(read_input(spark, data_dir, "vacancy_updates"))
-
-    counted = materialize(tally(vacancies))
-    before = stack_statistics(warehouse.store_statistics(counted))
-    revised = materialize(add_tallies(counted, tally_change(vacancies, updates)))
-    after = stack_statistics(warehouse.store_statistics(revised))
+    updates = read_input(spark, data_dir, "vacancy_updates")
+    version = warehouse.vacancies.current_path()
+    stored = _merge_base(warehouse, data_dir, version)
+    is_merged = version is not None and merging.unsaved(stored, updates).isEmpty()
+    if version is None or warehouse.current_tally().current_path() is None:
+        warehouse.current_tally().replace(tally(stored))
+
+    if version is None or not all(warehouse.statistic(each).current_path() for each in STATISTICS):
+        opening = warehouse.current_tally().read()
+        if is_merged:
+            previous = next(iter(warehouse.vacancies.obsolete_paths()), None)
+            opening = materialize(tally(_merge_base(warehouse, data_dir, previous)))
+        warehouse.store_statistics(opening)
+    before = stack_statistics({each: warehouse.statistic(each).read() for each in STATISTICS})
+    if not is_merged:
+        _merge(warehouse, stored, updates)
+    after = stack_statistics(warehouse.store_statistics(warehouse.current_tally().read()))
     return (
         before.withColumnRenamed("count", "count_before")
         .join(after.withColumnRenamed("count", "count_after"), ["stat", "keyword"], "full")

@@ -4,8 +4,12 @@ With ``strict``, a label without a name fails the job, and nothing is stored.
 """
 
 from collections.abc import Sequence
+from functools import partial
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from jobtide.core.parallel import for_each
 from jobtide.core.scratch import materialize
@@ -31,9 +35,11 @@ def _calculate(
     return warehouse.calculate(vacancies, [statistic], strict)[statistic]
 
 
-def _generate(warehouse: Warehouse, data_dir: str, statistic: Statistic, top: int) -> DataFrame:
-    _calculate(warehouse, data_dir, statistic, strict=False)
-    return warehouse.export_reports([statistic], top)[statistic]
+def _generate(
+    warehouse: Warehouse, data_dir: str, statistic: Statistic, top: int, strict: bool
+) -> DataFrame:
+    vacancies = read_input(warehouse.spark, data_dir, "vacancies")
+    return warehouse.generate_reports(vacancies, [statistic], top, strict)[statistic]
 
 
 def calculate_skill_stat(
@@ -72,24 +78,66 @@ def calculate_named_stats(
 
 
 def generate_skill_report(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, top: int = REPORT_SIZE
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    top: int = REPORT_SIZE,
+    strict: bool = False,
 ) -> DataFrame:
     """Recompute and store the skill statistic, then export the skills most in demand."""
-    return _generate(Warehouse(spark, out_dir), data_dir, SKILL, top)
+    return _generate(Warehouse(spark, out_dir), data_dir, SKILL, top, strict)
 
 
 def generate_schedule_report(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, top: int = REPORT_SIZE
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    top: int = REPORT_SIZE,
+    strict: bool = False,
 ) -> DataFrame:
     """Recompute and store the schedule statistic, then export the most common schedules."""
-    return _generate(Warehouse(spark, out_dir), data_dir, SCHEDULE, top)
+    return _generate(Warehouse(spark, out_dir), data_dir, SCHEDULE, top, strict)
 
 
 def generate_experience_report(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, top: int = REPORT_SIZE
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    top: int = REPORT_SIZE,
+    strict: bool = False,
 ) -> DataFrame:
     """Recompute and store the experience statistic, then export the most common levels."""
-    return _generate(Warehouse(spark, out_dir), data_dir, EXPERIENCE, top)
+    return _generate(Warehouse(spark, out_dir), data_dir, EXPERIENCE, top, strict)
+
+
+def strict_reports(
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, top: int = REPORT_SIZE
+) -> DataFrame:
+    """Try the strict reports on all vacancies, quarantine those at fault and report on the rest.
+
+    A report that fails shows as one row of rank 0 with the number of ``bad_vacancies``.
+    """
+    warehouse, vacancies = Warehouse(spark, out_dir), read_input(spark, data_dir, "vacancies")
+
+    def attempt(rows: DataFrame, statistic: Statistic) -> DataFrame:
+        try:
+            ranked = warehouse.generate_reports(rows, [statistic], top, strict=True)[statistic]
+        except (PySparkException, Py4JJavaError) as error:
+            if quality.UNNAMED_LABEL not in str(error):
+                raise
+            return quality.failed_report(rows, statistic.field)
+        return ranked.withColumn("bad_vacancies", F.lit(0).cast("long"))
+
+    def run(name: str, rows: DataFrame) -> DataFrame:
+        outcomes = stack_statistics(for_each(spark, STATISTICS, partial(attempt, rows)))
+        return outcomes.select(F.lit(name).alias("run"), "*")
+
+    on_all = run("all", vacancies)
+    warehouse.mislabelled_vacancies.replace(vacancies.where(quality.has_unnamed_label()))
+    return on_all.unionByName(run("clean", vacancies.where(~quality.has_unnamed_label())))
 
 
 def stat_documents_roundtrip(

@@ -82,9 +82,9 @@ class Table:
         newest = next(versions(self.spark, self.path), None)
         return newest.path if newest else None
 
-    def read(self) -> DataFrame:
-        """The current rows. The result is unaffected by later writes."""
-        path = self.current_path()
+    def read(self, path: str | None = None) -> DataFrame:
+        """The current rows, or those of an earlier ``path``. Later writes do not affect them."""
+        path = path or self.current_path()
         if path is None:
             raise FileNotFoundError(f"no table has been stored at {self.path}")
         return self._scan(path)
@@ -152,6 +152,12 @@ class PartitionedTable:
             rows = attach(rows, newest, [self.key, "write"], "semi")
         return rows.select(*self.schema.names)
 
+    def stored_keys(self) -> DataFrame:
+        """The key values that any write has covered; none before the first."""
+        if next(versions(self.spark, f"{self.path}/keys"), None) is None:
+            return no_rows(self.spark, self.schema).select(self.key)
+        return self._newest_writes().select(self.key)
+
     def obsolete_paths(self) -> list[str]:
         """The folders of the writes whose key values have all been replaced since."""
         live = _write_names(self._newest_writes())

@@ -35,6 +35,7 @@ DETAIL_REQUEST = record(id=LONG, hits=LONG, searches=LONG, url=STRING)
 REACH_SKETCH = record(keyword=STRING, date_from=DATE, sketch=BINARY)
 KEYWORD_VACANCY = record(SAVED_VACANCY, keyword=STRING, searches=LONG)
 MONTHLY_REPORT = record(as_of=DATE, rank=INT, skill=STRING, mentions=LONG, share=DOUBLE)
+STACKED_REPORTS = record(stat=STRING, rank=INT, keyword=STRING, count=DOUBLE)
 VACANCY_VERSION = record(
     record(id=LONG, version=INT, from_seq=LONG, to_seq=LONG, saves=LONG, changed_fields=STRING),
     **{name: VACANCY[name].dataType for name in CONTENT_FIELDS},
@@ -58,6 +59,7 @@ class Warehouse:
         self.rejected_details = self.table("quarantine/details", REJECTED_DETAIL)
         self.rejected_lines = self.table("quarantine/dump_lines", REJECTED_LINE)
         self.rejected_updates = self.table("quarantine/updates", INPUT_TABLES["vacancy_updates"])
+        self.mislabelled_vacancies = self.table("quarantine/mislabelled", VACANCY)
 
         self.outstanding_pages = self.table("outstanding/pages", PAGE_REQUEST)
         self.outstanding_details = self.table("outstanding/details", DETAIL_REQUEST)
@@ -83,6 +85,26 @@ class Warehouse:
         """A statistic's leading rows as JSON lines in rank order, with numeric counts."""
         return self.table(f"reports/{statistic.name}", statistic.schema, "json")
 
+    def delivery_reports(self, delivery: int) -> Table:
+        """The three reports as they stood after one delivery of a gradual load."""
+        return self.table(f"reports/delivery_{delivery}", STACKED_REPORTS)
+
+    def current_tally(self) -> Table:
+        """The place for the tally of the current vacancy table. Each version has its own."""
+        version = (self.vacancies.current_path() or "input").rpartition("/")[2]
+        return self.table(f"tallies/{version}", TALLY)
+
+    def generate_reports(
+        self,
+        vacancies: DataFrame,
+        statistics: Sequence[Statistic] = STATISTICS,
+        top: int = REPORT_SIZE,
+        strict: bool = False,
+    ) -> dict[Statistic, DataFrame]:
+        """Compute and store statistics, then export their leading rows and return them."""
+        self.calculate(vacancies, statistics, strict)
+        return self.export_reports(statistics, top)
+
     def calculate(
         self,
         vacancies: DataFrame,

@@ -105,3 +105,27 @@ def test_one_keyword_can_be_read_and_reloaded_alone(spark, tables, out_dir):
 
     loading.load_all_keywords(spark, tables(searches=searches), out_dir=out_dir, keyword="")
     assert {keyword for (keyword,) in rows(stored.read(), "keyword")} == set(KEYWORDS) - {""}
+
+
+def test_a_keyword_that_is_no_longer_saved_loses_its_rows(spark, tables, out_dir):
+    keywords = dict(enumerate(["kept", "dropped", "dropped alone"]))
+    searches = [
+        {"search_id": n, "keyword": keyword, "as_of": date(2024, 2, 2)}
+        for n, keyword in keywords.items()
+    ]
+    responses = {
+        "raw_pages": [page(n, 0, [n], search_id=n, keyword=each) for n, each in keywords.items()],
+        "raw_details": [detail(n, vacancy(n)) for n in keywords],
+    }
+    loading.load_all_keywords(spark, tables(searches=searches, **responses), out_dir=out_dir)
+    fewer = tables(searches=searches[:1], **responses)
+    assert loading.load_all_keywords(spark, fewer, out_dir=out_dir, keyword=keywords[2]).isEmpty()
+    reloaded = loading.load_all_keywords(spark, fewer, out_dir=out_dir)
+    assert rows(reloaded, "keyword", "id") == [("kept", 0)]
+
+
+def test_a_strict_search_stores_no_statistic_if_a_label_has_no_name(spark, tables, out_dir):
+    data_dir = tables(raw_pages=[page(1, 0, [1])], raw_details=[detail(1, vacancy(1, [None]))])
+    with pytest.raises(Exception, match="vacancy 1 has a label without a name"):
+        loading.search_to_reports(spark, data_dir, out_dir=out_dir, strict=True)
+    assert not any(Warehouse(spark, out_dir).statistic(each).current_path() for each in STATISTICS)

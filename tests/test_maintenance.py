@@ -46,6 +46,25 @@ def test_refresh_removes_keywords_that_no_longer_occur(spark, tables, out_dir):
     assert rows(warehouse.statistic(SCHEDULE).read()) == [("Shift", 1)]
 
 
+@pytest.mark.parametrize("merged_first", [False, True])
+def test_a_second_refresh_starts_from_the_stored_tally(
+    spark, tables, out_dir, monkeypatch, merged_first
+):
+    def refresh(*updates):
+        data_dir = tables(vacancies=[vacancy(1, schedule="A")], vacancy_updates=updates)
+        if merged_first:
+            maintenance.upsert_vacancies(spark, data_dir, out_dir=out_dir)
+        changes = maintenance.refresh_stats_after_upsert(spark, data_dir, out_dir=out_dir)
+        return rows(changes.drop("stat"))
+
+    assert refresh(update(1, 2, schedule="B")) == [("A", 1.0, 1.0), ("B", 0.0, 1.0)]
+    monkeypatch.delattr(maintenance, "tally")
+    changes = refresh(update(2, 3, schedule="C"), update(3, 1, schedule="C"))
+    assert changes == [("A", 1.0, 0.0), ("B", 1.0, 1.0), ("C", 0.0, 2.0)]
+    stored = rows(Warehouse(spark, out_dir).statistic(SCHEDULE).read())
+    assert stored == rows(statistics.calculate_schedule_stat(spark, out_dir))
+
+
 def test_history_keeps_the_record_of_each_version(spark, tables, out_dir):
     lists = [None, None, [], None]
     data_dir = tables(vacancy_updates=[update(seq, 1, each) for seq, each in enumerate(lists)])

@@ -143,3 +143,23 @@ def test_strict_run_fails_exactly_where_the_check_warns(spark, tables, out_dir,
             run(wanted)
     assert not any(Warehouse(spark, out_dir).statistic(each).current_path() for each in STATISTICS)
     run([each for each in STATISTICS if each != failing])
+
+
+def test_a_strict_report_fails_and_stores_nothing(spark, tables, out_dir):
+    data_dir = tables(vacancies=[vacancy(1, ["Go", None])])
+    with pytest.raises(PySparkException, match="vacancy 1 has a label without a name"):
+        statistics.generate_skill_report(spark, data_dir, out_dir=out_dir, strict=True)
+    assert not list(Path(out_dir).rglob("_SUCCESS"))
+
+
+def test_only_the_report_with_a_bad_label_fails_and_the_clean_run_passes(spark, tables, out_dir):
+    posted = [vacancy(1, ["Go", None, None], schedule="Shift"), vacancy(2, [""], schedule="Shift")]
+    assert rows(statistics.strict_reports(spark, tables(vacancies=posted), out_dir=out_dir)) == [
+        ("all", "scheduleWordCount", 1, "Shift", 2.0, 0),
+        ("all", "skillWordCount", 0, None, None, 1),
+        ("clean", "scheduleWordCount", 1, "Shift", 1.0, 0),
+        ("clean", "skillWordCount", 1, "", 100.0, 0),
+    ]
+    warehouse = Warehouse(spark, out_dir)
+    assert rows(warehouse.mislabelled_vacancies.read(), "id") == [(1,)]
+    assert json_lines(warehouse.report(SKILL).current_path()) == [{"keyword": "", "count": 100.0}]
