@@ -1,11 +1,13 @@
 """Building blocks for keyed data that stay balanced when one key holds much of a table."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+MAX_KEY_RANGES = 128
+
 
 def latest(rows: DataFrame, keys: Sequence[str], order: str = "seq") -> DataFrame:
     """Per key, the whole row with the highest ``order``; a null ``order`` loses to any other.
@@ -42,6 +44,21 @@ def attach(
     return rows.join(lookup.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
 
+def key_filter(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A function that keeps the rows with one of ``keys``, whose first column is an integer.
+
+    That column's values are covered by about ``MAX_KEY_RANGES`` ranges, as narrow as they can be.
+    These reach the scan, so files sorted by it give up only the pages that may hold a key.
+    """
+    name, shifts = keys.columns[0], range(0, 64, 4)
+    spreads = keys.agg(*[F.approx_count_distinct(F.shiftright(name, by), 0.2) for by in shifts])
+    shift = next(by for by, count in zip(shifts, spreads.first()) if count <= MAX_KEY_RANGES)
+    ranges = keys.groupBy(F.shiftright(name, shift)).agg(F.min(name), F.max(name)).dropna()
+    tests = [f"{name} >= {low} AND {name} <= {high}" for _, low, high in ranges.collect()]
+    near, wanted = " OR ".join(tests) or "false", keys.distinct()
+    return lambda rows: attach(rows.where(near), wanted, keys.columns, "semi")
+
+
 def most_frequent(value: Column, count: Column) -> Column:
     """Aggregate: the non-null value with the highest count, ties to the first in order."""
     candidate = F.struct((-count).alias("rarity"), value.alias("value"))

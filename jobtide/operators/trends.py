@@ -73,15 +73,20 @@ def skill_movers(vacancies: DataFrame, as_of: date) -> DataFrame:
     )
 
 
-def weekly_demand(vacancies: DataFrame) -> DataFrame:
-    """Mentions per skill in sliding seven-day windows of posting day. Works on streams too.
+def daily_demand(vacancies: DataFrame) -> DataFrame:
+    """The ``mentions`` per posting ``day`` and ``skill``. Works on streams too."""
+    mentions = skill_mentions(with_day(vacancies), ["day"]).withColumnRenamed("keyword", "skill")
+    return mentions.groupBy("day", "skill").agg(F.count("*").alias("mentions"))
+
+
+def weekly_demand(daily: DataFrame) -> DataFrame:
+    """Daily demand added up in sliding seven-day windows.
 
     Windows are dates and not time ranges, so that daylight saving time cannot shift them.
     """
     starts = F.array(*[F.date_sub("day", back) for back in range(WEEK_DAYS)])
     return (
-        skill_mentions(with_day(vacancies), ["day"])
-        .select(F.explode(starts).alias("window_start"), F.col("keyword").alias("skill"))
+        daily.withColumn("window_start", F.explode(starts))
         .groupBy("window_start", "skill")
-        .agg(F.count("*").alias("mentions"))
+        .agg(F.sum("mentions").alias("mentions"))
     )

@@ -5,9 +5,15 @@ its last run on the same ``out_dir``. Without it, the job is backfilled from the
 which is fed to it in several deliveries with a stop and restart after each.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from jobtide.core.keyed import union_all
+from jobtide.functions.dates import utc_day
 from jobtide.functions.fields import flat_content
+from jobtide.operators.reports import REPORT_SIZE, stack_statistics
 from jobtide.sources.inputs import read_input
 from jobtide.streaming.crawl import CrawlSessions, FetchHealth, HitsWithDetails, PagingProgress
 from jobtide.streaming.job import StreamJob
@@ -38,22 +44,44 @@ def _catch_up(job: StreamJob, data_dir: str, landing_dir: Folder) -> DataFrame:
 
 
 def load_incrementally(
+    spark: SparkSession, data_dir: str, *, out_dir: Folder = None, landing_dir: Folder = None
+) -> DataFrame:
+    """Add detail responses to a vacancy table as their files land.
+
+    Any job that reads vacancies can be pointed at ``out_dir`` meanwhile, and sees whole batches.
+    """
+    vacancies = _catch_up(DetailLoad(Warehouse(spark, out_dir)), data_dir, landing_dir)
+    return vacancies.select("id", "seq", *flat_content())
+
+
+def reports_during_load(
     spark: SparkSession,
     data_dir: str,
     *,
     out_dir: Folder = None,
-    landing_dir: Folder = None,
-    publish: bool = False,
+    second_from: date = date(2024, 2, 1),
+    third_from: date = date(2024, 3, 1),
+    top: int = REPORT_SIZE,
 ) -> DataFrame:
-    """Add detail responses to a vacancy table as their files land.
+    """Load detail responses in three deliveries by fetch day, and report after each of them.
 
-    With ``publish``, what has arrived so far also replaces the vacancy table that batch jobs read.
+    The reports read the stream's own table. A later run into the same ``out_dir`` leaves a
+    delivery's reports as they are, unless something new has landed by then.
     """
     warehouse = Warehouse(spark, out_dir)
-    vacancies = _catch_up(DetailLoad(warehouse), data_dir, landing_dir)
-    if publish:
-        vacancies = warehouse.vacancies.replace(vacancies)
-    return vacancies.select("id", "seq", *flat_content())
+    job = DetailLoad(warehouse)
+    at_start = job.vacancies.current_path()
+    fetched = utc_day(F.col("fetched_at"))
+    due = F.when(fetched < second_from, 1).when(fetched < third_from, 2).otherwise(3)
+
+    def deliver_and_report(delivery: int) -> DataFrame:
+        replay(job, data_dir, deliveries=1, only=due == delivery)
+        kept = warehouse.delivery_reports(delivery)
+        if kept.current_path() is None or job.vacancies.current_path() != at_start:
+            kept.replace(stack_statistics(warehouse.generate_reports(job.result(), top=top)))
+        return kept.read().select(F.lit(delivery).alias("delivery"), "*")
+
+    return union_all(map(deliver_and_report, (1, 2, 3)))
 
 
 def stream_upsert_vacancies(

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from jobtide.core import files
 from jobtide.core.keyed import attach
 from jobtide.core.scratch import materialize
-from jobtide.schemas import INPUT_TABLES
+from jobtide.schemas import INPUT_TABLES, SAVED_VACANCY
 from jobtide.sources.documents import read_vacancy_documents
 from jobtide.sources.tables import Table
+from jobtide.streaming.batch_table import BY_ID, BatchTable
 
 BATCH_BYTES = 64 << 30
 
@@ -17,17 +18,31 @@ def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Scan ``<data_dir>/<table>.parquet``, a file or a folder, with the table's declared schema.
 
     Failing that, ``vacancies`` is the table that an earlier job stored with ``data_dir`` as its
-    output folder, or else the JSON lines in ``<data_dir>/vacancies.json``.
+    output folder, or that a stream is keeping there; of several, the one written to last. Else it
+    is the JSON lines in ``<data_dir>/vacancies.json``.
     """
     path, schema = f"{data_dir}/{table}", INPUT_TABLES[table]
     if table == "vacancies" and not files.exists(spark, f"{path}.parquet"):
-        if files.exists(spark, path):
-            return Table(spark, path, schema).read()
+        stored = _stored_vacancies(spark, data_dir)
+        if stored:
+            return stored.read().select(*schema.names)
         if files.exists(spark, f"{path}.json"):
             return read_vacancy_documents(spark, f"{path}.json")
     return spark.read.schema(schema).parquet(f"{path}.parquet")
 
 
+def _stored_vacancies(spark: SparkSession, root: str) -> Table | BatchTable | None:
+    tables = [Table(spark, f"{root}/vacancies", SAVED_VACANCY)] + [
+        BatchTable(spark, f"{root}/streams/{job}/vacancies", SAVED_VACANCY, BY_ID)
+        for job in files.list_names(spark, f"{root}/streams")
+    ]
+    return max(
+        (table for table in tables if table.current_path()),
+        key=lambda table: files.modified_at(spark, f"{table.current_path()}/_SUCCESS"),
+        default=None,
+    )
+
+
 def read_dump(spark: SparkSession, path: str) -> DataFrame:
     """The lines of one or more text files as ``line_no`` and ``doc``.
 

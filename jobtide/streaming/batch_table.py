@@ -3,14 +3,14 @@
 import logging
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import takewhile
+from itertools import chain, takewhile
 from math import inf
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from jobtide.core.keyed import attach, latest
+from jobtide.core.keyed import key_filter, latest
 from jobtide.operators.merging import upsert
 from jobtide.sources.tables import Version, marking_writer, no_rows, version_name, versions
 
@@ -20,6 +20,7 @@ log = logging.getLogger(__name__)
 Merge = Callable[[DataFrame | None, DataFrame], DataFrame]
 
 SNAPSHOT_EVERY = 32
+PAGE_ROWS = 2048
 
 
 def keep_all(snapshot: DataFrame | None, added: DataFrame) -> DataFrame:
@@ -43,13 +44,7 @@ def last_write_wins(keys: Sequence[str], order: str) -> Merge:
     return merge
 
 
-def _narrowing(keys: DataFrame | None) -> Callable[[DataFrame], DataFrame]:
-    """Keeps the rows with one of these keys. The range of the first key reaches the scan."""
-    if keys is None:
-        return lambda rows: rows
-    leading = F.col(keys.columns[0])
-    in_range = leading.between(*keys.agg(F.min(leading), F.max(leading)).first())
-    return lambda rows: attach(rows.where(in_range), keys.distinct(), keys.columns, "semi")
+BY_ID = last_write_wins(["id"], "seq")
 
 
 @dataclass(frozen=True)
@@ -58,7 +53,8 @@ class BatchTable:
 
     A batch thus costs its own size and not the table's. Its folder carries the batch number and
     counts once, so a batch that is replayed after a failure adds nothing. If the schema has a
-    column ``batch``, it is filled with that number.
+    column ``batch``, it is filled with that number. Files are sorted by ``looked_up_by``, so that
+    reading ``among`` a few of its values skips the rest.
     """
 
     spark: SparkSession
@@ -66,6 +62,7 @@ class BatchTable:
     schema: StructType
     merge: Merge = keep_all
     snapshot_every: int = SNAPSHOT_EVERY
+    looked_up_by: str | None = None
 
     def seed(self, rows: DataFrame) -> None:
         """Give the table its content before the first batch, unless it already has some."""
@@ -76,7 +73,10 @@ class BatchTable:
         """Merge the rows of one batch into the table, and read these rows back."""
         written = self._write(rows.withColumn("batch", F.lit(batch).cast("long")), "batches", batch)
         if (batch + 1) % self.snapshot_every == 0:
-            self._write(self.read(before=batch + 1), "snapshots", batch + 1)
+            folded = self.read(before=batch + 1)
+            if self.looked_up_by:
+                folded = folded.repartitionByRange(self.looked_up_by)
+            self._write(folded, "snapshots", batch + 1)
         return written
 
     def read(self, before: float = inf, among: DataFrame | None = None) -> DataFrame:
@@ -88,13 +88,19 @@ class BatchTable:
         first = snapshot.number if snapshot else 0
         recent = takewhile(lambda each: each.number >= first, self._versions("batches"))
         batches = {each.number: each.path for each in recent if each.number < before}
+        if not snapshot and not batches:
+            return no_rows(self.spark, self.schema)
 
-        narrow = _narrowing(among)
+        narrow = (lambda rows: rows) if among is None else key_filter(among)
         folded = narrow(self._scan(snapshot.path)) if snapshot else None
-        if batches:
-            added = narrow(self._scan(*batches.values()))
-            return self.merge(folded, added).select(*self.schema.names)
-        return no_rows(self.spark, self.schema) if folded is None else folded
+        if not batches:
+            return folded
+        return self.merge(folded, narrow(self._scan(*batches.values()))).select(*self.schema.names)
+
+    def current_path(self) -> str | None:
+        """The folder of the latest batch, or of the first content if no batch has come."""
+        writes = chain(self._versions("batches"), self._versions("snapshots"))
+        return next((each.path for each in writes), None)
 
     def obsolete_paths(self) -> list[str]:
         """The folders before the last snapshot but one, which even a replayed batch cannot need."""
@@ -112,7 +118,10 @@ class BatchTable:
 
     def _write(self, rows: DataFrame, part: str, number: int) -> DataFrame:
         path = f"{self.path}/{part}/{version_name(number)}"
-        marking_writer(rows.select(*self.schema.names)).parquet(path)
+        if self.looked_up_by:
+            rows = rows.sortWithinPartitions(self.looked_up_by)
+        writer = marking_writer(rows.select(*self.schema.names))
+        writer.option("parquet.page.row.count.limit", PAGE_ROWS).parquet(path)
         log.info("stored %s", path)
         return self._scan(path)
 

@@ -8,11 +8,13 @@ from jobtide.operators.paging import DAY_KEY, PAGE_KEY, paging_progress
 from jobtide.schemas import BOOLEAN, DATE, INT, LONG, SEARCH_DAY, STRING, TIMESTAMP, record
 from jobtide.sources.responses import decode_details, decode_pages
 from jobtide.streaming.batch_table import combined_by, last_write_wins
-from jobtide.streaming.job import StreamJob, first_deliveries
+from jobtide.streaming.job import StreamJob, add_unseen
 from jobtide.warehouse import Warehouse
 
 PAGE = record(SEARCH_DAY, page=INT, seq=LONG, status=STRING, pages=INT, found=INT, item_count=INT)
 PROGRESS = record(SEARCH_DAY, accepted_pages=LONG, items=LONG, held_pages=LONG, batch=LONG)
+DETAIL_FETCH = record(seq=LONG, fetched_at=TIMESTAMP, status=STRING)
+PAGE_FETCH = record(seq=LONG, search_id=LONG, fetched_at=TIMESTAMP, date_from=DATE)
 HOUR = record(hour_start=TIMESTAMP, responses=LONG, usable=LONG, skipped=LONG, rejected=LONG)
 SLOT = record(
     search_id=LONG,
@@ -40,7 +42,7 @@ class PagingProgress(StreamJob):
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        self.pages = self.table("pages", PAGE, last_write_wins(PAGE_KEY, "seq"))
+        self.pages = self.table("pages", PAGE, last_write_wins(PAGE_KEY, "seq"), by="search_id")
         self.days = self.table("days", PROGRESS, last_write_wins(DAY_KEY, "batch"))
 
     def transform(self, raw_pages: DataFrame) -> DataFrame:
@@ -62,13 +64,14 @@ class FetchHealth(StreamJob):
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
+        self.fetches = self.table("fetches", DETAIL_FETCH, by="seq")
         self.hours = self.table("hours", HOUR, combined_by(monitoring.combine_hours))
 
     def transform(self, raw_details: DataFrame) -> DataFrame:
-        return first_deliveries(decode_details(raw_details).select("seq", "fetched_at", "status"))
+        return decode_details(raw_details).select(*DETAIL_FETCH.names)
 
     def save(self, rows: DataFrame, batch: int) -> None:
-        self.hours.add(monitoring.fetch_health(rows), batch)
+        self.hours.add(monitoring.fetch_health(add_unseen(self.fetches, rows, batch)), batch)
 
     def result(self) -> DataFrame:
         return self.hours.read()
@@ -87,14 +90,17 @@ class CrawlSessions(StreamJob):
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
         by_slot = last_write_wins(["search_id", "slot"], "batch")
-        self.slots = self.table("slots", SLOT, combined_by(monitoring.combine_slots))
+        self.fetches = self.table("fetches", PAGE_FETCH, by="seq")
+        summed = combined_by(monitoring.combine_slots)
+        self.slots = self.table("slots", SLOT, summed, by="search_id")
         self.sessions = self.table("sessions", SESSION_SLOT, by_slot)
 
     def transform(self, raw_pages: DataFrame) -> DataFrame:
-        return first_deliveries(raw_pages.select("seq", "search_id", "fetched_at", "date_from"))
+        return raw_pages.select(*PAGE_FETCH.names)
 
     def save(self, rows: DataFrame, batch: int) -> None:
-        changed = self.slots.add(monitoring.activity_slots(rows), batch)
+        fresh = add_unseen(self.fetches, rows, batch)
+        changed = self.slots.add(monitoring.activity_slots(fresh), batch)
         touched = self.slots.read(among=changed.select("search_id"))
         self.sessions.add(monitoring.sessions_by_slot(touched), batch)
 
@@ -114,7 +120,7 @@ class HitsWithDetails(StreamJob):
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        self.events = self.table("events", EVENT)
+        self.events = self.table("events", EVENT, by="slot")
         self.hits = self.table("hits", ANSWERED_HIT, last_write_wins(["page_seq", "id"], "batch"))
 
     def transform(self, raw_pages: DataFrame, raw_details: DataFrame) -> DataFrame:

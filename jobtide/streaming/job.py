@@ -3,24 +3,21 @@
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from jobtide.core.keyed import attach
+from jobtide.core.scratch import cached
 from jobtide.sources.inputs import BATCH_BYTES, stream_input
 from jobtide.streaming.batch_table import SNAPSHOT_EVERY, BatchTable, Merge, keep_all
 from jobtide.warehouse import Warehouse
 
 
-def first_deliveries(stream: DataFrame) -> DataFrame:
-    """Each distinct row of a stream once, in the batch that first brings it.
-
-    ``dropDuplicates`` would send all copies of a row to one task, while an aggregation merges them
-    before the shuffle. Its state tells a new row by having seen only one batch's start time.
-    """
-    is_new = F.min("batch_time") == F.max("batch_time")
-    stamped = stream.withColumn("batch_time", F.current_timestamp())
-    return stamped.groupBy(*stream.columns).agg(is_new.alias("new")).where("new").drop("new")
+def add_unseen(seen: BatchTable, rows: DataFrame, batch: int) -> DataFrame:
+    """Add to ``seen`` the distinct rows that no earlier batch has brought, and return them."""
+    with cached(rows.distinct()) as arrived:
+        earlier = seen.read(before=batch, among=arrived.select(seen.looked_up_by))
+        return seen.add(attach(arrived, earlier, arrived.columns, "anti"), batch)
 
 
 class StreamJob(ABC):
@@ -68,6 +65,9 @@ class StreamJob(ABC):
             .start()
         )
 
-    def table(self, name: str, schema: StructType, merge: Merge = keep_all) -> BatchTable:
-        """A table that belongs to this job."""
-        return BatchTable(self.spark, f"{self.folder}/{name}", schema, merge, self.snapshot_every)
+    def table(
+        self, name: str, schema: StructType, merge: Merge = keep_all, by: str | None = None
+    ) -> BatchTable:
+        """A table that belongs to this job, and in which batches look rows up ``by`` a column."""
+        path = f"{self.folder}/{name}"
+        return BatchTable(self.spark, path, schema, merge, self.snapshot_every, by)

@@ -1,9 +1,13 @@
 """Backfill: feed saved tables to a stream job as if their rows were arriving now."""
 
-from pyspark.sql import DataFrame, SparkSession
+import fnmatch
+from collections import defaultdict
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobtide.core import files
+from jobtide.core.keyed import attach
 from jobtide.sources.inputs import read_input
 from jobtide.sources.tables import marking_writer, version_name, versions
 from jobtide.streaming.job import StreamJob
@@ -11,46 +15,44 @@ from jobtide.streaming.job import StreamJob
 DELIVERIES = 3
 
 
-def replay(job: StreamJob, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
-    """Run ``job`` over the whole of its saved input tables and return its result.
+def replay(
+    job: StreamJob, data_dir: str, deliveries: int = DELIVERIES, only: Column | str = "true"
+) -> DataFrame:
+    """Run ``job`` over its saved input tables, or ``only`` some rows, and return its result.
 
-    The rows land unchanged and in order of arrival, in ``deliveries`` parts. The job stops after
-    each part and restarts from its saved progress for the next, so an interrupted backfill can
-    simply be run again. Afterwards the job can be started on a live landing folder.
+    Rows that no earlier backfill has brought land unchanged and in order of arrival, in
+    ``deliveries`` parts. The job stops after each part and restarts from its saved progress for the
+    next, so an interrupted backfill can simply be run again. Afterwards the job can be started on
+    a live landing folder.
     """
     spark, landing_dir = job.spark, f"{job.folder}/replay/landing"
-    staged = {
-        table: _stage(spark, data_dir, table, f"{job.folder}/replay/staging/{table}", deliveries)
-        for table in job.inputs
-    }
-    waiting = {table: set(files.list_names(spark, path)) for table, path in staged.items()}
+    waiting = defaultdict(list)
     for table in job.inputs:
-        files.make_folder(spark, f"{landing_dir}/{table}")
-
-    parts = sorted(name for name in set().union(*waiting.values()) if name.startswith("delivery="))
-    if not parts:
-        # Nothing is left to deliver, but an earlier run may have stopped within its last batch.
-        job.start(landing_dir).awaitTermination()
-    for part in parts:
-        for table, path in staged.items():
-            if part in waiting[table]:
-                files.move(spark, f"{path}/{part}", f"{landing_dir}/{table}/{part}")
+        staging, landing = f"{job.folder}/replay/staging/{table}", f"{landing_dir}/{table}"
+        files.make_folder(spark, landing)
+        _stage(read_input(spark, data_dir, table).where(only), staging, landing, deliveries)
+        for number, name, path in versions(spark, staging):
+            for part in fnmatch.filter(files.list_names(spark, path), "delivery=*"):
+                waiting[number, part].append((f"{path}/{part}", f"{landing}/{name}-{part}"))
+
+    # Even with nothing to deliver, an earlier run may have stopped within its last batch.
+    for moves in [waiting[part] for part in sorted(waiting)] or [[]]:
+        for source, target in moves:
+            files.move(spark, source, target)
         job.start(landing_dir).awaitTermination()
     return job.result()
 
 
-def _stage(spark: SparkSession, data_dir: str, table: str, folder: str, deliveries: int) -> str:
-    """Copy a table into one folder per delivery, unless an earlier run has done so."""
-    earlier = next(versions(spark, folder), None)
+def _stage(rows: DataFrame, staging: str, landing: str, deliveries: int) -> None:
+    """Copy the rows that are neither staged nor landed into one new folder per delivery."""
+    spark, arrival = rows.sparkSession, "seq" if "seq" in rows.columns else "id"
+    earlier = [each.path for each in versions(spark, staging)]
     if earlier:
-        return earlier.path
-    rows = read_input(spark, data_dir, table)
-    arrival = F.col("seq" if "seq" in rows.columns else "id")
+        taken = spark.read.schema(rows.schema).parquet(landing, *earlier, recursiveFileLookup=True)
+        rows = attach(rows, taken.select(arrival).distinct(), [arrival], "anti")
     ends = [(part + 1) / deliveries for part in range(deliveries)]
     cuts = (rows.agg(F.percentile_approx(arrival, ends, 100)).first()[0] or [])[:-1]
-    delivery = sum(((arrival > cut).cast("int") for cut in cuts), F.lit(0))
-    path = f"{folder}/{version_name(0)}"
+    delivery = sum(((F.col(arrival) > cut).cast("int") for cut in cuts), F.lit(0))
     marking_writer(rows.withColumn("delivery", F.format_string("%04d", delivery))).parquet(
-        path, partitionBy="delivery"
+        f"{staging}/{version_name(len(earlier))}", partitionBy="delivery"
     )
-    return path

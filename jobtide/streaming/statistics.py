@@ -14,10 +14,10 @@ from jobtide.operators.statistics import (
     statistic_rows,
     tally_change,
 )
-from jobtide.operators.trends import weekly_demand
+from jobtide.operators.trends import daily_demand, weekly_demand
 from jobtide.schemas import DATE, LONG, STRING, VACANCY, record
 from jobtide.sources.responses import decode_details, usable
-from jobtide.streaming.batch_table import combined_by, last_write_wins
+from jobtide.streaming.batch_table import BY_ID, combined_by, last_write_wins
 from jobtide.streaming.job import StreamJob
 from jobtide.warehouse import TALLY, Warehouse
 
@@ -35,9 +35,7 @@ class RunningStatistics(StreamJob):
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
         fields = {each.field: VACANCY[each.field].dataType for each in self.statistics}
-        self.counted = self.table(
-            "counted", record(id=LONG, seq=LONG, **fields), last_write_wins(["id"], "seq")
-        )
+        self.counted = self.table("counted", record(id=LONG, seq=LONG, **fields), BY_ID, by="id")
         self.tally = self.table("tally", TALLY, combined_by(add_tallies))
 
     def save(self, rows: DataFrame, batch: int) -> None:
@@ -80,24 +78,24 @@ class LabelCounts(RunningStatistics):
 
 
 class WeeklyDemand(StreamJob):
-    """Counts mentions per skill in sliding seven-day windows, and stores those that changed."""
+    """Counts mentions per day and skill, and adds the days up to sliding seven-day windows."""
 
     name = "weekly_demand"
     inputs = ("vacancies",)
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        self.windows = self.table(
-            "windows",
-            record(window_start=DATE, skill=STRING, mentions=LONG, batch=LONG),
-            last_write_wins(["window_start", "skill"], "batch"),
+        self.days = self.table(
+            "days",
+            record(day=DATE, skill=STRING, mentions=LONG, batch=LONG),
+            last_write_wins(["day", "skill"], "batch"),
         )
 
     def transform(self, vacancies: DataFrame) -> DataFrame:
-        return weekly_demand(vacancies)
+        return daily_demand(vacancies)
 
     def save(self, rows: DataFrame, batch: int) -> None:
-        self.windows.add(rows, batch)
+        self.days.add(rows, batch)
 
     def result(self) -> DataFrame:
-        return self.windows.read().drop("batch")
+        return weekly_demand(self.days.read())

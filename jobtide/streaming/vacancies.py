@@ -8,11 +8,10 @@ from jobtide.operators.merging import as_saved, identified, unidentified
 from jobtide.operators.search import TEXT_FIELDS, KeywordWatch
 from jobtide.schemas import INPUT_TABLES, LONG, SAVED_VACANCY, STRING, record
 from jobtide.sources.responses import decode_details, rejects, usable
-from jobtide.streaming.batch_table import last_write_wins
-from jobtide.streaming.job import StreamJob
+from jobtide.streaming.batch_table import BY_ID, last_write_wins
+from jobtide.streaming.job import StreamJob, add_unseen
 from jobtide.warehouse import REJECTED_DETAIL, Warehouse
 
-BY_ID = last_write_wins(["id"], "seq")
 BY_DELIVERY = last_write_wins(["seq"], "batch")
 
 
@@ -76,14 +75,13 @@ class KeywordAlerts(StreamJob):
     def __init__(self, warehouse: Warehouse, searches: DataFrame):
         super().__init__(warehouse)
         self.watch = KeywordWatch(searches)
-        self.alerts = self.table("alerts", record(keyword=STRING, id=LONG))
+        self.alerts = self.table("alerts", record(keyword=STRING, id=LONG), by="id")
 
     def transform(self, updates: DataFrame) -> DataFrame:
         return identified(updates).select("seq", "id", *TEXT_FIELDS)
 
     def save(self, rows: DataFrame, batch: int) -> None:
-        announced = self.alerts.read(before=batch)
-        self.alerts.add(self.watch.alerts(rows).join(announced, ["keyword", "id"], "anti"), batch)
+        add_unseen(self.alerts, self.watch.alerts(rows), batch)
 
     def result(self) -> DataFrame:
         return self.alerts.read()

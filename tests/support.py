@@ -114,6 +114,16 @@ def final_plan(result):
     return plan.split("\n+- == Initial Plan ==")[0]
 
 
+def rows_scanned(result):
+    """How many rows the file scans of ``result`` hand on. Adaptive execution must be off."""
+    result = result.select("*")
+    result.collect()
+    leaves = result._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = [leaves.apply(index) for index in range(leaves.size())]
+    files = [scan for scan in scans if "parquet" in scan.nodeName()]
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in files)
+
+
 def postings(data_dir):
     """The vacancies as dictionaries, with their day, pay and skills worked out in plain Python."""
     records = pq.read_table(f"{data_dir}/vacancies.parquet").to_pylist()

@@ -23,11 +23,17 @@ from tests.support import (
     json_lines,
     page,
     rows,
+    rows_scanned,
     run_sql,
+    update,
     vacancy,
 )
 
-STREAM_JOBS = [name for name in sql.names() if hasattr(streams, name)]
+STREAM_JOBS = [
+    name
+    for name in sql.names()
+    if hasattr(streams, name) and "landing_dir" in getattr(streams, name).__kwdefaults__
+]
 
 
 def land(landing_dir, table, records):
@@ -121,12 +127,61 @@ def test_a_backfilled_job_carries_on_from_a_live_folder(spark, tables, tmp_path,
     assert rows(loaded, "id", "seq") == [(1, 1), (2, 3), (4, 4)]
 
 
-def test_a_published_load_can_be_reported_on_before_it_is_complete(spark, tmp_path, out_dir):
-    folders = {"out_dir": out_dir, "landing_dir": str(tmp_path)}
+@pytest.mark.parametrize("job", [streams.load_incrementally, streams.stream_upsert_vacancies])
+def test_reports_read_the_table_of_a_stream_between_batches(spark, empty_dir, tmp_path, job):
+    out_dir = str(tmp_path / "out")
     for arrived in (1, 2):
         land(tmp_path, "raw_details", [detail(arrived, vacancy(arrived, schedule="Remote"))])
-        streams.load_incrementally(spark, str(tmp_path), publish=True, **folders)
+        land(tmp_path, "vacancy_updates", [update(arrived, arrived, schedule="Remote")])
+        job(spark, empty_dir, out_dir=out_dir, landing_dir=str(tmp_path))
         assert rows(statistics.generate_schedule_report(spark, out_dir)) == [(1, "Remote", arrived)]
+    assert [each.name for each in Path(out_dir).iterdir()] == ["streams"]
+
+
+@pytest.mark.parametrize("name", ["load_incrementally", "stream_weekly_skill_demand"])
+def test_a_second_backfill_takes_in_what_is_new_and_nothing_twice(spark, tables, out_dir, name):
+    for count in (3, 6):
+        posted = [vacancy(n, ["Go"], created_at="2024-02-01") for n in range(count)]
+        responses = [detail(*each) for each in enumerate(posted)]
+        data_dir = tables(vacancies=posted, raw_details=responses)
+        result = getattr(streams, name)(spark, data_dir, out_dir=out_dir)
+        assert_same_table(result, run_sql(data_dir, sql.statement(name)))
+
+
+def test_each_delivery_keeps_its_reports_even_an_empty_one(spark, tables, out_dir):
+    to_march = timedelta(days=14, hours=12).total_seconds()
+    january = detail(1, vacancy(1, schedule="Shift"), after=-to_march - 1)
+    data_dir = tables(raw_details=[january, detail(2, vacancy(1, schedule="Remote"), to_march)])
+    for _ in range(2):
+        reports = streams.reports_during_load(spark, data_dir, out_dir=out_dir)
+        assert rows(reports, "delivery", "keyword") == [(1, "Shift"), (2, "Shift"), (3, "Remote")]
+
+
+@pytest.mark.parametrize("job", [streams.stream_label_counts, streams.stream_keyword_alerts])
+@pytest.mark.parametrize("in_snapshot", [True, False])
+def test_a_small_batch_does_not_scan_a_large_history(
+    spark, tables, tmp_path, monkeypatch, configure, job, in_snapshot
+):
+    monkeypatch.setattr("jobtide.streaming.batch_table.PAGE_ROWS", 100)
+    data_dir = tables(searches=[{"search_id": 1, "keyword": "cook"}])
+    folders = {"out_dir": str(tmp_path / "out"), "landing_dir": str(tmp_path)}
+    history = [update(n, n * 7919 % 50_000, name="Cook", schedule="Shift") for n in range(50_000)]
+    land(tmp_path, "vacancy_updates", history)
+    with monkeypatch.context() as first_run:
+        first_run.setattr(StreamJob, "snapshot_every", 1 if in_snapshot else 2)
+        job(spark, data_dir, **folders)
+
+    lookups, read = [], BatchTable.read
+
+    def recording(table, **options):
+        lookups.append(read(table, **options))
+        return lookups[-1]
+
+    monkeypatch.setattr(BatchTable, "read", recording)
+    land(tmp_path, "vacancy_updates", [update(10**6 + n, n, name="Cook") for n in (3, 49_000)])
+    job(spark, data_dir, **folders)
+    configure({"spark.sql.adaptive.enabled": "false"})
+    assert 2 <= rows_scanned(lookups[0]) < len(history) / 20
 
 
 def test_snapshots_do_not_change_what_a_batch_table_holds(spark, out_dir):
