@@ -4,12 +4,14 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from jobtide.functions.urls import BASE_URL
 from jobtide.operators import crawl, paging, sketches
+from jobtide.operators.drift import field_inventory
 from jobtide.plans.defaults import QUARTER_END, QUARTER_START
 from jobtide.sources.inputs import read_input
-from jobtide.sources.responses import decode_details, decode_pages, usable
+from jobtide.sources.responses import DETAIL_BODY, PAGE_BODY, decode_details, decode_pages, usable
 from jobtide.warehouse import Warehouse
 
 
@@ -86,6 +88,16 @@ def crawl_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return crawl.coverage(_pages(spark, data_dir), _details(spark, data_dir))
 
 
+def response_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every JSON field and type in the saved responses, to show what the loads leave out."""
+
+    def inventory(source: str, schema: StructType) -> DataFrame:
+        fields = field_inventory(read_input(spark, data_dir, f"raw_{source}"), schema)
+        return fields.select(F.lit(source).alias("source"), "*")
+
+    return inventory("pages", PAGE_BODY).unionByName(inventory("details", DETAIL_BODY))
+
+
 def keyword_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how far the results of different keywords overlap, to find redundant searches."""
     return crawl.keyword_overlap(_pages(spark, data_dir))

@@ -21,14 +21,20 @@ def spark():
     return session
 
 
+def _samples(scale):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return _samples("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+    return _samples("sf0.1")
 
 
 @pytest.fixture(scope="session")
