@@ -5,7 +5,15 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from jobtide.core.parallel import spread
-from jobtide.models import experience, forecast, salary, segments, substitutes, suggestions
+from jobtide.models import (
+    experience,
+    forecast,
+    premiums,
+    salary,
+    segments,
+    substitutes,
+    suggestions,
+)
 from jobtide.models.features import FEATURE_SLOTS
 from jobtide.plans.defaults import COLLECTION_START
 from jobtide.sources.inputs import read_input
@@ -29,6 +37,13 @@ def predict_salary(
     return salary.predict_pay(vacancies, cutoff, currency, feature_slots)
 
 
+def skill_pay_premiums(
+    spark: SparkSession, data_dir: str, *, penalty: float = premiums.PENALTY
+) -> DataFrame:
+    """Estimate by what factor each skill itself raises or lowers pay, all else being equal."""
+    return premiums.skill_premiums(read_input(spark, data_dir, "vacancies"), penalty)
+
+
 def predict_experience(
     spark: SparkSession, data_dir: str, *, cutoff: date = CUTOFF, feature_slots: int = FEATURE_SLOTS
 ) -> DataFrame:

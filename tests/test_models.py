@@ -47,6 +47,34 @@ def test_predicted_pay_beats_the_median_without_seeing_new_salaries(spark, table
     assert [row[2] for row in blind] == pytest.approx([row[2] for row in result])
 
 
+@pytest.mark.parametrize("data", ["odd_dir", "empty_dir"])
+def test_premiums_solve_the_ridge_regression(spark, request, data):
+    data_dir = request.getfixturevalue(data)
+    paid = [each for each in postings(data_dir) if each["pay"] and each["currency"] is not None]
+    by_currency = defaultdict(list)
+    for each in paid:
+        by_currency[each["currency"]].append(each["pay"])
+    medians = {currency: median(pays) for currency, pays in by_currency.items()}
+    kept = [each for each in paid if 0.1 <= each["pay"] / medians[each["currency"]] <= 10]
+
+    def terms(each):
+        fields = {"currency": each["currency"], "level": each["level"]}
+        fields["area"] = (each["area"] or {}).get("id")
+        return {*fields.items(), *(("skill", name) for name in each["skills"])}
+
+    counts = Counter(term for each in kept for term in terms(each))
+    design = np.array([[term in own for term in counts] for own in map(terms, kept)], float)
+    design = design.reshape(len(kept), len(counts))
+    ridge = np.diag([10.0 * (field != "currency") for field, _ in counts])
+    log_pay = np.log([each["pay"] for each in kept])
+    effects = np.linalg.solve(design.T @ design + ridge, design.T @ log_pay)
+    assert rows(learning.skill_pay_premiums(spark, data_dir)) == sorted(
+        (name, counts[field, name], pytest.approx(math.exp(effect), rel=1e-3))
+        for (field, name), effect in zip(counts, effects)
+        if field == "skill"
+    )
+
+
 def test_predicted_level_beats_the_majority_without_seeing_new_levels(spark, tables, sample_dir):
     earlier, later = _split(sample_dir)
     classes = _leading((each["level"] for each in earlier if each["level"] is not None), 4)
