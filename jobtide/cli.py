@@ -5,6 +5,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -24,11 +25,11 @@ from jobtide.session import create_session
 JOB_MODULES = (loading, statistics, maintenance, crawl, search, skills, market, streams, learning)
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every job by name."""
+def jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
+    """Every job of ``modules`` by name."""
     return {
         name: member
-        for module in JOB_MODULES
+        for module in modules
         for name, member in vars(module).items()
         if inspect.isfunction(member)
         and member.__module__ == module.__name__
@@ -58,11 +59,11 @@ def _options(job: Callable) -> dict[str, object]:
     return job.__kwdefaults__ or {}
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[ModuleType] = JOB_MODULES) -> argparse.ArgumentParser:
     """The parser for all jobs."""
     parser = argparse.ArgumentParser("jobtide", description="Job-posting analytics on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         purpose = inspect.getdoc(job)
         command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
         command.add_argument("data_dir", help="folder of the input tables")
@@ -73,12 +74,12 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = JOB_MODULES) -> None:
     """Run one job, and print or save its result."""
-    arguments = build_parser().parse_args(argv)
+    arguments = build_parser(modules).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("jobtide").setLevel(logging.INFO)
-    job = jobs()[arguments.job]
+    job = jobs(modules)[arguments.job]
     options = {option: getattr(arguments, option) for option in _options(job)}
     result = job(create_session(), arguments.data_dir, **options)
     if arguments.save:
