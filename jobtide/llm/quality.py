@@ -51,7 +51,8 @@ class TextClassifier:
         """
         texts = texts_of(docs)
         averages = [F.avg(label).alias(label) for label in ("quality", "toxic")]
-        judged = labels.groupBy("doc_id").agg(*averages).join(texts.select("doc_id"), "doc_id", "semi")
+        judged = labels.groupBy("doc_id").agg(*averages)
+        judged = judged.join(texts.select("doc_id"), "doc_id", "semi")
         chosen = judged.orderBy(F.xxhash64("doc_id")).limit(sample_size)
         examples = materialize(_described(texts.join(F.broadcast(chosen), "doc_id")))
 

@@ -41,7 +41,7 @@ def brute_force(texts):
 
 
 def test_the_limits_on_length_documents_and_case(frame):
-    short, twice, accented = FOOTER[:19], "Only two documents have this", "Éclair in three spellings"
+    short, twice, accented = FOOTER[:19], "Only two documents have this", "Éclair in two spellings"
     rows = [
         (1, f"{FOOTER}\n{short}\n{twice}\n{twice}\n{FOOTER}\n{accented}"),
         (2, f" \t{FOOTER.upper()}\r\n{short}\n{twice}\n{accented}\n"),
