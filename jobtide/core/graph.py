@@ -34,7 +34,8 @@ def with_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
     Randomised contraction (Boegeholz, Brand and Todor, 2020): every node joins whichever of itself
     and its neighbours has the lowest hash, and the edges inside the merged nodes vanish. The graph
-    shrinks by a constant factor each time, so even a long chain takes few passes.
+    shrinks by a constant factor each time, so even a long chain takes few passes. Nodes with far
+    more neighbours go before the hash, so that a star takes just one.
     """
     merges = []
     for attempt in itertools.count():
@@ -60,11 +61,14 @@ def _pass_on(later: DataFrame, earlier: DataFrame) -> DataFrame:
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    def ticket(column: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(seed), column).alias("draw"), F.col(column).alias("name"))
-
-    winner = F.min(F.least(ticket("node"), ticket("neighbour")))
-    return both_ways(edges).groupBy("node").agg(winner["name"].alias("leader"))
+    arcs = both_ways(edges)
+    standing = -F.length(F.bin(F.count("*")))
+    ticket = F.struct(standing, F.xxhash64(F.lit(seed), "node"), "node").alias("ticket")
+    tickets = arcs.groupBy("node").agg(ticket)
+    shown = attach(arcs, tickets, ["node"]).select(
+        F.explode(F.array("node", "neighbour")).alias("node"), "ticket"
+    )
+    return shown.groupBy("node").agg(F.min("ticket")["node"].alias("leader"))
 
 
 def page_rank(
