@@ -1,9 +1,9 @@
 """An exact Jaccard self-join on word shingles, with adaptive prefixes (Wang, Li and Feng, 2012).
 
 Put every set in one order, rare shingles first. Two sets that share ``o`` shingles share at least
-``k`` among the first ``size - o + k`` of each. A longer prefix thus costs more index entries but
-asks for more matches, which leaves fewer pairs to verify. Each document picks its own ``k`` from
-the lengths of the lists that its prefix would meet.
+``k`` among the first ``size - o + k`` of each. Sets become candidates through their first match,
+in inverted lists. A longer prefix costs more to compare but asks for more matches, which leaves
+fewer texts to verify, and each document picks its own ``k`` from the lengths of its lists.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -18,8 +18,6 @@ from jobtide.llm.shingles import compare_texts, rarest_shingles
 
 WIDTH, PERCENT = 5, 80
 MAX_MATCHES = 4
-# What comparing one shingle of a candidate costs, relative to meeting one list entry.
-VERIFY_COST = 0.1
 ENTRIES_PER_TILE = 1024
 
 
@@ -86,16 +84,19 @@ class JaccardJoin:
         return attach(self.members, by_text, ["representative"]).drop("representative")
 
     def _adapt_prefixes(self) -> DataFrame:
-        """The documents that may have a link, each with the shared ``entries`` of its prefix.
+        """The documents that may have a link, each with the shared part of its ``prefix``.
 
-        ``matches`` is the number of entries it asks a partner to share. ``reach`` bounds its
-        overlap with any partner: shingles ahead of its first shared ones are in no partner.
+        ``matches`` is the number of shingles there that it asks a partner to share. ``openings``
+        are the lists in which a first match may lie, each with the ``reach`` that the overlap
+        cannot then exceed. Shingles that are held by the very same documents count as one list.
         """
         postings = self.prefixes.select(
             "doc_id", "size", F.posexplode("prefix").alias("position", "shingle")
         )
-        lists = postings.groupBy("shingle").agg((F.count("*") - 1).alias("others"))
-        entries = F.sort_array(F.collect_list(F.struct("position", "shingle", "others")))
+        lists = postings.groupBy("shingle").agg(
+            (F.count("*") - 1).alias("others"), F.bit_xor(F.xxhash64("doc_id")).alias("list")
+        )
+        entries = F.sort_array(F.collect_list(F.struct("position", "shingle", "others", "list")))
         shared = (
             attach(postings, lists.where(F.col("others") > 0).hint("shuffle_hash"), ["shingle"])
             .groupBy("doc_id", "size")
@@ -103,34 +104,41 @@ class JaccardJoin:
         )
         size = F.col("size")
         least_overlap = _ceil_ratio(size * self.percent, 100)
+        # The unshared shingles ahead of the first few shared ones are in no partner.
         last = F.least(F.lit(MAX_MATCHES), least_overlap).cast("int") - 1
         reach = size - F.get("entries", last)["position"] + last
-        hopeful = shared.withColumn("reach", reach).where(F.col("reach") >= least_overlap)
 
         def prefix(matches: Column | int) -> Column:
             return F.filter("entries", lambda each: each.position < size - least_overlap + matches)
 
         def plan(matches: int) -> Column:
-            cost = _prefix_cost(prefix(matches)["others"], matches, size)
+            cost = _prefix_cost(F.col("first.others"), prefix(matches)["others"], matches, size)
             return F.struct(cost.alias("cost"), F.lit(matches).alias("matches"))
 
+        def opening(list_id: Column) -> Column:
+            entry = F.element_at("first", F.array_position("lists", list_id).cast("int"))
+            within = F.least(reach, size - entry.position)
+            return F.struct(list_id.alias("list"), within.alias("reach"))
+
+        hopeful = computed_once(shared.where(reach >= least_overlap), first=prefix(1))
         cheapest = F.least(*map(plan, range(1, MAX_MATCHES + 1)))["matches"]
         company = total(F.transform("entries", lambda each: F.log1p(each.others)))
-        return computed_once(hopeful, matches=cheapest).select(
+        return computed_once(hopeful, matches=cheapest, lists=F.col("first.list")).select(
             "doc_id",
             "size",
-            "reach",
             "matches",
-            (company / (size - least_overlap + MAX_MATCHES)).cast("float").alias("centrality"),
-            prefix(F.col("matches")).alias("entries"),
+            prefix(F.col("matches"))["shingle"].alias("prefix"),
+            prefix(F.col("matches"))["position"].alias("positions"),
+            F.transform(F.array_distinct("lists"), opening).alias("openings"),
+            (company / (size - least_overlap + MAX_MATCHES)).alias("centrality"),
         )
 
     def _links_to_hubs(self) -> DataFrame:
         """The links between each document and the most central ones of the lists it is in."""
-        entries = _entries(self.index, "centrality")
+        entries = _openings(self.index, "centrality")
         hub = F.max(F.struct("centrality", "x"))["x"]
-        hubs = entries.groupBy("shingle").agg(hub.alias("y"))
-        return self._verify(attach(entries.drop("centrality"), hubs, ["shingle"]))
+        hubs = entries.groupBy("list").agg(hub.alias("y"))
+        return self._verify(attach(entries.drop("centrality"), hubs, ["list"]))
 
     def _links_across(self, index: DataFrame) -> DataFrame:
         """All links between documents of ``index`` that differ in ``component``.
@@ -138,56 +146,63 @@ class JaccardJoin:
         Only the entries outside a list's largest component probe it, and a long list is cut into
         tiles.
         """
-        entries = _entries(index, "component")
-        parts = entries.groupBy("shingle", "component").agg(
+        entries = _openings(index, "component")
+        parts = entries.groupBy("list", "component").agg(
             F.count("*").alias("count"), F.min("x.size").alias("smallest")
         )
-        mixed = parts.groupBy("shingle").agg(
+        mixed = parts.groupBy("list").agg(
             most_frequent(F.col("component"), F.col("count")).alias("largest"),
             F.ceil(F.sum("count") / ENTRIES_PER_TILE).alias("tiles"),
             F.min("smallest").alias("smallest"),
             F.count("*").alias("components"),
         )
         open_entries = materialize(
-            attach(entries, mixed.where(F.col("components") > 1), ["shingle"])
+            attach(entries, mixed.where(F.col("components") > 1), ["list"])
             .where(F.col("x.reach") >= self._needed(F.col("x.size"), F.col("smallest")))
             .withColumn("probes", F.col("component") != F.col("largest"))
-            .select("shingle", "x", "component", "tiles", "probes")
+            .select("list", "x", "component", "tiles", "probes")
         )
         every_tile = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("tile")
-        probing = open_entries.where("probes").select("shingle", every_tile, "x", "component")
+        probing = open_entries.where("probes").select("list", every_tile, "x", "component")
         probed = open_entries.select(
-            "shingle",
+            "list",
             F.pmod(F.xxhash64("x.doc_id"), "tiles").alias("tile"),
             F.col("x").alias("y"),
             F.col("component").alias("other"),
             "probes",
         )
         only_once = ~F.col("probes") | (F.col("x.doc_id") < F.col("y.doc_id"))
-        meetings = probing.join(probed, ["shingle", "tile"])
+        meetings = probing.join(probed, ["list", "tile"])
         return self._verify(meetings.where((F.col("component") != F.col("other")) & only_once))
 
-    def _verify(self, meetings: DataFrame) -> DataFrame:
-        """The links among ``meetings``, which pair the entries ``x`` and ``y`` of one shingle.
+    def _candidates(self, meetings: DataFrame) -> DataFrame:
+        """The pairs ``a`` < ``b`` that have met as ``x`` and ``y``, and whose prefixes agree.
 
-        Texts are compared only if a pair has the matches it asks for early enough in both sets,
-        and the shingles behind its last match could still make up the overlap it needs.
+        The matches that the pair asks for must come early enough in both sets, and the shingles
+        behind its last match must be able to make up the overlap that it needs.
         """
         x, y = F.col("x"), F.col("y")
         needed = self._needed(x["size"], y["size"])
-        matches = F.least(x.matches, y.matches, needed)
-        behind = F.least(x["size"] - x.position, y["size"] - y.position) - 1
+        within_reach = (x.doc_id != y.doc_id) & (needed <= F.least(x.reach, y.reach))
         ends = F.least(x.doc_id, y.doc_id).alias("a"), F.greatest(x.doc_id, y.doc_id).alias("b")
-        candidates = materialize(
-            meetings.where((x.doc_id != y.doc_id) & (needed <= F.least(x.reach, y.reach)))
-            .groupBy(*ends)
-            .agg(
-                (F.count_if(behind >= needed - matches) >= F.min(matches)).alias("match_enough"),
-                (F.count("*") + F.min(behind) >= F.min(needed)).alias("can_catch_up"),
-            )
-            .where(F.col("match_enough") & F.col("can_catch_up"))
-            .select("a", "b")
-        )
+        pairs = meetings.where(within_reach).select(*ends).distinct()
+        prefixes = self.index.select("doc_id", F.struct("size", "matches", "prefix", "positions"))
+        for end, side in (("a", "x"), ("b", "y")):
+            pairs = attach(pairs, prefixes.toDF(end, side), [end])
+
+        def leaves_room(matches: Column) -> Column:
+            shingle = F.get("common", matches.cast("int") - 1)
+            places = [F.array_position(side.prefix, shingle).cast("int") - 1 for side in (x, y)]
+            left = [side["size"] - F.get(side.positions, at) for side, at in zip((x, y), places)]
+            return matches + F.least(*left) > needed
+
+        matched = computed_once(pairs, common=F.array_intersect(x.prefix, y.prefix))
+        asked = F.least(x.matches, y.matches, needed)
+        return matched.where(leaves_room(asked) & leaves_room(F.size("common"))).select("a", "b")
+
+    def _verify(self, meetings: DataFrame) -> DataFrame:
+        """The links among ``meetings``, found by comparing the candidates' whole texts."""
+        candidates = materialize(self._candidates(meetings))
         pairs = candidates
         for end in ("a", "b"):
             texts = filter_by_ids(self.texts, candidates.select(F.col(end).alias("doc_id")), "semi")
@@ -217,19 +232,21 @@ def _equal_texts(texts: DataFrame) -> DataFrame:
     return materialize(members.select("doc_id", representative))
 
 
-def _prefix_cost(list_lengths: Column, matches: int, size: Column) -> Column:
-    """The cost of meeting these lists, and of verifying those who may be in ``matches`` of them."""
-    met = total(list_lengths)
-    candidates = met / matches
-    if matches > 1:
-        candidates = F.least(candidates, (met - F.array_max(list_lengths)) / (matches - 1))
-    return met + VERIFY_COST * size * candidates
+def _prefix_cost(first_lists: Column, lists: Column, matches: int, size: Column) -> Column:
+    """The shingles to compare: the prefix with each candidate, and the set with those who pass.
+
+    Both are estimated from the lengths of the lists. Whoever passes is in ``matches`` of them, of
+    which only one can be the longest.
+    """
+    candidates, met = total(first_lists), total(lists)
+    beside_longest = F.try_divide(met - F.array_max(lists), F.lit(matches - 1))
+    return candidates * F.size(lists) + F.least(candidates, met / matches, beside_longest) * size
 
 
-def _entries(index: DataFrame, carry: str) -> DataFrame:
-    """One row per document and ``shingle`` of its prefix, with what the filters need in ``x``."""
-    described = F.struct("doc_id", "size", "reach", "matches", "position").alias("x")
-    return index.select("*", F.inline("entries")).select("shingle", described, carry)
+def _openings(index: DataFrame, carry: str) -> DataFrame:
+    """One row per document, described by ``x``, and ``list`` that may hold its first match."""
+    described = F.struct("doc_id", "size", "reach").alias("x")
+    return index.select("*", F.inline("openings")).select("list", described, carry)
 
 
 def _ceil_ratio(numerator: Column, denominator: int) -> Column:
