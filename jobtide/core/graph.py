@@ -5,18 +5,17 @@ hubs are safe, and lineage is cut in the shared checkpoint folder as the iterati
 """
 
 import itertools
-import math
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobtide.core.keyed import attach
 from jobtide.core.scratch import materialize
+from jobtide.core.solver import conjugate_gradients
 
 DAMPING = 0.85
 RANK_TOLERANCE = 1e-7
-MAX_RANK_PASSES = 100
 LINKS_PER_LIST = 1024
 
 
@@ -78,8 +77,8 @@ def page_rank(
 
     The scores add up to 1, and their errors add up to at most ``tolerance``. For an undirected
     graph the PageRank equations are symmetric once each node is weighted by one over its total.
-    They are therefore solved by conjugate gradients (in the form of Chronopoulos and Gear, 1989),
-    which takes about 15 passes over the edges where power iteration takes up to 100.
+    They are therefore solved by conjugate gradients, which takes about 15 passes over the edges
+    where power iteration takes up to 100.
     """
     arcs = both_ways(materialize(edges), "weight")
     nodes = materialize(
@@ -95,41 +94,13 @@ def page_rank(
     guess = F.col("total") / total_weight
     residual = (1 - damping) * (1 / node_count - guess)
     start = nodes.select("key", "total", guess.alias("score"), residual.alias("residual"))
-    solved = _refine_scores(start, materialize(_link_lists(arcs, nodes)), damping, tolerance)
+    link_lists = materialize(_link_lists(arcs, nodes))
+    with_image = partial(_with_image, link_lists=link_lists, damping=damping)
+    error = F.sum(F.abs("residual")) / (1 - damping)
+    solved = conjugate_gradients(start, with_image, error, tolerance)
     return nodes.join(solved, "key").select("node", "neighbours", "score")
 
 
-def _refine_scores(
-    state: DataFrame, link_lists: DataFrame, damping: float, tolerance: float
-) -> DataFrame:
-    """Conjugate-gradient steps on ``score`` until its ``residual`` proves it close enough."""
-    total, residual, image = F.col("total"), F.col("residual"), F.col("image")
-    state = state.withColumns({"direction": F.lit(0.0), "direction_image": F.lit(0.0)})
-    last_norm, stride = math.inf, 1.0
-    for _ in range(MAX_RANK_PASSES):
-        state = materialize(_with_image(state, link_lists, damping))
-        error, norm, curvature = state.agg(
-            F.sum(F.abs(residual)) / (1 - damping),
-            F.sum(residual * residual / total),
-            F.sum(residual * image / total),
-        ).first()
-        if error <= tolerance:
-            return state
-        momentum = norm / last_norm
-        last_norm, stride = norm, norm / (curvature - momentum * norm / stride)
-        direction = residual + momentum * F.col("direction")
-        direction_image = image + momentum * F.col("direction_image")
-        state = state.select(
-            "key",
-            total,
-            (F.col("score") + stride * direction).alias("score"),
-            (residual - stride * direction_image).alias("residual"),
-            direction.alias("direction"),
-            direction_image.alias("direction_image"),
-        )
-    raise ArithmeticError(f"PageRank is still off by up to {error}, more than {tolerance}")
-
-
 def _with_image(state: DataFrame, link_lists: DataFrame, damping: float) -> DataFrame:
     """Add ``image``: each node's ``residual`` less the damped residual that flows into it."""
     inflow = (
