@@ -18,7 +18,7 @@ def hadamard(rows: np.ndarray) -> np.ndarray:
 class CrossPolytopeHash:
     """``tables`` independent ways to deal directions into ``2 ** bits`` buckets.
 
-    One hash rotates a vector by three rounds of random signs and a Hadamard transform, and takes
+    One hash rotates a vector by random signs and a Hadamard transform, three times over, and takes
     the nearest signed axis. A bucket strings together as many hashes as ``bits`` needs, the last
     on only some of the axes. Buckets are numbered through all tables.
     """
