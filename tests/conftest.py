@@ -13,6 +13,7 @@ def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
+        "spark.driver.memory": "3g",
         # A zone with a half-hour offset and daylight saving time exposes any reliance on UTC.
         "spark.sql.session.timeZone": "America/St_Johns",
     }
