@@ -2,8 +2,9 @@
 
 The operators share these rules. They read only the columns they name, so other columns cannot
 clash with their results. A row without an id takes no part. Rows that share an id are one
-document, for which the greatest text stands. A null text is an empty one, and an empty table gives
-an empty result.
+document, for which the greatest text stands. A null text is an empty one, a text of any length is
+read whole, and an empty table gives an empty result. Ties are broken by id, so no result depends
+on the order or the partitioning of the input.
 """
 
 import sys
