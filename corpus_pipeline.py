@@ -1,8 +1,9 @@
 """From raw documents to packed training sequences, in five stages.
 
-Every stage takes all that the one before it kept. All but the last return documents with the
-columns they were given. Rows without a ``doc_id`` go, a repeated id comes out once, a null text is
-treated as an empty one, and an empty table passes through as an empty table.
+Every stage takes all that the one before it kept, and reads texts of any length whole. All but the
+last return documents with the columns they were given, whatever their names. Rows without a
+``doc_id`` go, a repeated id comes out once with its greatest text, a null text is treated as an
+empty one, and an empty table passes through as an empty table.
 """
 
 from pyspark.sql import DataFrame, SparkSession
