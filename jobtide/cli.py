@@ -65,7 +65,8 @@ def build_parser(modules: Sequence[ModuleType] = JOB_MODULES) -> argparse.Argume
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in jobs(modules).items():
         purpose = inspect.getdoc(job)
-        command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
+        summary = purpose.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(name, help=summary, description=purpose)
         command.add_argument("data_dir", help="folder of the input tables")
         for option, default in _options(job).items():
             _add_option(command, option, default)
