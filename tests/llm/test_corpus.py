@@ -3,6 +3,7 @@ import inspect
 import pytest
 from pyspark.sql import functions as F
 
+from jobtide.cli import build_parser
 from jobtide.llm import corpus as steps
 from jobtide.llm import queries
 from tests.llm.support import plan_of
@@ -19,6 +20,11 @@ def test_empty_tables_give_empty_results(spark, corpus, job):
     assert job(spark, corpus()).collect() == []
 
 
+def test_the_command_line_lists_every_job():
+    text = build_parser([queries]).format_help()
+    assert all(job.__name__ in text for job in JOBS)
+
+
 def test_offsets_are_running_sums_even_when_one_key_is_hot(spark):
     rows = spark.range(1000).select("id", (F.col("id") < 900).alias("hot"))
     found = steps.with_offsets(rows, ["hot", "id"], before=F.col("id"), nth=F.lit(1))
