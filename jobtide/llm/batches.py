@@ -7,9 +7,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark.sql import DataFrame
 
 # Working arrays are some tens of times the size of the text they are made from.
 SLICE_BYTES = 2 << 20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 class Ragged(NamedTuple):
@@ -47,6 +49,26 @@ def bytes_of(strings: pa.Array) -> Ragged:
     return Ragged(values, offsets - offsets[0])
 
 
+def map_texts(
+    rows: DataFrame,
+    function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+    schema: str,
+) -> DataFrame:
+    """``mapInArrow`` for rows that hold whole texts.
+
+    By default a batch grows to 64 MB, and is held several times over outside the heap. So unless
+    the session has a limit of its own, it is given that of one slice.
+    """
+    if rows.sparkSession.conf.get(BATCH_BYTES_SETTING, None) is None:
+        rows.sparkSession.conf.set(BATCH_BYTES_SETTING, SLICE_BYTES)
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from function(batches)
+        pa.default_memory_pool().release_unused()
+
+    return rows.mapInArrow(task, schema)
+
+
 def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, pa.Array]]:
     """The ids and texts of two-column batches, in slices of whole texts of about equal size."""
     for batch in batches:

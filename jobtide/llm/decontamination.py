@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from jobtide.core.keyed import attach
 from jobtide.core.parallel import spread
 from jobtide.core.scratch import materialize
-from jobtide.llm.batches import combine, text_slices, word_hashes
+from jobtide.llm.batches import combine, map_texts, text_slices, word_hashes
 from jobtide.llm.corpus import computed_once, filter_by_ids, one_per_id, texts_of
 
 SEEDS = "owner long, n_words long, position long, seed long, context array<long>"
@@ -151,7 +151,7 @@ def _seeds(
                     }
                 )
 
-    return texts.mapInArrow(scan, SEEDS)
+    return map_texts(texts, scan, SEEDS)
 
 
 def _seed_filter(seeds: DataFrame) -> Callable[[np.ndarray], np.ndarray]:

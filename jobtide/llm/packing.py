@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from jobtide.core.parallel import spread
 from jobtide.core.scratch import materialize
-from jobtide.llm.batches import Ragged, offsets_of, text_slices
+from jobtide.llm.batches import Ragged, map_texts, offsets_of, text_slices
 from jobtide.llm.corpus import texts_of, with_offsets
 from jobtide.llm.tokens import TOKEN, Encoder
 
@@ -64,7 +64,7 @@ def cut_into_pieces(
                 }
             )
 
-    return spread(texts_of(docs)).mapInArrow(cut, PIECES)
+    return map_texts(spread(texts_of(docs)), cut, PIECES)
 
 
 def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_LENGTH) -> DataFrame:

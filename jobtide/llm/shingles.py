@@ -11,7 +11,15 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from jobtide.llm.batches import Ragged, combine, even_slices, offsets_of, text_slices, word_hashes
+from jobtide.llm.batches import (
+    Ragged,
+    combine,
+    even_slices,
+    map_texts,
+    offsets_of,
+    text_slices,
+    word_hashes,
+)
 
 # Shingles are counted in a sketch of fixed size. Any order that all tasks share gives the same
 # links; a sharper one only leaves fewer candidates.
@@ -50,7 +58,7 @@ def rarest_shingles(texts: DataFrame, width: int, how_many: Callable[[int], int]
             prefix = pa.ListArray.from_arrays(edges, np.concatenate(chosen).view(np.int64))
             yield pa.record_batch({"doc_id": doc_ids, "size": sets.lengths(), "prefix": prefix})
 
-    return texts.mapInArrow(prefixes, "doc_id long, size long, prefix array<long>")
+    return map_texts(texts, prefixes, "doc_id long, size long, prefix array<long>")
 
 
 def compare_texts(pairs: DataFrame, width: int) -> DataFrame:
@@ -67,7 +75,7 @@ def compare_texts(pairs: DataFrame, width: int) -> DataFrame:
                     {"a": part["a"], "b": part["b"], "intersection": shared, "union": union}
                 )
 
-    return pairs.mapInArrow(compare, "a long, b long, intersection long, union long")
+    return map_texts(pairs, compare, "a long, b long, intersection long, union long")
 
 
 def _count_shared(left: np.ndarray, right: np.ndarray) -> int:
@@ -91,7 +99,7 @@ def _frequencies(texts: DataFrame, width: int) -> np.ndarray:
         yield _pack_stripes(sums)
 
     schema = "stripe int, counts binary"
-    summed = texts.mapInArrow(count, schema).repartition("stripe").mapInArrow(add_up, schema)
+    summed = map_texts(texts, count, schema).repartition("stripe").mapInArrow(add_up, schema)
     sketch = np.zeros(1 << SKETCH_BITS, np.int64)
     for number, counts in _unpack_stripes(summed.toArrow().to_batches()):
         sketch.reshape(SKETCH_STRIPES, -1)[number] = counts

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobtide.core.keyed import attach
-from jobtide.llm.batches import Ragged, even_slices, offsets_of, text_slices
+from jobtide.llm.batches import Ragged, even_slices, map_texts, offsets_of, text_slices
 from jobtide.llm.corpus import texts_of, with_offsets
 from jobtide.llm.tokens import Encoder
 from jobtide.llm.wavelet import WaveletMatrix
@@ -62,7 +62,7 @@ def write_token_store(
             yield _shard_row(waiting)
 
     ordered = texts_of(docs).repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    writer = ordered.mapInArrow(build, SHARD_FILE).write.option("maxRecordsPerFile", 1)
+    writer = map_texts(ordered, build, SHARD_FILE).write.option("maxRecordsPerFile", 1)
     writer.option("parquet.enable.dictionary", False).parquet(path, compression="zstd")
     return TokenStore(docs.sparkSession, path)
 

@@ -12,7 +12,7 @@ from jobtide.llm.batches import Ragged, bytes_of, even_slices
 
 TOKEN = np.dtype("<u4")
 MAX_VOCABULARY_BYTES = 64 << 20
-CACHE_BYTES, CACHE_ENTRY_BYTES = 128 << 20, 120
+CACHE_BYTES, CACHE_ENTRY_BYTES = 80 << 20, 120
 ENCODE_CHARACTERS = 20_000
 
 # First bytes in UTF-8 of white space and controls; a space before one of them starts no word.
@@ -74,7 +74,10 @@ class Encoder:
         """The ids of each of the distinct ``words``, as bytes."""
         state = self.per_worker.value
         if state.cache_bytes > CACHE_BYTES:
-            state.cache, state.cache_bytes = {}, 0
+            # Frequent words came early, so the half that was learned last is the one to forget.
+            while state.cache_bytes > CACHE_BYTES // 2:
+                word, ids = state.cache.popitem()
+                state.cache_bytes -= len(word) + len(ids) + CACHE_ENTRY_BYTES
         found = np.fromiter(map(state.cache.get, words), object, len(words))
         missing = np.flatnonzero(np.equal(found, None))
         sizes = np.fromiter(map(len, words[missing]), np.int64, len(missing))
