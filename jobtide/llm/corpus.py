@@ -48,6 +48,17 @@ def filter_by_ids(rows: DataFrame, ids: DataFrame, how: str) -> DataFrame:
     return rows.join(F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids, "doc_id", how)
 
 
+def sample_by_id(rows: DataFrame, size: int, key: str = "doc_id") -> DataFrame:
+    """The ``size`` rows whose keys hash lowest, as a sample to fit a model on.
+
+    With a bare limit, every task would send ``size`` rows to one. So the hashes that are far too
+    high to make it are left out first.
+    """
+    share = min((2 * size + 100) / max(rows.count(), 1), 1)
+    draw = F.xxhash64(key)
+    return rows.where(draw / 2.0**64 + 0.5 <= share).orderBy(draw).limit(size)
+
+
 def digest(text: Column) -> Column:
     """128 bits that stand for a text wherever only equality matters."""
     return F.unhex(F.substring(F.sha2(text, 256), 1, 32))

@@ -15,7 +15,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobtide.llm.corpus import computed_once, constant, lookup, texts_of, total
+from jobtide.llm.corpus import computed_once, constant, lookup, sample_by_id, texts_of, total
 from jobtide.llm.licence_texts import DISTRACTORS, FRAMES, TEMPLATES
 from jobtide.llm.logistic import fit_logistic, log_softmax
 
@@ -69,7 +69,7 @@ class LicenceClassifier:
         Those that resemble no template show what ordinary text looks like. A quarter of the
         examples is held out to calibrate the temperature and the odds of the unknown class.
         """
-        some_docs = texts_of(docs).orderBy(F.xxhash64("doc_id")).limit(background_size)
+        some_docs = sample_by_id(texts_of(docs), background_size)
         drawn = _paragraphs(some_docs).orderBy(F.xxhash64("doc_id", "paragraph"))
         sample = [set(row.grams) for row in drawn.limit(background_size).collect()]
         examples = _examples([grams for grams in sample if not _resembles_template(grams)])

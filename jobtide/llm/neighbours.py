@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from jobtide.core.keyed import attach, top_per_group
 from jobtide.core.scratch import materialize
-from jobtide.llm.corpus import one_per_id
+from jobtide.llm.corpus import one_per_id, sample_by_id
 from jobtide.llm.polytope import CrossPolytopeHash
 
 TABLES, BUCKET_ROWS, TILE_ROWS = 4, 512, 1024
@@ -64,7 +64,7 @@ class PolytopeIndex:
     def _fit_probes(self, queries: DataFrame, recall: float, sample: int) -> int:
         """Measure recall against one exact scan for a sample, and add probes until it suffices."""
         k, dimension = self.k, self.dimension
-        chosen = queries.orderBy(F.xxhash64("id")).limit(sample).toArrow().sort_by("id")
+        chosen = sample_by_id(queries, sample, "id").toArrow().sort_by("id")
 
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:

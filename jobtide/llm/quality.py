@@ -17,7 +17,15 @@ from pyspark.sql import functions as F
 from jobtide.core.keyed import attach
 from jobtide.core.parallel import spread
 from jobtide.core.scratch import materialize
-from jobtide.llm.corpus import computed_once, filter_by_ids, lookup, one_per_id, texts_of, total
+from jobtide.llm.corpus import (
+    computed_once,
+    filter_by_ids,
+    lookup,
+    one_per_id,
+    sample_by_id,
+    texts_of,
+    total,
+)
 from jobtide.llm.logistic import fit_binary, sigmoid
 
 SAMPLE_SIZE = 20_000
@@ -53,7 +61,7 @@ class TextClassifier:
         averages = [F.avg(label).alias(label) for label in ("quality", "toxic")]
         judged = labels.groupBy("doc_id").agg(*averages)
         judged = judged.join(texts.select("doc_id"), "doc_id", "semi")
-        chosen = judged.orderBy(F.xxhash64("doc_id")).limit(sample_size)
+        chosen = sample_by_id(judged, sample_size)
         examples = materialize(_described(texts.join(F.broadcast(chosen), "doc_id")))
 
         is_cue = lookup(dict.fromkeys(_cue_words(examples), True), "boolean")

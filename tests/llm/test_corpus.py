@@ -33,6 +33,13 @@ def test_offsets_are_running_sums_even_when_one_key_is_hot(spark):
     assert sorted(map(tuple, found.select("nth", "id", "before").collect())) == expected
 
 
+@pytest.mark.parametrize("count", [0, 7, 50_000])
+def test_a_sample_is_the_rows_that_hash_lowest(spark, count):
+    rows = spark.range(count).toDF("doc_id")
+    lowest = rows.orderBy(F.xxhash64("doc_id")).head(20)
+    assert steps.sample_by_id(rows, 20).collect() == lowest
+
+
 def test_too_many_ids_are_not_broadcast(spark, configure, monkeypatch):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     monkeypatch.setattr(steps, "MAX_BROADCAST_IDS", 5)
