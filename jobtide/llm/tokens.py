@@ -5,6 +5,7 @@ from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
@@ -12,8 +13,9 @@ from jobtide.llm.batches import Ragged, bytes_of, even_slices
 
 TOKEN = np.dtype("<u4")
 MAX_VOCABULARY_BYTES = 64 << 20
-CACHE_BYTES, CACHE_ENTRY_BYTES = 80 << 20, 120
-ENCODE_CHARACTERS = 20_000
+CACHE_BYTES, CACHE_CHUNKS = 32 << 20, 256
+CACHE = pa.schema({"word": pa.large_string(), "ids": pa.binary()})
+ENCODE_BYTES = 20_000
 
 # First bytes in UTF-8 of white space and controls; a space before one of them starts no word.
 BLANK_LEADS = [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3, 0xEF]
@@ -40,7 +42,7 @@ class Encoder:
         tokenizer = Tokenizer.from_file(vocabulary)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        state = SimpleNamespace(tokenizer=tokenizer, cache={}, cache_bytes=0)
+        state = SimpleNamespace(tokenizer=tokenizer, cache=CACHE.empty_table())
         self.per_worker = spark.sparkContext.broadcast(state)
         self.end_id = end_id
         self.by_words = True
@@ -53,8 +55,7 @@ class Encoder:
         cuts = self._cuts(raw)
         buffers = [None, pa.py_buffer(cuts), pa.py_buffer(raw.values)]
         words = pa.Array.from_buffers(pa.large_string(), len(cuts) - 1, buffers).dictionary_encode()
-        known = self._look_up(words.dictionary.to_numpy(zero_copy_only=False))
-        encoded = bytes_of(known.take(words.indices))
+        encoded = bytes_of(self._look_up(words.dictionary).take(words.indices))
         offsets = encoded.offsets[np.searchsorted(cuts, raw.offsets)] // TOKEN.itemsize
         ids = np.insert(encoded.values.view(TOKEN), offsets[1:], self.end_id)
         return Ragged(ids, offsets + np.arange(len(offsets)))
@@ -70,27 +71,36 @@ class Encoder:
         is_cut[raw.offsets] = True
         return np.flatnonzero(is_cut)
 
-    def _look_up(self, words: np.ndarray) -> pa.Array:
-        """The ids of each of the distinct ``words``, as bytes."""
-        state = self.per_worker.value
-        if state.cache_bytes > CACHE_BYTES:
-            # Frequent words came early, so the half that was learned last is the one to forget.
-            while state.cache_bytes > CACHE_BYTES // 2:
-                word, ids = state.cache.popitem()
-                state.cache_bytes -= len(word) + len(ids) + CACHE_ENTRY_BYTES
-        found = np.fromiter(map(state.cache.get, words), object, len(words))
-        missing = np.flatnonzero(np.equal(found, None))
-        sizes = np.fromiter(map(len, words[missing]), np.int64, len(missing))
-        for part in even_slices(sizes, ENCODE_CHARACTERS):
-            found[missing[part]] = self._learn(words[missing[part]].tolist())
-        return pa.array(found, pa.large_binary())
-
-    def _learn(self, words: list[str]) -> np.ndarray:
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """The ids of each of the distinct ``words``, as bytes.
+
+        The cache is an Arrow table, which takes a quarter of the memory of a ``dict``.
+        """
         state = self.per_worker.value
-        encoding = state.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, TOKEN).tobytes()
-        edges = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1)) * TOKEN.itemsize
-        pieces = [ids[start:end] for start, end in zip(edges.tolist(), edges[1:].tolist())]
-        state.cache.update(zip(words, pieces))
-        state.cache_bytes += len(ids) + sum(map(len, words)) + CACHE_ENTRY_BYTES * len(words)
-        return np.array(pieces, object)
+        places = pc.index_in(state.cache["word"], words)
+        known = places.drop_null().to_numpy()
+        missing = np.delete(np.arange(len(words)), known)
+        learned = self._learn(words.take(missing))
+        found = pa.concat_tables([state.cache.filter(places.is_valid()), learned])["ids"]
+        state.cache = _trimmed(pa.concat_tables([state.cache, learned]))
+        order = np.argsort(np.concatenate([known, missing]))
+        return found.cast(pa.large_binary()).combine_chunks().take(order)
+
+    def _learn(self, words: pa.Array) -> pa.Table:
+        """Each ``word`` with the ``ids`` that the tokenizer gives it."""
+        tokenizer, batches = self.per_worker.value.tokenizer, []
+        for part in map(words.__getitem__, even_slices(bytes_of(words).lengths(), ENCODE_BYTES)):
+            encoding = tokenizer.encode(
+                part.to_pylist(), is_pretokenized=True, add_special_tokens=False
+            )
+            edges = np.searchsorted(encoding.word_ids, np.arange(len(part) + 1))
+            ids = Ragged(np.array(encoding.ids, TOKEN), edges).as_binary()
+            batches.append(pa.record_batch([part, ids], schema=CACHE))
+        return pa.Table.from_batches(batches, CACHE).combine_chunks()
+
+
+def _trimmed(cache: pa.Table) -> pa.Table:
+    """Frequent words came early, so a full cache forgets the half that it learned last."""
+    while cache.nbytes > CACHE_BYTES:
+        cache = cache.take(np.arange(len(cache) // 2))
+    return cache.combine_chunks() if cache["word"].num_chunks > CACHE_CHUNKS else cache
