@@ -2,7 +2,8 @@
 
 With ``landing_dir``, a job works off the files that have landed in ``<landing_dir>/<table>`` since
 its last run on the same ``out_dir``. Without it, the job is backfilled from the saved input table,
-which is fed to it in several deliveries with a stop and restart after each.
+which is copied to it in several deliveries with a stop and restart after each. To backfill a large
+table without that copy, name ``data_dir`` as the ``landing_dir`` too.
 """
 
 from datetime import date

@@ -66,11 +66,16 @@ def stream_input(
 ) -> DataFrame:
     """Stream the Parquet files that land anywhere below ``<landing_dir>/<table>``.
 
-    A backlog is worked off in batches of about ``batch_bytes``.
+    If there is no such folder, the saved table ``<landing_dir>/<table>.parquet`` is streamed where
+    it lies. A backlog is worked off in batches of about ``batch_bytes``, and a file is read once.
     """
+    path = f"{landing_dir}/{table}"
+    if not files.exists(spark, path) and files.exists(spark, f"{path}.parquet"):
+        # A stream takes a single file only if a pattern names it.
+        path += ".{parquet}"
     return (
         spark.readStream.schema(INPUT_TABLES[table])
         .option("recursiveFileLookup", True)
         .option("maxBytesPerTrigger", batch_bytes)
-        .parquet(f"{landing_dir}/{table}")
+        .parquet(path)
     )

@@ -4,6 +4,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 
 from jobtide.operators.statistics import SKILL
 from jobtide.plans import sql, statistics, streams
@@ -127,6 +128,32 @@ def test_a_backfilled_job_carries_on_from_a_live_folder(spark, tables, tmp_path,
     assert rows(loaded, "id", "seq") == [(1, 1), (2, 3), (4, 4)]
 
 
+def test_a_saved_folder_is_streamed_where_it_lies(spark, tmp_path):
+    data_dir, out_dir = str(tmp_path / "data"), str(tmp_path / "out")
+    for seq in (1, 2):
+        (Path(data_dir) / "raw_details.parquet").mkdir(parents=True, exist_ok=True)
+        part = arrow_table("raw_details", [detail(seq, vacancy(seq)), detail(9 - seq, vacancy(9))])
+        pq.write_table(part, f"{data_dir}/raw_details.parquet/{seq}.parquet")
+        loaded = streams.load_incrementally(spark, data_dir, out_dir=out_dir, landing_dir=data_dir)
+    assert rows(loaded, "id", "seq") == [(1, 1), (2, 2), (9, 8)]
+    assert not list(Path(out_dir).glob("streams/*/replay"))
+
+
+def test_a_saved_file_is_streamed_where_it_lies_and_a_live_folder_follows(
+    spark, tables, tmp_path, out_dir
+):
+    data_dir = tables(raw_details=[detail(seq, vacancy(seq)) for seq in (1, 2)])
+    land(tmp_path, "raw_details", [detail(3, vacancy(2))])
+    for landing in (data_dir, str(tmp_path)):
+        loaded = streams.load_incrementally(spark, data_dir, out_dir=out_dir, landing_dir=landing)
+    assert rows(loaded, "id", "seq") == [(1, 1), (2, 3)]
+
+
+def test_a_missing_landing_folder_is_an_error(spark, empty_dir, tmp_path):
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        streams.load_incrementally(spark, empty_dir, landing_dir=str(tmp_path / "nowhere"))
+
+
 @pytest.mark.parametrize("job", [streams.load_incrementally, streams.stream_upsert_vacancies])
 def test_reports_read_the_table_of_a_stream_between_batches(spark, empty_dir, tmp_path, job):
     out_dir = str(tmp_path / "out")
