@@ -41,6 +41,17 @@ def test_encoding_by_words_equals_encoding_the_whole(spark, vocabulary, monkeypa
     agrees()
 
 
+def test_the_word_cache_stays_within_its_bounds(spark, monkeypatch):
+    monkeypatch.setattr(tokens, "CACHE_BYTES", 5000)
+    monkeypatch.setattr(tokens, "CACHE_CHUNKS", 3)
+    encoder = Encoder(spark, vocabulary_path(STORE_VOCABULARY), end_id=0)
+    texts = dict(enumerate([*(prose(n, 10) for n in range(60)), "x" * 70_000, "", prose(0, 10)]))
+    for doc_id, expected in plain_ids(texts, STORE_VOCABULARY, 0).items():
+        assert encode(encoder, [texts[doc_id]]) == [expected]
+        cache = encoder.per_worker.value.cache
+        assert cache.nbytes <= 5000 and cache["word"].num_chunks <= 3
+
+
 def test_a_tokenizer_that_looks_across_words_gets_whole_texts(spark, tmp_path):
     tokenizer = Tokenizer.from_file(vocabulary_path(STORE_VOCABULARY))
     tokenizer.normalizer = normalizers.Prepend("_")
