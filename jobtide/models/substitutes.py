@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from jobtide.core.graph import both_ways
 from jobtide.core.keyed import attach, top_per_group
-from jobtide.core.minhash import likely_similar
+from jobtide.core.prefix_join import possibly_similar
 from jobtide.core.scratch import materialize
 from jobtide.functions.text import folded, words
 from jobtide.operators.skills import folded_shares
@@ -26,8 +26,6 @@ MIN_CONTEXT_LIFT = 2
 MIN_CONTEXT_POSTINGS = 3
 
 MIN_SIMILARITY = 0.3
-# Context sets of equal size meet in 87% of cases at that cosine, and in 99.9% at 0.5.
-BANDS, BAND_HASHES = 64, 2
 
 # Substitutes are listed together at most this often, compared with what their setting predicts.
 MAX_TOGETHER_RATIO = 0.5
@@ -122,8 +120,8 @@ def _similar_skills(contexts: DataFrame) -> DataFrame:
     """Skills ``a`` < ``b`` with their ``similarity`` and the postings ``expected`` to list both."""
     presences = F.map_from_entries(F.collect_list(F.struct("context", "presence")))
     settings = materialize(contexts.groupBy("skill").agg(presences.alias("presences")))
-    sets = settings.select("skill", F.map_keys("presences"), "skill")
-    pairs = likely_similar(sets.toDF("key", "members", "owner"), BANDS, BAND_HASHES)
+    sets = settings.select("skill", F.map_keys("presences"))
+    pairs = possibly_similar(sets.toDF("key", "members"), MIN_SIMILARITY)
     for end in ("a", "b"):
         pairs = attach(pairs, settings.toDF(end, f"presence_{end}"), [end])
     shared = F.array_intersect(F.map_keys("presence_a"), F.map_keys("presence_b"))

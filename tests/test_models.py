@@ -4,12 +4,13 @@ import math
 import random
 from collections import Counter, defaultdict
 from datetime import date, timedelta
-from itertools import product
+from itertools import combinations, permutations, product
 from statistics import median
 
 import numpy as np
 import pytest
 
+from jobtide.core.prefix_join import possibly_similar
 from jobtide.models.suggestions import EVIDENCE_UNIT, SMOOTHING_ROWS
 from jobtide.plans import learning
 from jobtide.plans.learning import CUTOFF
@@ -249,6 +250,47 @@ def test_skills_too_rare_to_be_expected_together_are_no_substitutes(spark, table
     assert rows(learning.substitute_skills(spark, data_dir)) == []
 
 
+def test_no_substitute_is_lost_where_hundreds_of_skills_share_a_setting(spark, tables):
+    rng = random.Random(7)
+    tasks = [f"task{each}" for each in range(8)]
+    mentions = {f"Skill {each}": 1500 if each < 3 else 30 for each in range(200)}
+    settings = {skill: {"trade", *rng.sample(tasks, rng.randrange(6))} for skill in mentions}
+    listed = [skill for skill, count in mentions.items() for _ in range(count)]
+    openings = [vacancy(n, [each], name=" ".join(settings[each])) for n, each in enumerate(listed)]
+    openings += [vacancy(-1 - n, ["Other"]) for n in range(2 * len(listed))]
+
+    with_word = Counter(word for skill in listed for word in settings[skill])
+    wanted = {}
+    for one, other in permutations(sorted(mentions), 2):
+        shared = settings[one] & settings[other]
+        # A skill is also one of its own contexts.
+        similarity = len(shared) / math.sqrt((len(settings[one]) + 1) * (len(settings[other]) + 1))
+        expected = mentions[one] * mentions[other] / min(with_word[word] for word in shared)
+        if similarity >= 0.3 and math.exp(-expected) <= 0.01:
+            wanted[one, other] = similarity, expected
+
+    result = learning.substitute_skills(spark, tables(vacancies=openings), top=len(mentions))
+    found = rows(result, "skill", "substitute", "similarity", "expected")
+    assert len(wanted) > 500 and [row[:2] for row in found] == list(wanted)
+    assert np.allclose([row[2:] for row in found], list(wanted.values()))
+
+
+def test_the_prefix_filter_keeps_every_similar_pair_once(spark):
+    rng = random.Random(11)
+    sets = [{0, *rng.sample(range(150), rng.randrange(50))} for _ in range(200)]
+    # Equal sets beyond one tile, and a cosine of exactly 0.3 through the commonest members only.
+    sets += [{0, 1, 2}] * 100 + [set(range(200, 300)), set(range(200, 209))]
+    similar = {
+        (a, b)
+        for (a, one), (b, other) in combinations(enumerate(sets), 2)
+        if len(one & other) / math.sqrt(len(one) * len(other)) >= 0.3
+    }
+    table = spark.createDataFrame(enumerate(map(list, sets)), "key long, members array<long>")
+    found = rows(possibly_similar(table, 0.3))
+    assert (300, 301) in similar and similar <= set(found)
+    assert len(found) == len(set(found)) < math.comb(len(sets), 2) / 2
+
+
 def test_suggestions_are_the_best_by_all_the_evidence(spark, tables):
     rng = random.Random(3)
     titles = [rng.sample([f"word{each}" for each in range(12)], 4) for _ in range(700)]
