@@ -2,11 +2,12 @@
 
 A seed is the hash of the words under the 1s of a mask, so a word that was replaced under a 0 does
 not hide a match. The seeds of documents are joined with those of the benchmark, and the words
-around each hit are then compared one by one.
+around each hit are then compared one by one. An item shorter than every mask has a single seed, the
+hash of all its words.
 """
 
 import itertools
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -54,10 +55,15 @@ class SeedScheme:
             if not any(seed.isdisjoint(changed) for seed in seeds):
                 raise ValueError(f"the masks miss a window with substitutions at {changed}")
 
+    @property
+    def shortest(self) -> int:
+        """How many words the shortest mask spans."""
+        return min(map(len, self.masks))
+
     @property
     def margin(self) -> int:
         """How many words before a seed a window that holds it may begin."""
-        return self.window - min(map(len, self.masks))
+        return self.window - self.shortest
 
 
 def find_overlaps(
@@ -68,14 +74,17 @@ def find_overlaps(
     It has ``doc_id``, ``item_id``, the word positions ``doc_start`` and ``item_start``, and the
     ``n_words`` from the first verified word to the last. Words lie between white space and are
     compared by their letters and digits, in lower case. Places beyond the end of a text count as
-    substitutions. An item too short even for that must occur whole, and one shorter than every
-    mask matches nothing, like a null or empty text. Documents without an id are left out, and a
-    repeated id counts once. Every distinct benchmark row counts, even without an id.
+    substitutions. An item too short even for that must occur whole, and one without words matches
+    nothing. Documents without an id are left out, and a repeated id counts once. Every distinct
+    benchmark row counts, even without an id.
     """
     items = benchmark.select(F.xxhash64("text").alias("item"), "text", "item_id")
     items = items.where(F.col("text").isNotNull()).distinct()
-    tests = materialize(_seeds(items.select("item", "text").distinct(), scheme))
-    training = _seeds(spread(texts_of(docs)), scheme, _seed_filter(tests))
+    item_texts = items.select("item", "text").distinct()
+    tests = materialize(_seeds(item_texts, scheme, range(1, scheme.shortest)))
+    short = tests.select("n_words").where(F.col("n_words") < scheme.shortest).distinct()
+    short_spans = [span for (span,) in short.collect()]
+    training = _seeds(spread(texts_of(docs)), scheme, short_spans, _seed_filter(tests))
     tests = tests.toDF("item", "item_words", "item_position", "seed", "item_context")
 
     def agrees(place: Column) -> Column:
@@ -120,19 +129,32 @@ def drop_contaminated(
 
 
 def _seeds(
-    texts: DataFrame, scheme: SeedScheme, wanted: Callable[[np.ndarray], np.ndarray] | None = None
+    texts: DataFrame,
+    scheme: SeedScheme,
+    short_spans: Iterable[int],
+    wanted: Callable[[np.ndarray], np.ndarray] | None = None,
 ) -> DataFrame:
-    """The seeds of each text, or only the ``wanted`` ones, with the words around them."""
+    """The seeds of each text, or only the ``wanted`` ones, with the words around them.
+
+    A run of words as long as one of ``short_spans`` is a seed if it is wanted or, without
+    ``wanted``, if it is the whole text.
+    """
     around = np.arange(-scheme.margin, scheme.window)
-    masks = [(len(mask), _cared_for(mask)) for mask in scheme.masks]
+    masks = [(number, len(mask), _cared_for(mask)) for number, mask in enumerate(scheme.masks)]
+    masks += [(len(scheme.masks) + span, span, list(range(span))) for span in short_spans]
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, strings in text_slices(batches):
             words = word_hashes(strings, _letters_and_digits)
-            padded = np.pad(words.values, (0, max(masks)[0]))
-            for number, (span, places) in enumerate(masks):
+            padded = np.pad(words.values, (0, max(map(len, scheme.masks))))
+            for number, span, places in masks:
                 seeds = combine((padded[place:][: len(words.values)] for place in places), number)
-                at = wanted(seeds) if wanted else np.arange(len(seeds))
+                if wanted:
+                    at = wanted(seeds)
+                elif span < scheme.shortest:
+                    at = words.offsets[:-1][words.lengths() == span]
+                else:
+                    at = np.arange(len(seeds))
                 row = np.searchsorted(words.offsets, at, side="right") - 1
                 fits = at + span <= words.offsets[row + 1]
                 at, row = at[fits], row[fits]

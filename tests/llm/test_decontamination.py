@@ -5,7 +5,7 @@ import pytest
 
 from jobtide.llm import queries
 from jobtide.llm.corpus import read_table
-from jobtide.llm.decontamination import SeedScheme, find_overlaps
+from jobtide.llm.decontamination import SeedScheme, drop_contaminated, find_overlaps
 from tests.llm.support import by_id, odd_rows, prose, standing, stored, word
 
 
@@ -54,6 +54,27 @@ def test_any_two_substitutions_are_tolerated_and_no_three(spark, corpus):
     assert [row[0] for row in found] == list(range(78))
 
 
+def test_short_items_are_found_wherever_they_occur_whole(spark, corpus):
+    items = [(n, prose(f"item {n}", n)) for n in range(1, 12)]
+    texts = []
+    for _, item in items:
+        *most, last = item.split()
+        texts += [item, f"before {item} between {item}", " ".join(["before", *most]), last]
+    docs = list(enumerate(texts))
+    expected = sorted(
+        (doc_id, length, start, 0, length)
+        for (doc_id, doc), (length, item) in itertools.product(docs, items)
+        for start in range(len(doc.split()))
+        if doc.split()[start : start + length] == item.split()
+    )
+    data_dir = corpus(docs, benchmark=items)
+    assert overlaps(spark, data_dir) == expected
+
+    tables = [read_table(spark, data_dir, name) for name in ("documents", "benchmark")]
+    clean = dict(docs).keys() - {row[0] for row in expected}
+    assert clean and by_id(drop_contaminated(*tables)).keys() == clean
+
+
 def test_odd_documents_and_odd_items(spark, corpus):
     long, short, tiny = prose("long", 20), prose("short", 9), prose("tiny", 5)
     items = [(None, long), (1, short), (1, short), (2, tiny), (3, None), (4, "")]
@@ -68,7 +89,7 @@ def test_odd_documents_and_odd_items(spark, corpus):
     found = by_id(queries.contaminated_documents(spark, corpus(rows, benchmark=items)))
     assert found.keys() == standing(rows).keys()
     flagged = sorted(tuple(row) for row in found.values() if row.contaminated)
-    assert flagged == [(1, True, 1, 20), (2, True, 1, 9)]
+    assert flagged == [(1, True, 1, 20), (2, True, 1, 9), (3, True, 1, 5)]
 
 
 def test_without_a_benchmark_everything_is_clean(spark, corpus):
