@@ -13,6 +13,7 @@ from functools import reduce
 
 import ahocorasick
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -116,6 +117,8 @@ class JoinSearch:
 
     def with_found(self, rows: DataFrame, key: str, texts: Sequence[str]) -> DataFrame:
         """Add the terms ``found`` in each row; null where there was not even a candidate."""
+        if rows.isStreaming:
+            return self._verified(self._with_candidates(rows, key, texts), texts)
         corpus = rows.select(key, *texts).dropDuplicates([key])
         tokens = corpus.select(key, F.explode(_tokens(F.concat_ws(" ", *texts))).alias("token"))
         candidates = (
@@ -124,26 +127,62 @@ class JoinSearch:
             .groupBy(key)
             .agg(F.collect_set("term").alias("candidates"))
         )
+        verified = self._verified(corpus.join(candidates, key), texts)
+        return attach(rows, verified.select(key, "found"), [key], "left")
+
+    def _with_candidates(self, stream: DataFrame, key: str, texts: Sequence[str]) -> DataFrame:
+        """Add each row's ``candidates``.
+
+        Like the automaton, this reads the stream once and keeps no state, so either search can
+        carry on from the progress of the other.
+        """
+
+        def gather(group: pa.Table) -> pa.Table:
+            own = group["row"].drop_null()
+            terms = pa.scalar(group["term"].drop_null().unique().to_pylist(), pa.list_(pa.string()))
+            return pa.table({"row": own, "candidates": pa.repeat(terms, len(own))})
+
+        pieces = F.flatten(F.transform(_tokens(F.concat_ws(" ", *texts)), self._pieces))
+        # The row itself passes through the join once, on a first piece too long to be an anchor.
+        pieces = F.array_prepend(F.array_distinct(pieces), F.md5(F.col(key).cast("string")))
+        offered = (
+            stream.select(key, F.struct("*").alias("row"), pieces.alias("pieces"))
+            .select(key, "row", F.posexplode_outer("pieces").alias("place", "piece"))
+            .select(key, "piece", F.when(F.col("place") == 0, F.col("row")).alias("row"))
+        )
+        joined = offered.join(self.anchors, "piece", "left").drop("piece")
+        useful = joined.where(F.col("row").isNotNull() | F.col("term").isNotNull())
+        schema = useful.select("row", F.array("term").alias("candidates")).schema
+        return useful.groupBy(key).applyInArrow(gather, schema).select("row.*", "candidates")
+
+    def _verified(self, rows: DataFrame, texts: Sequence[str]) -> DataFrame:
+        """Replace each row's ``candidates`` by those ``found`` in its texts."""
 
         def is_present(term: Column) -> Column:
             wanted = _comparable(term, self.whole_words)
             return reduce(operator.or_, [F.col(text).contains(wanted) for text in texts])
 
-        comparable = corpus.withColumns(
+        comparable = rows.withColumns(
             {text: _comparable(F.col(text), self.whole_words) for text in texts}
         )
         found = F.sort_array(F.filter("candidates", is_present)).alias("found")
-        return attach(rows, comparable.join(candidates, key).select(key, found), [key], "left")
+        return comparable.select("*", found).drop("candidates")
 
-    def _with_pieces(self, tokens: DataFrame) -> DataFrame:
-        """Add each token's pieces. Those inside a token are worked out once per distinct token."""
+    def _pieces(self, token: Column) -> Column:
+        """The distinct pieces of a token on which a term may be anchored."""
         if self.whole_words:
-            return tokens.withColumn("piece", _beginning(F.col("token")))
+            return F.array(_beginning(token))
         substrings = [
-            F.regexp_extract_all("token", F.lit(f"(?s)(?=(.{{{length}}}))"))
+            F.regexp_extract_all(token, F.lit(f"(?s)(?=(.{{{length}}}))"))
             for length in range(1, PIECE_LENGTH + 1)
         ]
-        pieces = F.explode(F.array_distinct(F.concat(*substrings))).alias("piece")
+        return F.array_distinct(F.concat(*substrings))
+
+    def _with_pieces(self, tokens: DataFrame) -> DataFrame:
+        """Add each token's pieces. Those inside a token are worked out once per distinct token."""
+        if self.whole_words:
+            return tokens.withColumn("piece", _beginning(F.col("token")))
+        pieces = F.explode(self._pieces(F.col("token"))).alias("piece")
         vocabulary = tokens.select("token").distinct()
         inside = vocabulary.select(F.xxhash64("token").alias("token"), pieces)
         anchored = inside.join(self.anchors, "piece", "semi")

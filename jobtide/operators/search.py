@@ -115,9 +115,9 @@ class KeywordWatch:
         self.spellings = searches.select("keyword", F.lower("keyword").alias("term")).distinct()
         self.finder = TermFinder(self.spellings)
 
-    def alerts(self, updates: DataFrame) -> DataFrame:
-        """The distinct pairs of ``keyword``, spelled as saved, and ``id`` of a matching update."""
+    def matches(self, updates: DataFrame) -> DataFrame:
+        """For each update, its ``id`` with every ``keyword`` that it matches, spelled as saved."""
         texts = updates.select("seq", "id", *lowered_texts())
         found = self.finder.find(texts, "seq", TEXT_FIELDS)
-        matches = found.select("id", F.explode("found").alias("term")).distinct()
+        matches = found.select("id", F.explode("found").alias("term"))
         return attach(matches, self.spellings, ["term"]).select("keyword", "id")

@@ -8,7 +8,8 @@ from jobtide.operators.paging import DAY_KEY, PAGE_KEY, paging_progress
 from jobtide.schemas import BOOLEAN, DATE, INT, LONG, SEARCH_DAY, STRING, TIMESTAMP, record
 from jobtide.sources.responses import decode_details, decode_pages
 from jobtide.streaming.batch_table import combined_by, last_write_wins
-from jobtide.streaming.job import StreamJob, add_unseen
+from jobtide.streaming.job import StreamJob
+from jobtide.streaming.state import first_arrivals
 from jobtide.warehouse import Warehouse
 
 PAGE = record(SEARCH_DAY, page=INT, seq=LONG, status=STRING, pages=INT, found=INT, item_count=INT)
@@ -64,14 +65,13 @@ class FetchHealth(StreamJob):
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        self.fetches = self.table("fetches", DETAIL_FETCH, by="seq")
         self.hours = self.table("hours", HOUR, combined_by(monitoring.combine_hours))
 
     def transform(self, raw_details: DataFrame) -> DataFrame:
-        return decode_details(raw_details).select(*DETAIL_FETCH.names)
+        return first_arrivals(decode_details(raw_details).select(*DETAIL_FETCH.names))
 
     def save(self, rows: DataFrame, batch: int) -> None:
-        self.hours.add(monitoring.fetch_health(add_unseen(self.fetches, rows, batch)), batch)
+        self.hours.add(monitoring.fetch_health(rows), batch)
 
     def result(self) -> DataFrame:
         return self.hours.read()
@@ -90,17 +90,15 @@ class CrawlSessions(StreamJob):
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
         by_slot = last_write_wins(["search_id", "slot"], "batch")
-        self.fetches = self.table("fetches", PAGE_FETCH, by="seq")
         summed = combined_by(monitoring.combine_slots)
         self.slots = self.table("slots", SLOT, summed, by="search_id")
         self.sessions = self.table("sessions", SESSION_SLOT, by_slot)
 
     def transform(self, raw_pages: DataFrame) -> DataFrame:
-        return raw_pages.select(*PAGE_FETCH.names)
+        return first_arrivals(raw_pages.select(*PAGE_FETCH.names))
 
     def save(self, rows: DataFrame, batch: int) -> None:
-        fresh = add_unseen(self.fetches, rows, batch)
-        changed = self.slots.add(monitoring.activity_slots(fresh), batch)
+        changed = self.slots.add(monitoring.activity_slots(rows), batch)
         touched = self.slots.read(among=changed.select("search_id"))
         self.sessions.add(monitoring.sessions_by_slot(touched), batch)
 

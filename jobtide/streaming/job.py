@@ -6,20 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from jobtide.core.keyed import attach
-from jobtide.core.scratch import cached
 from jobtide.sources.inputs import BATCH_BYTES, stream_input
 from jobtide.streaming.batch_table import SNAPSHOT_EVERY, BatchTable, Merge, keep_all
 from jobtide.warehouse import Warehouse
 
 
-def add_unseen(seen: BatchTable, rows: DataFrame, batch: int) -> DataFrame:
-    """Add to ``seen`` the distinct rows that no earlier batch has brought, and return them."""
-    with cached(rows.distinct()) as arrived:
-        earlier = seen.read(before=batch, among=arrived.select(seen.looked_up_by))
-        return seen.add(attach(arrived, earlier, arrived.columns, "anti"), batch)
-
-
 class StreamJob(ABC):
     """Reads landing folders as streams and keeps a result current in the warehouse.
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from jobtide.core.keyed import latest
+from jobtide.core.scratch import cached
 from jobtide.operators.merging import identified
 from jobtide.operators.reports import report
 from jobtide.operators.statistics import (
@@ -17,15 +17,16 @@ from jobtide.operators.statistics import (
 from jobtide.operators.trends import daily_demand, weekly_demand
 from jobtide.schemas import DATE, LONG, STRING, VACANCY, record
 from jobtide.sources.responses import decode_details, usable
-from jobtide.streaming.batch_table import BY_ID, combined_by, last_write_wins
+from jobtide.streaming.batch_table import combined_by, last_write_wins
 from jobtide.streaming.job import StreamJob
+from jobtide.streaming.state import replacements
 from jobtide.warehouse import TALLY, Warehouse
 
 
 class RunningStatistics(StreamJob):
     """Keeps ``statistics`` right while vacancies arrive and are replaced.
 
-    The job remembers the counted fields of each vacancy. A batch adds what its vacancies now
+    The state store has each vacancy's counted fields. A batch adds what its vacancies now
     contribute to a running tally, and withdraws what their earlier versions did, so vacancies that
     the batch does not touch are never counted again.
     """
@@ -34,14 +35,13 @@ class RunningStatistics(StreamJob):
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        fields = {each.field: VACANCY[each.field].dataType for each in self.statistics}
-        self.counted = self.table("counted", record(id=LONG, seq=LONG, **fields), BY_ID, by="id")
+        self.counted = ["id", "seq", *(each.field for each in self.statistics)]
         self.tally = self.table("tally", TALLY, combined_by(add_tallies))
 
     def save(self, rows: DataFrame, batch: int) -> None:
-        arrived = self.counted.add(latest(rows, ["id"]), batch)
-        earlier = self.counted.read(before=batch, among=arrived.select("id"))
-        self.tally.add(tally_change(earlier, arrived, self.statistics), batch)
+        with cached(rows):
+            earlier, arrived = identified(rows.select("old.*")), rows.select("new.*")
+            self.tally.add(tally_change(earlier, arrived, self.statistics), batch)
         self.warehouse.store_statistics(self.tally.read(), self.statistics)
 
 
@@ -53,7 +53,7 @@ class SkillReport(RunningStatistics):
     statistics = (SKILL,)
 
     def transform(self, raw_details: DataFrame) -> DataFrame:
-        return usable(decode_details(raw_details)).select(*self.counted.schema.names)
+        return replacements(usable(decode_details(raw_details)).select(*self.counted))
 
     def save(self, rows: DataFrame, batch: int) -> None:
         super().save(rows, batch)
@@ -71,7 +71,7 @@ class LabelCounts(RunningStatistics):
     statistics = (SCHEDULE, EXPERIENCE)
 
     def transform(self, updates: DataFrame) -> DataFrame:
-        return identified(updates).select(*self.counted.schema.names)
+        return replacements(identified(updates).select(*self.counted))
 
     def result(self) -> DataFrame:
         return self.tally.read().withColumnRenamed("mentions", "count")

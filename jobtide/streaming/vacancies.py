@@ -5,11 +5,12 @@ from pyspark.sql import DataFrame
 from jobtide.core.keyed import latest
 from jobtide.core.scratch import cached
 from jobtide.operators.merging import as_saved, identified, unidentified
-from jobtide.operators.search import TEXT_FIELDS, KeywordWatch
+from jobtide.operators.search import KeywordWatch
 from jobtide.schemas import INPUT_TABLES, LONG, SAVED_VACANCY, STRING, record
 from jobtide.sources.responses import decode_details, rejects, usable
 from jobtide.streaming.batch_table import BY_ID, last_write_wins
-from jobtide.streaming.job import StreamJob, add_unseen
+from jobtide.streaming.job import StreamJob
+from jobtide.streaming.state import first_arrivals
 from jobtide.warehouse import REJECTED_DETAIL, Warehouse
 
 BY_DELIVERY = last_write_wins(["seq"], "batch")
@@ -75,13 +76,13 @@ class KeywordAlerts(StreamJob):
     def __init__(self, warehouse: Warehouse, searches: DataFrame):
         super().__init__(warehouse)
         self.watch = KeywordWatch(searches)
-        self.alerts = self.table("alerts", record(keyword=STRING, id=LONG), by="id")
+        self.alerts = self.table("alerts", record(keyword=STRING, id=LONG))
 
     def transform(self, updates: DataFrame) -> DataFrame:
-        return identified(updates).select("seq", "id", *TEXT_FIELDS)
+        return first_arrivals(self.watch.matches(identified(updates)))
 
     def save(self, rows: DataFrame, batch: int) -> None:
-        add_unseen(self.alerts, self.watch.alerts(rows), batch)
+        self.alerts.add(rows, batch)
 
     def result(self) -> DataFrame:
         return self.alerts.read()

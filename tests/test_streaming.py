@@ -10,11 +10,11 @@ from jobtide.operators.statistics import SKILL
 from jobtide.plans import sql, statistics, streams
 from jobtide.schemas import LONG, record
 from jobtide.streaming.batch_table import BatchTable, last_write_wins
-from jobtide.streaming.crawl import FetchHealth
+from jobtide.streaming.crawl import CrawlSessions, FetchHealth
 from jobtide.streaming.job import StreamJob
 from jobtide.streaming.replay import replay
-from jobtide.streaming.statistics import SkillReport
-from jobtide.streaming.vacancies import DetailLoad
+from jobtide.streaming.statistics import LabelCounts, SkillReport
+from jobtide.streaming.vacancies import DetailLoad, KeywordAlerts
 from jobtide.warehouse import Warehouse
 from tests.odd_tables import odd_tables
 from tests.support import (
@@ -100,6 +100,57 @@ def test_a_backlog_is_cut_into_batches_and_a_redelivery_counts_once(spark, tmp_p
     assert rows(job.result(), "responses", "usable", "skipped") == [(5, 1, 4)]
 
 
+@pytest.mark.parametrize("kind", [FetchHealth, CrawlSessions])
+def test_seen_deliveries_are_kept_in_the_state_store(spark, tmp_path, out_dir, kind):
+    [table] = kind.inputs
+    for seqs in ([1] * 50 + [2], [1, 2, 3]):
+        responses = [detail(n, None) if kind is FetchHealth else page(n, 0, None) for n in seqs]
+        for _ in range(2):
+            land(tmp_path, table, responses)
+        job = kind(Warehouse(spark, out_dir))
+        query = job.start(str(tmp_path))
+        query.awaitTermination()
+    held = [each.numRowsTotal for each in query.lastProgress.stateOperators]
+    assert held and min(held) == 3
+    assert rows(job.result(), "responses") == [(3,)]
+
+
+@pytest.mark.parametrize("automaton_sizes", [(1000, 1000), (0, 0), (1000, 0)])
+def test_announced_alerts_are_kept_in_the_state_store(
+    spark, tmp_path, out_dir, monkeypatch, automaton_sizes
+):
+    searches = spark.createDataFrame([("cook",), ("Cook",), ("cook book",)], "keyword string")
+    for size, ids in zip(automaton_sizes, ([1] * 50 + [2], [1, 2, 3])):
+        monkeypatch.setattr("jobtide.core.terms.MAX_AUTOMATON_CHARACTERS", size)
+        updates = [update(100 * len(ids) + n, key, name="Pastrycook") for n, key in enumerate(ids)]
+        land(tmp_path, "vacancy_updates", [*updates, *updates, update(0, 9, name="Baker")])
+        job = KeywordAlerts(Warehouse(spark, out_dir), searches)
+        query = job.start(str(tmp_path))
+        query.awaitTermination()
+    held = [each.numRowsTotal for each in query.lastProgress.stateOperators]
+    assert held and min(held) == 6
+    assert rows(job.result()) == [(word, key) for word in ("Cook", "cook") for key in (1, 2, 3)]
+
+
+def test_last_versions_are_kept_in_the_state_store(spark, tmp_path, out_dir):
+    far, odd = 2**62 + 1, ' "Смена"\\\n'
+    hot = [(seq, 1, f"Shift {seq}") for seq in range(10, 60)]
+    deliveries = [
+        [*hot, (5, 2, odd), (far, far, "Remote"), (6, -1, "Remote")],
+        [(70, 1, "Remote"), (71, 1, ""), (4, 2, "Stale"), (far + 1, far, odd), (7, -1, None)],
+    ]
+    for delivery in deliveries:
+        for part in (delivery[::2], delivery[1::2], delivery[:1]):
+            updates = [update(seq, key, schedule=name) for seq, key, name in part]
+            land(tmp_path, "vacancy_updates", updates)
+        job = LabelCounts(Warehouse(spark, out_dir))
+        query = job.start(str(tmp_path))
+        query.awaitTermination()
+    assert [each.numRowsTotal for each in query.lastProgress.stateOperators] == [3]
+    assert rows(job.result(), "keyword", "count") == [("", 1), (odd, 2)]
+    assert {each.name for each in Path(job.folder).iterdir()} == {"progress", "tally"}
+
+
 def test_an_interrupted_backfill_resumes(spark, tables, out_dir):
     class Interrupted(DetailLoad):
         def save(self, rows, batch):
@@ -184,10 +235,12 @@ def test_each_delivery_keeps_its_reports_even_an_empty_one(spark, tables, out_di
         assert rows(reports, "delivery", "keyword") == [(1, "Shift"), (2, "Shift"), (3, "Remote")]
 
 
-@pytest.mark.parametrize("job", [streams.stream_label_counts, streams.stream_keyword_alerts])
+@pytest.mark.parametrize(
+    "job, tally_rows", [(streams.stream_label_counts, 2), (streams.stream_keyword_alerts, 0)]
+)
 @pytest.mark.parametrize("in_snapshot", [True, False])
 def test_a_small_batch_does_not_scan_a_large_history(
-    spark, tables, tmp_path, monkeypatch, configure, job, in_snapshot
+    spark, tables, tmp_path, monkeypatch, configure, job, tally_rows, in_snapshot
 ):
     monkeypatch.setattr("jobtide.streaming.batch_table.PAGE_ROWS", 100)
     data_dir = tables(searches=[{"search_id": 1, "keyword": "cook"}])
@@ -208,7 +261,8 @@ def test_a_small_batch_does_not_scan_a_large_history(
     land(tmp_path, "vacancy_updates", [update(10**6 + n, n, name="Cook") for n in (3, 49_000)])
     job(spark, data_dir, **folders)
     configure({"spark.sql.adaptive.enabled": "false"})
-    assert 2 <= rows_scanned(lookups[0]) < len(history) / 20
+    *by_the_batch, for_the_result = map(rows_scanned, lookups)
+    assert sum(by_the_batch) == tally_rows and for_the_result >= 2
 
 
 def test_snapshots_do_not_change_what_a_batch_table_holds(spark, out_dir):
