@@ -2,12 +2,13 @@
 
 The logarithm of pay is fitted by a level per currency plus one effect per experience name, area
 and skill. Rare skills are too many for a model that lives on one machine, so the effects stay in a
-table, and the normal equations are solved by joins.
+table. Each pass of the solver joins them to blocks of postings, and the driver sees only its sums.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from jobtide.core.gram import gram_product
 from jobtide.core.keyed import attach
 from jobtide.core.scratch import materialize
 from jobtide.core.solver import conjugate_gradients
@@ -34,21 +35,16 @@ def skill_premiums(vacancies: DataFrame, penalty: float = PENALTY) -> DataFrame:
         F.sum("log_pay").alias("residual"),
     )
 
-    def with_image(state: DataFrame) -> DataFrame:
-        step = F.col("residual") / F.col("total")
-        pulls = (
-            attach(terms, state.select("key", step.alias("step")), ["key"], "left")
-            .groupBy("id")
-            .agg(F.sum("step").alias("fitted"), F.collect_list("key").alias("keys"))
-            .select(F.explode("keys").alias("key"), "fitted")
-            .groupBy("key")
-            .agg(F.sum("fitted").alias("pull"))
-        )
-        return state.join(pulls, "key").withColumn("image", F.col("pull") + ridge * step)
-
     # The penalty bounds how far effects can be off for a given residual.
     error = F.sqrt(F.sum(F.col("residual") ** 2)) / penalty
-    solved = conjugate_gradients(materialize(start), with_image, error, TOLERANCE)
+    with gram_product(postings) as multiply:
+
+        def with_image(state: DataFrame) -> DataFrame:
+            step = F.col("residual") / F.col("total")
+            pulls = multiply(state.select("key", step.alias("value"))).hint("shuffle_hash")
+            return state.join(pulls, "key").withColumn("image", F.col("product") + ridge * step)
+
+        solved = conjugate_gradients(materialize(start), with_image, error, TOLERANCE)
     skills = postings.select(F.explode("skills").alias("skill")).groupBy("skill").count()
     factor = F.exp(F.col("score") / F.col("total")).alias("factor")
     keyed = skills.withColumn("key", _key("skill", F.col("skill")))

@@ -10,11 +10,14 @@ from statistics import median
 import numpy as np
 import pytest
 
+from jobtide.core import solver
+from jobtide.core.gram import gram_product
 from jobtide.core.prefix_join import possibly_similar
+from jobtide.core.scratch import materialize
 from jobtide.models.suggestions import EVIDENCE_UNIT, SMOOTHING_ROWS
 from jobtide.plans import learning
 from jobtide.plans.learning import CUTOFF
-from tests.support import postings, rows, vacancy
+from tests.support import final_plan, postings, rows, vacancy
 
 pytestmark = pytest.mark.filterwarnings("error:.*has not converged")
 
@@ -76,6 +79,38 @@ def test_premiums_solve_the_ridge_regression(spark, request, data):
     )
 
 
+def test_no_pass_of_the_premium_fit_takes_a_table_through_the_driver(spark, tables, monkeypatch):
+    plans = []
+
+    def recorded(state):
+        plans.append(final_plan(state))
+        return materialize(state)
+
+    monkeypatch.setattr(solver, "materialize", recorded)
+    offers = [
+        vacancy(key, [skill]) | {"salary": {"from": amount, "currency": "RUR"}}
+        for key, (skill, amount) in enumerate([("Go", 1600), ("SQL", 100)] * 10)
+    ]
+    result = rows(learning.skill_pay_premiums(spark, tables(vacancies=offers)))
+    assert result == [("Go", 10, pytest.approx(2)), ("SQL", 10, pytest.approx(0.5))]
+    assert plans and not any("BroadcastExchange" in plan for plan in plans)
+
+
+@pytest.mark.parametrize("entries_per_block", [20, 10_000])
+def test_the_gram_product_does_not_depend_on_the_blocks(spark, entries_per_block):
+    rng = random.Random(3)
+    keys = range(-15, 15)
+    lists = [rng.sample(keys, rng.randrange(9)) for _ in range(100)] + [list(keys)]
+    values = [rng.uniform(-1, 1) for _ in keys]
+    design = np.array([[key in each for key in keys] for each in lists], float)
+
+    table = spark.createDataFrame(list(enumerate(lists)), "id long, keys array<long>")
+    vector = spark.createDataFrame(list(zip(keys, values)), "key long, value double")
+    with gram_product(table, entries_per_block) as multiply:
+        result = dict(rows(multiply(vector)))
+    assert result == pytest.approx(dict(zip(keys, design.T @ design @ values)))
+
+
 def test_predicted_level_beats_the_majority_without_seeing_new_levels(spark, tables, sample_dir):
     earlier, later = _split(sample_dir)
     classes = _leading((each["level"] for each in earlier if each["level"] is not None), 4)
