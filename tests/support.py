@@ -124,6 +124,19 @@ def rows_scanned(result):
     return sum(scan.metrics().apply("numOutputRows").value() for scan in files)
 
 
+def rows_shuffled(result):
+    """How many rows the shuffles of ``result`` write. Adaptive execution must be off."""
+
+    def written(node):
+        children = node.children()
+        below = sum(written(children.apply(index)) for index in range(children.size()))
+        own = node.metrics().get("shuffleRecordsWritten")
+        return below + (own.get().value() if own.isDefined() else 0)
+
+    result.collect()
+    return written(result._jdf.queryExecution().executedPlan())
+
+
 def postings(data_dir):
     """The vacancies as dictionaries, with their day, pay and skills worked out in plain Python."""
     records = pq.read_table(f"{data_dir}/vacancies.parquet").to_pylist()

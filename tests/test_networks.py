@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from jobtide.core import minhash
 from jobtide.core.graph import LINKS_PER_LIST, RANK_TOLERANCE, with_components
 from jobtide.core.minhash import likely_similar
 from jobtide.core.pairs import count_pairs_in_groups, count_pairs_in_sets
@@ -13,7 +14,7 @@ from jobtide.operators.rivals import BAND_HASHES, find_rivals
 from jobtide.plans.market import similar_vacancies
 from jobtide.plans.skills import skill_centrality
 from jobtide.sources.inputs import read_input
-from tests.support import postings, rows, vacancy
+from tests.support import postings, rows, rows_shuffled, vacancy
 
 
 @pytest.mark.parametrize("block_size", [1, 3, 64])
@@ -116,6 +117,26 @@ def test_unrelated_long_lists_give_few_candidates(spark):
     assert likely_similar(sets, bands=22, hashes=BAND_HASHES).count() < 20_000
 
 
+def _crowded_sets(spark):
+    rng = random.Random(4)
+    lists = [(key, rng.sample(range(10), rng.randint(6, 10)), key % 7) for key in range(400)]
+    return spark.createDataFrame(lists, "key long, members array<long>, owner long")
+
+
+def test_crowded_sets_are_shuffled_once_per_band_and_their_pairs_never(spark, configure):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    sets, bands = _crowded_sets(spark), 5
+    assert 0 < rows_shuffled(likely_similar(sets, bands, BAND_HASHES)) <= (bands + 1) * sets.count()
+
+
+@pytest.mark.parametrize("stride", [1, 3])
+def test_the_same_sets_meet_whichever_buckets_count_as_giants(spark, monkeypatch, stride):
+    sets = _crowded_sets(spark)
+    without_giants = rows(likely_similar(sets, 5, BAND_HASHES, 0.6))
+    monkeypatch.setattr(minhash, "SAMPLE_STRIDE", stride)
+    assert rows(likely_similar(sets, 5, BAND_HASHES, 0.6)) == without_giants != []
+
+
 def test_rivals_among_short_and_long_lists(spark, tables):
     rng = random.Random(12)
     stacks = [rng.sample(range(120), size) for size in [*range(3, 22), 40, 90] * 2]
