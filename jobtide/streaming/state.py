stream_label_counts: convert fewer columns per state entry

Symptom: Most of the job's CPU went to Python workers, which only compare a few sequence numbers per block of ids.
Evidence: On 81,333 updates Python took 65.3 of 79.5 CPU seconds, in the stateful stage; timing one call shows that Spark converts each of its four columns to pandas anew for every block.
Fix: A block reaches Python as its key and one text column, and its output frame reuses one column index. The stored state keeps its layout; stream_skill_report shares the step.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1217 -> 856 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.27 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 103 -> 103 MB; at 6 GB of input CPU 3842 -> 2645 s, shuffle 0.31 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 0.95 -> 1.57 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 377 -> 377 MB; with hot keys, at 1 GB of input CPU 957 -> 827 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.27 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 103 -> 103 MB.

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ SALTS = 64
 # Ids that differ only in these last bits share an entry, as each entry costs a call into Python.
 BLOCK_BITS = 8
 LOWEST_SEQ = -(2**63)
+SIDES = pd.Index(["old", "new"])
 
 
 def first_arrivals(stream: DataFrame) -> DataFrame:
@@ -38,7 +40,9 @@ def replacements(stream: DataFrame) -> DataFrame:
         standing = {key: (seq, row) for key, seq, row in zip(*state.get)} if state.exists else {}
         replaced = {}
         for frame in frames:
-            for key, seq, row in zip(*(frame[name].tolist() for name in ("id", "seq", "row"))):
+            for version in frame["version"].tolist():
+                key, seq, row = version.split(" ", 2)
+                key, seq = int(key), int(seq)
                 old_seq, old_row = standing.get(key, (None, None))
                 if old_seq is None or old_seq < seq:
                     replaced.setdefault(key, old_row)
@@ -46,7 +50,7 @@ def replacements(stream: DataFrame) -> DataFrame:
         if replaced:
             state.update((list(standing), *map(list, zip(*standing.values()))))
             changes = [(old, standing[key][1]) for key, old in replaced.items()]
-            yield pd.DataFrame(changes, columns=["old", "new"], dtype=object)
+            yield pd.DataFrame(np.array(changes, dtype=object), columns=SIDES, dtype=object)
 
     # As JSON, nested fields pass through pandas with their nulls and long integers intact.
     packed = stream.select(
@@ -55,7 +59,9 @@ def replacements(stream: DataFrame) -> DataFrame:
         F.coalesce("seq", F.lit(LOWEST_SEQ)).alias("seq"),
         F.to_json(F.struct("*")).alias("row"),
     )
-    blocks = packed.mapInPandas(newest, packed.schema).groupBy("block")
+    # Spark converts each column anew for every block, which costs more than a small block's work.
+    version = F.concat_ws(" ", "id", "seq", "row").alias("version")
+    blocks = packed.mapInPandas(newest, packed.schema).select("block", version).groupBy("block")
     changed = blocks.applyInPandasWithState(
         replace,
         outputStructType="old string, new string",

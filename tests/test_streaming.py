@@ -9,10 +9,12 @@ from pyspark.errors import AnalysisException
 from jobtide.operators.statistics import SKILL
 from jobtide.plans import sql, statistics, streams
 from jobtide.schemas import LONG, record
+from jobtide.sources.inputs import stream_input
 from jobtide.streaming.batch_table import BatchTable, last_write_wins
 from jobtide.streaming.crawl import CrawlSessions, FetchHealth
 from jobtide.streaming.job import StreamJob
 from jobtide.streaming.replay import replay
+from jobtide.streaming.state import replacements
 from jobtide.streaming.statistics import LabelCounts, SkillReport
 from jobtide.streaming.vacancies import DetailLoad, KeywordAlerts
 from jobtide.warehouse import Warehouse
@@ -151,6 +153,34 @@ def test_last_versions_are_kept_in_the_state_store(spark, tmp_path, out_dir):
     assert {each.name for each in Path(job.folder).iterdir()} == {"progress", "tally"}
 
 
+def test_a_block_reaches_python_as_its_key_and_one_text_column(spark, empty_dir):
+    updates = stream_input(spark, empty_dir, "vacancy_updates").select("id", "seq", "schedule")
+    step = replacements(updates)._jdf.queryExecution().analyzed()
+    while step.nodeName() != "FlatMapGroupsInPandasWithState":
+        step = step.child()
+    assert step.child().schema().simpleString() == "struct<block:bigint,version:string>"
+
+
+def test_label_counts_hold_on_null_repeated_and_extreme_updates(spark, tmp_path, out_dir):
+    low, high = -(2**63), 2**63 - 1
+    deliveries = [
+        [(9, 1, "Nine"), (None, 2, "No seq"), (-10, low, "Early"), (3, None, "No id"), (4, 3, "")],
+        [],
+        [(10, 1, " 1 2 "), (-5, 2, " 1 2 "), (-9, low, "Late"), (high, high, ""), (None, 3, "x")],
+        [(9, 1, "Nine"), (11, low, None)],
+    ]
+    counts = []
+    for delivery in deliveries:
+        updates = [update(seq, key, schedule=name) for seq, key, name in delivery]
+        for _ in range(2):
+            land(tmp_path, "vacancy_updates", updates * 2)
+        job = LabelCounts(Warehouse(spark, out_dir))
+        job.start(str(tmp_path)).awaitTermination()
+        counts.append(dict(rows(job.result(), "keyword", "count")))
+    assert counts[0] == counts[1] == {"Nine": 1, "No seq": 1, "Early": 1, "": 1}
+    assert counts[2:] == [{" 1 2 ": 2, "Late": 1, "": 2}, {" 1 2 ": 2, "": 2}]
+
+
 def test_an_interrupted_backfill_resumes(spark, tables, out_dir):
     class Interrupted(DetailLoad):
         def save(self, rows, batch):
