stream_label_counts: run the stateful step once per batch

Symptom: Some partitions of every batch went through the Python state step twice, on different executors.
Evidence: The stages for the old and the new labels started together on an empty cache, and both read the state step's shuffle: on 81,333 updates, 117,896 shuffled rows were read for 113,364 written.
Fix: Fill the batch's cache before the two sides are read. stream_skill_report saves its batches the same way.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1217 -> 856 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.27 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 103 -> 103 MB; at 6 GB of input CPU 3842 -> 2645 s, shuffle 0.31 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 0.95 -> 1.57 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 377 -> 377 MB; with hot keys, at 1 GB of input CPU 957 -> 827 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.27 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 103 -> 103 MB.

@@ -40,6 +40,9 @@ class RunningStatistics(StreamJob):
 
     def save(self, rows: DataFrame, batch: int) -> None:
         with cached(rows):
+            # The old and new sides are read at the same time. Unless the cache is full by then,
+            # each runs the stateful step for the partitions that it finds missing.
+            rows.write.format("noop").mode("append").save()
             earlier, arrived = identified(rows.select("old.*")), rows.select("new.*")
             self.tally.add(tally_change(earlier, arrived, self.statistics), batch)
         self.warehouse.store_statistics(self.tally.read(), self.statistics)

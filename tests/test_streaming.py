@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 
-from jobtide.operators.statistics import SKILL
+from jobtide.operators.statistics import SKILL, tally_change
 from jobtide.plans import sql, statistics, streams
 from jobtide.schemas import LONG, record
 from jobtide.sources.inputs import stream_input
@@ -161,6 +161,25 @@ def test_a_block_reaches_python_as_its_key_and_one_text_column(spark, empty_dir)
     assert step.child().schema().simpleString() == "struct<block:bigint,version:string>"
 
 
+def test_the_stateful_step_has_run_before_its_two_sides_are_read(
+    spark, tmp_path, out_dir, monkeypatch
+):
+    filled = []
+
+    def recording(earlier, arrived, counted):
+        for side in (earlier, arrived):
+            source = side._jdf.queryExecution().withCachedData().collectLeaves().head()
+            filled.append(source.cacheBuilder().isCachedColumnBuffersLoaded())
+        return tally_change(earlier, arrived, counted)
+
+    monkeypatch.setattr("jobtide.streaming.statistics.tally_change", recording)
+    land(tmp_path, "vacancy_updates", [update(1, 1, schedule="Shift")])
+    job = LabelCounts(Warehouse(spark, out_dir))
+    job.start(str(tmp_path)).awaitTermination()
+    assert filled == [True, True]
+    assert rows(job.result(), "keyword", "count") == [("Shift", 1)]
+
+
 def test_label_counts_hold_on_null_repeated_and_extreme_updates(spark, tmp_path, out_dir):
     low, high = -(2**63), 2**63 - 1
     deliveries = [
