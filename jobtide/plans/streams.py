@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from jobtide.core.keyed import union_all
 from jobtide.functions.dates import utc_day
 from jobtide.functions.fields import flat_content
-from jobtide.operators.reports import REPORT_SIZE, stack_statistics
+from jobtide.operators.reports import REPORT_SIZE, report, stack_statistics
 from jobtide.sources.inputs import read_input
 from jobtide.streaming.crawl import CrawlSessions, FetchHealth, HitsWithDetails, PagingProgress
 from jobtide.streaming.job import StreamJob
@@ -79,7 +79,10 @@ def reports_during_load(
         replay(job, data_dir, deliveries=1, only=due == delivery)
         kept = warehouse.delivery_reports(delivery)
         if kept.current_path() is None or job.vacancies.current_path() != at_start:
-            kept.replace(stack_statistics(warehouse.generate_reports(job.result(), top=top)))
+            exported = warehouse.generate_reports(job.result(), top=top)
+            # The exports hold the leading rows, so no statistic is scanned and cut a second time.
+            leading = {each: report(warehouse.report(each).read(), top) for each in exported}
+            kept.replace(stack_statistics(leading))
         return kept.read().select(F.lit(delivery).alias("delivery"), "*")
 
     return union_all(map(deliver_and_report, (1, 2, 3)))

@@ -10,6 +10,7 @@ from jobtide.operators.statistics import SKILL, tally_change
 from jobtide.plans import sql, statistics, streams
 from jobtide.schemas import LONG, record
 from jobtide.sources.inputs import stream_input
+from jobtide.sources.tables import Table
 from jobtide.streaming.batch_table import BatchTable, last_write_wins
 from jobtide.streaming.crawl import CrawlSessions, FetchHealth
 from jobtide.streaming.job import StreamJob
@@ -284,6 +285,42 @@ def test_each_delivery_keeps_its_reports_even_an_empty_one(spark, tables, out_di
         assert rows(reports, "delivery", "keyword") == [(1, "Shift"), (2, "Shift"), (3, "Remote")]
 
 
+def test_keeping_the_reports_of_a_delivery_reads_only_their_rows(
+    spark, tables, out_dir, monkeypatch
+):
+    sources, replace = [], Table.replace
+
+    def recording(table, content):
+        if "/reports/delivery_" in table.path:
+            sources.append({Path(file).parents[2].name for file in content.inputFiles()})
+        return replace(table, content)
+
+    monkeypatch.setattr(Table, "replace", recording)
+    data_dir = tables(raw_details=[detail(1, vacancy(1, ["Go", "Rust", "Rust"]))])
+    reports = streams.reports_during_load(spark, data_dir, out_dir=out_dir, top=1)
+    assert rows(reports, "delivery", "keyword") == [(2, "Rust"), (3, "Rust")]
+    assert sources == [{"reports"}] * 3
+
+
+def test_kept_reports_have_exact_names_and_shares(spark, tables):
+    # The names and the cut-off body are made up for the test.
+    names = ["", " ", "null", "007", 'a"\\', "a\r\nb", "\x00", "\ufeff", "\u2028", "Смена", "🙂"]
+    responses = [
+        detail(1, vacancy(1, ["Stale"], schedule="Stale")),
+        detail(2, vacancy(1, [*names, None, "007"], schedule="", experience={"id": "none"})),
+        detail(3, vacancy(2, [], schedule="\n")),
+        detail(4, vacancy(3, [])),
+        detail(5, vacancy(None, ["No id"])),
+        detail(6, '{"id"'),
+        detail(7, None),
+    ]
+    data_dir = tables(raw_details=responses * 2)
+    reports = streams.reports_during_load(spark, data_dir)
+    assert_same_table(reports, run_sql(data_dir, sql.statement("reports_during_load")))
+    shares = dict(rows(reports.where(reports["stat"] == SKILL.name), "keyword", "count"))
+    assert shares == dict.fromkeys(names, 1 / 3 * 100) | {"007": 2 / 3 * 100}
+
+
 @pytest.mark.parametrize(
     "job, tally_rows", [(streams.stream_label_counts, 2), (streams.stream_keyword_alerts, 0)]
 )

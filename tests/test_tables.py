@@ -7,6 +7,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from jobtide.core.scratch import materialize, shared_folder
+from jobtide.operators.statistics import SCHEDULE
 from jobtide.plans.skills import rolling_month_skill_reports
 from jobtide.schemas import LONG, record
 from jobtide.sources.tables import Table
@@ -90,3 +91,10 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
     configured = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:/work"})
     assert shared_folder(configured) == "hdfs:/work"
+
+
+def test_a_report_reads_back_a_name_of_any_length(spark, out_dir):
+    length = 20_000_001
+    long_name = spark.range(1).selectExpr(f"repeat(id, {length}) AS keyword", "id AS count")
+    stored = Warehouse(spark, out_dir).report(SCHEDULE).replace(long_name)
+    assert rows(stored.selectExpr("length(keyword)")) == [(length,)]
